@@ -1,0 +1,46 @@
+"""Flagging repeats among articles as their vectors arrive."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsloom.functions.times import MICROSECOND
+from newsloom.operators import duplicates
+from newsloom.settings import DEFAULTS, Settings
+from newsloom.similarity.joins import best_matches
+from newsloom.similarity.tiles import MatchRule
+from newsloom.sources.store import Store
+from newsloom.streaming.runner import CATCH_UP, Pace, run_stream
+
+EVICTION_INTERVAL = timedelta(days=1)
+
+
+def dedup_stream(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Give each newly embedded article its closest match within the window before it; returns all verdicts.
+
+    Vectors must land in order of ``embedded_at``. Every new vector has to meet the whole window, which no
+    keyed state can offer, so the window is kept in the table ``recent_vectors`` and joined like any other.
+    """
+    store = Store(spark, tables_dir, settings)
+    window = settings.window // MICROSECOND
+    rule = MatchRule(settings.sim_low, window=settings.window, earlier_only=True, block_rows=settings.block_rows)
+
+    def judge(batch: DataFrame, label: str) -> None:
+        arrivals = duplicates.usable_vectors(batch, settings, "unix_micros(embedded_at) AS at")
+        stored = store.read("recent_vectors")
+        seen = stored.unionByName(arrivals)
+        matches = duplicates.zoned(best_matches(arrivals, seen, rule), settings)
+        store.append("duplicate_verdicts", duplicates.with_matches(batch.select("news_id"), matches), label)
+
+        times = stored.select("at").union(batch.select(F.unix_micros("embedded_at")))
+        oldest, newest = times.agg(F.min("at"), F.max("at")).collect()[0]
+        if newest is not None and newest - oldest > window + EVICTION_INTERVAL // MICROSECOND:
+            store.replace("recent_vectors", seen.where(F.col("at") >= newest - window), label)
+        else:
+            store.append("recent_vectors", arrivals, label)
+
+    run_stream(store.read_stream("article_embeddings", pace.files_per_batch), store, "repeats", pace, judge)
+    return store.read("duplicate_verdicts")
