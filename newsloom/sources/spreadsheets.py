@@ -1,4 +1,4 @@
-"""Spreadsheet exports of the article pool: CSV files with a header, in the current or the older layout."""
+"""CSV files from spreadsheets: lists of feeds, and exports of the article pool in either layout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ CSV_DIALECT = {
 }
 
 
+def read_seeds(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept list of feeds. It is short, so any malformed line fails the read."""
+    schema = "source_name string, rss_url string, rss_active boolean"
+    return spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
+
+
 def read_export(spark: SparkSession, path: str, layout: tuple[str, ...], line_end: str = "\n") -> DataFrame:
     """An export's cells as text, with ``broken_line`` set where a line has too few or too many.
 

@@ -9,7 +9,7 @@ from newsloom.plans.writes import apply_writes
 from newsloom.relational import union_all
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
-from newsloom.streaming.runner import CATCH_UP, Pace, run_stream
+from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 
 def ingest_stream(
@@ -42,7 +42,7 @@ def triage_stream(
         store.upsert("triage_decisions", decided.withColumn("triage_reply_id", F.col("triage.reply_id")), label)
 
     replies = store.read_stream("model_replies", pace.files_per_batch).join(queued, "news_id", "left_semi")
-    run_stream(triage.latest_passes(replies), store, "triage", pace, write_decisions)
+    run_aggregation(triage.latest_passes(replies), store, "triage", pace, write_decisions)
     return store.read("triage_decisions")
 
 

@@ -9,7 +9,7 @@ from newsloom.functions.times import local_date, period_number, plus
 from newsloom.operators.sitemap import IF_COMMITTED
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
-from newsloom.streaming.runner import CATCH_UP, Pace, run_stream
+from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation
 
 OUTAGE_GAP = timedelta(minutes=90)
 
@@ -28,7 +28,7 @@ def sitemap_runs_stream(
         F.expr(f"max({IF_COMMITTED}).url_count AS last_url_count"),
         F.expr(f"max({IF_COMMITTED}).xml_hash AS last_xml_hash"),
     )
-    run_stream(figures, store, "health", pace, lambda changed, label: store.upsert("sitemap_health", changed, label))
+    run_aggregation(figures, store, "health", pace, lambda changed, label: store.upsert("sitemap_health", changed, label))
     return store.read("sitemap_health")
 
 
@@ -55,7 +55,7 @@ def feed_outages_stream(
         store.upsert("failure_periods", changed, label)
         store.replace("feed_outages", chain_periods(store.read("failure_periods")), label)
 
-    run_stream(periods, store, "outages", pace, update_outages)
+    run_aggregation(periods, store, "outages", pace, update_outages)
     return store.read("feed_outages")
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from newsloom.folders import materialize
 from newsloom.sources.store import Store
 
 
@@ -28,7 +29,7 @@ CATCH_UP = Pace()
 def run_stream(
     stream: DataFrame, store: Store, name: str, pace: Pace, write_batch: Callable[[DataFrame, str], object]
 ) -> None:
-    """Hand each batch's new or changed rows to ``write_batch``, with a label that a replay of it shares."""
+    """Hand each batch to ``write_batch``, with a label that a replay of it shares."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
@@ -41,3 +42,14 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_aggregation(
+    stream: DataFrame, store: Store, name: str, pace: Pace, write_changes: Callable[[DataFrame, str], object]
+) -> None:
+    """`run_stream` for a stream with state, handing over the groups that each batch changed.
+
+    Spark saves the state while it computes a batch. So every batch is computed, once and in full, even
+    when it is a replay whose writes are skipped.
+    """
+    run_stream(stream, store, name, pace, lambda changed, label: write_changes(materialize(changed), label))
