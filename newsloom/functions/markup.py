@@ -64,7 +64,8 @@ def decode_entities(text: Column | str, in_attribute: bool = False) -> Column:
     def decoded(values: pa.Array) -> pa.Array:
         return pa.array([value and decode(value) for value in values.to_pylist()], values.type)
 
-    return decoded(text)
+    # Python refuses to read a number of thousands of digits, and none that long is a character.
+    return decoded(F.regexp_replace(text, r"&#\d{100,}+", "&#xFFFD"))
 
 
 def escape_xml(text: Column | str) -> Column:

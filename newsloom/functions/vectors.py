@@ -1,6 +1,7 @@
 """Embeddings as Spark expressions: validity, parsing, length and cosine."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,6 @@ def is_usable(vector: Column | str, dimensions: int) -> Column:
     return is_finite(vector, dimensions) & ((F.array_max(vector) > 0) | (F.array_min(vector) < 0))
 
 
-def usable_or_null(vector: str, dimensions: int) -> Column:
-    return F.when(is_usable(vector, dimensions), F.col(vector))
-
-
 def parse_vector(text: Column | str) -> Column:
     """Read '[0.5,-1,...]' as floats. Whatever is unreadable becomes a null element; see `is_finite`."""
     return F.split(F.regexp_extract(text, NUMBER_LIST, 1), ",").try_cast("array<float>")
@@ -35,18 +32,17 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow vectors of one size as the rows of a matrix; a null vector becomes a row of zeros."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    present = len(vectors) - vectors.null_count
-    if not present:
-        return np.zeros((len(vectors), 1), np.float32)
-    values = vectors.flatten().to_numpy().reshape(present, -1)
-    if present == len(vectors):
-        return values
-    matrix = np.zeros((len(vectors), values.shape[1]), values.dtype)
-    matrix[vectors.is_valid().to_numpy(zero_copy_only=False)] = values
+def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Arrow lists or `packed` vectors as the rows of a matrix; one that isn't finite becomes all zeros."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        sized = vectors.is_valid().to_numpy(zero_copy_only=False)
+        values = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), np.float32)
+    else:
+        sized = vectors.value_lengths().to_numpy(zero_copy_only=False) == dimensions
+        values = (vectors if sized.all() else vectors.filter(sized)).flatten().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), dimensions), np.float32)
+    matrix[sized] = values.reshape(-1, dimensions)
+    matrix[~np.isfinite(matrix).all(axis=1)] = 0
     return matrix
 
 
@@ -55,16 +51,34 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """Cosine of two `usable_or_null` vectors in double precision; null if either is null.
+def slices(length: int) -> Iterator[slice]:
+    """Runs of vectors that are short enough to stay in the processor's cache."""
+    return (slice(start, start + 128) for start in range(0, length, 128))
+
+
+def packed(vector: Column | str, dimensions: int) -> Column:
+    """A usable vector as its bytes, else null. Spark hands bytes to Python far faster than array elements."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        rows = (row for part in slices(len(vectors)) for row in as_matrix(vectors[part], dimensions))
+        return pa.array((row.tobytes() if row.any() else None for row in rows), pa.binary(), size=len(vectors))
+
+    return pack(vector)
+
+
+def cosine(left: Column | str, right: Column | str, dimensions: int) -> Column:
+    """Cosine of two vectors in double precision; null unless both are usable.
 
     Spark interprets array lambdas element by element, which is several times slower than an Arrow batch.
     """
 
     @F.arrow_udf("double")
     def row_cosine(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = as_matrix(a), as_matrix(b)
-        scale = np.sqrt(row_dots(x, x) * row_dots(y, y))
-        return pa.array(np.clip(row_dots(x, y) / np.where(scale > 0, scale, 1), -1, 1), mask=scale == 0)
+        dots, scale = np.zeros((2, len(a)))
+        for part in slices(len(a)):
+            x, y = as_matrix(a[part], dimensions), as_matrix(b[part], dimensions)
+            dots[part], scale[part] = row_dots(x, y), np.sqrt(row_dots(x, x) * row_dots(y, y))
+        return pa.array(np.clip(dots / np.where(scale > 0, scale, 1), -1, 1), mask=scale == 0)
 
     return row_cosine(left, right)

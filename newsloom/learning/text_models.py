@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize, spread
-from newsloom.functions.text import words
+from newsloom.functions.text import NON_WORD
 from newsloom.learning import training
 from newsloom.learning.training import DECIMALS, HOLDOUT_DAYS
 from newsloom.operators.rules import largest_amount
@@ -34,8 +34,8 @@ AMOUNT_TOKEN = "<amount>"
 def tokens() -> Column:
     """An article's distinct words, and a token for the order of magnitude of the largest sum in it."""
     text = F.concat_ws(" ", "headline_original", "summary_original", "raw_content")
-    magnitude = F.floor(F.log10(largest_amount("headline_original", "summary_original", "raw_content")))
-    return F.array_union(words(text), F.array(F.concat_ws(":", F.lit(AMOUNT_TOKEN), magnitude)))
+    magnitude = F.floor(F.log10(largest_amount(text)))
+    return F.array_union(F.split(F.lower(text), NON_WORD), F.array(F.concat_ws(":", F.lit(AMOUNT_TOKEN), magnitude)))
 
 
 def _predict(

@@ -3,8 +3,7 @@
 A *batch* is a DataFrame of pool rows with their ``embedding``; see `approved_batch`.
 """
 
-from dataclasses import replace
-from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from newsloom.folders import materialize
 from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
-from newsloom.functions.vectors import is_usable, usable_or_null
+from newsloom.functions.vectors import is_usable
 from newsloom.operators import replies as model_replies
 from newsloom.operators.selection import approved
 from newsloom.relational import salted_lookup
@@ -21,7 +20,7 @@ from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
 from newsloom.similarity.joins import best_matches, matching_pairs, unordered_pairs
-from newsloom.similarity.tiles import MatchRule
+from newsloom.similarity.matching import MatchRule
 
 # A text that sorts by highest score, then oldest creation, then id, and has the id from position 23.
 PRIORITY = "format_string('%06d%016x%s', int(99999 - relevance_score * 100), unix_micros(created_at) + (1L << 62), news_id)"
@@ -32,10 +31,14 @@ def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
     return approved(pool).join(embeddings.select("news_id", "embedding"), "news_id", "left")
 
 
-def comparable(articles: DataFrame, headline: str, settings: Settings, *extra: Column | str) -> DataFrame:
+def comparable(articles: DataFrame, headline: str, *extra: Column | str) -> DataFrame:
     """Articles in the form that similarity joins take."""
-    vector = usable_or_null("embedding", settings.dimensions).alias("vector")
-    return articles.select(F.expr("news_id AS id"), padded_words(headline).alias("title"), vector, *extra)
+    return titles(articles, headline, F.expr("embedding AS vector"), *extra)
+
+
+def titles(articles: DataFrame, headline: str, *extra: Column | str) -> DataFrame:
+    """Articles for similarity joins that ignore vectors."""
+    return articles.select(F.expr("news_id AS id"), padded_words(headline).alias("title"), *extra)
 
 
 def usable_vectors(articles: DataFrame, settings: Settings, *extra: str) -> DataFrame:
@@ -44,12 +47,16 @@ def usable_vectors(articles: DataFrame, settings: Settings, *extra: str) -> Data
     return usable.selectExpr("news_id AS id", "embedding AS vector", *extra)
 
 
+def match_rule(settings: Settings, **conditions: Any) -> MatchRule:
+    return MatchRule(**conditions, dimensions=settings.dimensions, block_rows=settings.block_rows)
+
+
 def sure_match(settings: Settings) -> MatchRule:
-    return MatchRule(settings.sim_high, settings.trgm_high, block_rows=settings.block_rows)
+    return match_rule(settings, min_sim=settings.sim_high, min_trgm=settings.trgm_high)
 
 
-def possible_match(settings: Settings, window: timedelta | None = None) -> MatchRule:
-    return MatchRule(settings.sim_low, settings.trgm_high, window, block_rows=settings.block_rows)
+def possible_match(settings: Settings, **limits: Any) -> MatchRule:
+    return match_rule(settings, min_sim=settings.sim_low, min_trgm=settings.trgm_high, **limits)
 
 
 def zone(settings: Settings) -> Column:
@@ -61,13 +68,13 @@ def zone(settings: Settings) -> Column:
 
 
 def similar_pairs(batch: DataFrame, settings: Settings) -> DataFrame:
-    return unordered_pairs(comparable(batch, "headline_original", settings), sure_match(settings))
+    return unordered_pairs(comparable(batch, "headline_original"), sure_match(settings))
 
 
 def batch_duplicates(batch: DataFrame, settings: Settings, per_slot: bool = False) -> DataFrame:
     """Articles that match a better article which is itself kept, with the best such as ``keeper_id``."""
     groups = [F.unix_micros("slot").alias("group")] if per_slot else []
-    rows = comparable(batch.withColumn("news_id", F.expr(PRIORITY)), "headline_original", settings, *groups)
+    rows = comparable(batch.withColumn("news_id", F.expr(PRIORITY)), "headline_original", *groups)
     return dropped_rows(rows, sure_match(settings)).selectExpr(
         f"substring(id, {ID_POSITION}) AS news_id", f"substring(keeper, {ID_POSITION}) AS keeper_id"
     )
@@ -75,7 +82,7 @@ def batch_duplicates(batch: DataFrame, settings: Settings, per_slot: bool = Fals
 
 def stories(batch: DataFrame, settings: Settings) -> DataFrame:
     """Each article with the story that chains of sure matches put it in."""
-    components = match_components(comparable(batch, "headline_original", settings), sure_match(settings))
+    components = match_components(comparable(batch, "headline_original"), sure_match(settings))
     members = materialize(
         batch.join(components.toDF("news_id", "component"), "news_id", "left").selectExpr(
             "news_id", "source_name", "created_at", f"{PRIORITY} AS priority", "nvl(component, news_id) AS story"
@@ -99,8 +106,8 @@ def visible_history(published: DataFrame) -> DataFrame:
 def recent_matches(batch: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """Each article's strongest match among the publications within the window before the run, if any."""
     history = visible_history(published).where(F.col("published_at") >= settings.as_of - settings.window)
-    articles = comparable(batch, "headline_original", settings)
-    return zoned(best_matches(articles, comparable(history, "headline", settings), possible_match(settings)), settings)
+    articles = comparable(batch, "headline_original")
+    return zoned(best_matches(articles, comparable(history, "headline"), possible_match(settings)), settings)
 
 
 def slot_matches(batch: DataFrame, published: DataFrame, settings: Settings, k: int = 1) -> DataFrame:
@@ -108,9 +115,9 @@ def slot_matches(batch: DataFrame, published: DataFrame, settings: Settings, k:
     first, last = batch.selectExpr("unix_micros(min(slot))", "unix_micros(max(slot))").collect()[0]
     reach = (plus(F.timestamp_micros(F.lit(first or 0)), -settings.window), F.timestamp_micros(F.lit(last or 0)))
     history = visible_history(published).where(F.col("published_at").between(*reach))
-    articles = comparable(batch, "headline_original", settings, F.expr("unix_micros(slot) AS at"))
-    earlier = comparable(history, "headline", settings, F.expr("unix_micros(published_at) AS at"))
-    return zoned(best_matches(articles, earlier, possible_match(settings, settings.window), k), settings)
+    articles = comparable(batch, "headline_original", F.expr("unix_micros(slot) AS at"))
+    earlier = comparable(history, "headline", F.expr("unix_micros(published_at) AS at"))
+    return zoned(best_matches(articles, earlier, possible_match(settings, window=settings.window), k), settings)
 
 
 def zoned(matches: DataFrame, settings: Settings) -> DataFrame:
@@ -152,19 +159,14 @@ def resolve(checked: DataFrame) -> DataFrame:
 
 def headline_matches(pool: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """Every pair of a pool article and another, published article whose headlines are near-equal."""
-
-    def titles(articles: DataFrame, headline: str) -> DataFrame:
-        return articles.select(F.expr("news_id AS id"), padded_words(headline).alias("title"))
-
-    rule = replace(sure_match(settings), min_sim=None, skip_self=True)
-    pairs = matching_pairs(titles(pool, "headline_original"), titles(published, "headline"), rule)
-    named = pairs.selectExpr("id AS news_id", "match_id AS published_id", "trgm")
-    return named.join(pool, "news_id").select("news_id", "published_id", "status", "trgm")
+    rule = match_rule(settings, min_trgm=settings.trgm_high, skip_self=True)
+    pairs = matching_pairs(titles(pool, "headline_original", "status"), titles(published, "headline"), rule, "status")
+    return pairs.selectExpr("id AS news_id", "match_id AS published_id", "status", "trgm")
 
 
 def published_duplicates(published: DataFrame, settings: Settings) -> DataFrame:
     """Every matching pair of publications that lie within one window of each other."""
-    rows = comparable(published, "headline", settings, F.expr("unix_micros(published_at) AS at"))
-    pairs = matching_pairs(rows, rows, replace(possible_match(settings, settings.window), earlier_only=True))
+    rows = comparable(published, "headline", F.expr("unix_micros(published_at) AS at"))
+    pairs = matching_pairs(rows, rows, possible_match(settings, window=settings.window, earlier_only=True))
     named = pairs.selectExpr("match_id AS earlier_id", "id AS later_id", "sim", "trgm")
     return named.withColumn("zone", zone(settings))

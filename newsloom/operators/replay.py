@@ -39,7 +39,6 @@ class Replay:
         rows = duplicates.comparable(
             batch,
             "headline_original",
-            settings,
             *("news_id", "slot", "relevance_score", "tier", "created_at", "same_event"),
             F.expr("unix_micros(slot) AS at"),
             F.expr("embedding IS NOT NULL AS has_embedding"),
@@ -91,4 +90,5 @@ class Replay:
         visible = winners.filter(winners["has_embedding"])
         # A winner appears an instant after its slot, so that the slot's other articles don't see it.
         history = visible.select(["id", "title", "vector"]).append_column("at", pc.add(visible["at"], 1))
-        return best_match_among_few(history, duplicates.possible_match(self.settings, self.settings.window))
+        rule = duplicates.possible_match(self.settings, window=self.settings.window)
+        return best_match_among_few(history, rule)

@@ -57,6 +57,7 @@ MAGNITUDES = {"mil": 3, "mi": 6, "milhao": 6, "milhoes": 6, "bi": 9, "bilhao": 9
 # Score bands: lowest and highest score, and the powers of ten of reais that the band spans.
 BANDS = ((85, 100, 9, 11), (60, 84, 8, 9), (30, 59, 7, 8), (0, 29, 0, 7))
 
+_MENTION = rf"[Rr]\${WHITE_SPACE}*[\d.,]+(?:{WHITE_SPACE}*[MmBb][\p{{L}}\p{{M}}\p{{N}}]*)?"
 _NUMBER = r"\d+(?:\.\d{3})*(?:,\d+)?"
 _AMOUNT = rf"r\${WHITE_SPACE}*({_NUMBER}(?:{WHITE_SPACE}*(?:{'|'.join(MAGNITUDES)})(?!{WORD}))?)"
 
@@ -114,7 +115,8 @@ def largest_amount(*texts: Column | str) -> Column:
         exponent = F.zeroifnull(_lookup(MAGNITUDES, F.regexp_extract(amount, "[a-z]+", 0)))
         return F.concat_ws("e", number, exponent).cast("double")
 
-    amounts = F.regexp_extract_all(fold(F.concat_ws(" | ", *texts)), F.lit(_AMOUNT), 1)
+    mentions = F.regexp_extract_all(F.concat_ws("|", *texts), F.lit(_MENTION), 0)
+    amounts = F.regexp_extract_all(fold(F.array_join(mentions, "|")), F.lit(_AMOUNT), 1)
     return F.array_max(F.transform(amounts, in_reais))
 
 

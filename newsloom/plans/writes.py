@@ -25,12 +25,14 @@ def apply_writes(store: Store, delivered: DataFrame, settings: Settings) -> None
 
 
 def _apply_last_entries(store: Store) -> None:
-    commits = store.commits("write_ledger")[-1:]
-    if commits and store.written("published_news", label := f"writes-{commits[0].number}") is None:
-        entries = store.rows_of("write_ledger", commits)
-        store.append("refused_writes", entries.where("size(violations) > 0"), label)
-        merged = writes.merged_rows(entries, store.read("write_ledger"), store.read("published_news"))
-        store.upsert("published_news", merged, label)
+    last = store.last_append("write_ledger")
+    if last is None or store.noted(label := f"writes-{last.number}"):
+        return
+    entries = store.rows_of("write_ledger", [last])
+    store.append("refused_writes", entries.where("size(violations) > 0"), label)
+    merged = writes.merged_rows(entries, store.read("write_ledger"), store.read("published_news"))
+    store.upsert("published_news", merged, label)
+    store.note(label)
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,9 +47,9 @@ def constraint_violations(spark: SparkSession, tables_dir: str, settings: Settin
 def published_upsert(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the pending writes; returns the published table with each row's action and vector length."""
     store = Store(spark, tables_dir, settings)
-    before = store.read("published_news")
+    before, earlier_commits = store.read("published_news"), len(store.commits("published_news"))
     apply_writes(store, store.read("published_writes"), settings)
-    written = store.rows_of("published_news", store.commits("published_news")[-1:])
-    after = with_action(store.read("published_news"), before, written, "news_id")
-    report = after.select("news_id", "action", *before.columns[1:]).withColumn("embedding", norm("embedding"))
-    return report.withColumnRenamed("embedding", "embedding_norm")
+    written = store.rows_of("published_news", store.commits("published_news")[earlier_commits:])
+    after = store.read("published_news").withColumn("embedding", norm("embedding"))
+    report = with_action(after, before, written.select("news_id").distinct(), "news_id")
+    return report.select("news_id", "action", *before.columns[1:]).withColumnRenamed("embedding", "embedding_norm")

@@ -82,7 +82,8 @@ def with_flag(rows: DataFrame, members: DataFrame, name: str, key: str = "news_i
 def labels(**conditions: Column | str) -> Column:
     """An array of the names whose conditions, columns or SQL, hold."""
     tests = {name: F.expr(test) if isinstance(test, str) else test for name, test in conditions.items()}
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    # Dropping nulls from one array instead would take the conditions out of generated code.
+    return F.concat(*(F.when(test, F.lit([name])).otherwise(F.array()) for name, test in tests.items()))
 
 
 def _ordered_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -7,6 +7,8 @@ SESSION_DEFAULTS = {
     # Unlike INT96, this encoding has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat a few hundred small stages, more than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -88,7 +88,7 @@ class Settings:
     publish_hour: int = 7
     lifetime_days: int = 30
 
-    block_rows: int = 4096
+    block_rows: int = 8192
 
     def __post_init__(self) -> None:
         if self.as_of.utcoffset() is None:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
 from newsloom.relational import salted_lookup
-from newsloom.similarity.tiles import MatchRule, Tile, map_tiles
+from newsloom.similarity.matching import MatchRule, Tile
+from newsloom.similarity.tiles import map_tiles
 
 EDGES_PER_TASK = 1_000_000
 

@@ -11,15 +11,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from newsloom.relational import top_per
-from newsloom.similarity.tiles import LEFT, RIGHT, MatchRule, Tile, map_tiles
+from newsloom.similarity.matching import LEFT, RIGHT, MatchRule, Tile
+from newsloom.similarity.tiles import map_tiles
 
 MATCH_SCHEMA = "id string, match_id string, sim double, trgm double"
 BEST_SCHEMA = f"{MATCH_SCHEMA}, strength bigint"
 
 
-def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule) -> DataFrame:
-    """Every match of a left row (``id``) with a right row (``match_id``), with both measures."""
-    return map_tiles(left, right, rule, lambda tile: map(tile.describe, tile.matches()), MATCH_SCHEMA)
+def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule, *carried: str) -> DataFrame:
+    """Every match of a left row (``id``) with a right row (``match_id``), with both measures.
+
+    The ``carried`` string columns of the left row come along, which saves joining a large result again.
+    """
+
+    def pairs(tile: Tile) -> Iterator[dict]:
+        for matches in tile.matches():
+            extras = {name: tile.rows[name].take(matches.left).combine_chunks() for name in carried}
+            yield tile.describe(matches) | extras
+
+    return map_tiles(left, right, rule, pairs, ", ".join([MATCH_SCHEMA, *(f"{name} string" for name in carried)]))
 
 
 def unordered_pairs(rows: DataFrame, rule: MatchRule) -> DataFrame:
@@ -70,11 +80,15 @@ def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
 
 
 def _best_in_tile(tile: Tile, k: int, per: str | None) -> Iterator[dict]:
-    bands = tile.rows[per].fill_null(0).to_numpy() if per else np.zeros(len(tile.ids), np.int32)
+    size = len(tile.ids)
+    values = tile.rows[per].fill_null(0).to_numpy() if per else np.zeros(size, np.int32)
+    bands, band_of = np.unique(values, return_inverse=True)
     for matches in tile.matches():
         strength = np.rint(np.fmax(matches.sim, matches.trgm) * 1e9).astype(np.int64)
-        contest = matches.left * 2**32 + bands[matches.right]
-        order = np.lexsort((tile.id_ranks[matches.right], -strength, contest))
-        best = order[np.arange(len(order)) - np.searchsorted(contest[order], contest[order]) < k]
+        contest = (matches.left - matches.left[0]) * len(bands) + band_of[matches.right]
+        order = np.argsort((contest * 2**30 - strength) * size + tile.id_ranks[matches.right])
+        ranked = contest[order]
+        # A match is among the first k of its contest if the one k places earlier belongs to another.
+        best = np.concatenate([order[:k], order[k:][ranked[k:] != ranked[:-k]]])
         columns = {**tile.describe(matches.take(best)), "strength": strength[best]}
-        yield {**columns, per: bands[matches.right[best]]} if per else columns
+        yield {**columns, per: values[matches.right[best]]} if per else columns

@@ -1,39 +1,66 @@
 """The two similarity measures over the rows of one tile, as matrix products.
 
 Each measure offers a ``screen``: matrices L and R and a bound such that L[i] @ R[j] reaches the bound for
-every pair that reaches the threshold. Screening is cheap and misses nothing; the few pairs that pass are
-then scored exactly, in double precision.
+every pair that reaches the threshold. Screening is cheap and misses nothing; the pairs that pass are then
+scored exactly, in double precision. Copies of a row are scored once for all of them.
 """
 
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
 
-from newsloom.functions.vectors import as_matrix, row_dots
+from newsloom.functions.vectors import row_dots, slices
 
 Screen = tuple[np.ndarray, np.ndarray, float]
+Rows = np.ndarray | slice
 
 # Unrelated articles rarely exceed this cosine. It only tunes how many dimensions the screen needs.
 NOISE_CEILING = 0.42
 
+# Screen bits per character of a typical padded headline; with fewer, unrelated headlines start to pass.
+BITS_PER_CHARACTER = 1.85
+
 # A matrix product scores about this many pairs in the time that gathering the rows of one pair takes.
-GATHER_COST = 30
+GATHER_COST = 15
+
+
+class Measure(ABC):
+    """A similarity between rows. ``originals`` has, for each row, itself or an earlier row that equals it."""
+
+    originals: np.ndarray
 
+    @abstractmethod
+    def screen(self, threshold: float) -> Screen: ...
 
-def _in_chunks(score: Callable[..., np.ndarray], i: np.ndarray, j: np.ndarray, width: int) -> np.ndarray:
-    step = max(1, 2**18 // width)
-    return np.concatenate([score(i[k : k + step], j[k : k + step]) for k in range(0, len(i), step)])
+    @abstractmethod
+    def of_all(self, rows: Rows, columns: Rows) -> np.ndarray: ...
+
+    @abstractmethod
+    def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray: ...
+
+    def of_pairs(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """The similarity of each row of ``i`` with the corresponding row of ``j``."""
+        (rows, row_of), (columns, column_of) = _distinct(self.originals[i]), _distinct(self.originals[j])
+        if len(i) * GATHER_COST > len(rows) * len(columns):
+            return self.of_all(rows, columns)[row_of, column_of]
+        return np.concatenate([self.of_few(i[part], j[part]) for part in slices(len(i))])
 
 
-class Cosines:
-    """Cosine between vectors; NaN where one is null."""
+class Cosines(Measure):
+    """Cosine between the rows of a matrix; NaN where one is all zeros."""
 
-    def __init__(self, vectors: pa.ChunkedArray):
-        self.values = as_matrix(vectors)
-        self.squares = row_dots(self.values, self.values)
+    def __init__(self, values: np.ndarray):
+        self.values = values
+        self.squares = row_dots(values, values)
         self.squares[self.squares == 0] = np.nan
+        self.originals = np.arange(len(values))
+        first_with_start = {}
+        for number, row in enumerate(values):
+            first = first_with_start.setdefault(row[:64].tobytes(), number)
+            if first != number and np.array_equal(row, values[first]):
+                self.originals[number] = first
 
     def screen(self, threshold: float) -> Screen:
         """Unit vectors with their tails replaced by the tail's length, which can only raise a product."""
@@ -46,34 +73,35 @@ class Cosines:
         reduced[:, head] = np.sqrt(row_dots(tail, tail)) * scale
         return reduced, reduced, threshold - 1e-3
 
-    def of_all(self, rows: np.ndarray | slice, columns: np.ndarray | slice) -> np.ndarray:
+    def of_all(self, rows: Rows, columns: Rows) -> np.ndarray:
         dots = self.values[rows].astype(np.float64) @ self.values[columns].astype(np.float64).T
         return np.clip(dots / np.sqrt(np.outer(self.squares[rows], self.squares[columns])), -1, 1)
 
-    def of_pairs(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        rows, columns = np.flatnonzero(np.bincount(i)), np.flatnonzero(np.bincount(j))
-        if len(i) * GATHER_COST > len(rows) * len(columns):
-            return self.of_all(rows, columns)[np.searchsorted(rows, i), np.searchsorted(columns, j)]
-        dots = _in_chunks(lambda a, b: row_dots(self.values[a], self.values[b]), i, j, self.values.shape[1])
+    def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        dots = row_dots(self.values[i], self.values[j])
         return np.clip(dots / np.sqrt(self.squares[i] * self.squares[j]), -1, 1)
 
 
-class Jaccards:
+class Jaccards(Measure):
     """Jaccard index between the trigram sets of padded headlines, which are held as bit sets."""
 
-    def __init__(self, titles: pa.ChunkedArray):
-        texts = titles.to_pylist()
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    def __init__(self, titles: list[str]):
+        first_with_title = {}
+        self.originals = np.array([first_with_title.setdefault(title, n) for n, title in enumerate(titles)])
+
+        points = np.frombuffer("".join(titles).encode("utf-32-le"), np.uint32).astype(np.int64)
+        windows = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
         is_trigram = (points[1:-1] != ord(" ")) | (points[2:] != ord(" "))
-        owners = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[2:][is_trigram]
-        coded = pa.array((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[is_trigram]).dictionary_encode()
-        numbers = coded.indices.to_numpy().astype(np.int64)
-
-        self.folded_words = math.ceil((1 + 2.75 * len(numbers) / len(texts)) / 64)
-        words = self.folded_words * (len(coded.dictionary) // (64 * self.folded_words) + 1)
-        self.bits = np.zeros((len(texts), words), np.uint64)
-        masks = np.uint64(1) << (numbers % 64).astype(np.uint64)
-        np.bitwise_or.at(self.bits.reshape(-1), owners * words + numbers // 64, masks)
+        owners = np.repeat(np.arange(len(titles)), [len(title) for title in titles])[2:][is_trigram]
+        trigrams = pa.array(windows[is_trigram]).dictionary_encode()
+        numbers = trigrams.indices.to_numpy()
+
+        typical_length = np.median([len(title) for title in first_with_title])
+        self.folded_words = math.ceil(BITS_PER_CHARACTER * typical_length / 64)
+        words = self.folded_words * (len(trigrams.dictionary) // (64 * self.folded_words) + 1)
+        self.bits = np.zeros((len(titles), words), np.uint64)
+        masks = np.uint64(1) << (numbers & 63).astype(np.uint64)
+        np.bitwise_or.at(self.bits.reshape(-1), owners * words + (numbers >> 6), masks)
         self.sizes = _bit_counts(self.bits)
 
     def screen(self, threshold: float) -> Screen:
@@ -89,18 +117,24 @@ class Jaccards:
         signature, ones = _unpacked(folded), np.ones_like(share)
         return np.hstack([signature, -share, ones]), np.hstack([signature, ones, -share]), -0.25
 
-    def of_all(self, rows: slice, columns: slice) -> np.ndarray:
+    def of_all(self, rows: Rows, columns: Rows) -> np.ndarray:
         shared = sum(
-            _unpacked(self.bits[rows, word : word + 32]) @ _unpacked(self.bits[columns, word : word + 32]).T
-            for word in range(0, self.bits.shape[1], 32)
+            _unpacked(self.bits[rows, word : word + 16]) @ _unpacked(self.bits[columns, word : word + 16]).T
+            for word in range(0, self.bits.shape[1], 16)
         ).astype(np.int64)
         return shared / np.maximum(self.sizes[rows, None] + self.sizes[columns] - shared, 1)
 
-    def of_pairs(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        shared = _in_chunks(lambda a, b: _bit_counts(self.bits[a] & self.bits[b]), i, j, self.bits.shape[1])
+    def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        shared = _bit_counts(self.bits[i] & self.bits[j])
         return shared / np.maximum(self.sizes[i] + self.sizes[j] - shared, 1)
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers, and each given one's position among them."""
+    occurs = np.bincount(rows) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[rows]
+
+
 def _bit_counts(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
 

@@ -1,136 +1,50 @@
 """How Spark divides an exact similarity join into tasks of bounded size.
 
-No key can narrow these joins without losing matches: embeddings have too many dimensions for metric
-pruning, and headlines share so few distinct trigrams that prefix filtering keeps most pairs. So rows are
-hashed by id into blocks, and each task gets one tile of two blocks. It screens the tile with a matrix
-product and reduces its matches on the spot. Candidate pairs never become Spark rows, and because blocks
-ignore content, a flood of copies spreads over all tasks like any other rows.
+No key can narrow these joins much without losing matches: embeddings have too many dimensions for metric
+pruning, and headlines draw on so few trigrams that prefix filtering keeps most pairs. So the rows of each
+group or time window are hashed by id into blocks, and each task gets one tile of two blocks. It screens the
+tile with a matrix product and reduces its matches on the spot. Candidate pairs never become Spark rows, and
+because blocks ignore content, a flood of copies spreads over all tasks like any other rows.
 
-The arithmetic grows with the product of the two sides of a group or time window.
+The arithmetic still grows with the product of the two sides of a group or window.
 For whole histories, `newsloom.similarity.cells` gives up a little recall to avoid that.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from datetime import timedelta
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.functions.times import MICROSECOND, period_number
-from newsloom.functions.vectors import as_matrix
-from newsloom.similarity.scores import Cosines, Jaccards
+from newsloom.functions.times import period_number
+from newsloom.functions.vectors import packed
+from newsloom.similarity.matching import BOTH, LEFT, RIGHT, MatchRule, Tile
 
-LEFT, RIGHT, BOTH = range(3)
-STRIP_ROWS = 512
 BROADCAST_GROUPS = 1_000_000
 MAX_TASKS = 200_000
 
+# Packing the vectors takes a pass of its own, which pays once each is copied this often.
+PACK_FROM_COPIES = 3
 
-@dataclass(frozen=True)
-class MatchRule:
-    """When a left and a right row match: either measure reaches its minimum, and the limits hold.
+
+class Layout(NamedTuple):
+    """What a join comes to with blocks of one size.
 
     Attributes:
-        min_sim: Lowest matching cosine; None if vectors play no role.
-        min_trgm: Lowest matching headline similarity; None if headlines play no role.
-        window: The right row's ``at`` is at most this long before the left row's, and not after it.
-        earlier_only: The right row comes strictly before the left one by ``at``, then ``id``.
-        skip_self: Rows with the same id don't match.
-        block_rows: Rows per side of a tile. It changes the cost, never the result.
+        copies: Rows to shuffle, since each goes to every tile that it is part of.
+        width: How many times the largest tile's work fits into the whole: the cores it can keep busy.
     """
 
-    min_sim: float | None = None
-    min_trgm: float | None = None
-    window: timedelta | None = None
-    earlier_only: bool = False
-    skip_self: bool = False
-    block_rows: int = 4096
-
-
-class Matches(NamedTuple):
-    """Matching row numbers of a tile, sorted by left and then right; an absent measure is NaN."""
-
-    left: np.ndarray
-    right: np.ndarray
-    sim: np.ndarray
-    trgm: np.ndarray
-
-    def take(self, which: np.ndarray) -> "Matches":
-        return self._make(values[which] for values in self)
-
-
-class Tile:
-    """The rows that one task compares: a left and a right block, or a single block with itself."""
-
-    def __init__(self, rows: pa.Table, rule: MatchRule):
-        self.rule = rule
-        self.rows = rows.sort_by([(c, "ascending") for c in ("side", "at", "id") if c in rows.column_names])
-        self.ids = self.rows["id"].combine_chunks()
-        self.id_ranks = pc.rank(self.ids, tiebreaker="dense").to_numpy()
-        self.cosines = None if rule.min_sim is None else Cosines(self.rows["vector"])
-        self.jaccards = None if rule.min_trgm is None else Jaccards(self.rows["title"])
-
-        # Left row i is compared with the rows from first[i] up to, but without, last[i].
-        sides = self.rows["side"].to_numpy()
-        split = int((sides == LEFT).sum())
-        if sides[0] == BOTH:
-            self.first, self.last = np.zeros(len(sides), int), np.arange(len(sides))
-        elif rule.window is None:
-            self.first, self.last = np.full(split, split), np.full(split, len(sides))
-        else:
-            left_at, right_at = np.split(self.rows["at"].to_numpy(), [split])
-            self.first = split + np.searchsorted(right_at, left_at - rule.window // MICROSECOND)
-            self.last = split + np.searchsorted(right_at, left_at, side="right")
-
-    def strips(self) -> Iterator[tuple[slice, slice]]:
-        """A few left rows at a time with the span of their partners, which bounds the memory in use."""
-        for start in range(0, len(self.first), STRIP_ROWS):
-            stop = min(start + STRIP_ROWS, len(self.first))
-            if self.first[start] < self.last[stop - 1]:
-                yield slice(start, stop), slice(self.first[start], self.last[stop - 1])
-
-    def matches(self) -> Iterator[Matches]:
-        """All matches, strip by strip; those of one left row arrive together."""
-        measures = [(self.cosines, self.rule.min_sim), (self.jaccards, self.rule.min_trgm)]
-        screens = [measure.screen(minimum) for measure, minimum in measures if measure]
-        for rows, columns in self.strips():
-            passed = np.logical_or.reduce([a[rows] @ b[columns].T >= bound for a, b, bound in screens])
-            i, j = np.divmod(np.flatnonzero(passed), passed.shape[1])
-            i, j = self._admitted(i + rows.start, j + columns.start)
-            if len(i):
-                sim, trgm = (m.of_pairs(i, j) if m else np.full(len(i), np.nan) for m, _ in measures)
-                matched = (sim >= (self.rule.min_sim or 0)) | (trgm >= (self.rule.min_trgm or 0))
-                if matched.any():
-                    yield Matches(i, j, sim, trgm).take(matched)
-
-    def describe(self, matches: Matches) -> dict[str, pa.Array]:
-        return {
-            "id": self.ids.take(matches.left),
-            "match_id": self.ids.take(matches.right),
-            "sim": pa.array(matches.sim, from_pandas=True),
-            "trgm": pa.array(matches.trgm, from_pandas=True),
-        }
-
-    def _admitted(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keep = (self.first[i] <= j) & (j < self.last[i])
-        if self.rule.skip_self:
-            keep &= self.id_ranks[i] != self.id_ranks[j]
-        if self.rule.earlier_only:
-            at = self.rows["at"].to_numpy()
-            keep &= (at[j] < at[i]) | ((at[j] == at[i]) & (self.id_ranks[j] < self.id_ranks[i]))
-        if "cells" in self.rows.column_names:
-            cells = as_matrix(self.rows["cells"])
-            partner_cells = cells[j]
-            for cell in cells[i].T:
-                keep &= (cell >= self.rows["group"][0].as_py()) | (partner_cells != cell[:, None]).all(axis=1)
-        return i[keep], j[keep]
+    block_rows: int
+    groups: int
+    rows: int
+    left_rows: int
+    right_rows: int
+    tiles: int
+    copies: int
+    width: float
 
 
 def map_tiles(
@@ -141,54 +55,78 @@ def map_tiles(
     schema: str,
 ) -> DataFrame:
     """Run ``reduce_tile`` on tiles that hold each left-right pair once, or each pair within ``left``."""
-    if rule.window is not None:
-        period = period_number(F.col("at"), rule.window)
-        left = left.withColumn("group", period)
-        right = right.withColumn("group", F.explode(F.array(period, period + 1)))
-    rows = left.withColumn("side", F.lit(BOTH if right is None else LEFT))
-    if right is not None:
-        rows = rows.unionByName(right.withColumn("side", F.lit(RIGHT)), allowMissingColumns=True)
-    rows, tasks = _with_block_counts(rows, rule.block_rows)
-    placed = _copied_to_tiles(rows).withColumn("task", F.expr(f"int(pmod(hash(group) + tile, {tasks}))"))
+    rows = _sided(left, right, rule)
+    grouped = "group" in rows.columns
+    sides = F.expr(f"count_if(side != {RIGHT}) AS left_rows"), F.expr(f"count_if(side != {LEFT}) AS right_rows")
+    sizes = materialize(rows.groupBy("group").agg(*sides)) if grouped else rows.agg(*sides)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    layouts = _layouts(sizes, rule.block_rows, triangle=right is None)
+    layout = next((layout for layout in layouts if layout.width >= cores), layouts[-1])
+
+    if "vector" in rows.columns and layout.copies > PACK_FROM_COPIES * layout.rows:
+        rows = rows.withColumn("vector", packed("vector", rule.dimensions))
+    if grouped:
+        rows = rows.join(F.broadcast(sizes) if layout.groups <= BROADCAST_GROUPS else sizes, "group")
+        tasks = min(max(cores, layout.copies // layout.block_rows), MAX_TASKS)
+    else:
+        rows = rows.selectExpr("*", "0 AS group", f"{layout.left_rows} AS left_rows", f"{layout.right_rows} AS right_rows")
+        tasks = min(max(1, layout.tiles), MAX_TASKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in reduce_tile(Tile(pa.Table.from_batches(batches), rule)):
             yield pa.record_batch(columns)
 
-    return placed.repartitionById(tasks, "task").groupBy("task", "group", "tile").applyInArrow(run, schema)
+    # A group's tiles are dealt to consecutive tasks; hashing them would give some tasks several and others none.
+    task = F.expr(f"int(pmod(hash(group) + tile, {tasks}))")
+    placed = _copied_to_tiles(rows, layout.block_rows).withColumn("task", task).repartitionById(tasks, "task")
+    return placed.groupBy("task", "group", "tile").applyInArrow(run, schema)
 
 
-def _with_block_counts(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Attach the number of blocks on each side of a row's group, and choose the number of tasks."""
-    counts = [
-        F.expr(f"ceil(count_if(side != {RIGHT}) / {block_rows}) AS left_blocks"),
-        F.expr(f"ceil(count_if(side != {LEFT}) / {block_rows}) AS right_blocks"),
-    ]
-    if "group" not in rows.columns:
-        blocks = rows.agg(*counts).collect()[0]
-        constants = {name: F.lit(value).cast("long") for name, value in {"group": 0, **blocks.asDict()}.items()}
-        return rows.withColumns(constants), min(max(1, math.prod(blocks)), MAX_TASKS)
+def _sided(left: DataFrame, right: DataFrame | None, rule: MatchRule) -> DataFrame:
+    """Both inputs as one, with a ``side``. A window becomes groups: a right row serves its period and the next."""
+    if right is None:
+        return left.withColumn("side", F.lit(BOTH))
+    if rule.window is not None:
+        period = period_number(F.col("at"), rule.window)
+        left = left.withColumn("group", period)
+        right = right.withColumn("group", F.explode(F.array(period, period + 1)))
+    return left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)), True)
+
+
+def _layouts(sizes: DataFrame, most_block_rows: int, triangle: bool) -> list[Layout]:
+    """The layouts with full, half and quarter blocks. Smaller blocks use more cores but need more copies."""
+
+    def figures(block_rows: int) -> str:
+        across, down = f"ceil(right_rows / {block_rows})", f"ceil(left_rows / {block_rows})"
+        if triangle:
+            rows, tiles, copies = "left_rows", f"{down} * ({down} + 1) div 2", f"left_rows * {down}"
+        else:
+            rows, tiles = "left_rows + right_rows", f"{down} * {across}"
+            copies = f"left_rows * {across} + right_rows * {down}"
+        work = "double(left_rows) * right_rows"
+        width = f"try_divide(sum({work}), max(try_divide({work}, {tiles})))"
+        sums = ", ".join(f"nvl(sum({value}), 0)" for value in (rows, "left_rows", "right_rows", tiles, copies))
+        return f"struct({block_rows}, count(*), {sums}, nvl({width}, 0))"
 
-    sizes = materialize(rows.groupBy("group").agg(*counts, F.count("*").alias("size")))
-    totals = sizes.selectExpr("count(*)", "zeroifnull(sum(size * greatest(left_blocks, right_blocks)))")
-    groups, copies = totals.collect()[0]
-    tasks = min(max(rows.sparkSession.sparkContext.defaultParallelism, copies // block_rows), MAX_TASKS)
-    sizes = sizes.drop("size")
-    return rows.join(F.broadcast(sizes) if groups <= BROADCAST_GROUPS else sizes, "group"), tasks
+    options = sizes.selectExpr(*(figures(max(1, most_block_rows // parts)) for parts in (1, 2, 4)))
+    return [Layout(*option) for option in options.collect()[0]]
 
 
-def _copied_to_tiles(rows: DataFrame) -> DataFrame:
+def _copied_to_tiles(rows: DataFrame, block_rows: int) -> DataFrame:
     """One copy of each row per block that it has to meet. A self-join uses a triangle of the grid."""
-    block = f"pmod(xxhash64(id), if(side = {RIGHT}, right_blocks, left_blocks))"
-    partners = f"sequence(0, if(side = {RIGHT}, left_blocks, right_blocks) - 1)"
     tile = f"""CASE side
-        WHEN {LEFT} THEN block * right_blocks + partner
-        WHEN {RIGHT} THEN partner * right_blocks + block
+        WHEN {LEFT} THEN block * partners + partner
+        WHEN {RIGHT} THEN partner * blocks + block
         ELSE greatest(block, partner) * (greatest(block, partner) + 1) div 2 + least(block, partner) END"""
-    side = f"CASE WHEN side != {BOTH} OR block = partner THEN side ELSE if(block < partner, {LEFT}, {RIGHT}) END"
+    side = f"if(side != {BOTH} OR block = partner, side, if(block < partner, {LEFT}, {RIGHT}))"
     return (
-        rows.where("left_blocks > 0 AND right_blocks > 0")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
+        rows.where("left_rows > 0 AND right_rows > 0")
+        .selectExpr(
+            "* EXCEPT (left_rows, right_rows)",
+            f"ceil(if(side = {RIGHT}, right_rows, left_rows) / {block_rows}) AS blocks",
+            f"ceil(if(side = {RIGHT}, left_rows, right_rows) / {block_rows}) AS partners",
+        )
+        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, partners - 1)) AS partner")
         .withColumns({"tile": F.expr(tile), "side": F.expr(side)})
-        .drop("block", "partner", "left_blocks", "right_blocks")
+        .drop("blocks", "partners", "block", "partner")
     )

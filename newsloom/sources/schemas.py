@@ -179,7 +179,7 @@ DERIVED = {
         "news_id string, model string, embedded_at timestamp, embedding array<float>, error string",
         key=("news_id",),
     ),
-    "vector_index": Table("id string, cells array<bigint>, vector array<float>", key=("id",)),
+    "vector_index": Table("id string, cells array<bigint>, vector binary", key=("id",)),
     "triage_queue": Table("news_id string, primary_tag string, relevance_score decimal(5,2)", ("news_id",)),
     "triage_decisions": Table(
         "news_id string, triage_reply_id bigint, status string, passed_triage boolean, primary_tag string, "

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import folders
-from newsloom.relational import first_per, without_known
+from newsloom.relational import first_per, union_all, without_known
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.schemas import TABLES
 
+COMPACT_AFTER = 20
+
 
 class Commit(NamedTuple):
     """One finished write: 'append' adds new keys, 'upsert' overrides by key, 'replace' is the whole table."""
@@ -61,13 +63,13 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now; empty if it neither landed nor was written."""
-        commits = self._current_commits(name)
-        paths = [commit.path for commit in commits if commit.kind != "upsert"]
-        rows = self._scan(name, paths)
+        commits = _since_last_replace(self.commits(name))
         landed = f"{self.tables_dir}/{name}.parquet"
-        if not (commits and commits[0].kind == "replace") and folders.exists(self.spark, landed):
-            initial = self._scan(name, [landed])
-            rows = initial.unionByName(rows) if paths else initial
+        replaced = any(commit.kind == "replace" for commit in commits)
+        parts = [self._scan(name, [landed])] if not replaced and folders.exists(self.spark, landed) else []
+        if (additions := [commit for commit in commits if commit.kind != "upsert"]) or not parts:
+            parts.append(self.rows_of(name, additions))
+        rows = union_all(parts)
         if upserts := [commit.path for commit in commits if commit.kind == "upsert"]:
             key = list(TABLES[name].key)
             changes = self.spark.read.schema(f"{TABLES[name].ddl}, commit_no int").parquet(*upserts)
@@ -115,6 +117,14 @@ class Store:
         markers = folders.glob(self.spark, f"{self.state_dir}/{name}/*/_SUCCESS")
         return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
+    def last_append(self, name: str) -> Commit | None:
+        return max((commit for commit in self.commits(name) if commit.kind == "append"), default=None)
+
+    def compact(self, name: str, min_writes: int = COMPACT_AFTER) -> None:
+        """Rewrite a table as one commit if reading it has come to take ``min_writes`` of them."""
+        if len(_since_last_replace(self.commits(name))) >= max(min_writes, 2):
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def superseded(self, name: str) -> list[Commit]:
         """Writes that a later 'replace' made redundant, and that a retention policy may clear away."""
         commits = self.commits(name)
@@ -129,16 +139,12 @@ class Store:
         text = folders.read_note(self.spark, f"{self.state_dir}/_notes/{name}.json")
         return None if text is None else json.loads(text)
 
-    def _current_commits(self, name: str) -> list[Commit]:
-        return _since_last_replace(self.commits(name))
-
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         table = TABLES[name]
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
-        return rows if rows.columns == table.columns else rows.select(table.columns)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def _write(self, name: str, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if label and (stored := self.written(name, label)) is not None:

@@ -40,6 +40,7 @@ def triage_stream(
     def write_decisions(changed: DataFrame, label: str) -> None:
         decided = triage.decide(queued, triage.read_passes(changed, settings)).where("triage IS NOT NULL")
         store.upsert("triage_decisions", decided.withColumn("triage_reply_id", F.col("triage.reply_id")), label)
+        store.compact("triage_decisions")
 
     replies = store.read_stream("model_replies", pace.files_per_batch).join(queued, "news_id", "left_semi")
     run_aggregation(triage.latest_passes(replies), store, "triage", pace, write_decisions)
@@ -64,6 +65,7 @@ def top_k_stream(
         totals = field.groupBy("slot").agg(F.sum("stands_for").alias("contenders"))
         picks = selection.top_picks(field.drop("contenders"), settings)
         store.upsert("slot_standings", picks.join(totals, "slot"), label)
+        store.compact("slot_standings")
 
     run_stream(store.read_stream("raw_news", pace.files_per_batch), store, "standings", pace, update_standings)
     return store.read("slot_standings").drop("tier", "created_at")

@@ -28,7 +28,12 @@ def sitemap_runs_stream(
         F.expr(f"max({IF_COMMITTED}).url_count AS last_url_count"),
         F.expr(f"max({IF_COMMITTED}).xml_hash AS last_xml_hash"),
     )
-    run_aggregation(figures, store, "health", pace, lambda changed, label: store.upsert("sitemap_health", changed, label))
+
+    def update_figures(changed: DataFrame, label: str) -> None:
+        store.upsert("sitemap_health", changed, label)
+        store.compact("sitemap_health")
+
+    run_aggregation(figures, store, "health", pace, update_figures)
     return store.read("sitemap_health")
 
 
@@ -53,6 +58,7 @@ def feed_outages_stream(
 
     def update_outages(changed: DataFrame, label: str) -> None:
         store.upsert("failure_periods", changed, label)
+        store.compact("failure_periods")
         store.replace("feed_outages", chain_periods(store.read("failure_periods")), label)
 
     run_aggregation(periods, store, "outages", pace, update_outages)

@@ -9,7 +9,6 @@ from newsloom.functions.times import MICROSECOND
 from newsloom.operators import duplicates
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.similarity.joins import best_matches
-from newsloom.similarity.tiles import MatchRule
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -26,7 +25,7 @@ def dedup_stream(
     """
     store = Store(spark, tables_dir, settings)
     window = settings.window // MICROSECOND
-    rule = MatchRule(settings.sim_low, window=settings.window, earlier_only=True, block_rows=settings.block_rows)
+    rule = duplicates.match_rule(settings, min_sim=settings.sim_low, window=settings.window, earlier_only=True)
 
     def judge(batch: DataFrame, label: str) -> None:
         arrivals = duplicates.usable_vectors(batch, settings, "unix_micros(embedded_at) AS at")

@@ -13,12 +13,13 @@ from hypothesis.extra.numpy import arrays
 
 from newsloom.functions.text import padded_words
 from newsloom.similarity import cells, components, distribution, greedy, joins
+from newsloom.similarity.matching import MatchRule
 from newsloom.similarity.scores import Cosines, Jaccards
-from newsloom.similarity.tiles import MatchRule, map_tiles
+from newsloom.similarity.tiles import map_tiles
 from tests import brute_force
 from tests.support import assert_same_rows, keyed, rows_of
 
-RULE = MatchRule(min_sim=0.8, min_trgm=0.55, block_rows=25)
+RULE = MatchRule(min_sim=0.8, min_trgm=0.55, dimensions=8, block_rows=25)
 VOCABULARY = "alfa beta gama delta compra vende pede falência fusão emite dívida porto banco usina".split()
 
 
@@ -50,7 +51,7 @@ def scored(a, b):
 @settings(max_examples=200, deadline=None, database=None)
 @given(arrays(np.float32, (6, 12), elements=st.floats(width=32, allow_nan=False, allow_infinity=False)))
 def test_the_cosine_screen_passes_a_pair_exactly_at_the_threshold(values):
-    cosines = Cosines(pa.chunked_array([pa.array(list(values))]))
+    cosines = Cosines(values)
     for (i, j), sim in np.ndenumerate(cosines.of_all(slice(None), slice(None))):
         if sim > 0:
             left, right, bound = cosines.screen(sim)
@@ -60,7 +61,7 @@ def test_the_cosine_screen_passes_a_pair_exactly_at_the_threshold(values):
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.text("abcdeçã𝒜", min_size=1, max_size=9), max_size=30), min_size=2, max_size=5))
 def test_the_headline_screen_passes_a_pair_exactly_at_the_threshold(headlines):
-    jaccards = Jaccards(pa.chunked_array([["  " + "  ".join(words) + " " for words in headlines]]))
+    jaccards = Jaccards(["  " + "  ".join(words) + " " for words in headlines])
     for (i, j), trgm in np.ndenumerate(jaccards.of_all(slice(None), slice(None))):
         assert trgm == brute_force.headline_similarity(" ".join(headlines[i]), " ".join(headlines[j]))
         if trgm > 0:
@@ -128,7 +129,7 @@ def test_greedy_deduplication_keeps_groups_apart(spark, rows):
 def test_a_long_chain_keeps_every_other_row(spark):
     sliding = [np.roll([1.0] * 6 + [0.0] * 70, start) for start in range(60)]
     chain = [{"id": f"{n:02d}", "vector": vector, "headline": ""} for n, vector in enumerate(sliding)]
-    dropped = keyed(greedy.dropped_rows(frame(spark, chain), RULE), "id", "keeper")
+    dropped = keyed(greedy.dropped_rows(frame(spark, chain), replace(RULE, dimensions=76)), "id", "keeper")
     assert dropped == {f"{n:02d}": f"{n - 1:02d}" for n in range(1, 60, 2)}
 
 
@@ -146,13 +147,14 @@ def test_components_follow_chains(spark, rows, edges_per_task):
 
 
 @pytest.mark.parametrize("count", [2, 5, 130])
-@pytest.mark.parametrize(("column", "measure"), [("vector", "sim"), ("title", "trgm")])
-def test_pair_statistics_are_exact(spark, rows, column, measure, count):
+@pytest.mark.parametrize("measure", ["sim", "trgm"])
+def test_pair_statistics_are_exact(spark, rows, measure, count):
     chosen = [row for row in rows if row["vector"] is not None][:count]
     values = [scored(a, b)[measure] for a, b in itertools.combinations(chosen, 2)]
     exact = {"mean": np.mean(values), "max": max(values)} | {f"p{p}": np.percentile(values, p) for p in (5, 50, 85, 99)}
     expected = {name: float(np.sign(x) * np.floor(abs(x) * 1000 + 0.500000001) / 1000) for name, x in exact.items()}
-    found = distribution.pair_statistics(frame(spark, chosen).select("id", column), (5, 50, 85, 99), 25)
+    rule = MatchRule(**{f"min_{measure}": 0}, dimensions=8, block_rows=25)
+    found = distribution.pair_statistics(frame(spark, chosen), (5, 50, 85, 99), rule)
     assert_same_rows(found, [{"pair_count": len(values), **expected}])
 
 
