@@ -56,11 +56,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.split("[")[0] != "local":
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and not (current and current.startswith(qualified(spark, shared))):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="newsloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
     return context.getCheckpointDir()
 
 

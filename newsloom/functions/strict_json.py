@@ -1,6 +1,6 @@
 """JSON read without leniency: no surrounding text, and no coercion between types.
 
-``from_json`` turns numbers into strings and can't tell a missing field from a mistyped one, so these
+``from_json`` alone turns numbers into strings and can't tell a missing field from a mistyped one, so these
 expressions go through Spark's variant type, which keeps each value's JSON type.
 """
 
@@ -10,36 +10,39 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import let
 
 
-def parse_object(text: Column | str) -> Column:
-    """A map of field name to variant if the text is exactly one JSON object, else null."""
+def parse_object(text: str) -> Column:
+    """A column's text and its ``members`` by name if it is exactly one JSON object, else null."""
     # Spark's parser stops after the first value. Placing the text in an array before a marker
     # that it can't contain exposes whatever trails that value.
     marker = F.md5(text)
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    return let(
-        values,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == marker,
-            F.try_variant_get(parsed, "$[0]", "map<string,variant>"),
-        ),
-    )
 
+    def first_value(array: Column) -> Column:
+        is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(array, "$[1]", "string") == marker)
+        members = F.try_variant_get(array, "$[0]", "map<string,variant>")
+        return F.when(is_object, F.struct(members.alias("members"), F.col(text).alias("text")))
 
-def _typed(fields: Column | str, name: str, json_types: str, spark_type: str) -> Column:
-    value = F.try_element_at(fields, F.lit(name))
-    return F.when(F.schema_of_variant(value).rlike(json_types), F.try_variant_get(value, "$", spark_type))
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))), first_value)
 
 
-def boolean(fields: Column | str, name: str) -> Column:
-    """A field of `parse_object` if it is a JSON boolean, else null."""
-    return _typed(fields, name, "^BOOLEAN", "boolean")
+def _member(parsed: str, name: str) -> str:
+    return f"try_element_at({parsed}.members, '{name}')"
 
 
-def string(fields: Column | str, name: str) -> Column:
-    """A field of `parse_object` if it is a JSON string, else null."""
-    return _typed(fields, name, "^STRING", "string")
+def _if_typed(parsed: str, name: str, json_types: str, value: str) -> Column:
+    return F.expr(f"if(schema_of_variant({_member(parsed, name)}) RLIKE '^({json_types})', {value}, NULL)")
 
 
-def number(fields: Column | str, name: str) -> Column:
-    """A field of `parse_object` as a decimal if it is a JSON number below 10,000, else null."""
-    return _typed(fields, name, "^(BIGINT|DECIMAL|DOUBLE)", "decimal(28,24)")
+def boolean(parsed: str, name: str) -> Column:
+    """A member of a `parse_object` column if it is a JSON boolean, else null."""
+    return _if_typed(parsed, name, "BOOLEAN", f"try_cast({_member(parsed, name)} AS boolean)")
+
+
+def number(parsed: str, name: str) -> Column:
+    """A member of a `parse_object` column as a decimal if it is a JSON number below 10,000, else null."""
+    return _if_typed(parsed, name, "BIGINT|DECIMAL|DOUBLE", f"try_cast({_member(parsed, name)} AS decimal(28,24))")
+
+
+def string(parsed: str, name: str) -> Column:
+    """A member of a `parse_object` column if it is a JSON string, else null."""
+    # A variant's strings are decoded in the JVM's default charset, which garbles accents unless that is UTF-8.
+    return _if_typed(parsed, name, "STRING", f"from_json({parsed}.text, '{name} string').{name}")

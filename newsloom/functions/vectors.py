@@ -29,7 +29,7 @@ def parse_vector(text: Column | str) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(F.zeroifnull(value), 2)))
 
 
 def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

@@ -4,13 +4,11 @@ Each job learns from the articles created before the holdout, saves the model un
 folder, predicts the later articles with the reloaded model and records its quality in ``model_quality``.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import (
-    BinaryClassificationEvaluator,
-    MulticlassClassificationEvaluator,
-    RegressionEvaluator,
-)
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,51 +16,58 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize, spread
-from newsloom.functions.text import NON_WORD
+from newsloom.functions.text import WORD, or_empty
 from newsloom.learning import training
 from newsloom.learning.training import DECIMALS, HOLDOUT_DAYS
 from newsloom.operators.rules import largest_amount
 from newsloom.settings import CATEGORIES, DEFAULTS, Settings
 from newsloom.sources.store import Store
 
-# Words in fewer articles than this share are mostly names, which say nothing about the next story.
-MIN_WORD_SHARE = 0.002
-MIN_WORD_ARTICLES = 3
+# Rarer words are mostly names, which say nothing about the next story. As a share of the articles,
+# the limit also bounds the vocabulary however large the pool grows.
+MIN_WORD_SHARE = 0.003
+
 AMOUNT_TOKEN = "<amount>"
 
+# Few words matter, so the penalty favours sparse weights. Scaling the counts would inflate the rare words.
+SPARSE = {"elasticNetParam": 0.7, "standardization": False}
+
+
+class Lesson(NamedTuple):
+    """What a model learns: a ``label`` expression that takes values in ``labels``, and which rows to predict."""
+
+    name: str
+    label: str
+    labels: range
+    estimator: Estimator
+    wanted: str = "true"
+
 
 def tokens() -> Column:
-    """An article's distinct words, and a token for the order of magnitude of the largest sum in it."""
-    text = F.concat_ws(" ", "headline_original", "summary_original", "raw_content")
-    magnitude = F.floor(F.log10(largest_amount(text)))
-    return F.array_union(F.split(F.lower(text), NON_WORD), F.array(F.concat_ws(":", F.lit(AMOUNT_TOKEN), magnitude)))
-
-
-def _predict(
-    store: Store,
-    name: str,
-    settings: Settings,
-    holdout_days: int,
-    *,
-    label: Column,
-    labels: range,
-    estimator: Estimator,
-    wanted: str = "true",
-) -> DataFrame:
-    """The ``wanted`` later articles with the output of ``estimator``, fitted on the earlier labelled ones."""
-    pool = spread(store.read("raw_news")).withColumns({"label": label.cast("double"), "tokens": tokens()})
+    """An article's distinct words, its headline's words again, and the order of magnitude of its largest sum."""
+
+    def distinct_words(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+
+    whole = F.concat_ws(" ", "headline_original", "summary_original", "raw_content")
+    magnitude = F.concat_ws(":", F.lit(AMOUNT_TOKEN), F.floor(F.log10(largest_amount(whole))))
+    return F.concat(distinct_words(whole), distinct_words(or_empty("headline_original")), F.array(magnitude))
+
+
+def _predict(store: Store, lesson: Lesson, settings: Settings, holdout_days: int) -> DataFrame:
+    """The wanted later articles with the output of a model that was fitted on the earlier labelled ones."""
+    inputs = {"label": F.expr(lesson.label).cast("double"), "tokens": tokens()}
+    pool = spread(store.read("raw_news")).withColumns(inputs)
     is_early = F.col("created_at") < training.holdout_start(settings, holdout_days)
 
     def fit() -> PipelineModel:
         known = pool.where(is_early & F.isnotnull("label"))
-        examples = materialize(training.with_priors(known, labels, tokens=F.array(F.lit(AMOUNT_TOKEN))))
-        count = examples.count()
-        min_articles = max(min(MIN_WORD_ARTICLES, count // 20 + 1), count * MIN_WORD_SHARE)
-        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_articles)
-        return Pipeline(stages=[vocabulary, estimator.setWeightCol("weight")]).fit(examples)
+        examples = materialize(training.with_priors(known, lesson.labels, tokens=F.lit([AMOUNT_TOKEN])))
+        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_WORD_SHARE)
+        return Pipeline(stages=[vocabulary, lesson.estimator.setWeightCol("weight")]).fit(examples)
 
-    model = training.saved_model(store, f"{name}-{holdout_days}d", settings, fit)
-    return model.transform(pool.where(~is_early).where(wanted))
+    model = training.saved_model(store, f"{lesson.name}-{holdout_days}d", settings, fit)
+    return model.transform(pool.where(~is_early).where(lesson.wanted))
 
 
 def relevance_learned(
@@ -70,13 +75,16 @@ def relevance_learned(
 ) -> DataFrame:
     """Estimate each recent article's chance of passing first triage, to rank it before a model is paid."""
     store = Store(spark, tables_dir, settings)
-    estimator = LogisticRegression(maxIter=15, regParam=0.003, standardization=False)
-    scored = _predict(
-        store, "relevance", settings, holdout_days, label=F.col("passed_triage"), labels=range(2), estimator=estimator
+    lesson = Lesson(
+        name="relevance",
+        label="passed_triage",
+        labels=range(2),
+        estimator=LogisticRegression(maxIter=15, regParam=0.001, **SPARSE),
     )
+    scored = _predict(store, lesson, settings, holdout_days)
     predictions = materialize(scored.select("news_id", "label", training.positive_probability().alias("probability")))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    training.report_quality(store, "relevance", predictions, evaluator, settings)
+    training.report_quality(store, lesson.name, predictions, evaluator, settings)
     return predictions.selectExpr(
         "news_id", "boolean(label) AS actual", "probability", "probability >= 0.5 AS predicted"
     )
@@ -87,20 +95,18 @@ def category_learned(
 ) -> DataFrame:
     """Assign an event category, with a confidence, to each recent article that is queued or has passed."""
     store = Store(spark, tables_dir, settings)
-    scored = _predict(
-        store,
-        "category",
-        settings,
-        holdout_days,
-        label=F.expr(f"nullif(array_position(array{CATEGORIES}, primary_tag), 0) - 1"),
+    lesson = Lesson(
+        name="category",
+        label=f"nullif(array_position(array{CATEGORIES}, primary_tag), 0) - 1",
         labels=range(len(CATEGORIES)),
-        estimator=LogisticRegression(maxIter=20, regParam=0.002, standardization=False, family="multinomial"),
+        estimator=LogisticRegression(maxIter=20, regParam=0.002, family="multinomial", **SPARSE),
         wanted="passed_triage OR status = 'triagem_llm'",
     )
+    scored = _predict(store, lesson, settings, holdout_days)
     confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS).alias("confidence")
     predictions = materialize(scored.select("news_id", "label", "prediction", confidence))
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    training.report_quality(store, "category", predictions, evaluator, settings)
+    training.report_quality(store, lesson.name, predictions, evaluator, settings)
     return predictions.selectExpr(
         "news_id",
         f"get(array{CATEGORIES}, int(label)) AS actual",
@@ -114,17 +120,14 @@ def score_learned(
 ) -> DataFrame:
     """Estimate the relevance score of each recent article that is queued or scored."""
     store = Store(spark, tables_dir, settings)
-    scored = _predict(
-        store,
-        "score",
-        settings,
-        holdout_days,
-        label=F.expr("if(relevance_score > 0, relevance_score, NULL)"),
+    lesson = Lesson(
+        name="score",
+        label="if(relevance_score > 0, relevance_score, NULL)",
         labels=range(0, 101, 100),
-        estimator=LinearRegression(maxIter=50, regParam=0.05, standardization=False),
+        estimator=LinearRegression(maxIter=100, regParam=0.02, **SPARSE),
         wanted="relevance_score > 0 OR status = 'triagem_llm'",
     )
     clamped = f"round(least(greatest(prediction, 0), 100), {DECIMALS}) AS prediction"
-    predictions = materialize(scored.selectExpr("news_id", "label", clamped))
-    training.report_quality(store, "score", predictions, RegressionEvaluator(metricName="mae"), settings)
+    predictions = materialize(_predict(store, lesson, settings, holdout_days).selectExpr("news_id", "label", clamped))
+    training.report_quality(store, lesson.name, predictions, RegressionEvaluator(metricName="mae"), settings)
     return predictions.selectExpr("news_id", "CAST(label AS decimal(5,2)) AS actual", "prediction AS predicted")

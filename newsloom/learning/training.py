@@ -59,5 +59,5 @@ def report_quality(store: Store, name: str, predictions: DataFrame, evaluator: E
     test_rows = labelled.count()
     metric, value = evaluator.getMetricName(), evaluator.evaluate(labelled) if test_rows else None
     logger.info("%s model: %s is %s on %d held-out rows", name, metric, value, test_rows)
-    row = single_row(store.spark, model=name, trained_at=settings.as_of, metric=metric, value=value, test_rows=test_rows)
-    store.append("model_quality", row, f"{name}-{settings.run_id}")
+    figures = {"model": name, "trained_at": settings.as_of, "metric": metric, "value": value, "test_rows": test_rows}
+    store.append("model_quality", single_row(store.spark, **figures), f"{name}-{settings.run_id}")

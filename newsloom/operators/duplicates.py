@@ -22,10 +22,6 @@ from newsloom.similarity.greedy import dropped_rows
 from newsloom.similarity.joins import best_matches, matching_pairs, unordered_pairs
 from newsloom.similarity.matching import MatchRule
 
-# A text that sorts by highest score, then oldest creation, then id, and has the id from position 23.
-PRIORITY = "format_string('%06d%016x%s', int(99999 - relevance_score * 100), unix_micros(created_at) + (1L << 62), news_id)"
-ID_POSITION = 23
-
 
 def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
     return approved(pool).join(embeddings.select("news_id", "embedding"), "news_id", "left")
@@ -73,10 +69,13 @@ def similar_pairs(batch: DataFrame, settings: Settings) -> DataFrame:
 
 def batch_duplicates(batch: DataFrame, settings: Settings, per_slot: bool = False) -> DataFrame:
     """Articles that match a better article which is itself kept, with the best such as ``keeper_id``."""
+    # Rows are kept in the order of their ids, so each id gets a prefix that sorts by score and then by age.
+    shortfall = F.expr("int(99999 - relevance_score * 100)")
+    ranked_id = F.format_string("%06d%016x %s", shortfall, F.unix_micros("created_at") + 2**62, "news_id")
     groups = [F.unix_micros("slot").alias("group")] if per_slot else []
-    rows = comparable(batch.withColumn("news_id", F.expr(PRIORITY)), "headline_original", *groups)
+    rows = comparable(batch.withColumn("news_id", ranked_id), "headline_original", *groups)
     return dropped_rows(rows, sure_match(settings)).selectExpr(
-        f"substring(id, {ID_POSITION}) AS news_id", f"substring(keeper, {ID_POSITION}) AS keeper_id"
+        "split(id, ' ', 2)[1] AS news_id", "split(keeper, ' ', 2)[1] AS keeper_id"
     )
 
 
@@ -85,14 +84,14 @@ def stories(batch: DataFrame, settings: Settings) -> DataFrame:
     components = match_components(comparable(batch, "headline_original"), sure_match(settings))
     members = materialize(
         batch.join(components.toDF("news_id", "component"), "news_id", "left").selectExpr(
-            "news_id", "source_name", "created_at", f"{PRIORITY} AS priority", "nvl(component, news_id) AS story"
+            "news_id", "source_name", "created_at", "relevance_score", "nvl(component, news_id) AS story"
         )
     )
     figures = members.groupBy("story").agg(
         F.expr("min(news_id) AS story_id"),
         F.expr("count(*) AS story_size"),
         F.expr("count(DISTINCT source_name) AS source_count"),
-        F.expr("min_by(news_id, priority) AS lead_id"),
+        F.expr("min(struct(-relevance_score, created_at, news_id)).news_id AS lead_id"),
         F.expr("min(created_at) AS first_seen_at"),
     )
     return salted_lookup(members.select("news_id", "story"), figures, ["story"], "news_id").drop("story")

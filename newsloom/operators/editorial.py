@@ -9,7 +9,7 @@ from newsloom.folders import spread
 from newsloom.functions import markup, strict_json, text
 from newsloom.operators import replies as model_replies
 from newsloom.operators.requests import summary_text
-from newsloom.relational import first_per, stamped
+from newsloom.relational import stamped
 from newsloom.settings import CATEGORIES
 
 SUMMARY_MIN, SUMMARY_MAX = 1000, 1500
@@ -21,10 +21,15 @@ FRONT_MATTER = ("news_id", "headline", "summary", "category", "slug", "source_na
 WELL_FORMED_SLUG = r"\A[a-z0-9]++(?:-[a-z0-9]++)*+\z"
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
-    """The preview image and plain text of each article's latest successful download."""
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """Each article's latest successful download."""
     successful = pages.where("http_status = 200 AND html IS NOT NULL")
-    latest = first_per(successful, ["news_id"], [F.desc("fetched_at"), F.desc("fetch_id")])
+    latest = successful.groupBy("news_id").agg(F.expr("max(struct(fetched_at, fetch_id, html)) AS page"))
+    return latest.select("news_id", "page.fetch_id", "page.html")
+
+
+def extract_pages(latest: DataFrame) -> DataFrame:
+    """The preview image and plain text of `latest_pages`."""
     visible = spread(latest).select("news_id", "fetch_id", markup.without_hidden("html").alias("page"))
     parts = visible.withColumns({"image": markup.preview_image("page"), "body": markup.main_text("page")})
     image = markup.decode_entities(text.strip_blanks("image"), in_attribute=True)
@@ -36,7 +41,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
 def with_pages(articles: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each article's ``body_text`` and prefer its page's image. Other articles' pages aren't parsed."""
-    extracted = extract_pages(pages.join(articles.select("news_id"), "news_id", "left_semi"))
+    extracted = extract_pages(latest_pages(pages).join(articles.select("news_id"), "news_id", "left_semi"))
     found = extracted.selectExpr("news_id", "body_text", "image_url AS page_image")
     joined = articles.join(found, "news_id", "left")
     return joined.withColumn("image_url", F.coalesce("page_image", "image_url")).drop("page_image")

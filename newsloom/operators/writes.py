@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from newsloom.folders import spread
 from newsloom.functions.times import parse_iso_8601
 from newsloom.functions.vectors import is_finite, parse_vector
-from newsloom.relational import labels, top_per, union_all
+from newsloom.relational import labels, top_per, union_all, without_known
 from newsloom.sources.schemas import TABLES
 
 STATUSES = TABLES["published_news"].allowed["publication_status"]
 CLAIM = ["violation", "value"]
 
 
+def unseen(delivered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each write once, unless it has been checked before."""
+    return without_known(delivered.dropDuplicates(["write_id"]), ledger, ["write_id"])
+
+
 def with_violations(writes: DataFrame, published: DataFrame, ledger: DataFrame, dimensions: int) -> DataFrame:
-    """Each distinct write with the ``violations`` of the rules it breaks; none if it can be applied.
+    """Each `unseen` write with the ``violations`` of the rules it breaks; none if it can be applied.
 
     ``ledger`` holds the writes that were checked before these, as `ledger_entries` gives them.
     """
@@ -26,7 +31,7 @@ def with_violations(writes: DataFrame, published: DataFrame, ledger: DataFrame,
         bad_embedding=F.isnotnull("embedding") & ~is_finite("vector", dimensions),
     )
     return (
-        spread(writes.dropDuplicates(["write_id"]))
+        spread(writes)
         .withColumn("vector", parse_vector("embedding"))
         .select(*writes.columns, own_faults.alias("violations"))
         .join(_taken_values(writes, published, ledger), "write_id", "left")

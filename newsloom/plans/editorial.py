@@ -11,7 +11,8 @@ from newsloom.sources.store import Store
 
 def page_extract(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract the preview image and the plain text from each article's latest landed page."""
-    return editorial.extract_pages(Store(spark, tables_dir, settings).read("article_pages"))
+    pages = Store(spark, tables_dir, settings).read("article_pages")
+    return editorial.extract_pages(editorial.latest_pages(pages))
 
 
 def summary_requests(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

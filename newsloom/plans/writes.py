@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import norm
 from newsloom.operators import writes
-from newsloom.relational import with_action, without_known
+from newsloom.relational import with_action
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 
@@ -18,8 +18,10 @@ def apply_writes(store: Store, delivered: DataFrame, settings: Settings) -> None
     """Check the writes not seen before, merge the accepted ones and put the rest in ``refused_writes``."""
     _apply_last_entries(store)
     ledger, published = store.read("write_ledger"), store.read("published_news")
-    new = without_known(delivered, ledger, ["write_id"])
-    checked = writes.with_violations(new, published, ledger, settings.dimensions)
+    unseen = writes.unseen(delivered, ledger)
+    if unseen.isEmpty():
+        return
+    checked = writes.with_violations(unseen, published, ledger, settings.dimensions)
     store.append("write_ledger", writes.ledger_entries(checked, published))
     _apply_last_entries(store)
 
@@ -39,7 +41,7 @@ def constraint_violations(spark: SparkSession, tables_dir: str, settings: Settin
     """List each rule that a pending write breaks: types, required columns, status and unique values."""
     store = Store(spark, tables_dir, settings)
     ledger = store.read("write_ledger")
-    pending = without_known(store.read("published_writes"), ledger, ["write_id"])
+    pending = writes.unseen(store.read("published_writes"), ledger)
     checked = writes.with_violations(pending, store.read("published_news"), ledger, settings.dimensions)
     return checked.select("write_id", F.explode("violations").alias("violation"), "news_id")
 

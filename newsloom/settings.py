@@ -81,7 +81,7 @@ class Settings:
     window_days: int = 5
     calibration_days: int = 7
 
-    gate: int = 80
+    gate: Decimal = Decimal(80)
     picks: int = 3
     default_tier: Decimal = Decimal("0.4")
     time_zone: str = "America/Sao_Paulo"

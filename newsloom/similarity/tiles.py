@@ -69,7 +69,8 @@ def map_tiles(
         rows = rows.join(F.broadcast(sizes) if layout.groups <= BROADCAST_GROUPS else sizes, "group")
         tasks = min(max(cores, layout.copies // layout.block_rows), MAX_TASKS)
     else:
-        rows = rows.selectExpr("*", "0 AS group", f"{layout.left_rows} AS left_rows", f"{layout.right_rows} AS right_rows")
+        constants = {"group": 0, "left_rows": layout.left_rows, "right_rows": layout.right_rows}
+        rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
         tasks = min(max(1, layout.tiles), MAX_TASKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ class Table:
         unique: Further columns in which no value stands twice.
         allowed: The only values that a column may take.
         defaults: SQL literals for columns that a writer leaves out.
+        clustered_by: Columns that jobs filter on. Compaction sorts by them, so that scans skip most files.
     """
 
     ddl: str
@@ -25,6 +26,7 @@ class Table:
     unique: tuple[str, ...] = ()
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -86,6 +88,7 @@ MAINTAINED = {
         unique=("source_url",),
         allowed={"status": ("pending", "triagem_llm", "rejected", "approved", "published")},
         defaults={"status": "'pending'", "qa_flags": "''", "relevance_score": "0"},
+        clustered_by=("status", "created_at", "news_id"),
     ),
     "article_embeddings": Table(
         "news_id string, embedded_at timestamp, embedding array<float>",
@@ -102,6 +105,7 @@ MAINTAINED = {
         unique=("slug", "source_url"),
         allowed={"publication_status": ("published", "expired")},
         defaults={"publication_status": "'published'"},
+        clustered_by=("publication_status", "published_at", "news_id"),
     ),
     "expired_news": Table(
         "news_id string, headline string, summary string, slug string, file_path string, source_url string, "
@@ -129,6 +133,7 @@ MAINTAINED = {
         unique=("url",),
         allowed={"status": ("published", "expired", "deleted")},
         defaults={"status": "'published'", "is_indexable": "true"},
+        clustered_by=("status", "expires_at", "news_id"),
     ),
     "sitemap_log": Table(
         "id bigint, run_type string, ran_at timestamp, url_count int, xml_hash string, robots_hash string, "
@@ -198,10 +203,8 @@ DERIVED = {
         "last_url_count int, last_xml_hash string",
         key=("run_date", "run_type"),
     ),
-    "failure_periods": Table(
-        "source_name string, period bigint, started_at timestamp, ended_at timestamp, failed_polls bigint, "
-        "timeouts bigint",
-        key=("source_name", "period"),
+    "failed_polls": Table(
+        "payload_id bigint, source_name string, fetched_at timestamp, http_status int", key=("payload_id",)
     ),
     "feed_outages": Table(
         "source_name string, started_at timestamp, ended_at timestamp, failed_polls bigint, timeouts bigint",

@@ -8,6 +8,7 @@ Each table may have one writer at a time.
 """
 
 import json
+import logging
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from newsloom import folders
 from newsloom.relational import first_per, union_all, without_known
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.schemas import TABLES
+from newsloom.sources.schemas import LANDED, MAINTAINED, TABLES
+
+logger = logging.getLogger(__name__)
 
 COMPACT_AFTER = 20
 
@@ -67,6 +70,8 @@ class Store:
         landed = f"{self.tables_dir}/{name}.parquet"
         replaced = any(commit.kind == "replace" for commit in commits)
         parts = [self._scan(name, [landed])] if not replaced and folders.exists(self.spark, landed) else []
+        if not (parts or commits) and name in LANDED | MAINTAINED:
+            logger.warning("%s doesn't exist; reading the table as empty", landed)
         if (additions := [commit for commit in commits if commit.kind != "upsert"]) or not parts:
             parts.append(self.rows_of(name, additions))
         rows = union_all(parts)
@@ -89,9 +94,9 @@ class Store:
         """Add rows whose keys the table is known not to have."""
         return self._write(name, "append", rows, label)
 
-    def insert_new(self, name: str, rows: DataFrame) -> DataFrame:
+    def insert_new(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those rows whose keys the table lacks, leaving stored rows as they are."""
-        return self.append(name, without_known(rows, self.read(name), list(TABLES[name].key)))
+        return self.append(name, without_known(rows, self.read(name), list(TABLES[name].key)), label)
 
     def upsert(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add whole rows, at most one per key, overriding stored rows with the same key."""
@@ -123,7 +128,9 @@ class Store:
     def compact(self, name: str, min_writes: int = COMPACT_AFTER) -> None:
         """Rewrite a table as one commit if reading it has come to take ``min_writes`` of them."""
         if len(_since_last_replace(self.commits(name))) >= max(min_writes, 2):
-            self.replace(name, self.read(name).hint("rebalance"))
+            rows, order = self.read(name), TABLES[name].clustered_by
+            arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+            self.replace(name, arranged)
 
     def superseded(self, name: str) -> list[Commit]:
         """Writes that a later 'replace' made redundant, and that a retention policy may clear away."""

@@ -31,7 +31,7 @@ def triage_stream(
 ) -> DataFrame:
     """Keep ``triage_decisions`` current as replies arrive for the articles queued when the stream began.
 
-    The stream's state is each such article's latest reply to either pass, so the order of arrival doesn't
+    The stream's state is each article's latest reply to either pass, so the order of arrival doesn't
     matter and a retry can overturn a decision.
     """
     store = Store(spark, tables_dir, settings)
@@ -42,7 +42,7 @@ def triage_stream(
         store.upsert("triage_decisions", decided.withColumn("triage_reply_id", F.col("triage.reply_id")), label)
         store.compact("triage_decisions")
 
-    replies = store.read_stream("model_replies", pace.files_per_batch).join(queued, "news_id", "left_semi")
+    replies = store.read_stream("model_replies", pace.files_per_batch)
     run_aggregation(triage.latest_passes(replies), store, "triage", pace, write_decisions)
     return store.read("triage_decisions")
 

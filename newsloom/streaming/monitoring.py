@@ -9,7 +9,7 @@ from newsloom.functions.times import local_date, period_number, plus
 from newsloom.operators.sitemap import IF_COMMITTED
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
-from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation
+from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 OUTAGE_GAP = timedelta(minutes=90)
 
@@ -42,35 +42,37 @@ def feed_outages_stream(
 ) -> DataFrame:
     """Keep each outlet's bursts of failed polls in ``feed_outages``; a late poll may join two of them.
 
-    Failures within one period as long as the gap always belong together. The stream counts them per period,
-    so an outlet that fails endlessly still leaves only sixteen rows a day to be chained into outages.
+    Counted polls are kept in ``failed_polls``, so one that is delivered again counts once, however late.
     """
     store = Store(spark, tables_dir, settings)
+
+    def update_outages(failures: DataFrame, label: str) -> None:
+        new = store.insert_new("failed_polls", failures.distinct(), label)
+        store.replace("feed_outages", merge_outages(store.read("feed_outages"), new), label)
+
     polls = store.read_stream("feed_payloads", pace.files_per_batch).drop("rss_url", "feed_xml")
-    failures = polls.where("NOT http_status <=> 200").dropDuplicates(["payload_id"])
-    period = period_number(F.unix_micros("fetched_at"), OUTAGE_GAP).alias("period")
-    periods = failures.groupBy("source_name", period).agg(
+    run_stream(polls.where("NOT http_status <=> 200"), store, "outages", pace, update_outages)
+    return store.read("feed_outages")
+
+
+def merge_outages(outages: DataFrame, failures: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFrame:
+    """The outages that result from adding failed polls, each at most ``gap`` after the one before it.
+
+    Failures within one period as long as the gap always belong together. They are counted per period first,
+    so an outlet that fails endlessly still leaves only a few rows a day to be chained.
+    """
+    bursts = failures.groupBy("source_name", period_number(F.unix_micros("fetched_at"), gap)).agg(
         F.expr("min(fetched_at) AS started_at"),
         F.expr("max(fetched_at) AS ended_at"),
         F.expr("count(*) AS failed_polls"),
         F.expr("count_if(http_status IS NULL) AS timeouts"),
     )
-
-    def update_outages(changed: DataFrame, label: str) -> None:
-        store.upsert("failure_periods", changed, label)
-        store.compact("failure_periods")
-        store.replace("feed_outages", chain_periods(store.read("failure_periods")), label)
-
-    run_aggregation(periods, store, "outages", pace, update_outages)
-    return store.read("feed_outages")
-
-
-def chain_periods(periods: DataFrame) -> DataFrame:
-    """Join each outlet's periods of failure into outages wherever they are at most the gap apart."""
-    in_order = Window.partitionBy("source_name").orderBy("period")
-    starts_anew = F.col("started_at") > plus(F.lag("ended_at").over(in_order), OUTAGE_GAP)
+    in_order = Window.partitionBy("source_name").orderBy("started_at")
+    last_failure = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        periods.withColumn("outage", F.count_if(starts_anew).over(in_order))
+        outages.unionByName(bursts.select(outages.columns))
+        .withColumn("starts_anew", F.col("started_at") > plus(last_failure, gap))
+        .withColumn("outage", F.count_if("starts_anew").over(in_order))
         .groupBy("source_name", "outage")
         .agg(
             F.expr("min(started_at) AS started_at"),
@@ -78,4 +80,5 @@ def chain_periods(periods: DataFrame) -> DataFrame:
             F.expr("sum(failed_polls) AS failed_polls"),
             F.expr("sum(timeouts) AS timeouts"),
         )
+        .drop("outage")
     )

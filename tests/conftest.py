@@ -12,7 +12,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # A zone with daylight saving inside the sample's time span: no result may depend on it.
+        # No result may depend on the JVM's charset, nor on a zone whose clocks change within the sample.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("newsloom tests", options)
@@ -30,3 +31,9 @@ def desk(spark, tmp_path):
 def sample(spark, tmp_path):
     """A desk over the sample tables."""
     return Desk(spark, tmp_path / "sample", sample_dir())
+
+
+@pytest.fixture
+def large(spark, tmp_path):
+    """A desk over ten times the sample, for what only shows in statistics."""
+    return Desk(spark, tmp_path / "large", sample_dir("sf0.1"))

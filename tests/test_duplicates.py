@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from newsloom.operators import rules
+from newsloom.operators.calibration import labelled_pairs
 from newsloom.plans import calibration, duplicates, neighbours
 from tests import brute_force
-from tests.support import Desk, ago, article, direction, embedded, keyed, publication, read_rows, sample_dir
+from tests.support import ago, article, direction, embedded, keyed, publication, read_rows
 
 HEADLINE = "Alfa pede recuperação judicial"
 
@@ -70,11 +72,6 @@ def test_sample_batch_deduplication(sample, block_rows):
     assert keyed(rows, "news_id", "keeper_id") == brute_force.keepers(batch)
 
 
-@pytest.fixture
-def large(spark, tmp_path):
-    return Desk(spark, tmp_path, sample_dir("sf0.1"))
-
-
 def unit_vectors(folder, table):
     vectors = {row["news_id"]: brute_force.usable(row["embedding"]) for row in read_rows(folder, table)}
     ids = sorted(news_id for news_id, vector in vectors.items() if vector is not None)
@@ -127,3 +124,11 @@ def test_the_estimated_distribution_is_close_to_the_exact_one(large):
     for p in (50, 90, 95, 99):
         low, high = np.percentile(sims, [p - 0.25, p + 0.25])
         assert low - 0.001 <= estimate[f"p{p}"] <= high + 0.001
+
+
+def test_the_rule_judge_mostly_agrees_with_hand_labels(large):
+    tables = map(large.store.read, ("known_pairs", "published_news"))
+    own = {"headline_a": "headline_original", "summary_a": "summary_original"}
+    other = {"headline_b": "cand_headline", "summary_b": "cand_summary"}
+    pairs = labelled_pairs(*tables, 1536, "summary").where("is_duplicate IS NOT NULL").withColumnsRenamed(own | other)
+    assert rules.adjudicate(pairs).selectExpr("avg(int(same_event = is_duplicate))").first()[0] >= 0.85

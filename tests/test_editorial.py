@@ -110,7 +110,7 @@ def test_odd_pages(desk):
 
 
 def test_slugs_avoid_other_articles_and_paths_stay_inside_the_site(desk):
-    pool = [article("a", "Igual"), article("b", "Igual"), article("c", "中文", primary_tag="../../etc"), article("d", "D")]
+    pool = [article("a", "Igual"), article("b", "Igual"), article("c", "中文", primary_tag="../etc"), article("d")]
     first = keyed(desk.land(raw_news=pool).run(editorial.markdown_documents), "news_id", "slug")
     holders = [publication("other", slug=first["a"]), publication("b", slug="antigo"), publication("d", slug="d&ç")]
     second = keyed(desk.land(published_news=holders).run(editorial.markdown_documents), "news_id")

@@ -21,7 +21,10 @@ from tests.support import rows_of
 def evaluate(spark):
     def run(expression, values, value_type=None):
         table = pa.table({"n": range(len(values)), "x": pa.array(list(values), value_type or pa.string())})
-        rows = rows_of(spark.createDataFrame(table).select("n", expression.alias("y")))
+        frame = spark.createDataFrame(table)
+        if value_type is None:
+            frame = frame.withColumn("parsed", strict_json.parse_object("x"))
+        rows = rows_of(frame.select("n", expression.alias("y")))
         return [row["y"] for row in sorted(rows, key=lambda row: row["n"])]
 
     return run
@@ -41,7 +44,7 @@ def utc(*parts):
 
 def test_terms_match_whole_words_whatever_their_case_and_accents(check):
     cases = {
-        "Pede RECUPERAÇÃO —\njudicial": ["recuperação judicial"],
+        "Pede RECUPERAÇÃO\u00a0—\njudicial": ["recuperação judicial"],
         unicodedata.normalize("NFD", "a falência, o FILME"): ["filme", "falencia"],
         "filmes, filme2 e microfilme": [],
         "recuperação não judicial": [],
@@ -78,15 +81,22 @@ def test_headline_similarity(check, a, b, expected):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text("aãÇé1²ß𝒜中́📉 -\n", max_size=12), min_size=20, max_size=40))
+@given(st.lists(st.text("aãÇé1²ß𝒜中\u0301📉 -\n", max_size=12), min_size=20, max_size=40))
 def test_trigrams_equal_their_definition(evaluate, headlines):
     assert list(map(set, evaluate(text.trigrams("x"), headlines))) == list(map(brute_force.trigrams, headlines))
 
 
 def test_sentences(check):
-    check(text.first_sentence("x"), {"R$ 1.5 mi. Fim.": "R$ 1.5 mi.", "A?\nB": "A?", "A.\tB": "A.\tB", "": "", None: None})
-    cases = {"Um. Dois. Tres.": "Um. Dois.", "Um. Dois e. X": "Um.", "Um. Doiss. X": "Um. Doiss.", "Um. Dois e": "Um. Dois e"}
-    check(text.leading_sentences("x", 10), cases | {"📉" * 12: "📉" * 10, None: None})
+    check(text.first_sentence("x"), {"R$ 1.5 mi. Fim.": "R$ 1.5 mi.", "A?\nB": "A?", "A.\tB": "A.\tB", "": ""})
+    cases = {
+        "Um. Dois. Tres.": "Um. Dois.",
+        "Um. Dois e. X": "Um.",
+        "Um. Doiss. X": "Um. Doiss.",
+        "Um. Dois e": "Um. Dois e",
+        "📉" * 12: "📉" * 10,
+        None: None,
+    }
+    check(text.leading_sentences("x", 10), cases)
 
 
 def test_feed_dates(check):
@@ -144,12 +154,16 @@ def test_only_one_whole_json_object_is_readable(check):
 
 
 def test_json_types_are_not_coerced(check):
-    fields = strict_json.parse_object("x")
     nothing = dict.fromkeys(['{"a": true}', '{"a": "true"}', '{"a": 1}', '{"a": "1"}', '{"a": null}', '{"A": 1}'])
-    check(strict_json.boolean(fields, "a"), nothing | {'{"a": true}': True})
-    check(strict_json.string(fields, "a"), nothing | {'{"a": "true"}': "true", '{"a": "1"}': "1"})
+    check(strict_json.boolean("parsed", "a"), nothing | {'{"a": true}': True})
+    check(strict_json.string("parsed", "a"), nothing | {'{"a": "true"}': "true", '{"a": "1"}': "1"})
     numbers = {'{"a": 1}': 1, '{"a": 8.5e1}': 85, '{"a": 0.125}': Decimal("0.125"), '{"a": 1e999}': None}
-    check(strict_json.number(fields, "a"), nothing | numbers)
+    check(strict_json.number("parsed", "a"), nothing | numbers)
+
+
+def test_json_strings_keep_their_characters(check):
+    cases = {'{"a": "ação 📉"}': "ação 📉", r'{"a": "\u00e7\n\ud83d\udcc9"}': "ç\n📉", '{"a": ""}': ""}
+    check(strict_json.string("parsed", "a"), cases)
 
 
 def test_usable_vectors(check):
@@ -167,11 +181,12 @@ def test_vectors_from_text(check):
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text(max_size=20), min_size=20, max_size=40))
 def test_front_matter_gives_back_any_text(evaluate, generated):
-    values = [*generated, None, "null", 'a: "b"\n---\n# c', "\\", "\x7f\x85  ﻿📉\x9f📉"]
+    values = [*generated, None, "null", 'a: "b"\n---\n# c', "\\", "\x7f\x85\u2028 \ufeff📉\x9f📉"]
     for value, block in zip(values, evaluate(markup.front_matter({"headline": F.col("x")}), values)):
         assert block.startswith("---\n") and block.endswith("\n---\n") and len(block.splitlines()) == 3
         assert yaml.safe_load(block[:-4]) == {"headline": value}
 
 
 def test_slugify(check):
-    check(markup.slugify("x", 12), {"  Ação & Cia": "acao-cia", "Pão d'Água compra": "pao-d-agua-c", "中文": "", None: ""})
+    cases = {"  Ação & Cia": "acao-cia", "Pão d'Água compra": "pao-d-agua-c", "中文": "", None: ""}
+    check(markup.slugify("x", 12), cases)

@@ -41,7 +41,8 @@ def test_sample_items_normalized(sample, items):
 
 
 def test_sample_link_sightings(sample, items):
-    known = {row["source_url"]: row["news_id"] for row in sample.table("raw_news")}
+    links = keyed(sample.table("raw_news"), "news_id", "source_url")
+    known = {links[news_id]: news_id for news_id in sorted(links, reverse=True)}
     by_link = defaultdict(list)
     for item in items:
         by_link[item["link"]].append(item)
@@ -85,7 +86,7 @@ def test_sample_ingest_adds_new_articles_and_nothing_else(sample):
 
 def test_item_texts_are_decoded_once_and_taken_from_the_first_element(desk):
     first = (
-        "<media:title>outro</media:title><title> A &amp;amp; B&#227;\r\nC </title><title>segundo</title>"
+        "<media:title>outro</media:title><title> A &amp;amp; B&#227;\r\nC\u00a0</title><title>segundo</title>"
         "<link/><link>https://a.example/late</link><description><![CDATA[<p>&amp;</p>]]> e <b>mais</b></description>"
     )
     second = (
@@ -94,7 +95,7 @@ def test_item_texts_are_decoded_once_and_taken_from_the_first_element(desk):
     )
     desk.land(feed_payloads=[poll(1, '<?xml version="1.0" encoding="ISO-8859-1"?>' + rss(first, second))])
     assert keyed(desk.run(ingest.feed_items), "item_no", "title", "link", "description") == {
-        1: ("A &amp; Bã\nC ", None, "<p>&amp;</p> e <b>mais</b>"),
+        1: ("A &amp; Bã\nC\u00a0", None, "<p>&amp;</p> e <b>mais</b>"),
         2: (None, "https://a.example/1", None),
     }
     assert keyed(desk.run(ingest.normalize_items), "item_no", "image_url") == {2: "e.jpg?a=1&b=2"}
@@ -164,7 +165,7 @@ def export(path, layout, rows, line_end, extra=""):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_migration_keeps_cells_intact_and_quarantines_bad_rows(desk, tmp_path, line_end):
-    awkward = ' "aspas", \\" barra\\\r\nlinha\rfim\n# é📉\t'
+    awkward = ' "aspas", \\" barra\\\r\nlinha\rfim\n#\u00a0e\u0301📉\t'
     current = [
         {"news_id": "#a", "raw_content": awkward, "relevance_score": "87.50", "passed_triage": "TRUE"},
         {"news_id": "twice", "status": "rejected", "updated_at": "2025-02-01T00:00:00Z"},

@@ -9,16 +9,11 @@ import pytest
 from newsloom.learning import embedding, same_event, text_models
 from newsloom.plans.duplicates import batch_similar_pairs
 from tests import brute_force
-from tests.support import Desk, ago, article, direction, keyed, read_rows, sample_dir
+from tests.support import ago, article, direction, keyed, read_rows
 
 HOLDOUT_START = ago(days=14, hours=10)
 
 
-@pytest.fixture
-def large(spark, tmp_path):
-    return Desk(spark, tmp_path, sample_dir("sf0.1"))
-
-
 def area_under_roc(rows):
     yes, no = (np.array([row["probability"] for row in rows if row["actual"] is label]) for label in (True, False))
     return np.mean(np.sign(yes[:, None] - no) + 1) / 2

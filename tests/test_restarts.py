@@ -55,6 +55,7 @@ def test_a_job_survives_a_stop_before_each_of_its_writes(spark, tmp_path, monkey
     monkeypatch.setattr(folders, "write_note", stopping(folders.write_note))
     finished = None
     while finished is None:
+        assert len(stops) < 20, f"restarts keep finding new things to write: {stops}"
         with suppress(Stopped):
             finished = troubled.run(job)
     assert len(stops) > 1

@@ -165,7 +165,8 @@ def test_cells_are_selective_and_keep_their_promised_recall(spark, index_size):
     noise -= one * ((one * noise).sum(1) / (one * one).sum(1))[:, None]
     one, noise = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True) for matrix in (one, noise))
     vectors = np.vstack([one, 0.8 * one + 0.6 * noise, noise]).astype(np.float32)
-    placed = keyed(code.assign(spark.createDataFrame(pa.table({"id": range(1800), "vector": list(vectors)}))), "id", "cells")
+    table = pa.table({"id": range(1800), "vector": list(vectors)})
+    placed = keyed(code.assign(spark.createDataFrame(table)), "id", "cells")
     near, far = (np.mean([bool(set(placed[n]) & set(placed[n + gap])) for n in range(600)]) for gap in (600, 1200))
     assert near >= 0.95
     assert far < 10_000 / index_size + 0.05

@@ -49,7 +49,8 @@ def test_files_never_leave_the_site_folder(tmp_path):
 
 
 def test_a_sync_freezes_addresses_refuses_clashes_and_writes_only_changes(desk):
-    articles = [publication(name, slug=slug, category="ma") for name, slug in {"a": "new", "b": "a", "c": "x", "d": "x"}.items()]
+    slugs = {"a": "new", "b": "a", "c": "x", "d": "x"}
+    articles = [publication(name, slug=slug, category="ma") for name, slug in slugs.items()]
     desk.land(published_news=articles, sitemap_urls=[address("a", is_indexable=False)])
     rows = keyed(desk.run(sitemap.sitemap_sync_on_publish), "news_id", "url", "action", "sitemap_included_at")
     assert rows == {"a": (address("a")["url"], "updated", None), "c": (address("x")["url"], "inserted", NOW)}
@@ -102,8 +103,9 @@ def test_fingerprints_are_equal_exactly_when_contents_are(sample):
 
 
 def test_broken_constraints_are_found(desk):
+    without_link = [article("c"), article("d")]
     desk.land(
-        raw_news=[article("a", source_url="x"), article("b", source_url="x", status="Approved"), article("c"), article("d")],
+        raw_news=[article("a", source_url="x"), article("b", source_url="x", status="Approved"), *without_link],
         published_news=[publication("p", None, [1.0]), publication("q", "", direction(0)), publication("q")],
     )
     assert sorted(tuple(row.values()) for row in desk.run(diagnostics.table_constraints)) == [

@@ -39,7 +39,8 @@ def test_a_label_makes_a_write_happen_once(spark, desk):
 
 def test_an_unfinished_write_is_invisible(spark, desk):
     unfinished = f"{desk.settings.state_dir}/source_registry/00000001-upsert-step"
-    feeds(spark, A="partial").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    feeds(spark, A="partial").write.options(**without_marker).parquet(unfinished)
     assert desk.table("source_registry") == []
     desk.store.upsert("source_registry", feeds(spark, A="whole"), "step")
     assert addresses(desk.table("source_registry")) == {"A": "whole"}

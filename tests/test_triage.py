@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from newsloom.plans import models, triage
+from newsloom.plans import duplicates, models, triage
 from newsloom.sources import hosted
 from tests.support import NOW, ago, article, direction, embedded, keyed, page, publication, reply, rows_of
 
@@ -96,7 +96,7 @@ def test_rule_scores_rise_with_the_amount_and_stay_in_their_bands(desk):
         "R$ 7 milhas": 7,
         "R$ 9.999 mil.": 9_999_000,
         "r$10mi": 1e7,
-        "R$ 99,9\nMILHÕES": 99_900_000,
+        "R$\u00a099,9\nMILHÕES": 99_900_000,
         "R$ 2 mi ou R$ 100 mi": 1e8,
         "Alfa estuda R$ 1 bilhão": 1e9,
         "R$ 1.234,5 bi": 1.2345e12,
@@ -173,7 +173,7 @@ def test_a_model_audits_only_its_own_positives(desk):
 
 
 def test_offline_rules_stand_in_for_a_model(desk):
-    headlines = {"big": "Brasileira Alfa pede falência com R$ 20 bi", "plan": "Beta busca fusão no Brasil", "no": "Gol!"}
+    headlines = {"big": "Falência de R$ 20 bi no Brasil", "plan": "Beta busca fusão no Brasil", "no": "Gol!"}
     desk.land(raw_news=[queued(name, headline) for name, headline in headlines.items()])
     rows = keyed(desk.run(models.triage_with_model), "news_id", "model", "status", "passed_triage")
     assert rows == {
@@ -196,6 +196,8 @@ def test_only_doubtful_pairs_are_adjudicated(desk):
     )
     offline = keyed(desk.run(models.adjudicate_with_model), "news_id", "same_event")
     assert offline == {"same": True, "other_act": False, "other_firm": False}
+    reasons = keyed(desk.run(duplicates.adjudicate_rules), "news_id", "same_parties", "same_act")
+    assert reasons == {"same": (True, True), "other_act": (True, False), "other_firm": (False, True)}
     unsure = desk.run(models.adjudicate_with_model, model=lambda task, requests: ["Não sei."] * len(requests))
     assert keyed(unsure, "news_id", "same_event", "is_dup") == dict.fromkeys(headlines, (None, True))
 
