@@ -32,16 +32,21 @@ def register(urls: DataFrame, articles: DataFrame, settings: Settings) -> DataFr
     """The address rows of live articles, with the ``action`` inserted, updated or refused.
 
     An address is frozen at first publication; only its times follow the article. A new address is refused
-    if it is stored already or goes to a lower id.
+    if it is stored already or goes to a lower id. ``is_current`` marks rows that are stored just like this.
     """
     url = F.concat(F.lit(f"{settings.base_url}/noticias/"), "category", F.lit("/"), "slug")
     wanted = live(articles).where("slug IS NOT NULL AND category IS NOT NULL")
     new = wanted.join(urls, "news_id", "left_anti").select("news_id", url.alias("url"))
     granted = new.groupBy("url").agg(F.min("news_id").alias("news_id")).join(urls, "url", "left_anti")
 
-    article = F.struct(url.alias("url"), "slug", "category", "published_at").alias("article")
+    times = {
+        "published_at": F.col("published_at"),
+        "lastmod": F.col("published_at"),
+        "expires_at": plus("published_at", settings.lifetime),
+    }
+    article = F.struct(url.alias("url"), "slug", "category", *(time.alias(name) for name, time in times.items()))
     rows = (
-        wanted.select("news_id", article)
+        wanted.select("news_id", article.alias("article"))
         .join(urls, "news_id", "left")
         .join(granted.selectExpr("news_id", "'inserted' AS action"), "news_id", "left")
     )
@@ -52,9 +57,8 @@ def register(urls: DataFrame, articles: DataFrame, settings: Settings) -> DataFr
         **{name: F.coalesce(name, f"article.{name}") for name in ("url", "slug", "category")},
         status=F.expr("coalesce(status, 'published')"),
         is_indexable=F.expr("coalesce(is_indexable, true)"),
-        published_at=F.col("article.published_at"),
-        lastmod=F.col("article.published_at"),
-        expires_at=plus("article.published_at", settings.lifetime),
+        **{name: F.col(f"article.{name}") for name in times},
+        is_current=F.expr(" AND ".join(f"{name} <=> article.{name}" for name in times)),
         created_at=F.coalesce("created_at", F.lit(settings.as_of)),
     ).drop("article")
 

@@ -20,7 +20,7 @@ def register_addresses(store: Store, articles: DataFrame, settings: Settings) ->
     refused = rows.where("action = 'refused'").withColumn("reason", F.lit("url_taken"))
     if not refused.isEmpty():
         store.insert_new("refused_addresses", refused)
-    store.upsert("sitemap_urls", rows.where("action != 'refused'"))
+    store.upsert("sitemap_urls", rows.where("action != 'refused' AND NOT is_current"))
     return rows.select("news_id", "action")
 
 

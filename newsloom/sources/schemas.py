@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,14 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The schema to read with. It gives the defaults to older files that lack a column."""
+        schema = StructType.fromDDL(self.ddl)
+        for name, literal in self.defaults.items():
+            schema[name].metadata = {"EXISTS_DEFAULT": f"CAST({literal} AS {self.types[name]})"}
+        return schema
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns and types; a column that ``rows`` lacks gets its default or null."""
         given = set(rows.columns)

@@ -151,7 +151,7 @@ class Store:
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _write(self, name: str, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if label and (stored := self.written(name, label)) is not None:

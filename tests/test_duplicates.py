@@ -106,6 +106,18 @@ def test_approximate_neighbours_are_true_and_nearly_complete(large):
     assert by_strength == sorted(rows, key=lambda row: (row["news_id"], row["place"]))
 
 
+def test_approximate_reports_ignore_length_and_skip_unusable_vectors(desk):
+    usable = {"a": direction(3, 4), "huge": direction(3 * 2**100, 4 * 2**100), "opposite": direction(-3, -4)}
+    vectors = usable | {"zero": direction(0), "null": None, "short": [3.0, 4.0], "nan": direction(3, 4, np.nan)}
+    desk.land(
+        article_embeddings=[embedded(name, vector) for name, vector in vectors.items()],
+        published_news=[publication(name, "", vector) for name, vector in vectors.items()],
+    )
+    assert desk.run(neighbours.batch_pairs_approx) == [{"id_a": "a", "id_b": "huge", "sim": 1.0}]
+    (estimate,) = desk.run(calibration.cosine_distribution_approx)
+    assert list(estimate.values()) == [3, 3, -0.333, -1.0, 0.6, 0.8, 0.96]
+
+
 def test_the_index_is_reused_until_the_published_vectors_change(desk):
     desk.land(article_embeddings=[embedded("a", direction(1))], published_news=[publication("p", "", direction(1, 1))])
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Pages, summaries and Markdown. The malformed pages here are made up for the tests."""
 
+import json
 import re
 
 import pytest
@@ -8,7 +9,7 @@ import yaml
 from newsloom.plans import editorial
 from newsloom.plans.editorial_sql import EDITORIAL_COLUMNS
 from tests import brute_force
-from tests.support import article, assert_same_rows, keyed, page, publication, read_rows, run_sql, sample_dir
+from tests.support import article, assert_same_rows, keyed, page, publication, read_rows, reply, run_sql, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +110,26 @@ def test_odd_pages(desk):
     assert extracted == dict(enumerate(cases.values()))
 
 
+def test_summaries_fall_back_from_the_page_to_the_feed_to_nothing(desk):
+    pool = [article(name, summary_original=" Do\u00a0\tfeed. ") for name in ("page", "feed")]
+    downloads = [page(1, "page", "<p>Da página."), page(2, "page", "Erro", http_status=500), page(3, "feed", "<p>")]
+    desk.land(raw_news=[*pool, article("none", summary_original="")], article_pages=downloads * 2)
+    assert all(row["origin"] == row["news_id"] for row in desk.run(editorial.summary_requests))
+    summaries = keyed(desk.run(editorial.summarize_extractive), "news_id", "summary_full")
+    assert summaries == {"page": "Da página.", "feed": "Do feed.", "none": None}
+
+
+def test_the_audit_compares_whole_numbers_and_reads_only_the_last_paragraph(desk):
+    written = {"good": "1,5 e 2025." + "📉" * 981 + "\nTENDE A", "bad": "Sinaliza 1.5, 5 e 5.\nFim.", "blank": " \n"}
+    texts = [json.dumps({"resumo": summary}) for summary in written.values()]
+    desk.land(
+        raw_news=[article(name, "Em 2025", summary_original="R$ 1,5 bi") for name in written],
+        model_replies=[reply(number, name, "summary", texts[number]) for number, name in enumerate(written)],
+    )
+    audit = keyed(desk.run(editorial.summary_audit), "news_id", "char_count", "hedged", "unsupported_numbers", "passes")
+    assert audit == {"good": (1000, True, 0, True), "bad": (25, False, 2, False)}
+
+
 def test_slugs_avoid_other_articles_and_paths_stay_inside_the_site(desk):
     pool = [article("a", "Igual"), article("b", "Igual"), article("c", "中文", primary_tag="../etc"), article("d")]
     first = keyed(desk.land(raw_news=pool).run(editorial.markdown_documents), "news_id", "slug")

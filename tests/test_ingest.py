@@ -126,6 +126,23 @@ def test_ingest_quarantines_bad_input_and_a_rerun_changes_nothing(desk):
     assert desk.snapshot("raw_news", "refused_feed_input") == before
 
 
+def test_sightings_and_health_count_a_repeated_poll_once(desk):
+    twice = poll(2, rss("<link>a</link>", "<link>a</link>", "<link>A</link>", "<link> </link>"))
+    others = [poll(1, rss("<link>a</link>"), "Beta"), poll(3, rss(), fetched_at=NOW), poll(4, None)]
+    desk.land(feed_payloads=[twice, twice, *others, poll(5, rss("<link>b</link>"), http_status=None)])
+    desk.land(source_registry=[feed("Alfa"), feed("Gama", active=False)], raw_news=[article("n", source_url="A")])
+    columns = ("sightings", "source_count", "first_payload_id", "known_news_id")
+    assert keyed(desk.run(ingest.filter_existing), "source_url", *columns) == {
+        "a": (3, 2, 1, None),
+        "A": (1, 1, 2, "n"),
+    }
+    assert {tuple(row.values()) for row in desk.run(ingest.feed_health)} == {
+        ("Alfa", "active", 4, 1, 1, 4, 2, 1, NOW),
+        ("Beta", "unlisted", 1, 0, 0, 1, 1, 1, ago(hours=2)),
+        ("Gama", "inactive", 0, 0, 0, 0, 0, 0, None),
+    }
+
+
 def test_seeding_from_a_file_keeps_tiers_and_refuses_bad_seeds(desk, tmp_path):
     lines = ["source_name,rss_url,rss_active", "Alfa,moved,false", "Beta,b,", "Beta,b,true", "Gama,,true", ",x,true"]
     (tmp_path / "seeds.csv").write_text("\n".join([*lines, "Delta,one,true", "Delta,two,true"]))

@@ -9,7 +9,7 @@ import pytest
 from newsloom.learning import embedding, same_event, text_models
 from newsloom.plans.duplicates import batch_similar_pairs
 from tests import brute_force
-from tests.support import ago, article, direction, keyed, read_rows
+from tests.support import ago, article, direction, keyed, publication, read_rows
 
 HOLDOUT_START = ago(days=14, hours=10)
 
@@ -44,6 +44,33 @@ def test_scores_beat_the_mean(large):
     assert np.abs(predicted - actual).mean() <= 0.7 * np.abs(mean - actual).mean()
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (text_models.relevance_learned, (True, False)),
+        (text_models.category_learned, ("insolvencia", "emissao")),
+        (text_models.score_learned, pytest.approx((90, 40), abs=2)),
+    ],
+)
+def test_a_plain_pattern_is_learned_and_null_reads_as_empty(desk, job, expected):
+    kinds = [("Alfa pede falência", "90", True, "insolvencia"), ("Beta emite debêntures", "40", False, "emissao")]
+    early = [
+        article(str(number), headline, score=score, passed_triage=passed, primary_tag=tag, created_at=ago(days=20))
+        for number, (headline, score, passed, tag) in enumerate(kinds * 15)
+    ]
+    later = {"one": "ALFA PEDE FALÊNCIA 📉", "other": "beta\temite debêntures", "null": None, "empty": ""}
+    desk.land(raw_news=[*early, *(article(name, text, "triagem_llm", "0") for name, text in later.items())])
+    rows = {row.pop("news_id"): row for row in desk.run(job)}
+    assert (rows["one"]["predicted"], rows["other"]["predicted"]) == expected
+    assert rows["null"] == rows["empty"] and rows["null"]["predicted"] is not None
+
+
+def test_same_event_gives_a_probability_without_any_history_or_vectors(desk):
+    labels = [{"id_a": a, "id_b": b, "labelled_at": ago(days=1)} for a, b in ("ab", "ba", "aa", ("a", None), "az")]
+    desk.land(known_pairs=labels, published_news=[publication("a"), publication("b", "Beta")])
+    assert keyed(desk.run(same_event.same_event_learned), "id_a", "id_b", "probability") == {"a": ("b", 0.5)}
+
+
 def test_same_event_ranks_duplicates_first(large):
     assert area_under_roc(large.run(same_event.same_event_learned)) >= 0.9
 

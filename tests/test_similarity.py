@@ -23,6 +23,12 @@ RULE = MatchRule(min_sim=0.8, min_trgm=0.55, dimensions=8, block_rows=25)
 VOCABULARY = "alfa beta gama delta compra vende pede falência fusão emite dívida porto banco usina".split()
 
 
+@pytest.fixture(autouse=True)
+def narrow_strips(monkeypatch):
+    """Makes even a small tile span several strips. The value travels to the tasks with their code."""
+    monkeypatch.setattr("newsloom.similarity.matching.STRIP_ROWS", 6)
+
+
 @pytest.fixture(scope="module")
 def rows():
     """A third are copies of one story; the others lie in so few dimensions that matches form chains."""

@@ -130,3 +130,10 @@ def test_latency_percentiles_have_nearly_the_right_rank(sample):
         for p in (50, 90, 99):
             value, slack = row[f"p{p}_seconds"], 0.01 * len(exact) + 1
             assert exact.index(value) + 1 - slack <= p / 100 * len(exact) <= bisect.bisect(exact, value) + slack
+
+
+def test_latency_keeps_negative_delays_and_skips_unknown_ones(desk):
+    pool = [article("a", collected_at=ago(milliseconds=1500), published_source_at=NOW), article("b", collected_at=NOW)]
+    desk.land(raw_news=pool, published_news=[publication("a", published_at=NOW)], sitemap_urls=[address("a")])
+    delays = keyed(desk.run(diagnostics.stage_latency_approx), "stage", "source_name", "delay_count", "p50_seconds")
+    assert delays == {"collect": (None, 1, -1.5), "publish": (None, 1, 18_000)}
