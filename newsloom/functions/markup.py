@@ -50,7 +50,7 @@ def main_text(page: str) -> Column:
 
 
 def decode_entities(text: Column | str, in_attribute: bool = False) -> Column:
-    """Decode HTML character references once. Spark has no table of their names, so Python's is used.
+    """Decode HTML entities once. Spark has no table of their names, so Python's is used.
 
     In an attribute only those closed by a semicolon count, which keeps '?a=1&copy=2' intact.
     """

@@ -27,29 +27,13 @@ class Replay:
 
     def __init__(self, batch: DataFrame, published: DataFrame, slot_count: int, settings: Settings):
         self.settings = settings
-        batch = materialize(batch)
-        # A winner replaces its own stored row. Keeping one match more than there can be earlier
-        # winners guarantees that the best remaining one is at hand.
-        depth = settings.picks * (slot_count - 1) + 1
-        stored = (
-            duplicates.slot_matches(batch, published, settings, k=depth)
-            .groupBy("news_id")
-            .agg(F.expr("collect_list(struct(-strength AS weakness, dup_news_id, sim, trgm)) AS stored"))
-        )
-        rows = duplicates.comparable(
-            batch,
-            "headline_original",
-            *("news_id", "slot", "relevance_score", "tier", "created_at", "same_event"),
-            F.expr("unix_micros(slot) AS at"),
-            F.expr("embedding IS NOT NULL AS has_embedding"),
-        )
-        dropped = duplicates.batch_duplicates(batch, settings, per_slot=True)
-        self.rows = materialize(rows.join(dropped, "news_id", "left").join(stored, "news_id", "left"))
+        self.rows = materialize(_compared(materialize(batch.drop("raw_content")), published, slot_count, settings))
+        self.contenders = materialize(selection.above_gate(self.rows.where("keeper_id IS NULL"), settings))
         self.winners: list[pa.Table] = []
 
     def decide_slot(self, slot_micros: int, known_winners: list[str] | None = None) -> list[str]:
         """Pick the next slot's winners, or restore those picked before a stop; returns their ids."""
-        rows = selection.above_gate(self.rows.where(f"at = {slot_micros} AND keeper_id IS NULL"), self.settings)
+        rows = self.contenders.where(f"at = {slot_micros}")
         if known_winners is None:
             rows = selection.publishable(self._checked(rows), self.settings)
         else:
@@ -77,12 +61,9 @@ class Replay:
             slots = dict(zip(winners["id"].to_pylist(), winners["at"].to_pylist()))
             won_at = F.from_json(F.lit(json.dumps(slots)), "map<string,bigint>")
             rows = rows.withColumns({"won_at": won_at, "won": self._best_winner(winners)})
-            best = F.expr(
-                """least(
-                    array_min(filter(stored, m -> (try_element_at(won_at, m.dup_news_id) < at) IS NOT TRUE)),
-                    if(won.match_id IS NULL, NULL,
-                       struct(-won.strength AS weakness, won.match_id AS dup_news_id, won.sim, won.trgm)))"""
-            )
+            not_replaced = "filter(stored, match -> (try_element_at(won_at, match.dup_news_id) < at) IS NOT TRUE)"
+            winner = "struct(-won.strength AS weakness, won.match_id AS dup_news_id, won.sim, won.trgm)"
+            best = F.expr(f"least(array_min({not_replaced}), if(won.match_id IS NULL, NULL, {winner}))")
         matched = rows.withColumn("best", best).select("*", "best.*")
         return duplicates.resolve(matched.withColumn("zone", duplicates.zone(self.settings)))
 
@@ -92,3 +73,20 @@ class Replay:
         history = visible.select(["id", "title", "vector"]).append_column("at", pc.add(visible["at"], 1))
         rule = duplicates.possible_match(self.settings, window=self.settings.window)
         return best_match_among_few(history, rule)
+
+
+def _compared(batch: DataFrame, published: DataFrame, slot_count: int, settings: Settings) -> DataFrame:
+    """The batch with each article's ``keeper_id`` within its slot, or else its best ``stored`` matches."""
+    dropped = materialize(duplicates.batch_duplicates(batch, settings, per_slot=True))
+    # A winner replaces its own stored row. Keeping one match more than there can be earlier
+    # winners guarantees that the best remaining one is at hand.
+    depth = settings.picks * (slot_count - 1) + 1
+    stored = (
+        duplicates.slot_matches(batch.join(dropped, "news_id", "left_anti"), published, settings, k=depth)
+        .groupBy("news_id")
+        .agg(F.expr("collect_list(struct(-strength AS weakness, dup_news_id, sim, trgm)) AS stored"))
+    )
+    details = ("news_id", "slot", "relevance_score", "tier", "created_at", "same_event")
+    derived = F.expr("unix_micros(slot) AS at"), F.expr("embedding IS NOT NULL AS has_embedding")
+    rows = duplicates.comparable(batch, "headline_original", *details, *derived)
+    return rows.join(dropped, "news_id", "left").join(stored, "news_id", "left")

@@ -32,7 +32,8 @@ def triage_stream(
     """Keep ``triage_decisions`` current as replies arrive for the articles queued when the stream began.
 
     The stream's state is each article's latest reply to either pass, so the order of arrival doesn't
-    matter and a retry can overturn a decision.
+    matter and a retry can overturn a decision. Decisions stay provisional until `triage_articles` writes them
+    to the pool.
     """
     store = Store(spark, tables_dir, settings)
     queued = store.replace("triage_queue", triage.queue(store.read("raw_news")), "at-start")
