@@ -15,7 +15,7 @@ from newsloom.functions.times import plus
 from newsloom.functions.vectors import is_usable
 from newsloom.operators import replies as model_replies
 from newsloom.operators.selection import approved
-from newsloom.relational import salted_lookup
+from newsloom.relational import restricted_to, salted_lookup
 from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
@@ -24,7 +24,11 @@ from newsloom.similarity.matching import MatchRule
 
 
 def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
-    return approved(pool).join(embeddings.select("news_id", "embedding"), "news_id", "left")
+    """The approved articles, each with its ``embedding`` or null."""
+    vectors = restricted_to(embeddings.select("news_id", "embedding"), approved(pool), "news_id")
+    # Knowing that the key is unique, Spark drops the join from plans that don't use the vector. The hint
+    # rules out a broadcast, for which it would take a vector to be as small as a single number.
+    return approved(pool).join(vectors.dropDuplicates(["news_id"]).hint("merge"), "news_id", "left")
 
 
 def comparable(articles: DataFrame, headline: str, *extra: Column | str) -> DataFrame:

@@ -9,7 +9,7 @@ from newsloom.folders import spread
 from newsloom.functions import markup, strict_json, text
 from newsloom.operators import replies as model_replies
 from newsloom.operators.requests import summary_text
-from newsloom.relational import stamped
+from newsloom.relational import restricted_to, stamped
 from newsloom.settings import CATEGORIES
 
 SUMMARY_MIN, SUMMARY_MAX = 1000, 1500
@@ -41,7 +41,7 @@ def extract_pages(latest: DataFrame) -> DataFrame:
 
 def with_pages(articles: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each article's ``body_text`` and prefer its page's image. Other articles' pages aren't parsed."""
-    extracted = extract_pages(latest_pages(pages).join(articles.select("news_id"), "news_id", "left_semi"))
+    extracted = extract_pages(restricted_to(latest_pages(pages), articles, "news_id"))
     found = extracted.selectExpr("news_id", "body_text", "image_url AS page_image")
     joined = articles.join(found, "news_id", "left")
     return joined.withColumn("image_url", F.coalesce("page_image", "image_url")).drop("page_image")

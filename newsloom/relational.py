@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.folders import materialize
 
 SALTS = 1024
+BROADCAST_KEYS = 2_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +46,16 @@ def without_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFra
     return rows.join(table.select(keys).join(rows.select(keys), keys, "left_semi"), keys, "left_anti")
 
 
+def restricted_to(table: DataFrame, rows: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The part of a wide table that has the keys of ``rows``, picked out during its scan if they are few.
+
+    The planner can't tell that a day's batch is a sliver of its table, so the rows are counted.
+    Beyond ``most_keys`` of them, both sides are shuffled.
+    """
+    keys = rows.select(key)
+    return table.join(F.broadcast(keys) if keys.count() <= most_keys else keys, key, "left_semi")
+
+
 def salted_lookup(rows: DataFrame, facts: DataFrame, keys: list[str], row_id: str) -> DataFrame:
     """Left-join one row of facts per key to rows among which any key may be hot.
 

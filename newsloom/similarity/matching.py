@@ -28,10 +28,10 @@ class MatchRule:
         min_sim: Lowest matching cosine; None if vectors play no role.
         min_trgm: Lowest matching headline similarity; None if headlines play no role.
         window: The right row's ``at`` is at most this long before the left row's, and not after it.
-        earlier_only: The right row comes strictly before the left one by ``at``, then ``id``.
+        earlier_only: Within the window, the right row comes strictly before the left one by ``at``, then ``id``.
         skip_self: Rows with the same id don't match.
         dimensions: Length of a usable vector; any other has no cosine.
-        block_rows: Most rows per side of a tile. It changes the cost, never the result.
+        block_rows: Most rows per side of a tile, on average. It changes the cost, never the result.
     """
 
     min_sim: float | None = None

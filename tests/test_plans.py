@@ -22,6 +22,14 @@ def plan_of(spark, capsys):
         spark.conf.unset(option)
 
 
+def stages_reading(plan, table):
+    """For each scan of a table, the operators between it and the next exchange."""
+    lines = plan.splitlines()
+    scans = [number for number, line in enumerate(lines) if f"{table}.parquet" in line]
+    assert scans
+    return ["\n".join(lines[:scan]).rsplit("Exchange ", 1)[1].split("\n", 1)[1] for scan in scans]
+
+
 @pytest.mark.parametrize(
     "name", ["dedup_check", "headline_lookup", "calibrate_thresholds", "threshold_sweep", "sitemap_status"]
 )
@@ -41,12 +49,7 @@ def test_nothing_is_joined_without_a_key(plan_of, name):
     ],
 )
 def test_logs_with_hot_keys_are_reduced_before_their_first_shuffle(plan_of, name, table):
-    lines = plan_of(name).splitlines()
-    scans = [number for number, line in enumerate(lines) if f"{table}.parquet" in line]
-    assert scans
-    for scan in scans:
-        stage = "\n".join(lines[:scan]).rsplit("Exchange ", 1)[1].split("\n", 1)[1]
-        assert re.search("Aggregate|WindowGroupLimit", stage)
+    assert all(re.search("Aggregate|WindowGroupLimit", stage) for stage in stages_reading(plan_of(name), table))
 
 
 def test_filters_and_columns_reach_the_scans(plan_of):
@@ -55,6 +58,13 @@ def test_filters_and_columns_reach_the_scans(plan_of):
     assert "raw_content" not in plan and "summary_full" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("find_duplicate", "article_embeddings"), ("summary_requests", "article_pages")]
+)
+def test_only_a_batchs_own_vectors_and_pages_are_shuffled(plan_of, name, table):
+    assert all("LeftSemi" in stage for stage in stages_reading(plan_of(name), table))
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

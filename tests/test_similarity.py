@@ -164,6 +164,15 @@ def test_pair_statistics_are_exact(spark, rows, measure, count):
     assert_same_rows(found, [{"pair_count": len(values), **expected}])
 
 
+def test_a_vector_gets_the_best_of_all_combined_cells(spark):
+    code = cells.CellCode(dimensions=16, books=3, book_size=6, probes=11)
+    vectors = np.random.default_rng(4).standard_normal((40, 16)).astype(np.float32)
+    placed = keyed(code.assign(spark.createDataFrame(pa.table({"id": range(40), "vector": list(vectors)}))), "id")
+    for number, projections in enumerate(vectors @ np.random.RandomState(code.seed).standard_normal((16, 18))):
+        totals = [sum(choice) for choice in itertools.product(*projections.reshape(3, 6))]
+        assert set(placed[number]["cells"]) == set(np.argsort(totals)[-11:])
+
+
 @pytest.mark.parametrize("index_size", [20_000, 2_000_000])
 def test_cells_are_selective_and_keep_their_promised_recall(spark, index_size):
     code = cells.CellCode.sized_for(index_size, 256, min_sim=0.8, recall=0.97)

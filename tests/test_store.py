@@ -111,3 +111,9 @@ def test_a_salted_lookup_equals_a_left_join(spark):
     facts = spark.range(40).selectExpr("id AS key", "id * 2 AS fact")
     looked_up = relational.salted_lookup(rows, facts, ["key"], "id")
     assert keyed(looked_up, "id", "fact") == keyed(rows.join(facts, "key", "left"), "id", "fact")
+
+
+@pytest.mark.parametrize("most_keys", [9, 10])
+def test_a_restriction_is_the_same_with_or_without_a_broadcast(spark, most_keys):
+    restricted = relational.restricted_to(spark.range(100), spark.range(10), "id", most_keys)
+    assert keyed(restricted, "id").keys() == set(range(10))
