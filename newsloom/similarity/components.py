@@ -1,18 +1,20 @@
 """Groups of rows that chains of matches connect."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.batches import windows
 from newsloom.folders import materialize
 from newsloom.relational import salted_lookup
 from newsloom.similarity.matching import MatchRule, Tile
 from newsloom.similarity.tiles import map_tiles
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def match_components(rows: DataFrame, rule: MatchRule, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -24,7 +26,7 @@ def match_components(rows: DataFrame, rule: MatchRule, edges_per_task: int = EDG
     def forest(tile: Tile) -> Iterator[dict]:
         roots = np.arange(len(tile.ids))
         for matches in tile.matches():
-            roots = _merged(roots, matches.left, matches.right)
+            roots = merged_roots(roots, matches.left, matches.right)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"a": tile.ids.take(linked), "b": tile.ids.take(roots[linked])}
 
@@ -32,37 +34,49 @@ def match_components(rows: DataFrame, rule: MatchRule, edges_per_task: int = EDG
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """A ``component`` label for every ``id`` that stands in the edge columns ``a`` or ``b``.
+    """A ``component`` label, which is one of its members, for every ``id`` in the edge columns ``a`` and ``b``.
 
-    While the graph is large, every node merges into the node of least hash among itself and its
-    neighbours, which shrinks the graph by a constant factor (Łącki, Mirrokni and Włodarczyk, 2018).
-    A graph that has shrunk to ``edges_per_task`` edges is finished in memory.
+    In each round, every task contracts the edges that it holds to one root per connected group. A node
+    that got several roots links them, and those links are the next round's edges. Roots are drawn
+    anew by hash in every round, so long chains shrink by a constant factor whatever their ids. A node
+    of any degree is shuffled once per ``edges_per_task`` edges at most.
     """
-    merges = []
-    edges = materialize(edges)
-    while edges.count() > edges_per_task:
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (id, other)")
-        least_hash = F.min_by("other", F.struct(F.xxhash64("other", F.lit(len(merges))), "other"))
-        merges.append(materialize(neighbours.groupBy("id").agg(least_hash.alias("target"))))
-        edges = salted_lookup(edges, merges[-1].toDF("a", "new_a"), ["a"], "b")
-        edges = salted_lookup(edges, merges[-1].toDF("b", "new_b"), ["b"], "a")
-        edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(edges.where("a != b").distinct())
-
-    components = edges.groupBy(F.lit("all")).applyInArrow(_label_in_memory, "id string, component string")
-    for merge in reversed(merges):
-        known = salted_lookup(merge, components.toDF("target", "component"), ["target"], "id")
-        components = materialize(known.selectExpr("id", "coalesce(component, target) AS component"))
+    rounds = []
+    while True:
+        memberships = _contracted(edges, len(rounds), edges_per_task)
+        rounds.append(materialize(memberships.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))))
+        edges = rounds[-1].selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        remaining = edges.count()
+        if not remaining:
+            break
+        edges = edges.coalesce(ceil(remaining / edges_per_task))
+
+    components = rounds.pop().selectExpr("id", "roots[0] AS component")
+    for merges in reversed(rounds):
+        merges = merges.selectExpr("id", "roots[0] AS root")
+        known = salted_lookup(merges, components.toDF("root", "component"), ["root"], "id")
+        components = known.selectExpr("id", "coalesce(component, root) AS component")
     return components
 
 
-def _label_in_memory(edges: pa.Table) -> pa.Table:
-    nodes = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    roots = _merged(np.arange(len(nodes.dictionary)), *np.split(nodes.indices.to_numpy(), 2))
-    return pa.table({"id": nodes.dictionary, "component": nodes.dictionary.take(roots)})
+def _contracted(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window in windows(batches, edges_per_task):
+            nodes = pa.concat_arrays([window["a"], window["b"]]).dictionary_encode()
+            ends = nodes.indices.to_numpy()
+            draws = np.empty(len(nodes.dictionary), np.int64)
+            draws[ends] = np.concatenate([window["draw_a"], window["draw_b"]])
+            order = np.argsort(draws)
+            roots = merged_roots(np.arange(len(order)), *np.split(np.argsort(order)[ends], 2))
+            ids = nodes.dictionary.take(order)
+            yield pa.record_batch({"id": ids, "root": ids.take(roots)})
 
+    node = edges.schema["a"].dataType.simpleString()
+    drawn = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS draw_a", f"xxhash64(b, {seed}) AS draw_b")
+    return drawn.mapInArrow(contract, f"id {node}, root {node}")
 
-def _merged(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+
+def merged_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node, after adding the edges between ``a`` and ``b``."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
