@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.folders import materialize, scratch_folder, spread
 
 BROADCAST_ROWS = 500_000
+ARROW_BATCH_BYTES = 2 << 20
 TICKETS = 1 << 62
 
 
@@ -25,6 +26,18 @@ def identity() -> Column:
     return F.struct(*fields)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Texts on their way to Python. Unless the session has a size for Arrow batches, this sets a small one.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, and Spark's default suits
+    narrow rows. No result depends on the setting.
+    """
+    conf, setting = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(setting, None) is None:
+        conf.set(setting, ARROW_BATCH_BYTES)
+    return texts
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Only the ``identity`` and the ``text`` of documents."""
     return docs.select(identity().alias("identity"), or_empty())

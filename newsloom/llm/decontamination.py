@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.llm.corpus import BROADCAST_ROWS, identified, joined, or_empty, sized
+from newsloom.llm.corpus import BROADCAST_ROWS, identified, in_small_batches, joined, or_empty, sized
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces
 from newsloom.relational import salted_lookup
 
@@ -127,7 +127,7 @@ def _template_windows(texts: DataFrame, lengths: Sequence[int], screen: Screen |
                     yield pa.record_batch({"owner": chunk["owner"].take(text), **columns})
 
     columns = "view long, position long, length long, hash long, tokens long, slots array<long>"
-    return texts.mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
+    return in_small_batches(texts).mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
 
 
 def _windows_in_view(

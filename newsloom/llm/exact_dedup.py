@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.batches import windows
 from newsloom.folders import materialize
-from newsloom.llm.corpus import identity, joined, keep_once, or_empty, sized, stored
+from newsloom.llm.corpus import identity, in_small_batches, joined, keep_once, or_empty, sized, stored
 from newsloom.llm.fuse_filter import FuseFilter
 from newsloom.relational import salted_lookup, union_all
 
@@ -67,14 +68,14 @@ def _heads_by_bytes(contents: DataFrame) -> DataFrame:
     """Each document's ``head``. Copies collapse where they are read, so a flood of them is never shuffled."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in windows(batches, KEYS_PER_BUCKET):
             kinds = batch["content"].dictionary_encode().indices.to_numpy()
             first = np.unique(kinds, return_index=True)[1][kinds]
             once = pc.if_else(first == np.arange(len(batch)), batch["content"], None)
             yield pa.record_batch({"identity": batch["identity"], "content": once, "local": batch[0].take(first)})
 
     schema = contents.withColumn("local", F.col("identity")).schema.toNullable()
-    collapsed = stored(contents.mapInArrow(collapse, schema))
+    collapsed = stored(in_small_batches(contents).mapInArrow(collapse, schema))
     head = F.min("local").over(Window.partitionBy("content")).alias("head")
     heads = collapsed.where("content IS NOT NULL").select("local", head).dropDuplicates(["local"])
     return collapsed.join(heads, "local").select("identity", "head").dropDuplicates(["identity"])

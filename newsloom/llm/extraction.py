@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsloom.llm.corpus import bounded_sample, or_empty
+from newsloom.llm.corpus import bounded_sample, in_small_batches, or_empty
 from newsloom.llm.crf import ChainModel
 from newsloom.llm.page_blocks import FURNITURE, HEADINGS, Page
 from newsloom.llm.page_layouts import Layout
@@ -145,4 +145,4 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     It is empty where the html is null, empty or all furniture. Broken markup is read as far as it goes,
     rows are independent, and nothing is shuffled.
     """
-    return pages.withColumn("text", main_text(model))
+    return in_small_batches(pages).withColumn("text", main_text(model))

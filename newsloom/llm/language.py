@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.llm.corpus import identity, joined, or_empty
+from newsloom.llm.corpus import identity, in_small_batches, joined, or_empty
 from newsloom.llm.texts import byte_set, chunks, flat_bytes, framed
 from newsloom.relational import salted_lookup
 
@@ -97,7 +97,7 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
             yield pa.record_batch({"language": pa.repeat(name, len(seen)), "bucket": seen, "count": total[seen]})
 
     texts = labelled.select(F.col(label).alias("language"), or_empty()).where(~F.col("language").isin("", UNKNOWN))
-    counted = texts.mapInArrow(count, "language string, bucket long, count long")
+    counted = in_small_batches(texts).mapInArrow(count, "language string, bucket long, count long")
     names, buckets, totals = counted.groupBy("language", "bucket").sum("count").toArrow().columns
     languages = sorted(names.unique().to_pylist())
     shares = np.zeros((len(languages) + 1, BUCKETS))
@@ -171,7 +171,7 @@ def _with_likelihoods(facts: DataFrame, model: TextModel) -> DataFrame:
             votes = pa.FixedSizeListArray.from_arrays(model.likelihoods(chunk["text"]).ravel(), len(model.languages))
             yield chunk.drop_columns("text").append_column("votes", votes.cast(pa.list_(pa.float64())))
 
-    return facts.mapInArrow(weigh, f"{facts.drop('text').schema.toDDL()}, votes array<double>")
+    return in_small_batches(facts).mapInArrow(weigh, f"{facts.drop('text').schema.toDDL()}, votes array<double>")
 
 
 def _corpus_rates(evidence: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.llm.corpus import BROADCAST_ROWS, free_name, identified, identity, or_empty
+from newsloom.llm.corpus import BROADCAST_ROWS, free_name, identified, identity, in_small_batches, or_empty
 from newsloom.llm.texts import chunks
 
 LINE = np.dtype([("hash", "<i8"), ("number", "<i4"), ("words", "<i4")])
@@ -94,7 +94,7 @@ def _outlines(docs: DataFrame, rule: Winnowing) -> DataFrame:
             columns = {"outline": pa.array(outlines, pa.binary()), "anchors": pa.array(anchors, ANCHORS)}
             yield pa.record_batch({"identity": chunk["identity"], **columns})
 
-    texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = in_small_batches(identified(docs)).withColumn("text", F.col("text").cast("binary"))
     anchors = "array<struct<position: int, fingerprint: long>>"
     return texts.mapInArrow(winnow, f"identity {texts.dtypes[0][1]}, outline binary, anchors {anchors}")
 

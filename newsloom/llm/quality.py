@@ -13,7 +13,7 @@ from xxhash import xxh32_intdigest
 
 from newsloom.folders import materialize
 from newsloom.llm.attention import Bags, GatedAttention
-from newsloom.llm.corpus import bounded_sample, or_empty, sized
+from newsloom.llm.corpus import bounded_sample, in_small_batches, or_empty, sized
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_before_spaces, offsets_of, owners, split_runs
 
 PASSAGE_WORDS = 64
@@ -104,5 +104,5 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
             columns = {"score": result.scores.round(9), "passages": bags.bag_sizes, "key_passage": key_passages}
             yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
-    texts = docs.select("doc_id", or_empty())
+    texts = in_small_batches(docs.select("doc_id", or_empty()))
     return texts.mapInArrow(score, f"doc_id {texts.dtypes[0][1]}, score double, passages long, key_passage long")

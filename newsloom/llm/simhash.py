@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.llm.corpus import identified, keep_once
+from newsloom.llm.corpus import identified, in_small_batches, keep_once
 from newsloom.llm.gray_index import BITS, PAGE_SIZE, build_index, spanning_links
 from newsloom.relational import salted_lookup
 from newsloom.similarity.components import connected_components
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             signs = np.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], np.uint64)
             yield pa.record_batch({"identity": batch["identity"], "fingerprint": signs.view(np.int64)})
 
-    texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = in_small_batches(identified(docs)).withColumn("text", F.col("text").cast("binary"))
     return texts.mapInArrow(sign, texts.select("identity").schema.add("fingerprint", "long"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from newsloom.llm.corpus import or_empty
+from newsloom.llm.corpus import in_small_batches, or_empty
 from newsloom.llm.texts import SegmentCoder, chunk_spans, framed
 from newsloom.llm.tokenization import read_vocabulary
 
@@ -96,7 +96,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
             counter = counter or PrefixCounter(model)
             yield from (counter(texts[span]) for span in chunk_spans(texts))
 
-    return docs.withColumn("prefix_counts", prefix_counts(or_empty()))
+    return in_small_batches(docs).withColumn("prefix_counts", prefix_counts(or_empty()))
 
 
 def total_tokens() -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from newsloom.llm.corpus import or_empty
+from newsloom.llm.corpus import in_small_batches, or_empty
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces, owners, split_runs
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -100,5 +100,5 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int)
                 }
             )
 
-    texts = docs.select("doc_id", or_empty())
+    texts = in_small_batches(docs.select("doc_id", or_empty()))
     return texts.mapInArrow(encode, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
