@@ -10,7 +10,7 @@ import numpy as np
 from newsloom.llm.descent import Weights, descend
 from newsloom.llm.texts import owners, split_runs
 
-EDGE_KINDS = 3
+EDGE_KINDS = 4
 TRAINING_CHAIN = 64
 STEPS, RATE, PENALTY = 150, 0.3, 1.0
 

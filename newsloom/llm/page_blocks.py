@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements that part text into blocks, that never show text, and that stand for a space.
@@ -13,7 +13,7 @@ BLOCK_TAGS = frozenset(
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table
     td th tr ul""".split()
 )
-SILENT_TAGS = frozenset("iframe noembed noframes noscript script select style svg template textarea title".split())
+SILENT_TAGS = "iframe noembed noframes noscript script select style svg template textarea title".split()
 BREAK_TAGS = frozenset({"br", "hr"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that hold text themselves, as opposed to those that group blocks.
@@ -42,6 +42,20 @@ NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Markup that is cut off runs to the end of the page, so no part of a page is scanned twice.
+_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+MARKUP = re.compile(
+    rf"""<!--.*?(?:-->|\Z)
+      | <(?P<silent>{"|".join(SILENT_TAGS)})(?=[\s>]){_TAG_REST}(?<!/).*?(?:</(?P=silent)\s*+>|\Z)
+      | <(?P<ends>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_TAG_REST})>?
+      | <[!?/][^>]*+>?
+      | (?P<text>.[^<]*+)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits, and none that long is a character.
+OVERLONG_REFERENCE = re.compile(r"&#\d{100,}+")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -63,30 +77,32 @@ class Block(NamedTuple):
     linked: int
 
 
-class Page(HTMLParser):
+class Page:
     """Reads any markup, however broken, into ``blocks`` of decoded text with single spaces.
 
     Afterwards each element's ``cues`` and ``ancestry`` include those of the elements around it.
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("body", None, frozenset(), 0)]
         self._open, self._open_tags = self.elements[:], Counter()
-        self._parts, self._linked, self._in_link, self._silenced_by = [], 0, False, None
-        self.feed(html)
-        self.close()
+        self._parts, self._linked, self._in_link = [], 0, False
+        for token in MARKUP.finditer(OVERLONG_REFERENCE.sub("&#xFFFD", html)):
+            _, ends, tag, attributes, text = token.groups()
+            if text:
+                self._parts.append(unescape(text))
+                self._linked += len(self._parts[-1].strip()) * self._in_link
+            elif ends:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
         self._close_until("body")
         self._inherit()
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if self._silenced_by:
-            return
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attributes)
-        elif tag in SILENT_TAGS:
-            self._silenced_by = tag
+            self._in_link = "href" in attributes.lower()
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
         elif tag in BLOCK_TAGS or "-" in tag:
@@ -98,21 +114,14 @@ class Page(HTMLParser):
             self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._silenced_by:
-            self._silenced_by = None if tag == self._silenced_by else self._silenced_by
-        elif tag == "a":
+    def _end(self, tag: str) -> None:
+        if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             self._close_until(tag)
         elif tag in BLOCK_TAGS or tag in BREAK_TAGS:
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._silenced_by:
-            self._parts.append(data)
-            self._linked += len(data.strip()) * self._in_link
-
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(text, self._open[-1], min(self._linked, len(text))))
@@ -134,7 +143,9 @@ class Page(HTMLParser):
     def _inherit(self) -> None:
         total = self.elements[0].prose
         for element in self.elements[1:]:
-            wraps_page = element.holds_title and element.tag != "header" and 3 * element.prose > 2 * total
+            is_page_form = element.tag == "form" and 10 * (element.stop - element.first) > 9 * len(self.blocks)
+            may_wrap = is_page_form or element.holds_title and element.tag != "header"
+            wraps_page = may_wrap and 3 * element.prose > 2 * total
             element.cues = element.parent.cues | (element.cues - FURNITURE if wraps_page else element.cues)
             element.ancestry = element.parent.ancestry | ({element.tag} & BLOCK_TAGS)
 
@@ -178,17 +189,25 @@ class Page(HTMLParser):
             ]
 
     def kinships(self) -> list[int]:
-        """How each block is related to the one before it: as a sibling (0), an uncle or nephew (1), or less (2)."""
-        parents = [block.element.parent or block.element for block in self.blocks]
-        pairs = zip(parents, [*parents[:1], *parents])
-        return [0 if own is other else 1 if own.parent is other or other.parent is own else 2 for own, other in pairs]
+        """How each block is related to the one before it, as one of the chain model's kinds of edge."""
+        elements = [block.element for block in self.blocks]
+        return list(map(_kinship, elements, [*elements[:1], *elements]))
+
+
+def _kinship(own: Element, other: Element) -> int:
+    """0 for siblings, 1 for an uncle and a nephew, 2 for anything less, and 3 if they are marked differently."""
+    if (own.cues ^ other.cues) & FURNITURE:
+        return 3
+    own, other = own.parent or own, other.parent or other
+    return 0 if own is other else 1 if own.parent is other or other.parent is own else 2
 
 
-def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _cues(tag: str, attributes: str) -> frozenset[str]:
     words = tag.split("-")
-    for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop") and value:
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id", "role", "itemprop"):
             words += NAME_PART.findall(MODIFIER.sub("", value))
-        elif name == "hidden" or name == "style" and UNSEEN_STYLE.search(value or ""):
+        elif name == "hidden" or name == "style" and UNSEEN_STYLE.search(value):
             words.append("hidden")
     return frozenset(CUES[word] for word in map(str.lower, words) if word in CUES)

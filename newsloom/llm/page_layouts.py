@@ -23,15 +23,16 @@ LANDMARKS = {
 class Layout:
     """One random page: its ``html``, and the texts of its ``main_blocks``.
 
-    A page marks its parts by elements, by class names, or not at all.
+    A page marks its parts by elements, by class names, or not at all, and may then lay them out in table cells.
     """
 
     def __init__(self, seed: int):
         self._random, self._texts, self.main_blocks = Random(seed), 0, []
         self._style = self._random.choice(("elements", "elements", "classes", "classes", "bare"))
+        self._in_cells = self._style == "bare" and self._chance(0.3)
         before = self._some((self._notice, 0.4), (self._header, 0.7), (self._menu, 0.7), (self._advert, 0.4))
         after = self._some((self._sidebar, 0.5), (self._advert, 0.3), (self._footer, 0.9), (self._notice, 0.2))
-        middle = self._some((self._sidebar, 0.2), (self._article, 1), (self._comments, 0.5), (self._form, 0.3))
+        middle = self._some((self._sidebar, 0.2), (self._article, 0.95), (self._comments, 0.5), (self._form, 0.3))
         page = before + (self._part("main", middle) if self._chance(0.5) else middle) + after
         self.html = self._random.choice(("{}", "{}", "<div>{}</div>", "<form>{}</form>")).format(page)
 
@@ -60,6 +61,8 @@ class Layout:
     def _part(self, cue: str, inner: str) -> str:
         if cue in LANDMARKS and (cue == "form" or self._style == "elements") and self._chance(0.85):
             return f"<{LANDMARKS[cue]}>{inner}</{LANDMARKS[cue]}>"
+        if self._in_cells and cue not in ("main", "content"):
+            return f"<table><tr><td>{inner}</table>"
         names = CUE_WORDS[cue].split() + CUE_WORDS["content"].split() * (cue in ("article", "main"))
         name = "" if self._style == "bare" or self._chance(0.05) else self._random.choice(names)
         return '<{0} class="{1}">{2}</{0}>'.format("section" if self._chance(0.15) else "div", name, inner)
@@ -80,7 +83,7 @@ class Layout:
         return self._part("header", self._other(1, 3, tags="h1 h2 div p") + motto)
 
     def _footer(self) -> str:
-        line = f"<p>{'© ' * self._chance(0.6)}{self._words(2, 30, 0.7)}</p>"
+        line = self._random.choice(("{}", "<p>{}</p>")).format("© " * self._chance(0.6) + self._words(2, 30, 0.7))
         return self._part("footer", self._some((self._links, 0.5)) + line)
 
     def _sidebar(self) -> str:
@@ -107,7 +110,7 @@ class Layout:
 
     def _article(self) -> str:
         paragraph = self._random.choice(("p", "p", "p", "p", "div"))
-        insets = 0.02 if self._style == "bare" else 0.08
+        insets = 0 if self._style == "bare" else 0.08
 
         def passage() -> str:
             text = self._some(
@@ -119,8 +122,8 @@ class Layout:
                 (lambda: f"<table><tr>{self._several(lambda: self._kept('td', 1, 6), 2, 6)}</table>", 0.04),
                 (lambda: f"<blockquote>{self._kept('p', 5, 40, 0.8)}</blockquote>", 0.04),
                 (lambda: self._kept(self._random.choice(("blockquote", "pre", "figcaption")), 3, 40, 0.5), 0.1),
-                *((inset, insets) for inset in (self._advert, self._sidebar)),
-                (self._form, insets / 3),
+                (self._advert, insets),
+                *((inset, insets / 2) for inset in (self._sidebar, self._form, self._notice)),
             )
             return f"<section>{text}</section>" if self._chance(0.08) else text
 
@@ -128,5 +131,4 @@ class Layout:
         title = f"<header>{title}</header>" if self._style == "elements" and self._chance(0.25) else title
         body = self._several(passage, 1, self._random.choice((2, 5, 9)))
         body = self._part("content", body) if self._chance(0.4) else body
-        article = self._part("article", title + body + self._some((self._footer, insets), (self._comments, insets)))
-        return f"<table><tr><td>{article}</table>" if self._style == "bare" and self._chance(0.25) else article
+        return self._part("article", title + body + self._some((self._footer, insets), (self._comments, insets)))
