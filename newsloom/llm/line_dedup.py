@@ -9,7 +9,7 @@ extension, not pair by pair. Overlapping matches add up to the maximal repeated
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from newsloom.folders import materialize
 from newsloom.llm.corpus import BROADCAST_ROWS, free_name, identified, identity, in_small_batches, or_empty
 from newsloom.llm.texts import chunks
 
-LINE = np.dtype([("hash", "<i8"), ("number", "<i4"), ("words", "<i4")])
+LINE = np.dtype([("hash", "<i8"), ("first", "<i4"), ("last", "<i4"), ("words", "<i4")])
 ANCHORS = pa.list_(pa.struct({"position": pa.int32(), "fingerprint": pa.int64()}))
 EXTENSIONS = pa.list_(pa.struct({"extension": pa.binary(), "first": pa.int32(), "last": pa.int32()}))
 
@@ -38,9 +38,12 @@ class Winnowing:
             raise ValueError("a run needs at least one line and one word")
 
     def outline(self, text: bytes) -> np.ndarray:
-        """The lines that aren't blank, each hashed without the white space around it."""
-        lines = ((number, line) for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line)
-        described = [(xxhash.xxh3_64_intdigest(line) >> 1, number, len(line.split())) for number, line in lines]
+        """The lines that aren't blank, each hashed without the space around it and spanning the blank ones after it."""
+        lines = [line.strip() for line in text.split(b"\n")]
+        described = [
+            (xxhash.xxh3_64_intdigest(lines[first]) >> 1, first, following - 1, len(lines[first].split()))
+            for first, following in pairwise([*(number for number, line in enumerate(lines) if line), len(lines)])
+        ]
         return np.array(described, LINE)
 
     def windows(self, outline: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -48,7 +51,7 @@ class Winnowing:
         hashes, before = outline["hash"].tolist(), list(accumulate(outline["words"].tolist(), initial=0))
         size = len(hashes)
         backwards = self._spans([before[-1] - words for words in reversed(before)])
-        for start, stop in {*self._spans(before), *((size - stop, size - start) for start, stop in backwards)}:
+        for start, stop in sorted({*self._spans(before), *((size - stop, size - start) for start, stop in backwards)}):
             yield min(reversed(range(start, stop)), key=hashes.__getitem__), start, stop
 
     def _spans(self, before: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -63,8 +66,8 @@ def repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFrame:
     """For each document with repeats, its ``identity`` and its ``runs``, as ``first`` and ``last`` line from 0.
 
     A line is in a run if it lies in a window that also starts earlier: in a document with a smaller id, or
-    higher up in the same one. So the first occurrence of every line stays. Blank lines neither count nor
-    interrupt a run. Repeated rows are one document, and don't repeat each other.
+    higher up in the same one. So the first occurrence of every line stays. Blank lines don't count, and go
+    with the line before them. Repeated rows are one document, and don't repeat each other.
     """
     outlines = materialize(_outlines(docs, rule).dropDuplicates(["identity"]))
     positions = outlines.select("identity", F.inline("anchors"))
@@ -75,11 +78,11 @@ def repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFrame:
     matched = outlines.join(lone, "identity", "left").select("identity", "outline", shared).where("size(shared) > 0")
 
     extended = materialize(_extended(matched, rule))
-    place = F.min(F.struct("identity", F.struct("first", "last").alias("span"))).alias("place")
-    originals = extended.select("identity", F.inline("extensions")).groupBy("extension").agg(place)
-    originals = originals.groupBy("place.identity").agg(F.collect_list("place.span").alias("originals"))
-    spans = F.transform("extensions", lambda extension: extension.dropFields("extension"))
-    later = F.sort_array(F.array_except(spans, F.coalesce("originals", F.array()))).alias("spans")
+    occurrences = extended.selectExpr("identity", "posexplode(extensions.extension) AS (position, extension)")
+    originals = occurrences.groupBy("extension").agg(place)
+    originals = originals.groupBy("place.identity").agg(F.collect_list("place.position").alias("originals"))
+    repeats = "array_except(sequence(0, size(extensions) - 1), nvl(originals, array()))"
+    later = F.expr(f"transform({repeats}, position -> extensions[position]) AS spans")
     return _fused(extended.join(originals, "identity", "left").select("identity", later).where("size(spans) > 0"))
 
 
@@ -104,9 +107,9 @@ def _extended(matched: DataFrame, rule: Winnowing) -> DataFrame:
 
     def around(outline: bytes, shared: list[int]) -> list[tuple]:
         lines, shared = np.frombuffer(outline, LINE), set(shared)
-        hashes, numbers = lines["hash"].copy(), lines["number"].tolist()
+        hashes, firsts, lasts = lines["hash"].copy(), lines["first"].tolist(), lines["last"].tolist()
         return [
-            (xxhash.xxh3_128_digest(hashes[start:stop]), numbers[start], numbers[stop - 1])
+            (xxhash.xxh3_128_digest(hashes[start:stop]), firsts[start], lasts[stop - 1])
             for position, start, stop in rule.windows(lines)
             if position in shared
         ]
