@@ -16,6 +16,7 @@ from newsloom.llm.corpus import in_small_batches, or_empty
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces, owners, split_runs
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"(\n?)( ?[{LATIN_LETTERS}]+)([.,;:!?]*)")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -32,15 +33,17 @@ def token_coder(definition: bytes) -> SegmentCoder:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model, spelling, is_plain = tokenizer.model, _spelling(tokenizer), re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
+    model, spelling = tokenizer.model, _spelling(tokenizer)
 
     def whole(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     def code(segment: str) -> bytes:
-        if spelling and is_plain(segment):
-            return array("I", [token.id for token in model.tokenize(segment.translate(spelling))]).tobytes()
-        return array("I", whole(segment)).tobytes()
+        if not (plain := spelling and PLAIN_WORD.fullmatch(segment)):
+            return array("I", whole(segment)).tobytes()
+        if plain[2] != segment:
+            return b"".join([coder[part] for part in plain.groups()])
+        return array("I", [token.id for token in model.tokenize(segment.translate(spelling))]).tobytes()
 
     cuts = cuts_before_spaces() | cuts_after_letters()
     # A run of white space stays whole, also where it starts with a character of several bytes.
