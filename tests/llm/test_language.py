@@ -20,7 +20,8 @@ def written(name, seed=0):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(f"{written(name, seed)} {SHARED}", name) for name in SYLLABLES for seed in range(20)]
-    return language.fit_text_model(spark.createDataFrame([*rows, ("x", None), (None, "de")], "text string, lang string"))
+    rows += [("x", None), (None, "de")]
+    return language.fit_text_model(spark.createDataFrame(rows, "text string, lang string"))
 
 
 def identified(spark, model, rows):
@@ -45,7 +46,8 @@ def test_sample_documents_and_pages(spark):
 
 def test_each_kind_of_evidence_settles_a_doubtful_text_but_not_a_clear_one(spark, model):
     hosts = {"a.shop.com": "de", "b.shop.com": "fr", "www.journal.org": "fr", "blatt.org": "de", "x.rue.co.uk": "fr"}
-    crawl = [(f"{host}{n}", written(name, n), f"https://{host}/{n}", name) for host, name in hosts.items() for n in range(30)]
+    pages = [(n, host, name) for host, name in hosts.items() for n in range(30)]
+    crawl = [(f"{host}{n}", written(name, n), f"https://{host}/{n}", name) for n, host, name in pages]
     crawl += [(f"rest{n}", written("de", n), None, None) for n in range(60)]
     doubtful = {
         "corpus": (None, None, "de"),

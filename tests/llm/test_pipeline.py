@@ -11,7 +11,8 @@ from newsloom.llm import jobs
 from tests.llm.support import CLASHING_NAMES, prose
 from tests.support import rows_of, sample_dir
 
-JOBS = [job for _, job in inspect.getmembers(jobs, inspect.isfunction) if "tables_dir" in inspect.signature(job).parameters]
+FUNCTIONS = [function for _, function in inspect.getmembers(jobs, inspect.isfunction)]
+JOBS = [function for function in FUNCTIONS if "tables_dir" in inspect.signature(function).parameters]
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
