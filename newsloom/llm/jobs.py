@@ -48,14 +48,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """The token pieces of documents, each with the CRC-32 of its ids."""
-    return token_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
-
-
 def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence of 4,096 tokens that each piece of each document goes to, and its place there."""
-    return pack(checked_pieces(read_table(spark, tables_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = token_pieces(read_table(spark, tables_dir, "documents"), PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,20 +6,25 @@ leftovers meet, and so on to the root of the tree. Only the sizes of those lefto
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.batches import windows
 from newsloom.folders import materialize
-from newsloom.llm.corpus import free_name, stored
+from newsloom.llm.corpus import free_name, in_small_batches, or_empty, stored
+from newsloom.llm.tokenization import cut_pieces, piece_schema, read_vocabulary
 
 FULL_SHARE = 0.998
 ITEMS_PER_TASK = 100_000
+PACKING_BYTES = 16 << 20
 FAN_IN = 8
 PARTITION_SHIFT = 33
 
@@ -55,18 +60,35 @@ def pack(
 
     No task packs much more than ``items_per_task`` items at a time, even if no sequence ever fills up.
     """
-    pieces, full = pieces.drop("sequence_id", "offset"), ceil(full_share * capacity)
-    fill = free_name(pieces, "fill")
+    pieces = pieces.drop("sequence_id", "offset")
+    return _packed(pieces, iter, pieces.schema, capacity, full_share, items_per_task)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+    """`pack` the `token_pieces` of documents, in the Python worker that encodes them.
+
+    The ids then cross to the JVM once, and only those of underfull sequences are shuffled.
+    """
+    texts = in_small_batches(docs.select("doc_id", or_empty()))
+    cut = partial(cut_pieces, read_vocabulary(tokenizer), capacity, end_id)
+    return _packed(texts, cut, piece_schema(docs), capacity, FULL_SHARE, ITEMS_PER_TASK)
+
+
+def _packed(
+    rows: DataFrame, to_pieces: Callable, schema: StructType, capacity: int, full_share: float, items_per_task: int
+) -> DataFrame:
+    fill, full = free_name(rows, "fill"), ceil(full_share * capacity)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in windows(batches, items_per_task):
+        first_number = TaskContext.get().partitionId() << PARTITION_SHIFT
+        for window in windows(to_pieces(batches), items_per_task, PACKING_BYTES):
             leaders, offsets, fills = best_fit(window["length"].to_numpy(zero_copy_only=False), capacity)
-            placed = [window["sequence_id"].take(leaders), pa.array(offsets), pa.array(fills)]
-            yield pa.record_batch(window.columns[:-1] + placed, [*window.column_names, "offset", fill])
+            names = [*window.column_names, "sequence_id", "offset", fill]
+            yield pa.record_batch([*window.columns, first_number + leaders, offsets, fills], names)
+            first_number += len(window)
 
-    numbered = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
-    schema = numbered.schema.toNullable().add("offset", "long").add(fill, "long")
-    placed = stored(numbered.mapInArrow(pack_partition, schema))
+    schema = schema.toNullable().add("sequence_id", "long").add("offset", "long").add(fill, "long")
+    placed = stored(rows.mapInArrow(pack_partition, schema))
 
     residual = placed.where(F.col(fill) < full)
     moves = _merged(residual.where("offset = 0").select("sequence_id", fill), capacity, full, items_per_task)

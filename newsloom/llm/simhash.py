@@ -70,7 +70,7 @@ def fingerprint_groups(signed: DataFrame, max_distance: int = MAX_DISTANCE, page
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15 bits")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    links = spanning_links(build_index(distinct, max_distance, page_size), max_distance)
+    links = materialize(spanning_links(build_index(distinct, max_distance, page_size), max_distance))
     labelled = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
     labelled = materialize(labelled)
     linked = labelled.where("component IS NOT NULL")

@@ -4,12 +4,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from newsloom.llm.corpus import in_small_batches, or_empty
@@ -81,27 +83,34 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int)
     ``length`` and ``ids`` (unsigned 32-bit, little-endian). A null or empty text is one piece of just the
     end id. Every row is encoded, also a repeated one.
     """
-    definition = read_vocabulary(tokenizer)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = None
-        for chunk in chunks(batches):
-            if coder is None:
-                coder = token_coder(definition)
-            ids, offsets = coder(chunk["text"])
-            ids, offsets = np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
-            bounds, first_pieces = split_runs(offsets, max_length)
-            doc = owners(first_pieces)
-            buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(doc),
-                    "piece": (np.arange(len(doc)) - first_pieces[doc]).astype(np.int32),
-                    "start": bounds[:-1] - offsets[doc],
-                    "length": np.diff(bounds),
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                }
-            )
-
     texts = in_small_batches(docs.select("doc_id", or_empty()))
-    return texts.mapInArrow(encode, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(partial(cut_pieces, read_vocabulary(tokenizer), max_length, end_id), piece_schema(docs))
+
+
+def piece_schema(docs: DataFrame) -> StructType:
+    id_type = docs.select("doc_id").dtypes[0][1]
+    return StructType.fromDDL(f"doc_id {id_type}, piece int, start long, length long, ids binary")
+
+
+def cut_pieces(
+    definition: bytes, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`token_pieces` for the documents of one task."""
+    coder = None
+    for chunk in chunks(batches):
+        if coder is None:
+            coder = token_coder(definition)
+        ids, offsets = coder(chunk["text"])
+        ids, offsets = np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
+        bounds, first_pieces = split_runs(offsets, max_length)
+        doc = owners(first_pieces)
+        buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"].take(doc),
+                "piece": (np.arange(len(doc)) - first_pieces[doc]).astype(np.int32),
+                "start": bounds[:-1] - offsets[doc],
+                "length": np.diff(bounds),
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            }
+        )
