@@ -11,9 +11,9 @@ from newsloom.folders import spread
 from newsloom.llm.corpus import read_table, stored
 from newsloom.llm.decontamination import drop_contaminated
 from newsloom.llm.exact_dedup import drop_exact_duplicates
-from newsloom.llm.jobs import SEQUENCE_TOKENS, checked_pieces
+from newsloom.llm.jobs import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from newsloom.llm.language import fit_text_model, keep_languages
-from newsloom.llm.packing import pack
+from newsloom.llm.packing import pack_documents
 from newsloom.llm.simhash import drop_near_duplicates
 
 
@@ -42,7 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset`` there."""
-    return pack(checked_pieces(docs), SEQUENCE_TOKENS)
+    return pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
