@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 112 << 20
 MEMO_ENTRY_BYTES = 130
 
 

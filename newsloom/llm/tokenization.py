@@ -18,7 +18,7 @@ from newsloom.llm.corpus import in_small_batches, or_empty
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces, owners, split_runs
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PLAIN_WORD = re.compile(f"(\n?)( ?[{LATIN_LETTERS}]+)([.,;:!?]*)")
+PLAIN_WORD = re.compile(f"(\n?)( ?[{LATIN_LETTERS}]+)([-.,;:!?#$%&*()/]*)")
 
 
 def read_vocabulary(path: str) -> bytes:
