@@ -18,7 +18,9 @@ from newsloom.llm.corpus import in_small_batches, or_empty
 from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces, owners, split_runs
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PLAIN_WORD = re.compile(f"(\n?)( ?[{LATIN_LETTERS}]+)([-.,;:!?#$%&*()/]*)")
+PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+# The ends of a word that a pair of bytes can't tell: after an accented letter, and after a lone line break.
+WORD_END = re.compile(rf"(?<=[{LATIN_LETTERS}])(?=[-\n .,;:!?#$%&*()/])|(?<=\A\n)(?=[{LATIN_LETTERS}])")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -41,11 +43,11 @@ def token_coder(definition: bytes) -> SegmentCoder:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     def code(segment: str) -> bytes:
-        if not (plain := spelling and PLAIN_WORD.fullmatch(segment)):
-            return array("I", whole(segment)).tobytes()
-        if plain[2] != segment:
-            return b"".join([coder[part] for part in plain.groups()])
-        return array("I", [token.id for token in model.tokenize(segment.translate(spelling))]).tobytes()
+        if spelling and PLAIN_WORD.fullmatch(segment):
+            return array("I", [token.id for token in model.tokenize(segment.translate(spelling))]).tobytes()
+        if len(parts := WORD_END.split(segment)) > 1:
+            return b"".join([coder[part] for part in parts])
+        return array("I", whole(segment)).tobytes()
 
     cuts = cuts_before_spaces() | cuts_after_letters()
     # A run of white space stays whole, also where it starts with a character of several bytes.
