@@ -26,6 +26,7 @@ from newsloom.plans import (
     ranking,
     sitemap,
     triage,
+    vectors,
     writes,
 )
 from newsloom.session import build_session
@@ -35,7 +36,7 @@ from newsloom.streaming.runner import Pace
 
 MODULES = (
     *(cycle, ingest, keywords, triage, models, duplicates, neighbours, calibration, ranking, publishing),
-    *(editorial, writes, lifecycle, sitemap, diagnostics),
+    *(vectors, editorial, writes, lifecycle, sitemap, diagnostics),
     *(articles, repeats, monitoring),
     *(embedding, text_models, same_event),
 )

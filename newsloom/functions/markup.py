@@ -13,6 +13,10 @@ from newsloom.functions.text import fold, or_empty
 # XML's five predefined entities; the ampersand comes first so that nothing is escaped twice.
 XML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"))
 
+# The character references that make up nearly all in a page, and what may be the start of any other.
+COMMON_REFERENCES = (*XML_ESCAPES, ("'", "&#39;"), ("\xa0", "&nbsp;"))
+_OTHER_REFERENCE = rf"&(?!{'|'.join(reference[1:] for _, reference in COMMON_REFERENCES)})[#\w]"
+
 # Characters that JSON leaves as they are, but that YAML forbids or reads as line breaks.
 YAML_UNSAFE = r"[\x7f-\x9f\u2028\u2029\ufeff\ufffe\uffff]"
 
@@ -50,7 +54,7 @@ def main_text(page: str) -> Column:
 
 
 def decode_entities(text: Column | str, in_attribute: bool = False) -> Column:
-    """Decode HTML entities once. Spark has no table of their names, so Python's is used.
+    """Decode HTML entities once. Spark has no table of their names, so texts with a rare one go to Python.
 
     In an attribute only those closed by a semicolon count, which keeps '?a=1&copy=2' intact.
     """
@@ -65,7 +69,10 @@ def decode_entities(text: Column | str, in_attribute: bool = False) -> Column:
         return pa.array([value and decode(value) for value in values.to_pylist()], values.type)
 
     # Python refuses to read a number of thousands of digits, and none that long is a character.
-    return decoded(F.regexp_replace(text, r"&#\d{100,}+", "&#xFFFD"))
+    rare = F.when(F.rlike(text, F.lit(_OTHER_REFERENCE)), F.regexp_replace(text, r"&#\d{100,}+", "&#xFFFD"))
+    for character, reference in reversed(COMMON_REFERENCES):
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return F.coalesce(decoded(rare), text)
 
 
 def escape_xml(text: Column | str) -> Column:

@@ -11,6 +11,12 @@ WORD = r"[\p{L}\p{N}]+"
 NON_WORD = r"[^\p{L}\p{N}]+"
 WHITE_SPACE = r"[\s\x85\p{Z}]"
 
+# Portuguese articles, prepositions, conjunctions and pronouns, folded.
+FUNCTION_WORDS = tuple(
+    """a ao aos apos as ate com como da das de do dos e ela ele em entre mais mas na nas no nos o os ou para pela
+    pelas pelo pelos por que se sem seu seus sob sobre sua suas um uma""".split()
+)
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -20,6 +26,11 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def word_array(terms: Sequence[str]) -> Column:
+    """A constant array of the words in some terms."""
+    return F.split(F.lit(" ".join(terms)), " ")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
@@ -83,7 +94,7 @@ def first_sentence(text: Column | str) -> Column:
     return F.get(F.split(text, r"(?<=[.!?])[ \n]", 2), 0)
 
 
-def leading_sentences(text: Column | str, limit: int) -> Column:
+def leading_sentences(text: Column | str, limit: Column | int) -> Column:
     """The longest run of whole sentences within ``limit`` characters, or a hard cut if none fits."""
     whole = F.regexp_extract(F.substring(text, 1, limit + 1), r"(?s)\A.*[.!?](?= )", 0)
     cut = F.substring(text, 1, limit)

@@ -3,6 +3,7 @@
 A *batch* is a DataFrame of pool rows with their ``embedding``; see `approved_batch`.
 """
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +14,19 @@ from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
 from newsloom.functions.vectors import is_usable
-from newsloom.operators import replies as model_replies
 from newsloom.operators.selection import approved
-from newsloom.relational import restricted_to, salted_lookup
+from newsloom.relational import lookup, restricted_to, salted_lookup
 from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
 from newsloom.similarity.joins import best_matches, matching_pairs, unordered_pairs
 from newsloom.similarity.matching import MatchRule
 
+BROADCAST_TEXTS = 100_000
+
+# A tile of headlines takes about the memory of a tile of vectors at this many times its rows.
+HEADLINES_PER_VECTOR = 4
+
 
 def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
     """The approved articles, each with its ``embedding`` or null."""
@@ -106,11 +111,15 @@ def visible_history(published: DataFrame) -> DataFrame:
     return published.where("publication_status = 'published' AND embedding IS NOT NULL")
 
 
+def recent_history(published: DataFrame, settings: Settings) -> DataFrame:
+    return visible_history(published).where(F.col("published_at") >= settings.as_of - settings.window)
+
+
 def recent_matches(batch: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """Each article's strongest match among the publications within the window before the run, if any."""
-    history = visible_history(published).where(F.col("published_at") >= settings.as_of - settings.window)
     articles = comparable(batch, "headline_original")
-    return zoned(best_matches(articles, comparable(history, "headline"), possible_match(settings)), settings)
+    history = comparable(recent_history(published, settings), "headline")
+    return zoned(best_matches(articles, history, possible_match(settings)), settings)
 
 
 def slot_matches(batch: DataFrame, published: DataFrame, settings: Settings, k: int = 1) -> DataFrame:
@@ -133,36 +142,44 @@ def with_matches(articles: DataFrame, matches: DataFrame) -> DataFrame:
     return articles.join(matches, "news_id", "left").fillna({"zone": "none"})
 
 
-def with_candidate_texts(matches: DataFrame, published: DataFrame) -> DataFrame:
-    """Add the headline and summary of the matched publication. Only winning matches pay for the texts."""
-    texts = published.selectExpr("news_id AS dup_news_id", "headline AS cand_headline", "summary AS cand_summary")
-    return matches.join(texts, "dup_news_id")
+def with_candidate_texts(matches: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
+    """Add the headline and summary of the publication to each of some `recent_matches`."""
+    window = published.where(F.col("published_at") >= settings.as_of - settings.window)
+    texts = window.selectExpr("news_id AS dup_news_id", "headline AS cand_headline", "summary AS cand_summary")
+    return lookup(matches, texts, "dup_news_id", "news_id", BROADCAST_TEXTS)
 
 
-def gray_pairs(batch: DataFrame, matches: DataFrame, published: DataFrame) -> DataFrame:
+def gray_pairs(batch: DataFrame, matches: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """The matches that a judge has to settle, with the texts of both articles."""
-    pairs = with_candidate_texts(matches.where("zone = 'gray'"), published)
+    pairs = with_candidate_texts(matches.where("zone = 'gray'"), published, settings)
     return pairs.join(batch.select("news_id", "headline_original", "summary_original"), "news_id")
 
 
 def same_event_verdicts(replies: DataFrame) -> DataFrame:
-    latest = model_replies.latest(replies, "dedup")
-    return latest.select("news_id", strict_json.boolean("fields", "mesmo_evento").alias("same_event"))
+    """Each article's latest ``verdicts``, one per publication judged. A landed reply doesn't say which that was."""
+    per_pair = replies.where("task = 'dedup'").groupBy("news_id", "judged_id")
+    latest = per_pair.agg(F.expr("max(struct(replied_at, reply_id, reply_text)) AS reply"))
+    parsed = latest.withColumn("fields", strict_json.parse_object("reply.reply_text"))
+    same_event = strict_json.boolean("fields", "mesmo_evento").alias("same_event")
+    verdict = F.struct("reply.replied_at", "reply.reply_id", "judged_id", same_event)
+    return parsed.groupBy("news_id").agg(F.collect_list(verdict).alias("verdicts"))
 
 
 def resolve(checked: DataFrame) -> DataFrame:
-    """Add ``is_dup`` from ``zone`` and ``same_event``. The verdict counts only when gray, and doubt blocks."""
-    return checked.withColumns(
-        {
-            "same_event": F.expr("if(zone = 'gray', same_event, NULL)"),
-            "is_dup": F.expr("zone = 'high' OR zone = 'gray' AND same_event IS NOT FALSE"),
-        }
+    """Add ``same_event`` and ``is_dup`` from ``zone`` and ``verdicts``.
+
+    A verdict counts only when gray, and not if it was given on another publication. Doubt blocks.
+    """
+    verdict = "array_max(filter(verdicts, verdict -> nvl(verdict.judged_id = dup_news_id, true))).same_event"
+    return checked.withColumn("same_event", F.expr(f"if(zone = 'gray', {verdict}, NULL)")).withColumn(
+        "is_dup", F.expr("zone = 'high' OR zone = 'gray' AND same_event IS NOT FALSE")
     )
 
 
 def headline_matches(pool: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """Every pair of a pool article and another, published article whose headlines are near-equal."""
     rule = match_rule(settings, min_trgm=settings.trgm_high, skip_self=True)
+    rule = replace(rule, block_rows=rule.block_rows * HEADLINES_PER_VECTOR)
     pairs = matching_pairs(titles(pool, "headline_original", "status"), titles(published, "headline"), rule, "status")
     return pairs.selectExpr("id AS news_id", "match_id AS published_id", "status", "trgm")
 

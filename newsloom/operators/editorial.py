@@ -9,7 +9,7 @@ from newsloom.folders import spread
 from newsloom.functions import markup, strict_json, text
 from newsloom.operators import replies as model_replies
 from newsloom.operators.requests import summary_text
-from newsloom.relational import restricted_to, stamped
+from newsloom.relational import broadcast_if_few, restricted_to, stamped
 from newsloom.settings import CATEGORIES
 
 SUMMARY_MIN, SUMMARY_MAX = 1000, 1500
@@ -17,6 +17,19 @@ SUMMARY_MIN, SUMMARY_MAX = 1000, 1500
 # Phrases with which a summary's last paragraph may hedge its reading of the event.
 HEDGES = ("pode indicar", "tende a", "sinaliza")
 
+# The hedged reading that closes an offline summary, by category. None adds a name or a number.
+IMPLICATIONS = {
+    "insolvencia": "O processo pode indicar perdas para credores e oferta de ativos nos próximos meses.",
+    "reestruturacao": "A negociação pode indicar pressão sobre o caixa e novos ajustes na dívida.",
+    "desinvestimento": "A venda pode indicar foco no negócio principal ou necessidade de caixa.",
+    "ma": "A operação pode indicar mais consolidação no setor.",
+    "emissao": "A emissão pode indicar busca por prazos mais longos ou por recursos para investir.",
+    "captacao": "A captação pode indicar planos de expansão ou reforço do balanço.",
+    "governanca": "A mudança pode indicar um novo equilíbrio entre os acionistas.",
+    "liquidez": "A medida pode indicar cautela com os compromissos de curto prazo.",
+}
+GENERAL_IMPLICATION = "O caso pode indicar novos desdobramentos para as empresas envolvidas."
+
 FRONT_MATTER = ("news_id", "headline", "summary", "category", "slug", "source_name", "source_url", "image_url")
 WELL_FORMED_SLUG = r"\A[a-z0-9]++(?:-[a-z0-9]++)*+\z"
 
@@ -58,6 +71,36 @@ def extractive_summaries(articles: DataFrame) -> DataFrame:
     )
 
 
+def summary_source() -> Column:
+    """The text that a summary is written from, with single spaces; empty without one."""
+    return text.squeeze(text.or_empty(summary_text()))
+
+
+def hedged_summaries(articles: DataFrame) -> DataFrame:
+    """Add a ``summary_full`` of the source's leading sentences and a paragraph with a hedged implication.
+
+    Where whole sentences fall short of the editorial length although there is more text, the next one is
+    broken off after a word. A short source isn't padded, and an empty one gives null.
+    """
+    by_category = (F.when(F.col("primary_tag") == category, reading) for category, reading in IMPLICATIONS.items())
+    closing = F.concat(F.lit("\n\n"), F.coalesce(*by_category, F.lit(GENERAL_IMPLICATION)))
+    room, needed = (limit - F.length("closing") for limit in (SUMMARY_MAX, SUMMARY_MIN))
+    options = {
+        "sentences": text.leading_sentences("source", room),
+        "words": F.concat(F.regexp_replace(F.left("source", room), " [^ ]*+$", ""), F.lit("…")),
+        "letters": F.concat(F.regexp_replace(F.left("source", room - 1), "[0-9.,]++$", ""), F.lit("…")),
+    }
+    ends_cleanly = F.col("sentences").rlike("[.!?]$") & F.expr("startswith(source, sentences || ' ')")
+    facts = (
+        F.when(F.expr("sentences = source") | ends_cleanly & (F.length("sentences") >= needed), F.col("sentences"))
+        .when(F.length("words").between(needed, room), F.col("words"))
+        .otherwise(F.col("letters"))
+    )
+    drafted = articles.withColumns({"source": summary_source(), "closing": closing}).withColumns(options)
+    summary = F.when(F.col("source") != "", F.concat(facts, "closing"))
+    return drafted.withColumn("summary_full", summary).drop("source", "closing", *options)
+
+
 def with_summaries(articles: DataFrame, replies: DataFrame) -> DataFrame:
     """Add the editorial columns from each article's latest summary reply, or else from the feed."""
     written = model_replies.latest(replies, "summary").select(
@@ -93,34 +136,33 @@ def audit_summaries(articles: DataFrame) -> DataFrame:
     return measured.withColumn("passes", F.expr("(length_ok AND hedged AND unsupported_numbers = 0) IS TRUE"))
 
 
-def with_slugs(articles: DataFrame, published: DataFrame) -> DataFrame:
-    """Add a ``slug`` that no other article has, and the ``file_path`` that goes with it.
+def free_slugs(articles: DataFrame, published: DataFrame) -> DataFrame:
+    """For each article's ``news_id``, a ``slug`` that no other article has.
 
     An article published before keeps its slug if that is well formed, so its address stays valid. Otherwise
     the slug is the headline with part of the id's hash, or with all of it in the rare case of a clash.
     """
-    stem = text.null_if_empty(markup.slugify("headline", 60))
-    digest = F.sha2("news_id", 256)
-    own = published.where(F.col("slug").rlike(WELL_FORMED_SLUG) & (F.length("slug") <= 200))
-    proposed = articles.join(own.select("news_id", "slug"), "news_id", "left").withColumn(
-        "slug", F.coalesce("slug", F.concat_ws("-", stem, F.substring(digest, 1, 20)))
+    sent, digest = broadcast_if_few(articles), F.sha2("news_id", 256)
+    own = published.join(sent(articles.select("news_id")), "news_id", "left_semi")
+    well_formed = F.col("slug").rlike(WELL_FORMED_SLUG) & (F.length("slug") <= 200)
+    proposed = (
+        articles.select("news_id", text.null_if_empty(markup.slugify("headline_original", 60)).alias("stem"))
+        .join(sent(own.select("news_id", F.when(well_formed, F.col("slug")).alias("slug"))), "news_id", "left")
+        .withColumn("slug", F.coalesce("slug", F.concat_ws("-", "stem", F.substring(digest, 1, 20))))
     )
-    holders = published.groupBy("slug").agg(F.expr("array(min(news_id), max(news_id)) AS holders"))
+    rivals = published.join(sent(proposed.select("slug")), "slug", "left_semi")
+    holders = rivals.groupBy("slug").agg(F.expr("array(min(news_id), max(news_id)) AS holders"))
     clashes = F.expr("holders != array(news_id, news_id)")
-    folder = F.coalesce(text.null_if_empty(markup.slugify("category", 60)), F.lit("geral"))
-    return (
-        proposed.join(holders, "slug", "left")
-        .withColumn("slug", F.when(clashes, F.concat_ws("-", stem, digest)).otherwise(F.col("slug")))
-        .withColumn("file_path", F.format_string("news/%s/%s.md", folder, "slug"))
-        .drop("holders")
-    )
+    slug = F.when(clashes, F.concat_ws("-", "stem", digest)).otherwise(F.col("slug"))
+    return sent(proposed.join(sent(holders), "slug", "left").select("news_id", slug.alias("slug")))
 
 
 def documents(articles: DataFrame, replies: DataFrame, pages: DataFrame, published: DataFrame) -> DataFrame:
-    """Articles with their editorial columns, slug, path and Markdown ``content``."""
-    complete = with_slugs(with_summaries(with_pages(articles, pages), replies), published)
-    header = markup.front_matter({name: F.col(name) for name in FRONT_MATTER})
-    return complete.withColumn("content", F.concat(header, text.or_empty("summary_full")))
+    """Articles with their editorial columns, ``slug``, ``file_path`` and Markdown ``content``."""
+    complete = with_summaries(with_pages(articles, pages), replies).join(free_slugs(articles, published), "news_id")
+    folder = F.coalesce(text.null_if_empty(markup.slugify("category", 60)), F.lit("geral"))
+    content = F.concat(markup.front_matter({name: F.col(name) for name in FRONT_MATTER}), text.or_empty("summary_full"))
+    return complete.withColumns({"file_path": F.format_string("news/%s/%s.md", folder, "slug"), "content": content})
 
 
 def published_rows(docs: DataFrame, embeddings: DataFrame, published: DataFrame, as_of: datetime) -> DataFrame:

@@ -20,7 +20,7 @@ WINNER_COLUMNS = ("id", "title", "vector", "at", "has_embedding")
 
 
 class Replay:
-    """The state of a replay over a batch that has ``slot``, ``tier`` and ``same_event``.
+    """The state of a replay over a batch that has ``slot``, ``tier`` and ``verdicts``.
 
     It holds ``picks`` winners per slot in memory, so a long backlog is replayed a few weeks at a time.
     """
@@ -28,30 +28,17 @@ class Replay:
     def __init__(self, batch: DataFrame, published: DataFrame, slot_count: int, settings: Settings):
         self.settings = settings
         self.rows = materialize(_compared(materialize(batch.drop("raw_content")), published, slot_count, settings))
-        self.contenders = materialize(selection.above_gate(self.rows.where("keeper_id IS NULL"), settings))
         self.winners: list[pa.Table] = []
 
-    def decide_slot(self, slot_micros: int, known_winners: list[str] | None = None) -> list[str]:
-        """Pick the next slot's winners, or restore those picked before a stop; returns their ids."""
-        rows = self.contenders.where(f"at = {slot_micros}")
-        if known_winners is None:
-            rows = selection.publishable(self._checked(rows), self.settings)
-        else:
-            rows = rows.where(F.col("news_id").isin(known_winners))
-        picks = rows.orderBy(*selection.best_first()).limit(self.settings.picks)
+    def decide_slot(self, slot_micros: int) -> DataFrame:
+        """The outcomes of the next slot's articles."""
+        checked = materialize(self._checked(self.rows.where(f"at = {slot_micros}")))
+        ranked = selection.publishable(checked, self.settings).orderBy(*selection.best_first())
+        picks = ranked.limit(self.settings.picks)
         self.winners.append(picks.select(*WINNER_COLUMNS).toArrow())
-        return self.winners[-1]["id"].to_pylist()
-
-    def decisions(self) -> DataFrame:
-        """Every article's outcome, once all slots are decided."""
-        places = [
-            {"news_id": news_id, "place": place}
-            for winners in self.winners
-            for place, news_id in enumerate(winners["id"].to_pylist(), start=1)
-        ]
-        schema = pa.schema({"news_id": pa.string(), "place": pa.int32()})
-        picks = self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(places, schema))
-        return selection.outcomes(self._checked(self.rows), picks, self.settings)
+        ids = F.lit(self.winners[-1]["id"].to_pylist()).cast("array<string>")
+        places = checked.sparkSession.tvf.posexplode(ids).selectExpr("col AS news_id", "pos + 1 AS place")
+        return selection.outcomes(checked, places, self.settings)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Add each row's best match and ``is_dup``, given the winners of the slots before its own."""
@@ -86,7 +73,7 @@ def _compared(batch: DataFrame, published: DataFrame, slot_count: int, settings:
         .groupBy("news_id")
         .agg(F.expr("collect_list(struct(-strength AS weakness, dup_news_id, sim, trgm)) AS stored"))
     )
-    details = ("news_id", "slot", "relevance_score", "tier", "created_at", "same_event")
+    details = ("news_id", "slot", "relevance_score", "tier", "created_at", "verdicts")
     derived = F.expr("unix_micros(slot) AS at"), F.expr("embedding IS NOT NULL AS has_embedding")
     rows = duplicates.comparable(batch, "headline_original", *details, *derived)
     return rows.join(dropped, "news_id", "left").join(stored, "news_id", "left")

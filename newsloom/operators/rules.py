@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import WHITE_SPACE, WORD, fold, found_terms, or_empty, words
+from newsloom.functions.text import FUNCTION_WORDS, WHITE_SPACE, WORD, fold, found_terms, or_empty, word_array, words
 from newsloom.operators.requests import triage_text
 
 # Terms that reveal each kind of event, highest priority first.
@@ -57,6 +57,9 @@ MAGNITUDES = {"mil": 3, "mi": 6, "milhao": 6, "milhoes": 6, "bi": 9, "bilhao": 9
 # Score bands: lowest and highest score, and the powers of ten of reais that the band spans.
 BANDS = ((85, 100, 9, 11), (60, 84, 8, 9), (30, 59, 7, 8), (0, 29, 0, 7))
 
+# Courts, regulators, places and currencies, which are capitalized without being a party to the event.
+NOT_PARTIES = ("justica", "juiz", "tribunal", "stf", "stj", "cvm", "cade", "bc", "governo", "brasil", "r", "us")
+
 _MENTION = rf"[Rr]\${WHITE_SPACE}*[\d.,]+(?:{WHITE_SPACE}*[MmBb][\p{{L}}\p{{M}}\p{{N}}]*)?"
 _NUMBER = r"\d+(?:\.\d{3})*(?:,\d+)?"
 _AMOUNT = rf"r\${WHITE_SPACE}*({_NUMBER}(?:{WHITE_SPACE}*(?:{'|'.join(MAGNITUDES)})(?!{WORD}))?)"
@@ -135,9 +138,10 @@ def _band(score: str) -> Column:
     return F.expr(f"CASE {steps} END")
 
 
-def score(articles: DataFrame, category: str) -> DataFrame:
-    """Score core fit by the ``category`` column and materiality by the largest sum in headline or summary."""
-    texts = ("headline_original", "summary_original")
+def score(
+    articles: DataFrame, category: str, texts: tuple[str, ...] = ("headline_original", "summary_original")
+) -> DataFrame:
+    """Score core fit by the ``category`` column and materiality by the largest sum in the columns ``texts``."""
     evidence = articles.withColumns(
         {
             "amount": largest_amount(*texts),
@@ -154,22 +158,34 @@ def score(articles: DataFrame, category: str) -> DataFrame:
     )
 
 
-def _names(headline: str) -> Column:
-    """A headline's capitalized words of three letters or more, folded."""
-    capitalized = F.regexp_extract_all(or_empty(headline), F.lit(r"\p{Lu}[\p{L}\p{M}\p{N}]{2,}"), 0)
-    return F.array_distinct(words(F.array_join(capitalized, " ")))
+def _names(headline: str, summary: str, rules: TriageRules) -> Column:
+    """The parties that a headline names, folded: its capitalized words of any length.
+
+    The first word is capitalized anyway, so beside other names it counts only as the start of a longer name,
+    or if the summary names it too.
+    """
+    common = word_array([*FUNCTION_WORDS, *NOT_PARTIES, *rules.event_terms])
+
+    def capitalized(text: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\p{M}\p{N}])\p{Lu}[\p{L}\p{M}\p{N}]*"), 0)
+        return F.array_except(words(F.array_join(found, " ")), common)
+
+    everywhere, confirmed = capitalized(or_empty(headline)), capitalized(or_empty(summary))
+    inner = capitalized(F.regexp_replace(or_empty(headline), r"(?U)\A\W*+\w++(?!\s+\p{Lu})", ""))
+    certain = F.array_union(inner, F.array_intersect(everywhere, confirmed))
+    return F.when(F.size(inner) > 0, certain).otherwise(everywhere)
 
 
 def adjudicate(pairs: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
     """Judge whether an article and its closest published match are the ``same_event``.
 
-    They have the same parties if at least half the names in one's headline recur in the other's text,
+    They have the same parties if most names in one's headline recur in the other's text,
     and the same act unless their terms put them in different categories.
     """
     own, other = ("headline_original", "summary_original"), ("cand_headline", "cand_summary")
     evidence = {
-        "own_names": _names(own[0]),
-        "other_names": _names(other[0]),
+        "own_names": _names(*own, rules),
+        "other_names": _names(*other, rules),
         "own_words": words(F.concat_ws(" ", *own)),
         "other_words": words(F.concat_ws(" ", *other)),
         "own_terms": found_terms(rules.event_terms, *own),
@@ -180,7 +196,7 @@ def adjudicate(pairs: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFram
     same_act = F.coalesce(_category("own_terms", rules) == _category("other_terms", rules), F.lit(True))
     return (
         pairs.withColumns(evidence)
-        .withColumns({"same_parties": F.expr(f"{recurring} >= 0.5"), "same_act": same_act})
+        .withColumns({"same_parties": F.expr(f"{recurring} > 0.5"), "same_act": same_act})
         .withColumn("same_event", F.expr("same_parties AND same_act"))
         .drop(*evidence)
     )

@@ -63,6 +63,8 @@ def outcomes(checked: DataFrame, picks: DataFrame, settings: Settings) -> DataFr
                  WHEN place IS NOT NULL THEN 'published' ELSE 'not_top' END AS outcome""",
         "place",
         "if(outcome = 'known_duplicate', dup_news_id, NULL) AS dup_news_id",
+        "if(outcome = 'known_duplicate', sim, NULL) AS sim",
+        "keeper_id",
     )
 
 

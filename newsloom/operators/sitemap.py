@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import plus
 from newsloom.operators.lifecycle import live
-from newsloom.relational import stamped, union_all, with_running_max
+from newsloom.relational import broadcast_if_few, stamped, union_all, with_running_max
 from newsloom.settings import Settings
 
 GENERATES = "run_type IN ('sync_on_publish', 'reconcile_expired')"
@@ -36,8 +36,11 @@ def register(urls: DataFrame, articles: DataFrame, settings: Settings) -> DataFr
     """
     url = F.concat(F.lit(f"{settings.base_url}/noticias/"), "category", F.lit("/"), "slug")
     wanted = live(articles).where("slug IS NOT NULL AND category IS NOT NULL")
+    sent = broadcast_if_few(wanted)
+    taken = urls.join(sent(wanted.select(url.alias("url"))), "url", "left_semi")
+    urls = urls.join(sent(wanted.select("news_id")), "news_id", "left_semi")
     new = wanted.join(urls, "news_id", "left_anti").select("news_id", url.alias("url"))
-    granted = new.groupBy("url").agg(F.min("news_id").alias("news_id")).join(urls, "url", "left_anti")
+    granted = new.groupBy("url").agg(F.min("news_id").alias("news_id")).join(taken, "url", "left_anti")
 
     times = {
         "published_at": F.col("published_at"),

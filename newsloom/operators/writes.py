@@ -1,25 +1,38 @@
 """Checking and merging writes that other systems send to the published table, with their values as text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import spread
 from newsloom.functions.times import parse_iso_8601
 from newsloom.functions.vectors import is_finite, parse_vector
-from newsloom.relational import labels, top_per, union_all, without_known
+from newsloom.relational import labels, top_per, union_all
 from newsloom.sources.schemas import TABLES
 
 STATUSES = TABLES["published_news"].allowed["publication_status"]
 CLAIM = ["violation", "value"]
 
+# What `newsloom.relational.broadcast_if_few` gives for a batch. It lets the scans of the ledger and of the
+# published table keep only the rows that the batch names.
+Sending = Callable[[DataFrame], DataFrame]
+
+
+def _named_by(table: DataFrame, batch: DataFrame, key: str | list[str], sent: Sending) -> DataFrame:
+    return table.join(sent(batch.select(key)), key, "left_semi")
 
-def unseen(delivered: DataFrame, ledger: DataFrame) -> DataFrame:
+
+def unseen(delivered: DataFrame, ledger: DataFrame, sent: Sending) -> DataFrame:
     """Each write once, unless it has been checked before."""
-    return without_known(delivered.dropDuplicates(["write_id"]), ledger, ["write_id"])
+    seen = _named_by(ledger, delivered, "write_id", sent)
+    return delivered.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")
 
 
-def with_violations(writes: DataFrame, published: DataFrame, ledger: DataFrame, dimensions: int) -> DataFrame:
-    """Each `unseen` write with the ``violations`` of the rules it breaks; none if it can be applied.
+def with_violations(
+    writes: DataFrame, published: DataFrame, ledger: DataFrame, dimensions: int, sent: Sending
+) -> DataFrame:
+    """Each `unseen` write with its parsed ``vector`` and the ``violations`` of the rules it breaks, if any.
 
     ``ledger`` holds the writes that were checked before these, as `ledger_entries` gives them.
     """
@@ -33,8 +46,8 @@ def with_violations(writes: DataFrame, published: DataFrame, ledger: DataFrame,
     return (
         spread(writes)
         .withColumn("vector", parse_vector("embedding"))
-        .select(*writes.columns, own_faults.alias("violations"))
-        .join(_taken_values(writes, published, ledger), "write_id", "left")
+        .withColumn("violations", own_faults)
+        .join(_taken_values(writes, published, ledger, sent), "write_id", "left")
         .withColumn("violations", F.expr("violations || coalesce(taken, array())"))
         .drop("taken")
     )
@@ -45,7 +58,7 @@ def _claims(rows: DataFrame, slug: str, link: str, *extra: str) -> DataFrame:
     return rows.selectExpr(both, "news_id", *extra).where("value IS NOT NULL AND news_id IS NOT NULL")
 
 
-def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame) -> DataFrame:
+def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame, sent: Sending) -> DataFrame:
     """Writes whose slug or link another article claimed before them.
 
     A value is free only for the first article to claim it, and only until a second one does. So two claims
@@ -58,7 +71,7 @@ def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame) ->
             _claims(ledger, "slug", "source_url"),
             _claims(ledger, "stored_slug", "stored_source_url"),
         ]
-    ).join(wanted.select(CLAIM), CLAIM, "left_semi")
+    ).join(sent(wanted.select(CLAIM)), CLAIM, "left_semi")
     before_all = F.expr("struct(timestamp(NULL) AS sent_at, bigint(NULL) AS write_id)")
     claims = wanted.unionByName(earlier.withColumn("turn", before_all))
     per_article = claims.groupBy(*CLAIM, "news_id").agg(F.min("turn").alias("turn"))
@@ -75,31 +88,35 @@ def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame) ->
     return taken.groupBy("turn.write_id").agg(F.array_sort(F.collect_set("violation")).alias("taken"))
 
 
-def ledger_entries(checked: DataFrame, published: DataFrame) -> DataFrame:
-    """Checked writes with the slug and link that they would displace, which stay reserved for the article."""
+def ledger_entries(checked: DataFrame, writes: DataFrame, published: DataFrame, sent: Sending) -> DataFrame:
+    """Checked writes with the slug and link that they would displace, which stay reserved for the article.
+
+    Only a refused write keeps the text of its vector.
+    """
     stored = published.selectExpr("news_id", "slug AS stored_slug", "source_url AS stored_source_url")
-    return checked.join(stored, "news_id", "left")
+    entries = checked.withColumn("embedding", F.expr("if(size(violations) > 0, embedding, NULL)"))
+    return entries.join(sent(_named_by(stored, writes, "news_id", sent)), "news_id", "left")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("size(violations) = 0")
 
 
-def merged_rows(entries: DataFrame, ledger: DataFrame, published: DataFrame) -> DataFrame:
+def merged_rows(entries: DataFrame, ledger: DataFrame, published: DataFrame, sent: Sending) -> DataFrame:
     """The published rows that result from some of a ledger's entries.
 
     An article's last accepted write sets every column it carries, nulls included. A write that arrives
     after a newer one changes nothing.
     """
-    history = accepted(ledger).groupBy("news_id").agg(
+    history = _named_by(accepted(ledger), entries, "news_id", sent).groupBy("news_id").agg(
         F.expr("max(struct(sent_at, write_id)).write_id AS write_id"), F.expr("min(sent_at) AS first_sent_at")
     )
-    stored = published.select("news_id", "created_at", "expired_at")
-    last = accepted(entries).join(history, ["news_id", "write_id"]).join(stored, "news_id", "left")
+    stored = _named_by(published, entries, "news_id", sent).select("news_id", "created_at", "expired_at")
+    last = accepted(entries).join(sent(history), ["news_id", "write_id"]).join(sent(stored), "news_id", "left")
     return last.withColumns(
         {
             "published_at": parse_iso_8601("published_at"),
-            "embedding": parse_vector("embedding"),
+            "embedding": F.col("vector"),
             "created_at": F.coalesce("created_at", "first_sent_at"),
             "updated_at": F.col("sent_at"),
         }

@@ -70,7 +70,7 @@ def stage_latency_approx(spark: SparkSession, tables_dir: str, settings: Setting
 
 def model_reply_quality(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per task and day the replies that were retries, unreadable or without their deciding field."""
-    return replies.daily_quality(spread(all_replies(Store(spark, tables_dir, settings))))
+    return replies.daily_quality(spread(all_replies(Store(spark, tables_dir, settings), settings)))
 
 
 def cross_table_audit(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

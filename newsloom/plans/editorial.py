@@ -35,7 +35,7 @@ def summarize_extractive(spark: SparkSession, tables_dir: str, settings: Setting
 def summary_parse(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn summary replies into the approved articles' editorial columns, falling back on the feed's text."""
     store = Store(spark, tables_dir, settings)
-    articles = editorial.with_summaries(selection.approved(store.read("raw_news")), all_replies(store))
+    articles = editorial.with_summaries(selection.approved(store.read("raw_news")), all_replies(store, settings))
     return articles.select("news_id", "parsed", "headline", "summary", "summary_full", "category")
 
 
@@ -43,7 +43,8 @@ def summary_audit(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     """Check the model's summaries for length, a hedged ending and numbers that their source lacks."""
     store = Store(spark, tables_dir, settings)
     articles = editorial.with_pages(selection.approved(store.read("raw_news")), store.read("article_pages"))
-    audited = editorial.audit_summaries(editorial.with_summaries(articles, all_replies(store)).where("parsed"))
+    written = editorial.with_summaries(articles, all_replies(store, settings)).where("parsed")
+    audited = editorial.audit_summaries(written)
     return audited.select("news_id", "char_count", "length_ok", "hedged", "unsupported_numbers", "passes")
 
 
@@ -56,4 +57,5 @@ def markdown_documents(spark: SparkSession, tables_dir: str, settings: Settings
     store = Store(spark, tables_dir, settings)
     articles = selection.above_gate(selection.approved(store.read("raw_news")), settings)
     pages, published = store.read("article_pages"), store.read("published_news")
-    return store.replace("markdown_export", editorial.documents(articles, all_replies(store), pages, published))
+    documents = editorial.documents(articles, all_replies(store, settings), pages, published)
+    return store.replace("markdown_export", documents)

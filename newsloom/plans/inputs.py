@@ -1,26 +1,45 @@
 """Inputs that several plans assemble from more than one table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators import duplicates, inference
+from newsloom.operators import duplicates
+from newsloom.operators.stand_ins import STAND_IN_NAMES, StandIn
 from newsloom.settings import Settings
 from newsloom.sources.store import Store
 
 
 def as_replies(calls: DataFrame) -> DataFrame:
-    """Successful rows of ``model_calls`` in the shape of ``model_replies``."""
+    """Successful rows of ``model_calls`` in the shape of ``model_replies``, with the ``judged_id`` of a verdict."""
     answered = calls.where("error IS NULL")
-    return answered.selectExpr("call_id AS reply_id", "news_id", "task", "replied_at", "reply_text")
+    return answered.selectExpr("call_id AS reply_id", "news_id", "task", "replied_at", "reply_text", "judged_id")
+
 
+def counting_replies(landed: DataFrame, calls: DataFrame | None, settings: Settings) -> DataFrame:
+    """Landed replies and the saved answers of real models, as tables or as streams.
 
-def all_replies(store: Store) -> DataFrame:
-    """Replies that landed from outside, and those that model jobs saved, dry runs aside."""
-    landed = store.read("model_replies")
-    if not store.commits("model_calls"):
+    The answers of the stand-in that the settings name come too, dated to the epoch so that any real reply is later.
+    """
+    landed = landed.withColumn("judged_id", F.lit(None).cast("string"))
+    if calls is None:
         return landed
-    calls = store.read("model_calls").where(F.col("model") != inference.model_name(inference.dry_run))
-    return landed.unionByName(as_replies(calls))
+    is_chosen = F.col("model").eqNullSafe(settings.stand_in)
+    replied_at = F.when(is_chosen, F.timestamp_seconds(F.lit(0))).otherwise(F.col("replied_at"))
+    trusted = calls.where(is_chosen | ~F.col("model").isin(*STAND_IN_NAMES))
+    saved = as_replies(trusted.withColumn("replied_at", replied_at))
+    return landed.select(saved.columns).union(saved)
+
+
+def all_replies(store: Store, settings: Settings) -> DataFrame:
+    calls = store.read("model_calls") if store.has("model_calls") else None
+    return counting_replies(store.read("model_replies"), calls, settings)
+
+
+def trusting(model: object, settings: Settings) -> Settings:
+    """The settings for a job that was told to decide by ``model``, even if that is a stand-in."""
+    return replace(settings, stand_in=model.name) if isinstance(model, StandIn) else settings
 
 
 def approved_batch(store: Store, settings: Settings) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
 from newsloom.operators import sitemap, sitemap_xml
-from newsloom.operators.sitemap_xml import MAIN_FILE, MAX_ENTRIES, ROBOTS_FILE, Sitemap
+from newsloom.operators.sitemap_xml import CLOSING, MAIN_FILE, MAX_ENTRIES, OPENING, PART_NAME, ROBOTS_FILE, Sitemap
 from newsloom.relational import single_row
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources import site
@@ -54,7 +54,8 @@ def sitemap_reconcile_expired(spark: SparkSession, tables_dir: str, settings: Se
     if not leaving.isEmpty():
         staying = urls.join(leaving, "news_id", "left_anti")
         _, record = _regenerate(store, staying, settings)
-        _log(store, "reconcile_expired", settings, record)
+        last = store.last_write("sitemap_urls", "upsert")
+        _log(store, "reconcile_expired", settings, record, f"after-{last.number if last else 0}-{record['xml_hash']}")
         listed = sitemap.stamp_indexable(staying, "sitemap_included_at", settings.as_of)
         store.upsert("sitemap_urls", listed.unionByName(leaving.drop("reason")))
     return (
@@ -101,8 +102,8 @@ def sitemap_files(
     store = Store(spark, tables_dir, settings)
     urls = sitemap.indexable(store.read("sitemap_urls"), settings.as_of)
     current = Sitemap.of(urls, settings.base_url, max_entries)
-    _write_sitemap(current, store.site_dir)
-    site.write_texts([(ROBOTS_FILE, sitemap_xml.robots(settings.base_url))], store.site_dir)
+    _write_sitemap(store, current, settings)
+    site.write_texts([(ROBOTS_FILE, current.robots())], store.site_dir)
     return sitemap_xml.written_entries(spark.read.text(f"{store.site_dir}/{current.file_name('*')}", wholetext=True))
 
 
@@ -153,10 +154,10 @@ def _regenerate(store: Store, urls: DataFrame, settings: Settings) -> tuple[bool
     """
     status = _status(store, urls, settings).collect()[0]
     current = Sitemap.of(sitemap.indexable(urls, settings.as_of), settings.base_url)
-    robots = sitemap_xml.robots(settings.base_url)
+    robots = current.robots()
     robots_hash = sitemap_xml.text_fingerprint(robots)
     if xml_changed := current.fingerprint != status.last_xml_hash:
-        _write_sitemap(current, store.site_dir)
+        _write_sitemap(store, current, settings)
     if robots_changed := robots_hash != status.last_robots_hash:
         site.write_texts([(ROBOTS_FILE, robots)], store.site_dir)
     return xml_changed, {
@@ -169,11 +170,18 @@ def _regenerate(store: Store, urls: DataFrame, settings: Settings) -> tuple[bool
     }
 
 
-def _write_sitemap(current: Sitemap, site_dir: str) -> None:
-    site.write_files(current.entry_files(), site_dir)
+def _write_sitemap(store: Store, current: Sitemap, settings: Settings) -> None:
+    """Write a sitemap's files. Those of an earlier division are emptied and listed in ``file_removals``."""
+    site.write_files(current.entry_files(), store.site_dir)
     if current.file_count > 1:
-        site.write_texts([(MAIN_FILE, current.index())], site_dir)
+        site.write_texts(current.indexes(), store.site_dir)
+    in_use, empty = {*current.entry_file_names(), *current.index_names()}, OPENING + CLOSING
+    filled = (name for name, size in site.file_sizes(store.site_dir).items() if size != len(empty))
+    if superseded := [(name, empty) for name in filled if PART_NAME.fullmatch(name) and name not in in_use]:
+        files = store.spark.createDataFrame(superseded, "file_path string, content string")
+        store.insert_new("file_removals", files.withColumn("expired_at", F.lit(settings.as_of)))
+        site.write_files(files, store.site_dir)
 
 
-def _log(store: Store, run_type: str, settings: Settings, record: dict) -> None:
-    store.append("sitemap_log", single_row(store.spark, run_type=run_type, ran_at=settings.as_of, **record))
+def _log(store: Store, run_type: str, settings: Settings, record: dict, label: str = "") -> None:
+    store.append("sitemap_log", single_row(store.spark, run_type=run_type, ran_at=settings.as_of, **record), label)

@@ -1,6 +1,6 @@
 """Expected results of the triage plans, in DuckDB SQL."""
 
-from newsloom.plans.common_sql import CATEGORIES, boolean, has_term, latest_reply, number, string, words
+from newsloom.plans.common_sql import CATEGORIES, NOW, boolean, has_term, latest_reply, number, string, words
 
 _QUEUE = "(SELECT * FROM raw_news WHERE status = 'triagem_llm')"
 _TEXT = "left(coalesce(nullif(raw_content, ''), summary_original, ''), 4000)"
@@ -132,3 +132,22 @@ SELECT news_id, amount,
                     ['previa', 'trimestral', 'entrevista', 'quer', 'planeja', 'busca', 'estuda']) AS capped
 FROM passed LEFT JOIN amounts USING (news_id)
 """
+
+REVIEW_OUTCOMES = f"""
+WITH latest AS (
+    SELECT * FROM review_verdicts
+    QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+), reviewed AS (
+    SELECT *, CASE WHEN created_at IS NULL THEN 'unknown_article'
+                   WHEN status != 'rejected' OR coalesce(qa_flags, '') NOT LIKE '%REVISAR%' THEN 'not_in_review'
+                   WHEN decision = 'dismiss' THEN 'dismissed'
+                   WHEN decision = 'rescue' AND category IN {CATEGORIES} THEN 'rescued' ELSE 'invalid' END AS outcome
+    FROM latest LEFT JOIN raw_news USING (news_id)
+)
+SELECT news_id, review_id, outcome, status, qa_flags, passed_triage, primary_tag, relevance_score, updated_at
+FROM reviewed WHERE outcome != 'rescued'
+UNION ALL
+SELECT news_id, review_id, outcome, 'approved', '', passed_triage, category,
+       if(score > 0 AND score <= 100, score, 50)::DECIMAL(5,2), {NOW}
+FROM reviewed WHERE outcome = 'rescued'
+"""

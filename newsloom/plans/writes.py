@@ -1,7 +1,8 @@
 """Applying the writes that other systems send to the published table.
 
-Every write is entered in ``write_ledger`` with its verdict before it takes effect. The ledger recognizes
-a write that is delivered again, and lets a restart finish what a stopped run had decided.
+A batch is stored in ``checked_writes`` with its verdicts before it takes effect, so a restart can finish what
+a stopped run had decided. Only each write's keys and verdict stay for good, in ``write_ledger``, which
+recognizes a write that is delivered again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +10,42 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import norm
 from newsloom.operators import writes
-from newsloom.relational import with_action
+from newsloom.relational import broadcast_if_few, with_action
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 
 
 def apply_writes(store: Store, delivered: DataFrame, settings: Settings) -> None:
     """Check the writes not seen before, merge the accepted ones and put the rest in ``refused_writes``."""
-    _apply_last_entries(store)
-    ledger, published = store.read("write_ledger"), store.read("published_news")
-    unseen = writes.unseen(delivered, ledger)
-    if unseen.isEmpty():
+    _apply_last_batch(store)
+    ledger, published, sent = store.read("write_ledger"), store.read("published_news"), broadcast_if_few(delivered)
+    unseen = writes.unseen(delivered, ledger, sent)
+    if store.has("write_ledger") and unseen.isEmpty():
         return
-    checked = writes.with_violations(unseen, published, ledger, settings.dimensions)
-    store.append("write_ledger", writes.ledger_entries(checked, published))
-    _apply_last_entries(store)
+    checked = writes.with_violations(unseen, published, ledger, settings.dimensions, sent)
+    store.replace("checked_writes", writes.ledger_entries(checked, delivered, published, sent))
+    _apply_last_batch(store, sent)
 
 
-def _apply_last_entries(store: Store) -> None:
-    last = store.last_append("write_ledger")
-    if last is None or store.noted(label := f"writes-{last.number}"):
+def _apply_last_batch(store: Store, sent: writes.Sending | None = None) -> None:
+    last = store.last_write("checked_writes", "replace")
+    if last is None or store.noted(label := f"checked-{last.number}"):
         return
-    entries = store.rows_of("write_ledger", [last])
+    entries = store.rows_of("checked_writes", [last])
+    store.append("write_ledger", entries, label)
     store.append("refused_writes", entries.where("size(violations) > 0"), label)
-    merged = writes.merged_rows(entries, store.read("write_ledger"), store.read("published_news"))
-    store.upsert("published_news", merged, label)
+    tables = store.read("write_ledger"), store.read("published_news")
+    store.upsert("published_news", writes.merged_rows(entries, *tables, sent or broadcast_if_few(entries)), label)
     store.note(label)
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each rule that a pending write breaks: types, required columns, status and unique values."""
     store = Store(spark, tables_dir, settings)
-    ledger = store.read("write_ledger")
-    pending = writes.unseen(store.read("published_writes"), ledger)
-    checked = writes.with_violations(pending, store.read("published_news"), ledger, settings.dimensions)
+    delivered, ledger = store.read("published_writes"), store.read("write_ledger")
+    sent = broadcast_if_few(delivered)
+    pending = writes.unseen(delivered, ledger, sent)
+    checked = writes.with_violations(pending, store.read("published_news"), ledger, settings.dimensions, sent)
     return checked.select("write_id", F.explode("violations").alias("violation"), "news_id")
 
 

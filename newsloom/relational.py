@@ -1,6 +1,6 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -37,23 +37,32 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def without_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys aren't in a much larger table.
+def broadcast_if_few(rows: DataFrame, most_rows: int = BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """Count rows, and return what marks them or their keys for broadcasting if there are at most ``most_rows``.
 
-    A plain anti join would shuffle all of the table's keys. Asking first which of them occur in ``rows``
-    lets Spark broadcast the smaller side, when its size allows, and only scan the table.
+    The planner can't tell that a day's batch is a sliver of its table. Beyond the limit both sides are shuffled.
     """
-    return rows.join(table.select(keys).join(rows.select(keys), keys, "left_semi"), keys, "left_anti")
-
+    return F.broadcast if rows.count() <= most_rows else lambda unmarked: unmarked
 
-def restricted_to(table: DataFrame, rows: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """The part of a wide table that has the keys of ``rows``, picked out during its scan if they are few.
 
-    The planner can't tell that a day's batch is a sliver of its table, so the rows are counted.
-    Beyond ``most_keys`` of them, both sides are shuffled.
-    """
+def restricted_to(
+    table: DataFrame, rows: DataFrame, key: str | list[str], most_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """The part of a large table that has the keys of ``rows``, picked out during its scan if they are few."""
     keys = rows.select(key)
-    return table.join(F.broadcast(keys) if keys.count() <= most_keys else keys, key, "left_semi")
+    return table.join(broadcast_if_few(keys, most_keys)(keys), key, "left_semi")
+
+
+def without_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys aren't in a much larger table, which a plain anti join would shuffle whole."""
+    return rows.join(restricted_to(table.select(keys), rows, keys), keys, "left_anti")
+
+
+def lookup(rows: DataFrame, facts: DataFrame, key: str, row_id: str, most_facts: int) -> DataFrame:
+    """`salted_lookup`, or a broadcast join where there are at most ``most_facts`` facts."""
+    if facts.count() <= most_facts:
+        return rows.join(F.broadcast(facts), key, "left")
+    return salted_lookup(materialize(rows), facts.hint("merge"), [key], row_id)
 
 
 def salted_lookup(rows: DataFrame, facts: DataFrame, keys: list[str], row_id: str) -> DataFrame:

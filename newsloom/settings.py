@@ -46,6 +46,7 @@ class Settings:
         distress_terms: Phrases that mark a rejected article for human review.
         core_weight: Share of core fit in the relevance score; materiality has the rest.
         fallback_score: Score of an approval that came without usable scores.
+        stand_in: The name of an offline stand-in whose saved answers count where no model has replied.
         embeddings_table: Where duplicate checks find vectors: as landed, or ``computed_embeddings``.
         dimensions: Length of a usable embedding.
         sim_high: Cosine from which two articles are surely the same story.
@@ -72,6 +73,7 @@ class Settings:
     distress_terms: tuple[str, ...] = DISTRESS_TERMS
     core_weight: Decimal = Decimal("0.6")
     fallback_score: int = 50
+    stand_in: str | None = None
 
     embeddings_table: str = "article_embeddings"
     dimensions: int = 1536

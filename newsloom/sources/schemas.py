@@ -20,6 +20,7 @@ class Table:
         allowed: The only values that a column may take.
         defaults: SQL literals for columns that a writer leaves out.
         clustered_by: Columns that jobs filter on. Compaction sorts by them, so that scans skip most files.
+        keeps_landing: Collectors go on landing rows, which must stay visible after a compaction.
     """
 
     ddl: str
@@ -29,6 +30,7 @@ class Table:
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     clustered_by: tuple[str, ...] = ()
+    keeps_landing: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -78,6 +80,10 @@ LANDED = {
         "embedding string"
     ),
     "known_pairs": Table("id_a string, id_b string, is_duplicate boolean, labelled_at timestamp"),
+    "review_verdicts": Table(
+        "review_id bigint, news_id string, reviewed_at timestamp, editor string, decision string, category string, "
+        "score decimal(5,2), note string"
+    ),
 }
 
 # The desk's own state.
@@ -104,6 +110,7 @@ MAINTAINED = {
         "news_id string, embedded_at timestamp, embedding array<float>",
         key=("news_id",),
         required=("embedded_at",),
+        keeps_landing=True,
     ),
     "published_news": Table(
         "news_id string, headline string, summary string, summary_full string, slug string, "
@@ -170,31 +177,59 @@ QUARANTINES = {
     ),
     "refused_writes": Table(f"{LANDED['published_writes'].ddl}, violations array<string>", key=("write_id",)),
     "refused_addresses": Table("news_id string, url string, reason string", key=("news_id", "url")),
+    "refused_verdicts": Table(f"{LANDED['review_verdicts'].ddl}, reason string", key=("review_id",)),
 }
 
 # What jobs and streams produce besides, and what they keep in order to resume.
 DERIVED = {
+    "parsed_payloads": Table(
+        "payload_id bigint, source_name string, fetched_at timestamp, problem string, items array<struct<"
+        "title:string,link:string,pub_date:string,description:string,content:string,enclosure_url:string,"
+        "media_url:string>>",
+        key=("payload_id",),
+        clustered_by=("payload_id",),
+    ),
     "model_calls": Table(
-        "call_id bigint, news_id string, task string, model string, replied_at timestamp, "
-        "reply_text string, error string"
+        "call_id bigint, news_id string, task string, model string, request string, judged_id string, "
+        "replied_at timestamp, reply_text string, error string",
+        clustered_by=("task", "model", "news_id"),
+    ),
+    "embedding_calls": Table(
+        "news_id string, model string, request string, embedded_at timestamp, embedding array<float>, error string"
+    ),
+    "run_articles": Table("news_id string, is_new boolean"),
+    "publish_decisions": Table(
+        "news_id string, slot timestamp, outcome string, place int, dup_news_id string, sim double, keeper_id string"
     ),
-    "publish_decisions": Table("news_id string, slot timestamp, outcome string, place int, dup_news_id string"),
     "editions": Table(f"{MAINTAINED['published_news'].ddl}, body_text string, content string"),
     "markdown_export": Table(
         "news_id string, headline string, category string, image_url string, slug string, file_path string, "
         "content string",
         key=("news_id",),
     ),
-    "file_removals": Table("news_id string, file_path string, expired_at timestamp", ("news_id", "expired_at")),
+    "file_removals": Table("news_id string, file_path string, expired_at timestamp", ("file_path", "expired_at")),
+    "checked_writes": Table(
+        f"{QUARANTINES['refused_writes'].ddl}, vector array<float>, stored_slug string, stored_source_url string",
+        key=("write_id",),
+    ),
     "write_ledger": Table(
-        f"{QUARANTINES['refused_writes'].ddl}, stored_slug string, stored_source_url string",
+        "write_id bigint, sent_at timestamp, news_id string, slug string, source_url string, "
+        "violations array<string>, stored_slug string, stored_source_url string",
         key=("write_id",),
     ),
     "computed_embeddings": Table(
         "news_id string, model string, embedded_at timestamp, embedding array<float>, error string",
         key=("news_id",),
     ),
-    "vector_index": Table("id string, cells array<bigint>, vector binary", key=("id",)),
+    "vector_index": Table("id string, cells array<bigint>, vector binary, updated_at timestamp", key=("id",)),
+    "migrated_vectors": Table(
+        "table_name string, news_id string, text_origin string, old_size int, vector_norm double",
+        key=("table_name", "news_id"),
+    ),
+    "threshold_reports": Table(
+        "model string, migrated_at timestamp, phase string, threshold string, current_value double, "
+        "lower_bound double, upper_bound double, in_range boolean"
+    ),
     "triage_queue": Table("news_id string, primary_tag string, relevance_score decimal(5,2)", ("news_id",)),
     "triage_decisions": Table(
         "news_id string, triage_reply_id bigint, status string, passed_triage boolean, primary_tag string, "
@@ -203,6 +238,11 @@ DERIVED = {
     ),
     "recent_vectors": Table("id string, vector array<float>, at bigint", key=("id",)),
     "duplicate_verdicts": Table("news_id string, zone string, dup_news_id string, sim double", ("news_id",)),
+    "slot_entries": Table(
+        "slot timestamp, news_id string, relevance_score decimal(5,2), tier decimal(2,1), created_at timestamp, "
+        "competes boolean, version int",
+        clustered_by=("slot", "news_id"),
+    ),
     "slot_standings": Table(
         "slot timestamp, place int, news_id string, relevance_score decimal(5,2), tier decimal(2,1), "
         "created_at timestamp, contenders bigint",

@@ -8,7 +8,9 @@ Each table may have one writer at a time.
 """
 
 import json
-import logging
+import uuid
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -20,9 +22,8 @@ from newsloom.relational import first_per, union_all, without_known
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.schemas import LANDED, MAINTAINED, TABLES
 
-logger = logging.getLogger(__name__)
-
 COMPACT_AFTER = 20
+JOINT = ".joint"
 
 
 class Commit(NamedTuple):
@@ -64,31 +65,57 @@ class Store:
     def site_dir(self) -> str:
         return folders.qualified(self.spark, self._site_dir or f"{self.state_dir}/site")
 
+    def shared(self, settings: Settings) -> Settings:
+        """The settings with which another job works on this store's tables, also in a trial run."""
+        return replace(settings, state_dir=self.state_dir)
+
+    def has(self, name: str) -> bool:
+        """Whether a table has landed or was written."""
+        return folders.exists(self.spark, self._landed(name)) or bool(self._current(name))
+
+    def create(self, name: str) -> None:
+        """Start a table empty, unless it exists."""
+        if not self.has(name):
+            self.append(name, self._scan(name, []))
+
     def read(self, name: str) -> DataFrame:
-        """A table as it stands now; empty if it neither landed nor was written."""
-        commits = _since_last_replace(self.commits(name))
-        landed = f"{self.tables_dir}/{name}.parquet"
-        replaced = any(commit.kind == "replace" for commit in commits)
+        """A table as it stands now. A missing input is an error; a table that jobs derive starts out empty."""
+        table, commits = TABLES[name], self._current(name)
+        overriding = ("upsert", "replace") if table.keeps_landing else ("upsert",)
+        additions = [commit for commit in commits if commit.kind not in overriding]
+        landed, replaced = self._landed(name), any(commit.kind == "replace" for commit in additions)
         parts = [self._scan(name, [landed])] if not replaced and folders.exists(self.spark, landed) else []
         if not (parts or commits) and name in LANDED | MAINTAINED:
-            logger.warning("%s doesn't exist; reading the table as empty", landed)
-        if (additions := [commit for commit in commits if commit.kind != "upsert"]) or not parts:
+            raise FileNotFoundError(f"{landed} doesn't exist; land it, or start it empty with create_tables")
+        if additions or not parts:
             parts.append(self.rows_of(name, additions))
         rows = union_all(parts)
-        if upserts := [commit.path for commit in commits if commit.kind == "upsert"]:
-            key = list(TABLES[name].key)
-            changes = self.spark.read.schema(f"{TABLES[name].ddl}, commit_no int").parquet(*upserts)
+        if upserts := [commit.path for commit in commits if commit.kind in overriding]:
+            key = list(table.key)
+            changes = self.spark.read.schema(f"{table.ddl}, commit_no int").parquet(*upserts)
             latest = first_per(changes, key, [F.desc("commit_no")]) if len(upserts) > 1 else changes
             rows = latest.drop("commit_no").unionByName(rows.join(changes.select(key), key, "left_anti"))
         return rows
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The landed files of a table as a stream, oldest first."""
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        """The rows that land in a table and those that jobs write to it, each kind oldest first.
+
+        A row comes again whenever it is updated, with a higher ``commit_no``; that of a landed row is 0.
+        Compactions and the leftovers of failed writes are passed over.
+        """
+        if name in LANDED | MAINTAINED and not self.has(name):
+            raise FileNotFoundError(f"{self._landed(name)} doesn't exist")
+        reader = self.spark.readStream.schema(f"{TABLES[name].ddl}, commit_no int")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.tables_dir}/{name}[.]parquet")
+        landed = reader.parquet(f"{self.tables_dir}/{name}[.]parquet").withColumn("commit_no", F.lit(0))
+        if name in LANDED:
+            return landed
+        unfinished = (attempt for attempt in self._attempts(name) if not self._is_finished(attempt))
+        failed = [attempt.number for attempt in unfinished if folders.glob(self.spark, f"{attempt.path}/part-*")]
+        written = reader.parquet(f"{self.state_dir}/{name}/????????-{{append,upsert}}*")
+        return landed.union(written.where(~F.col("commit_no").isin(failed)))
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows whose keys the table is known not to have."""
@@ -96,38 +123,45 @@ class Store:
 
     def insert_new(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those rows whose keys the table lacks, leaving stored rows as they are."""
-        return self.append(name, without_known(rows, self.read(name), list(TABLES[name].key)), label)
+        if self.has(name):
+            rows = without_known(rows, self.read(name), list(TABLES[name].key))
+        return self.append(name, rows, label)
 
     def upsert(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add whole rows, at most one per key, overriding stored rows with the same key."""
         return self._write(name, "upsert", rows, label)
 
+    def upsert_together(self, changes: Mapping[str, DataFrame], label: str) -> None:
+        """Upsert into several tables so that all of the writes count, from one instant, or none does."""
+        attempt = f"{label}.{uuid.uuid4().hex}{JOINT}"
+        for name, rows in changes.items():
+            self.upsert(name, rows, attempt)
+        self.note(attempt)
+
     def replace(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(name, "replace", rows, label)
 
     def written(self, name: str, label: str) -> DataFrame | None:
-        """The rows of the finished write with this label, if there is one."""
-        commits = [commit for commit in self.commits(name) if commit.label == label]
+        """The rows of the finished writes with this label, in which ``*`` stands for anything, if there are any."""
+        commits = self.commits(name, label)
         return self.rows_of(name, commits) if commits else None
 
     def rows_of(self, name: str, commits: list[Commit]) -> DataFrame:
         """The rows that some of a table's writes stored."""
         return self._scan(name, [commit.path for commit in commits])
 
-    def commits(self, name: str) -> list[Commit]:
-        """A table's finished writes, oldest first."""
-        if self._state_dir is None:
-            return []
-        markers = folders.glob(self.spark, f"{self.state_dir}/{name}/*/_SUCCESS")
-        return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    def commits(self, name: str, label: str = "") -> list[Commit]:
+        """A table's finished writes, oldest first: all, or those with a label."""
+        return list(filter(self._is_finished, self._attempts(name, label)))
 
-    def last_append(self, name: str) -> Commit | None:
-        return max((commit for commit in self.commits(name) if commit.kind == "append"), default=None)
+    def last_write(self, name: str, kind: str) -> Commit | None:
+        attempts = (attempt for attempt in reversed(self._attempts(name)) if attempt.kind == kind)
+        return next(filter(self._is_finished, attempts), None)
 
     def compact(self, name: str, min_writes: int = COMPACT_AFTER) -> None:
         """Rewrite a table as one commit if reading it has come to take ``min_writes`` of them."""
-        if len(_since_last_replace(self.commits(name))) >= max(min_writes, 2):
+        if len(self._current(name)) >= max(min_writes, 2):
             rows, order = self.read(name), TABLES[name].clustered_by
             arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
             self.replace(name, arranged)
@@ -135,7 +169,7 @@ class Store:
     def superseded(self, name: str) -> list[Commit]:
         """Writes that a later 'replace' made redundant, and that a retention policy may clear away."""
         commits = self.commits(name)
-        return commits[: len(commits) - len(_since_last_replace(commits))]
+        return commits[: len(commits) - len(self._current(name))]
 
     def note(self, name: str, value: Any = True) -> None:
         """Durably record a small JSON value, such as that a step of a run has finished."""
@@ -146,6 +180,28 @@ class Store:
         text = folders.read_note(self.spark, f"{self.state_dir}/_notes/{name}.json")
         return None if text is None else json.loads(text)
 
+    def _landed(self, name: str) -> str:
+        return f"{self.tables_dir}/{name}.parquet"
+
+    def _attempts(self, name: str, label: str = "") -> list[Commit]:
+        if self._state_dir is None:
+            return []
+        pattern = f"????????-{{append,upsert,replace}}-{label}" if label else "[0-9]*"
+        return sorted(map(Commit.at, folders.glob(self.spark, f"{self.state_dir}/{name}/{pattern}")))
+
+    def _is_finished(self, attempt: Commit) -> bool:
+        is_awaiting_others = attempt.label.endswith(JOINT) and not self.noted(attempt.label)
+        return folders.exists(self.spark, f"{attempt.path}/_SUCCESS") and not is_awaiting_others
+
+    def _current(self, name: str) -> list[Commit]:
+        """The finished writes from the last 'replace' on. Older folders aren't opened."""
+        commits = []
+        for commit in filter(self._is_finished, reversed(self._attempts(name))):
+            commits.insert(0, commit)
+            if commit.kind == "replace":
+                break
+        return commits
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         table = TABLES[name]
         if not paths:
@@ -156,14 +212,8 @@ class Store:
     def _write(self, name: str, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if label and (stored := self.written(name, label)) is not None:
             return stored
-        folder = f"{self.state_dir}/{name}"
-        attempts = folders.glob(self.spark, f"{folder}/[0-9]*")
-        number = 1 + max((Commit.at(path).number for path in attempts), default=0)
-        path = f"{folder}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+        number = 1 + max((attempt.number for attempt in self._attempts(name)), default=0)
+        path = f"{self.state_dir}/{name}/{number:08d}-{kind}" + (f"-{label}" if label else "")
         numbered = TABLES[name].conform(rows).withColumn("commit_no", F.lit(number))
         numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self._scan(name, [path])
-
-
-def _since_last_replace(commits: list[Commit]) -> list[Commit]:
-    return commits[max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0) :]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import selection, triage, writes
 from newsloom.plans.ingest import ARTICLE_COLUMNS, ingest_payloads
+from newsloom.plans.inputs import counting_replies
 from newsloom.plans.writes import apply_writes
-from newsloom.relational import union_all
+from newsloom.relational import first_per
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
@@ -20,9 +21,14 @@ def ingest_stream(
     Links are checked against the pool itself, since deduplication by watermark would forget old ones.
     """
     store = Store(spark, tables_dir, settings)
-    polls = store.read_stream("feed_payloads", pace.files_per_batch)
-    run_stream(polls, store, "ingest", pace, lambda batch, label: ingest_payloads(store, batch, settings, label))
-    added = [commit for commit in store.commits("raw_news") if commit.label.startswith("ingest-")]
+
+    def ingest(polls: DataFrame, label: str) -> None:
+        ingest_payloads(store, polls, settings, label)
+        for name in ("raw_news", "parsed_payloads", "refused_feed_input"):
+            store.compact(name)
+
+    run_stream(store.read_stream("feed_payloads", pace.files_per_batch), store, "ingest", pace, ingest)
+    added = store.commits("raw_news", "ingest-*")
     return store.rows_of("raw_news", added).select(*ARTICLE_COLUMNS).drop("news_id", "summary_original", "image_url")
 
 
@@ -31,7 +37,7 @@ def triage_stream(
 ) -> DataFrame:
     """Keep ``triage_decisions`` current as replies arrive for the articles queued when the stream began.
 
-    The stream's state is each article's latest reply to either pass, so the order of arrival doesn't
+    The stream's state is each queued article's latest reply to either pass, so the order of arrival doesn't
     matter and a retry can overturn a decision. Decisions stay provisional until `triage_articles` writes them
     to the pool.
     """
@@ -43,7 +49,8 @@ def triage_stream(
         store.upsert("triage_decisions", decided.withColumn("triage_reply_id", F.col("triage.reply_id")), label)
         store.compact("triage_decisions")
 
-    replies = store.read_stream("model_replies", pace.files_per_batch)
+    sources = (store.read_stream(name, pace.files_per_batch) for name in ("model_replies", "model_calls"))
+    replies = counting_replies(*sources, settings).join(queued, "news_id", "left_semi")
     run_aggregation(triage.latest_passes(replies), store, "triage", pace, write_decisions)
     return store.read("triage_decisions")
 
@@ -53,20 +60,24 @@ def top_k_stream(
 ) -> DataFrame:
     """Keep each slot's provisional picks and number of contenders in ``slot_standings`` as approvals land.
 
-    An article that has dropped out can never return, so a batch only has to compete with the stored leaders.
+    The stream also sees the approvals that jobs make and close. Since a leader can leave, every contender's
+    rank is kept in ``slot_entries``, and a batch ranks anew the slots that it touches.
     """
     store = Store(spark, tables_dir, settings)
 
     def update_standings(batch: DataFrame, label: str) -> None:
-        arrivals = selection.contenders(batch, store.read("source_registry"), settings)
-        leaders = store.read("slot_standings").join(arrivals.select("slot").distinct(), "slot", "left_semi")
-        field = union_all([arrivals, leaders]).withColumn(
-            "stands_for", F.expr("CASE WHEN place IS NULL THEN 1 WHEN place = 1 THEN contenders ELSE 0 END")
-        )
-        totals = field.groupBy("slot").agg(F.sum("stands_for").alias("contenders"))
-        picks = selection.top_picks(field.drop("contenders"), settings)
-        store.upsert("slot_standings", picks.join(totals, "slot"), label)
-        store.compact("slot_standings")
+        competes = (F.col("status") == "approved") & (F.col("relevance_score") >= settings.gate)
+        changes = batch.withColumns({"competes": competes, "version": F.col("commit_no")})
+        changes = changes.where("competes OR version > 0")
+        changes = selection.with_tier(selection.with_slot(changes, settings), store.read("source_registry"), settings)
+        # There is one slot per weekday, however many articles there are.
+        slots = F.broadcast(store.append("slot_entries", changes, label).select("slot").distinct())
+        entries = store.read("slot_entries").join(slots, "slot", "left_semi")
+        field = first_per(entries, ["news_id"], [F.desc("version")]).where("competes")
+        totals = field.groupBy("slot").agg(F.count("*").alias("contenders"))
+        untouched = store.read("slot_standings").join(slots, "slot", "left_anti")
+        standings = selection.top_picks(field, settings).join(totals, "slot").select(untouched.columns)
+        store.replace("slot_standings", untouched.union(standings), label)
 
     run_stream(store.read_stream("raw_news", pace.files_per_batch), store, "standings", pace, update_standings)
     return store.read("slot_standings").drop("tier", "created_at")
@@ -77,8 +88,13 @@ def published_upsert_stream(
 ) -> DataFrame:
     """Merge writes into the published table as they land, each once; returns it with each row's write count."""
     store = Store(spark, tables_dir, settings)
-    delivered = store.read_stream("published_writes", pace.files_per_batch)
-    run_stream(delivered, store, "writes", pace, lambda batch, _: apply_writes(store, batch, settings))
+
+    def merge(delivered: DataFrame, label: str) -> None:
+        apply_writes(store, delivered, settings)
+        for name in ("published_news", "write_ledger", "refused_writes"):
+            store.compact(name)
+
+    run_stream(store.read_stream("published_writes", pace.files_per_batch), store, "writes", pace, merge)
     applied = writes.accepted(store.read("write_ledger")).groupBy("news_id").count()
     return store.read("published_news").join(applied, "news_id", "left").selectExpr(
         *("news_id", "headline", "slug", "image_url", "publication_status", "published_at"),

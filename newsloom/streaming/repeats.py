@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.folders import materialize
 from newsloom.functions.times import MICROSECOND
 from newsloom.operators import duplicates
+from newsloom.relational import first_per, without_known
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.similarity.joins import best_matches
 from newsloom.sources.store import Store
@@ -20,14 +22,20 @@ def dedup_stream(
 ) -> DataFrame:
     """Give each newly embedded article its closest match within the window before it; returns all verdicts.
 
-    Vectors must land in order of ``embedded_at``. Every new vector has to meet the whole window, which no
-    keyed state can offer, so the window is kept in the table ``recent_vectors`` and joined like any other.
+    Vectors, landed or written by a job, must arrive in order of ``embedded_at``; an article that is embedded
+    again keeps its first verdict. Every new vector has to meet the whole window, which no keyed state can
+    offer, so the window is kept in the table ``recent_vectors`` and joined like any other.
     """
     store = Store(spark, tables_dir, settings)
     window = settings.window // MICROSECOND
     rule = duplicates.match_rule(settings, min_sim=settings.sim_low, window=settings.window, earlier_only=True)
 
     def judge(batch: DataFrame, label: str) -> None:
+        others = [commit for commit in store.commits("duplicate_verdicts", "repeats-*") if commit.label != label]
+        batch = first_per(batch, ["news_id"], [F.desc("commit_no")])
+        if others:
+            batch = without_known(batch, store.rows_of("duplicate_verdicts", others), ["news_id"])
+        batch = materialize(batch)
         arrivals = duplicates.usable_vectors(batch, settings, "unix_micros(embedded_at) AS at")
         stored = store.read("recent_vectors")
         seen = stored.unionByName(arrivals)
@@ -41,5 +49,5 @@ def dedup_stream(
         else:
             store.append("recent_vectors", arrivals, label)
 
-    run_stream(store.read_stream("article_embeddings", pace.files_per_batch), store, "repeats", pace, judge)
+    run_stream(store.read_stream(settings.embeddings_table, pace.files_per_batch), store, "repeats", pace, judge)
     return store.read("duplicate_verdicts")
