@@ -24,6 +24,7 @@ from newsloom.similarity.matching import BOTH, LEFT, RIGHT, MatchRule, Tile
 
 BROADCAST_GROUPS = 1_000_000
 MAX_TASKS = 200_000
+SMALL_BLOCK_ROWS = 2048
 
 # Packing the vectors takes a pass of its own, which pays once each is copied this often.
 PACK_FROM_COPIES = 3
@@ -95,7 +96,7 @@ def _sided(left: DataFrame, right: DataFrame | None, rule: MatchRule) -> DataFra
 
 
 def _layouts(sizes: DataFrame, most_block_rows: int, triangle: bool) -> list[Layout]:
-    """The layouts with full, half and quarter blocks. Smaller blocks use more cores but need more copies."""
+    """The layouts with full blocks and with ever smaller ones, which use more cores but need more copies."""
 
     def figures(block_rows: int) -> str:
         across, down = f"ceil(right_rows / {block_rows})", f"ceil(left_rows / {block_rows})"
@@ -109,7 +110,8 @@ def _layouts(sizes: DataFrame, most_block_rows: int, triangle: bool) -> list[Lay
         sums = ", ".join(f"nvl(sum({value}), 0)" for value in (rows, "left_rows", "right_rows", tiles, copies))
         return f"struct({block_rows}, count(*), {sums}, nvl({width}, 0))"
 
-    options = sizes.selectExpr(*(figures(max(1, most_block_rows // parts)) for parts in (1, 2, 4)))
+    halvings = range(max(3, (most_block_rows // SMALL_BLOCK_ROWS).bit_length()))
+    options = sizes.selectExpr(*(figures(max(1, most_block_rows >> times)) for times in halvings))
     return [Layout(*option) for option in options.collect()[0]]
 
 
