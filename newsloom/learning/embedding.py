@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from newsloom.functions.text import WORD, words
+from newsloom.functions.text import FUNCTION_WORDS, WORD, word_array, words
 from newsloom.functions.vectors import is_usable, norm
 from newsloom.operators import inference, requests, selection
 from newsloom.operators.inference import TextEmbedder
@@ -15,20 +15,19 @@ from newsloom.sources.store import Store
 
 HASHED_WORDS = "hashed_words"
 
-# Shorter words are mostly articles and prepositions, which all stories share.
-MIN_WORD_LENGTH = 4
+# How much more a word counts than the function words, which all stories share.
+CONTENT_WEIGHT = 4
 
 
 def hashed_vectors(texts: DataFrame, dimensions: int) -> DataFrame:
-    """Add an ``embedding`` of length 1 that marks the hashes of the longer words in each ``request``.
+    """Add an ``embedding`` of length 1 that marks the hash of every distinct word in each ``request``.
 
     It depends on no statistics of other rows, so vectors from different runs are comparable.
     """
-    longer = f"filter(words, word -> length(word) >= {MIN_WORD_LENGTH})"
-    tokenized = texts.withColumn("words", words("request")).selectExpr(
-        *texts.columns, f"if(size({longer}) > 0, {longer}, words) AS words"
-    )
-    marked = HashingTF(inputCol="words", outputCol="marks", numFeatures=dimensions, binary=True).transform(tokenized)
+    content = F.array_except("words", word_array(FUNCTION_WORDS))
+    weighted = F.concat(F.array_distinct("words"), F.flatten(F.array_repeat(content, CONTENT_WEIGHT - 1)))
+    tokenized = texts.withColumn("words", words("request")).withColumn("words", weighted)
+    marked = HashingTF(inputCol="words", outputCol="marks", numFeatures=dimensions).transform(tokenized)
     scaled = Normalizer(inputCol="marks", outputCol="unit").transform(marked)
     return scaled.select(*texts.columns, vector_to_array(F.col("unit"), "float32").alias("embedding"))
 

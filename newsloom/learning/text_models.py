@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +23,8 @@ from newsloom.operators.rules import largest_amount
 from newsloom.settings import CATEGORIES, DEFAULTS, Settings
 from newsloom.sources.store import Store
 
-# Rarer words are mostly names, which say nothing about the next story. As a share of the articles,
-# the limit also bounds the vocabulary however large the pool grows.
-MIN_WORD_SHARE = 0.003
+# Every word is hashed to one of these, so the model's size doesn't depend on the pool's vocabulary.
+WORD_BUCKETS = 1 << 16
 
 AMOUNT_TOKEN = "<amount>"
 
@@ -63,8 +62,8 @@ def _predict(store: Store, lesson: Lesson, settings: Settings, holdout_days: int
     def fit() -> PipelineModel:
         known = pool.where(is_early & F.isnotnull("label"))
         examples = materialize(training.with_priors(known, lesson.labels, tokens=F.lit([AMOUNT_TOKEN])))
-        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_WORD_SHARE)
-        return Pipeline(stages=[vocabulary, lesson.estimator.setWeightCol("weight")]).fit(examples)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_BUCKETS)
+        return Pipeline(stages=[hashing, lesson.estimator.setWeightCol("weight")]).fit(examples)
 
     model = training.saved_model(store, f"{lesson.name}-{holdout_days}d", settings, fit)
     return model.transform(pool.where(~is_early).where(lesson.wanted))
