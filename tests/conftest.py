@@ -23,7 +23,7 @@ def spark():
 
 @pytest.fixture
 def desk(spark, tmp_path):
-    """A desk without any tables yet."""
+    """A desk whose tables are all empty."""
     return Desk(spark, tmp_path)
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -26,6 +27,8 @@ def ago(**elapsed):
 
 
 def sample_dir(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -143,7 +146,8 @@ class Desk:
         self.tables_dir = tables_dir or str(root / "tables")
         self.site = root / "site"
         self.settings = replace(DEFAULTS, state_dir=str(root / "state"), site_dir=str(self.site))
-        (root / "tables").mkdir(parents=True, exist_ok=True)
+        for name in LANDED | MAINTAINED:
+            (root / "tables" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
 
     @property
     def store(self) -> Store:

@@ -5,7 +5,7 @@ import pytest
 
 from newsloom.operators import rules
 from newsloom.operators.calibration import labelled_pairs
-from newsloom.plans import calibration, duplicates, neighbours
+from newsloom.plans import calibration, duplicates, lifecycle, neighbours
 from tests import brute_force
 from tests.support import ago, article, direction, embedded, keyed, publication, read_rows
 
@@ -118,13 +118,16 @@ def test_approximate_reports_ignore_length_and_skip_unusable_vectors(desk):
     assert list(estimate.values()) == [3, 3, -0.333, -1.0, 0.6, 0.8, 0.96]
 
 
-def test_the_index_is_reused_until_the_published_vectors_change(desk):
+def test_the_index_takes_in_only_the_publications_that_changed(desk):
     desk.land(article_embeddings=[embedded("a", direction(1))], published_news=[publication("p", "", direction(1, 1))])
     for _ in range(2):
         assert keyed(desk.run(neighbours.nearest_published_approx), "neighbour_id", "place") == {"p": 1}
     assert len(desk.store.commits("vector_index")) == 1
     desk.land(published_news=[publication("q", "", direction(2))])
     assert keyed(desk.run(neighbours.nearest_published_approx), "neighbour_id", "place") == {"q": 1, "p": 2}
+    assert keyed(desk.store.rows_of("vector_index", desk.store.commits("vector_index")[1:]), "id").keys() == {"q"}
+    desk.run(lifecycle.clear_old_embeddings, as_of=ago(days=-9))
+    assert desk.run(neighbours.nearest_published_approx) == []
 
 
 def test_the_estimated_distribution_is_close_to_the_exact_one(large):
@@ -144,3 +147,15 @@ def test_the_rule_judge_mostly_agrees_with_hand_labels(large):
     other = {"headline_b": "cand_headline", "summary_b": "cand_summary"}
     pairs = labelled_pairs(*tables, 1536, "summary").where("is_duplicate IS NOT NULL").withColumnsRenamed(own | other)
     assert rules.adjudicate(pairs).selectExpr("avg(int(same_event = is_duplicate))").first()[0] >= 0.85
+
+
+def test_the_rule_judge_knows_short_names_and_is_not_misled_by_first_words(spark):
+    cases = {
+        ("Oi pede falência", "Justiça decreta falência da Oi"): True,
+        ("XP anuncia fusão com a B3", "Fusão une B3 e XP"): True,
+        ("Justiça decreta falência da Tarvo", "Justiça decreta falência da Quilme"): False,
+        ("Credores pedem falência da Tarvo no Brasil", "Credores pedem falência da Quilme no Brasil"): False,
+    }
+    columns = "headline_original string, cand_headline string, summary_original string, cand_summary string"
+    judged = rules.adjudicate(spark.createDataFrame([(*pair, None, None) for pair in cases], columns)).collect()
+    assert {(row.headline_original, row.cand_headline): row.same_event for row in judged} == cases

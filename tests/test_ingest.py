@@ -101,6 +101,20 @@ def test_item_texts_are_decoded_once_and_taken_from_the_first_element(desk):
     assert keyed(desk.run(ingest.normalize_items), "item_no", "image_url") == {2: "e.jpg?a=1&b=2"}
 
 
+def test_markup_inside_a_text_stays_as_written_and_a_payload_is_parsed_once(desk):
+    markup = "ã<br/>b<br ></br ><a  href='x' title=\"1 > 0\">c</a><img src='y' />"
+    desk.land(feed_payloads=[poll(1, rss(f"<description>\r\n{markup}</description>"))])
+    for _ in range(2):
+        assert keyed(desk.run(ingest.feed_items), "item_no", "description") == {1: markup}
+    assert len(desk.table("parsed_payloads")) == 1
+
+
+def test_blank_names_and_addresses_are_no_seeds(desk):
+    desk.land(feed_payloads=[poll(1, source_name="", rss_url=""), poll(2, source_name="Beta", rss_url=" "), poll(3)])
+    assert keyed(desk.run(ingest.seed_source_registry), "source_name").keys() == {"Alfa"}
+    assert keyed(desk.table("refused_seeds"), "source_name", "reason") == {"": "no_name", "Beta": "no_address"}
+
+
 def test_ingest_quarantines_bad_input_and_a_rerun_changes_nothing(desk):
     good = rss("<link>new</link><title>Alfa compra</title>", "<title>sem link</title>", "<link>known</link>")
     payloads = [

@@ -85,6 +85,11 @@ def test_hashed_vectors_bring_similar_stories_together(sample):
     assert np.mean(alike) > np.mean(list(sims.values())) + 0.25
 
 
+def test_short_names_keep_stories_apart(desk):
+    desk.land(raw_news=[article("a", "JBS faz IPO no Brasil"), article("b", "Oi faz OPA no Brasil")])
+    assert np.dot(*keyed(desk.run(embedding.embed_articles), "news_id", "embedding").values()) < 0.62
+
+
 def test_duplicate_checks_can_run_on_computed_vectors(desk):
     story = "Companhia paulista negocia dívida bilionária junto aos principais credores estrangeiros desde março"
     pool = [article("a", "Alfa", summary_original=story), article("b", "Crise", summary_original=story)]

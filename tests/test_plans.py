@@ -5,11 +5,19 @@ import re
 import pytest
 
 from newsloom import cli, folders
+from newsloom.operators import sitemap
+from newsloom.settings import DEFAULTS
+from newsloom.sources.store import Store
 from tests.support import sample_dir
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """Gives the plan of a command's result, after those of the checkpoints that it made on the way."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+
     def explain(name):
         cli.commands()[name](spark, sample_dir("sf0.001")).explain()
         return capsys.readouterr().out
@@ -59,12 +67,45 @@ def test_filters_and_columns_reach_the_scans(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"), [("find_duplicate", "article_embeddings"), ("summary_requests", "article_pages")]
+    ("name", "table"),
+    [
+        ("find_duplicate", "article_embeddings"),
+        ("summary_requests", "article_pages"),
+        ("resolve_score", "model_replies"),
+    ],
 )
-def test_only_a_batchs_own_vectors_and_pages_are_shuffled(plan_of, name, table):
+def test_only_a_batchs_own_vectors_pages_and_replies_are_shuffled(plan_of, name, table):
     assert all("LeftSemi" in stage for stage in stages_reading(plan_of(name), table))
 
 
+@pytest.mark.parametrize(
+    ("name", "written", "table"),
+    [
+        ("ingest_feeds", "raw_news", "raw_news"),
+        ("published_upsert", "checked_writes", "published_news"),
+        ("published_upsert", "published_news", "published_news"),
+        ("markdown_documents", "markdown_export", "published_news"),
+    ],
+)
+def test_a_write_takes_only_its_own_rows_out_of_the_history(plan_of, monkeypatch, name, written, table):
+    write = Store._write
+
+    def explaining(store, target, kind, rows, label):
+        if target == written:
+            rows.explain()
+        return write(store, target, kind, rows, label)
+
+    monkeypatch.setattr(Store, "_write", explaining)
+    plan = plan_of(name).split("== Physical Plan ==")[1]
+    assert all("LeftSemi" in stage for stage in stages_reading(plan, table))
+
+
+def test_registering_takes_only_the_articles_own_addresses(spark, plan_of, capsys):
+    store = Store(spark, sample_dir("sf0.001"))
+    sitemap.register(store.read("sitemap_urls"), store.read("published_news"), DEFAULTS).explain()
+    assert all("LeftSemi" in stage for stage in stages_reading(capsys.readouterr().out, "sitemap_urls"))
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -27,7 +27,7 @@ JOBS = {
     publishing.publish_cycle: ("raw_news", "published_news", "sitemap_urls", "publish_decisions"),
     lifecycle.expire_articles: ("published_news", "expired_news", "sitemap_urls", "file_removals"),
     sitemap.sitemap_sync_on_publish: ("sitemap_urls", "sitemap_log"),
-    sitemap.sitemap_reconcile_expired: ("sitemap_urls",),
+    sitemap.sitemap_reconcile_expired: ("sitemap_urls", "sitemap_log"),
     writes.published_upsert: ("published_news", "refused_writes"),
 }
 

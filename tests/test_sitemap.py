@@ -43,6 +43,20 @@ def test_a_large_sitemap_is_split_into_stable_files(spark, desk, tmp_path):
     assert len(other.site_files().items() - desk.site_files().items()) == 1
 
 
+def test_no_earlier_file_lists_an_address_after_the_division_changes(desk):
+    urls = [address(f"n{number}") for number in range(12)]
+    desk.land(sitemap_urls=urls)
+    for max_entries in (10, 3, 50):
+        desk.run(sitemap.sitemap_files, max_entries=max_entries)
+        listed = {path.name: locations(path) for path in desk.site.glob("*.xml")}
+        entries = [url for part in listed.values() for url in part if "/noticias/" in url]
+        assert sorted(entries) == sorted(keyed(urls, "url"))
+        announced = [line.rsplit("/", 1)[1] for line in (desk.site / "robots.txt").read_text().splitlines()[3:]]
+        reachable = {*announced, *(url.rsplit("/", 1)[1] for name in announced for url in listed[name])}
+        assert {name for name in listed if listed[name]} <= reachable and max(map(len, listed.values())) <= max_entries
+    assert "news-sitemap-1-of-2.xml" in keyed(desk.table("file_removals"), "file_path")
+
+
 def test_files_never_leave_the_site_folder(tmp_path):
     with pytest.raises(ValueError, match="outside"):
         site.write_texts([("../escape.md", "")], f"file:{tmp_path}/site")

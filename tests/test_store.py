@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom import relational
-from newsloom.plans.lifecycle import compact_tables
+from newsloom.plans.lifecycle import compact_tables, create_tables
 from newsloom.sources.store import Store
-from tests.support import NOW, article, feed, keyed, rows_of
+from tests.support import NOW, Desk, article, embedded, feed, keyed, rows_of
 
 
 def feeds(spark, **urls):
@@ -54,7 +54,7 @@ def test_omitted_columns_get_defaults_unless_required(spark, desk):
 
 def test_an_older_file_without_the_score_column_reads_as_unscored(spark, desk):
     older = spark.createDataFrame([("a", "rejected")], "news_id string, status string")
-    older.write.parquet(f"{desk.tables_dir}/raw_news.parquet")
+    older.write.parquet(f"{desk.tables_dir}/raw_news.parquet", mode="append")
     assert keyed(desk.table("raw_news"), "news_id", "relevance_score", "qa_flags") == {"a": (0, "")}
 
 
@@ -75,6 +75,24 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         Store(spark, str(tmp_path / "typo"))
 
 
+def test_a_missing_table_is_an_error_until_it_is_created(spark, tmp_path):
+    desk = Desk(spark, tmp_path / "desk", str(tmp_path))
+    for read in (desk.store.read, desk.store.read_stream):
+        with pytest.raises(FileNotFoundError, match="published_news"):
+            read("published_news")
+    assert "published_news" in keyed(desk.run(create_tables), "table_name")
+    assert desk.table("published_news") == [] == desk.run(create_tables)
+
+
+def test_vectors_that_land_after_a_compaction_are_seen(desk):
+    store = desk.land(article_embeddings=[embedded("a", [1.0])]).store
+    for _ in range(2):
+        store.upsert("article_embeddings", store.read("article_embeddings").withColumn("embedding", F.lit([2.0])))
+    store.compact("article_embeddings", 2)
+    desk.land(article_embeddings=[embedded("b", [3.0])])
+    assert keyed(desk.table("article_embeddings"), "news_id", "embedding") == {"a": [2], "b": [3]}
+
+
 def test_updates_overwrite_with_nulls_and_stamp_every_matched_row(spark, desk):
     pool = desk.land(raw_news=[article(name, "Título", primary_tag="ma") for name in "abc"]).store.read("raw_news")
     changes = spark.createDataFrame([("a", None), ("b", "ma"), ("z", "ma")], "news_id string, primary_tag string")
@@ -111,6 +129,8 @@ def test_a_salted_lookup_equals_a_left_join(spark):
     facts = spark.range(40).selectExpr("id AS key", "id * 2 AS fact")
     looked_up = relational.salted_lookup(rows, facts, ["key"], "id")
     assert keyed(looked_up, "id", "fact") == keyed(rows.join(facts, "key", "left"), "id", "fact")
+    for most_facts in (39, 40):
+        assert keyed(relational.lookup(rows, facts, "key", "id", most_facts), "id") == keyed(looked_up, "id")
 
 
 @pytest.mark.parametrize("most_keys", [9, 10])

@@ -5,12 +5,15 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from newsloom.learning import embedding
+from newsloom.plans import models, publishing, ranking, sitemap, triage
 from newsloom.sources.store import Store
 from newsloom.streaming import articles, monitoring, repeats, results_sql
 from newsloom.streaming.runner import Pace
 from tests import brute_force
 from tests.support import (
     ago,
+    article,
     assert_same_as_sql,
     assert_same_rows,
     direction,
@@ -127,3 +130,34 @@ def test_a_vector_exactly_one_window_old_survives_eviction(desk):
     rows = desk.run(repeats.dedup_stream, pace=Pace(files_per_batch=1))
     assert keyed(rows, "news_id", "dup_news_id") == {"gone": None, "edge": None, "a": None, "b": "edge"}
     assert keyed(desk.table("recent_vectors"), "id").keys() == {"edge", "b"}
+
+
+def test_standings_follow_the_approvals_that_jobs_make_and_close(sample):
+    sample.run(articles.top_k_stream)
+    sample.run(triage.triage_articles)
+    sample.store.upsert("raw_news", sample.store.read("raw_news").where("status = 'approved'"))
+    sample.store.compact("raw_news", 2)
+    standings = sample.run(articles.top_k_stream)
+    picks = keyed(sample.run(ranking.daily_top_k), "news_id", "slot", "place")
+    assert keyed(standings, "news_id", "slot", "place") == picks
+    contenders = sample.store.read("raw_news").where("status = 'approved' AND relevance_score >= 80").count()
+    assert sum(row["contenders"] for row in standings if row["place"] == 1) == contenders
+    sample.run(publishing.close_unselected)
+    assert sample.run(articles.top_k_stream) == []
+
+
+def test_sitemap_health_counts_finished_runs_of_the_desk_itself(desk):
+    desk.run(sitemap.sitemap_sync_on_publish)
+    failed = desk.store.read("sitemap_log").selectExpr("*", "2 AS commit_no").write
+    failed.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    failed.parquet(f"{desk.settings.state_dir}/sitemap_log/00000002-append")
+    assert keyed(desk.run(monitoring.sitemap_runs_stream), "run_type", "runs") == {"sync_on_publish": 1}
+
+
+def test_streams_see_saved_replies_and_computed_vectors(desk):
+    desk.land(raw_news=[article("a", "Alfa compra"), article("b", "Alfa compra"), article("q", "x", "triagem_llm")])
+    desk.run(models.batch_inference_resume, model=lambda task, requests: ['{"relevante": false}'] * len(requests))
+    assert keyed(desk.run(articles.triage_stream), "news_id", "status") == {"q": "rejected"}
+    desk.run(embedding.embed_articles)
+    verdicts = desk.run(repeats.dedup_stream, embeddings_table="computed_embeddings")
+    assert keyed(verdicts, "news_id", "dup_news_id") == {"a": None, "b": "a"}

@@ -212,7 +212,7 @@ def test_model_summaries_are_audited(desk):
     written = desk.run(models.summarize_with_model, model=model)
     assert keyed(written, "news_id", "category", "passes") == {"a": ("ma", True)}
     extracted = desk.run(models.summarize_with_model)
-    assert keyed(extracted, "news_id", "length_ok", "hedged") == {"a": (True, False)}
+    assert keyed(extracted, "news_id", "model", "passes") == {"a": ("offline_rules", True)}
 
 
 @pytest.fixture
