@@ -38,7 +38,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays of those whose texts differ from it only in white space."""
-    return duplicate_groups(read_table(spark, tables_dir, "documents")).drop("identity")
+    return duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("identity")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in eight shards of equal bytes, with a checksum of its text."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("text_crc32", F.crc32(or_empty().cast("binary")))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = docs.withColumn("text_crc32", F.crc32(or_empty().cast("binary")))
     columns = "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     return assign_shards(docs, SHARDS).selectExpr(*columns)
 
@@ -100,3 +101,17 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").withColumn("n_bytes", F.octet_length(or_empty()).cast("long"))
     counts = with_prefix_counts(docs, COUNTING_TOKENIZER).select("doc_id", "n_bytes", total_tokens().alias("n_tokens"))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+JOBS = (
+    near_duplicates,
+    exact_duplicates,
+    page_texts,
+    packing_plan,
+    shard_plan,
+    texts_without_repeats,
+    corpus_languages,
+    benchmark_leaks,
+    quality_scores,
+    token_counts,
+)

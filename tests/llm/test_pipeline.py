@@ -1,19 +1,15 @@
 """The whole pipeline on planted cases, and every job on empty tables."""
 
-import inspect
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from newsloom.llm import jobs
+from newsloom.llm.__main__ import main
 from tests.llm.support import CLASHING_NAMES, prose
 from tests.support import rows_of, sample_dir
 
-FUNCTIONS = [function for _, function in inspect.getmembers(jobs, inspect.isfunction)]
-JOBS = [function for function in FUNCTIONS if "tables_dir" in inspect.signature(function).parameters]
-
 
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     clean, item = {doc: prose(doc, 3000) for doc in range(20)}, prose(99, 20)
@@ -36,8 +32,14 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert all(len(row["ids"]) == 4 * row["length"] and row["offset"] + row["length"] <= 4096 for row in pieces)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     for name in ("documents", "pages", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{sample_dir()}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert rows_of(job(spark, str(tmp_path))) == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["", "token_counts", "--tables", sample_dir(), "--output", str(tmp_path / "out")])
+    main()
+    assert len(pq.read_table(tmp_path / "out")) == pq.read_metadata(f"{sample_dir()}/documents.parquet").num_rows
