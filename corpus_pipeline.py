@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py --tables DIR --output DIR``.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables.
 The filters return rows of their input unchanged, with all their columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from newsloom.llm.jobs import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from newsloom.llm.language import fit_text_model, keep_languages
 from newsloom.llm.packing import pack_documents
 from newsloom.llm.simhash import drop_near_duplicates
+from newsloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--tables", required=True, metavar="DIR", help="folder of documents and benchmark; only read")
+    parser.add_argument("--output", required=True, metavar="DIR", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
