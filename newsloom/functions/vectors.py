@@ -29,7 +29,18 @@ def parse_vector(text: Column | str) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(F.zeroifnull(value), 2)))
+    """The Euclidean length of a vector of any size, in double precision; null elements count as zero."""
+
+    @F.arrow_udf("double")
+    def length(vectors: pa.Array) -> pa.Array:
+        squares = np.zeros(len(vectors))
+        for part in slices(len(vectors)):
+            values = vectors[part].flatten().fill_null(0).to_numpy().astype(np.float64)
+            sizes = vectors[part].value_lengths().fill_null(0).to_numpy()
+            squares[part][sizes > 0] = np.add.reduceat(values**2, (np.cumsum(sizes) - sizes)[sizes > 0])
+        return pa.array(np.sqrt(squares), mask=vectors.is_null().to_numpy(zero_copy_only=False))
+
+    return length(vector)
 
 
 def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from newsloom.folders import materialize
 from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
-from newsloom.functions.vectors import is_usable
+from newsloom.functions.vectors import is_usable, packed
 from newsloom.operators.selection import approved
 from newsloom.relational import lookup, restricted_to, salted_lookup
 from newsloom.settings import Settings
@@ -36,6 +36,12 @@ def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
     return approved(pool).join(vectors.dropDuplicates(["news_id"]).hint("merge"), "news_id", "left")
 
 
+def for_several_passes(batch: DataFrame, settings: Settings) -> DataFrame:
+    """What comparisons need of a batch, stored once with its vectors packed, so that they aren't joined again."""
+    vectors = packed("embedding", settings.dimensions).alias("embedding")
+    return materialize(batch.select("news_id", "headline_original", "relevance_score", "created_at", vectors))
+
+
 def comparable(articles: DataFrame, headline: str, *extra: Column | str) -> DataFrame:
     """Articles in the form that similarity joins take."""
     return titles(articles, headline, F.expr("embedding AS vector"), *extra)

@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     In each round, every task contracts the edges that it holds to one root per connected group. A node
     that got several roots links them, and those links are the next round's edges. Roots are drawn
     anew by hash in every round, so long chains shrink by a constant factor whatever their ids. A node
-    of any degree is shuffled once per ``edges_per_task`` edges at most.
+    of any degree is shuffled once per ``edges_per_task`` edges at most. To survive a retried task, the
+    edges must come in the same order whenever they are computed, as stored or sorted ones do.
     """
     rounds = []
     while True:

@@ -56,6 +56,9 @@ def map_tiles(
     schema: str,
 ) -> DataFrame:
     """Run ``reduce_tile`` on tiles that hold each left-right pair once, or each pair within ``left``."""
+    is_packed = ("vector", "binary") in left.dtypes
+    if is_packed and right is not None and ("vector", "binary") not in right.dtypes:
+        right = right.withColumn("vector", packed("vector", rule.dimensions))
     rows = _sided(left, right, rule)
     grouped = "group" in rows.columns
     sides = F.expr(f"count_if(side != {RIGHT}) AS left_rows"), F.expr(f"count_if(side != {LEFT}) AS right_rows")
@@ -64,7 +67,7 @@ def map_tiles(
     layouts = _layouts(sizes, rule.block_rows, triangle=right is None)
     layout = next((layout for layout in layouts if layout.width >= cores), layouts[-1])
 
-    if "vector" in rows.columns and layout.copies > PACK_FROM_COPIES * layout.rows:
+    if "vector" in rows.columns and not is_packed and layout.copies > PACK_FROM_COPIES * layout.rows:
         rows = rows.withColumn("vector", packed("vector", rule.dimensions))
     if grouped:
         rows = rows.join(F.broadcast(sizes) if layout.groups <= BROADCAST_GROUPS else sizes, "group")
