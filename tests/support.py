@@ -74,10 +74,8 @@ def assert_same_rows(actual, expected) -> None:
 def run_sql(statement: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in LANDED | MAINTAINED:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement)).to_pylist()
 
 
