@@ -27,6 +27,7 @@ BITS = 64
 FAN_OUT = 4
 PAGE_SIZE = 4096
 QUERIES_AT_ONCE = 256
+SALTS = 32
 PAGE = pa.schema(
     {
         "key_mask": pa.int64(),
@@ -131,7 +132,10 @@ def spanning_links(pages: DataFrame, distance: int) -> DataFrame:
     tops = pages.where("open_key IS NOT NULL").select("key_mask", "open_key", "page", "pattern", "mask")
     others = tops.toDF("key_mask", "open_key", "other", "other_pattern", "other_mask")
     close = f"page < other AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {distance}"
-    visits = tops.join(others, ["key_mask", "open_key"]).where(close)
+    # A crowd of near copies fills many pages of one key, so their top nodes meet in several tasks.
+    tops = tops.withColumn("salt", F.pmod(F.hash("page"), SALTS))
+    others = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    visits = tops.join(others, ["key_mask", "open_key", "salt"]).where(close)
     contents = pages.where("open_key IS NOT NULL").select("key_mask", "page", "codes")
     visits = visits.join(contents, ["key_mask", "page"])
     visits = visits.join(contents.toDF("key_mask", "other", "visitors"), ["key_mask", "other"])
