@@ -2,6 +2,7 @@
 
 import json
 import unicodedata
+import zlib
 from datetime import UTC, datetime, time, timedelta
 from decimal import Decimal
 from email.utils import parsedate_to_datetime
@@ -229,3 +230,20 @@ def publishing_decisions(batch, published, replies, registry, now=None):
             else:
                 outcome = "not_top"
             yield {"news_id": row["news_id"], "slot": slot, "outcome": outcome, "place": place, "dup_news_id": match}
+
+
+def word_length_vector(headline, summary):
+    vector = [0.0] * 1536
+    for word in set(regex.findall(r"[\p{L}\p{N}]+", f"{headline or ''} {(summary or '')[:700]}".lower())):
+        vector[zlib.crc32(word.encode()) % 1536] += len(word)
+    return vector
+
+
+def filled_vectors(pool, embeddings):
+    """Each approval's usable stored vector, or else that of its words, with its ``origin``."""
+    stored = {row["news_id"]: row["embedding"] for row in embeddings if usable(row["embedding"]) is not None}
+    for row in pool:
+        if row["status"] == "approved":
+            name, made = row["news_id"], word_length_vector(row["headline_original"], row["summary_original"])
+            origin = "stored" if name in stored else "embedded" if any(made) else "none"
+            yield {"news_id": name, "origin": origin, "embedding": stored.get(name, made if any(made) else None)}
