@@ -82,14 +82,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, most_rows: int, size: Column | int = 0, most_size: int = 0) -> DataFrame:
-    """Whole rows drawn by their hash, as many as fit a number of rows and, if given, a total ``size``.
+    """Distinct, whole rows drawn by their hash, as many as fit a number of rows and, if given, a total ``size``.
 
     The same rows give the same sample in any order and partitioning.
     """
     ticket = F.pmod(F.xxhash64(*rows.columns), F.lit(TICKETS))
     share = min(1.0, 2 * most_rows / max(rows.count(), 1))
-    drawn = materialize(rows.where((ticket < int(share * TICKETS)) & (F.lit(size) <= most_size)))
+    drawn = materialize(rows.where((ticket < int(share * TICKETS)) & (F.lit(size) <= most_size)).distinct())
     tickets = sorted(drawn.groupBy(ticket).agg(F.count("*"), F.sum(F.lit(size))).collect())
     totals = zip(tickets, accumulate(row[1] for row in tickets), accumulate(row[2] for row in tickets))
     end = next((row[0] for row, count, total in totals if count > most_rows or total > most_size), TICKETS)
-    return drawn.where(ticket < end).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return drawn.where(ticket < end).repartition(rows.sparkSession.sparkContext.defaultParallelism)

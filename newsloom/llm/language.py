@@ -228,4 +228,7 @@ def _product(a: Column, b: Column) -> Column:
 
 
 def _numbers(values: np.ndarray) -> Column:
-    return F.lit(values.tolist())
+    """A constant array, or an array of arrays."""
+    if values.ndim > 1:
+        return F.array(*map(_numbers, values))
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")

@@ -77,7 +77,7 @@ def fit_quality_model(
     known = labels.where(F.col("quality").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
     drawn = sized(bounded_sample(known, training_rows))
-    labelled = materialize(docs.select("doc_id", or_empty()).join(drawn, "doc_id").distinct())
+    labelled = materialize(docs.select("doc_id", or_empty()).join(drawn, "doc_id"))
     sample = bounded_sample(labelled, training_rows, F.octet_length("text"), training_bytes)
     rows = sorted(sample.mapInArrow(encode, "features binary, words binary, sizes binary, label double").collect())
 
