@@ -20,7 +20,6 @@ class Table:
         allowed: The only values that a column may take.
         defaults: SQL literals for columns that a writer leaves out.
         clustered_by: Columns that jobs filter on. Compaction sorts by them, so that scans skip most files.
-        keeps_landing: Collectors go on landing rows, which must stay visible after a compaction.
     """
 
     ddl: str
@@ -30,7 +29,6 @@ class Table:
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     clustered_by: tuple[str, ...] = ()
-    keeps_landing: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -110,7 +108,6 @@ MAINTAINED = {
         "news_id string, embedded_at timestamp, embedding array<float>",
         key=("news_id",),
         required=("embedded_at",),
-        keeps_landing=True,
     ),
     "published_news": Table(
         "news_id string, headline string, summary string, summary_full string, slug string, "

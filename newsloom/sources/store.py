@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import cached_property
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,17 +81,19 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. A missing input is an error; a table that jobs derive starts out empty."""
-        table, commits = TABLES[name], self._current(name)
-        overriding = ("upsert", "replace") if table.keeps_landing else ("upsert",)
-        additions = [commit for commit in commits if commit.kind not in overriding]
-        landed, replaced = self._landed(name), any(commit.kind == "replace" for commit in additions)
-        parts = [self._scan(name, [landed])] if not replaced and folders.exists(self.spark, landed) else []
+        table, commits, landed = TABLES[name], self._current(name), self._landed(name)
+        parts = [self._scan(name, [landed])] if folders.exists(self.spark, landed) else []
         if not (parts or commits) and name in LANDED | MAINTAINED:
             raise FileNotFoundError(f"{landed} doesn't exist; land it, or start it empty with create_tables")
+        if parts and commits and commits[0].kind == "replace":
+            absorbed = self.noted(commits[0].label)
+            later = [] if absorbed is None else sorted(_landed_files(parts[0], name) - set(absorbed))
+            parts = [self._scan(name, [landed + file for file in later])]
+        additions = [commit for commit in commits if commit.kind != "upsert"]
         if additions or not parts:
             parts.append(self.rows_of(name, additions))
         rows = union_all(parts)
-        if upserts := [commit.path for commit in commits if commit.kind in overriding]:
+        if upserts := [commit.path for commit in commits if commit.kind == "upsert"]:
             key = list(table.key)
             changes = self.spark.read.schema(f"{table.ddl}, commit_no int").parquet(*upserts)
             latest = first_per(changes, key, [F.desc("commit_no")]) if len(upserts) > 1 else changes
@@ -160,11 +163,16 @@ class Store:
         return next(filter(self._is_finished, attempts), None)
 
     def compact(self, name: str, min_writes: int = COMPACT_AFTER) -> None:
-        """Rewrite a table as one commit if reading it has come to take ``min_writes`` of them."""
+        """Rewrite a table as one commit if reading it has come to take ``min_writes`` of them.
+
+        The landed files that it absorbs are noted, so that those which land later stay visible.
+        """
         if len(self._current(name)) >= max(min_writes, 2):
             rows, order = self.read(name), TABLES[name].clustered_by
             arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
-            self.replace(name, arranged)
+            label = f"compaction-{uuid.uuid4().hex}"
+            self.note(label, sorted(_landed_files(rows, name)))
+            self.replace(name, arranged, label)
 
     def superseded(self, name: str) -> list[Commit]:
         """Writes that a later 'replace' made redundant, and that a retention policy may clear away."""
@@ -217,3 +225,9 @@ class Store:
         numbered = TABLES[name].conform(rows).withColumn("commit_no", F.lit(number))
         numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self._scan(name, [path])
+
+
+def _landed_files(rows: DataFrame, name: str) -> set[str]:
+    """The landed files that rows of a table come from, by what follows the table's own path."""
+    paths = (unquote(file).rpartition(f"/{name}.parquet") for file in rows.inputFiles())
+    return {rest for _, is_landed, rest in paths if is_landed}

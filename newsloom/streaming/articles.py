@@ -78,6 +78,7 @@ def top_k_stream(
         untouched = store.read("slot_standings").join(slots, "slot", "left_anti")
         standings = selection.top_picks(field, settings).join(totals, "slot").select(untouched.columns)
         store.replace("slot_standings", untouched.union(standings), label)
+        store.compact("slot_entries")
 
     run_stream(store.read_stream("raw_news", pace.files_per_batch), store, "standings", pace, update_standings)
     return store.read("slot_standings").drop("tier", "created_at")

@@ -31,10 +31,11 @@ def dedup_stream(
     rule = duplicates.match_rule(settings, min_sim=settings.sim_low, window=settings.window, earlier_only=True)
 
     def judge(batch: DataFrame, label: str) -> None:
-        others = [commit for commit in store.commits("duplicate_verdicts", "repeats-*") if commit.label != label]
         batch = first_per(batch, ["news_id"], [F.desc("commit_no")])
-        if others:
-            batch = without_known(batch, store.rows_of("duplicate_verdicts", others), ["news_id"])
+        if (replayed := store.written("duplicate_verdicts", label)) is not None:
+            batch = batch.join(replayed, "news_id", "left_semi")
+        elif store.has("duplicate_verdicts"):
+            batch = without_known(batch, store.read("duplicate_verdicts"), ["news_id"])
         batch = materialize(batch)
         arrivals = duplicates.usable_vectors(batch, settings, "unix_micros(embedded_at) AS at")
         stored = store.read("recent_vectors")
@@ -48,6 +49,7 @@ def dedup_stream(
             store.replace("recent_vectors", seen.where(F.col("at") >= newest - window), label)
         else:
             store.append("recent_vectors", arrivals, label)
+        store.compact("duplicate_verdicts")
 
     run_stream(store.read_stream(settings.embeddings_table, pace.files_per_batch), store, "repeats", pace, judge)
     return store.read("duplicate_verdicts")

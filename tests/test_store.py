@@ -84,7 +84,8 @@ def test_a_missing_table_is_an_error_until_it_is_created(spark, tmp_path):
     assert desk.table("published_news") == [] == desk.run(create_tables)
 
 
-def test_vectors_that_land_after_a_compaction_are_seen(desk):
+def test_rows_that_land_after_a_compaction_are_seen(spark, tmp_path):
+    desk = Desk(spark, tmp_path / "a folder with spaces")
     store = desk.land(article_embeddings=[embedded("a", [1.0])]).store
     for _ in range(2):
         store.upsert("article_embeddings", store.read("article_embeddings").withColumn("embedding", F.lit([2.0])))
