@@ -86,7 +86,7 @@ class Snapshot:
     """An immutable part of the corpus.
 
     ``entries`` has the ``digest`` and ``holder`` of each distinct content, dealt into ``buckets`` by digest,
-    and ``filters`` has one binary fuse filter per bucket. Neither holds any text or passes the driver.
+    and ``filters`` has one binary fuse filter per bucket. Neither holds any text or is ever collected.
     """
 
     docs: DataFrame

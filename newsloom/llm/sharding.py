@@ -2,7 +2,7 @@
 
 Rows are ordered by a key and then by a tie-breaker. Each round counts the exact bytes below some
 candidate boundaries, and probes more finely wherever no candidate is near enough to a splitter's
-target. Only those counts reach the driver. The rows themselves are exchanged once, at the end.
+target. Only those counts are collected. The rows themselves are exchanged once, at the end.
 """
 
 from bisect import bisect_right

@@ -24,7 +24,7 @@ WORD_END = re.compile(rf"(?<=[{LATIN_LETTERS}])(?=[-\n .,;:!?#$%&*()/])|(?<=\A\n
 
 
 def read_vocabulary(path: str) -> bytes:
-    """A tokenizer file, by its path on the driver or its name in the folder that TOKENIZER_DIR names."""
+    """A tokenizer file, by its local path or its name in the folder that TOKENIZER_DIR names."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
