@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from newsloom.folders import materialize, scratch_folder, spread
 
 BROADCAST_ROWS = 500_000
+BITMAP_BITS = 1 << 15
+BITS_PER_ID = 64
+MAX_BITMAPS = 1 << 14
 ARROW_BATCH_BYTES = 2 << 20
 TICKETS = 1 << 62
 
@@ -57,10 +60,37 @@ def sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def joined(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join documents to narrow facts about their ``identity``. Texts move only if the facts are too many."""
+def joined(docs: DataFrame, facts: DataFrame, how: str, weight: Column | int = 1) -> DataFrame:
+    """Join documents to narrow facts about their ``identity``, as 'left', 'left_semi' or 'left_anti'.
+
+    Facts are broadcast if their ``weight`` adds up to `BROADCAST_ROWS` at most. Beyond that, bitmaps of their
+    ids (64 MB at most) keep the texts that they don't concern out of the shuffle. All texts move only where
+    there are more facts than bits.
+    """
     key = free_name(docs, "identity")
-    return docs.join(sized(facts.withColumnRenamed("identity", key)), identity() == F.col(key), how).drop(key)
+    facts = materialize(facts.withColumnRenamed("identity", key))
+    count, load = facts.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(weight)))).first()
+    concerned = identity() == F.col(key)
+    if load <= BROADCAST_ROWS:
+        return docs.join(F.broadcast(facts), concerned, how).drop(key)
+    if count > MAX_BITMAPS * BITMAP_BITS:
+        return docs.join(facts.hint("merge"), concerned, how).drop(key)
+    suspects, others = _screened(docs, facts.select(F.col(key)["doc_id"].alias("doc_id")), count)
+    matched = suspects.join(facts.hint("merge"), concerned, how).drop(key)
+    return matched if how == "left_semi" else matched.unionByName(others, allowMissingColumns=True)
+
+
+def _screened(docs: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``count`` ids, and those whose surely isn't."""
+    bitmaps = min(MAX_BITMAPS, count * BITS_PER_ID // BITMAP_BITS + 1)
+    draw = F.xxhash64(F.col("doc_id").cast("string"))
+    number, bit = F.pmod(F.shiftright(draw, 32), bitmaps), F.pmod(draw, BITMAP_BITS).cast("int")
+    bucket, bitmap = free_name(docs, "bucket"), free_name(docs, "bitmap")
+    places = ids.select(number.alias(bucket), bit.cast("long").alias("bit")).repartition(bucket)
+    screen = F.broadcast(materialize(places.groupBy(bucket).agg(F.bitmap_construct_agg("bit").alias(bitmap))))
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = (number == F.col(bucket)) & (F.getbit(byte, bit % 8) == 1)
+    return docs.join(screen, is_set, "left_semi"), docs.join(screen, is_set, "left_anti")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
-from newsloom.llm.corpus import BROADCAST_ROWS, free_name, identified, identity, in_small_batches, or_empty
+from newsloom.llm.corpus import free_name, identified, in_small_batches, joined, or_empty
 from newsloom.llm.texts import chunks
 
 LINE = np.dtype([("hash", "<i8"), ("first", "<i4"), ("last", "<i4"), ("words", "<i4")])
@@ -138,12 +138,9 @@ def drop_repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFr
     Lines end at line feeds. The others keep their bytes and order, a text without repeats stays as it is,
     even if null, and a text that was all repeats becomes empty.
     """
-    key, docs = free_name(docs, "identity"), docs.drop("removed_runs")
-    runs = materialize(repeated_runs(docs, rule).toDF(key, "removed_runs"))
-    if runs.select(F.explode("removed_runs")).count() <= BROADCAST_ROWS:
-        runs = F.broadcast(runs)
     lines, removed = free_name(docs, "lines"), F.col("removed_runs")
-    rows = docs.join(runs, identity() == F.col(key), "left")
+    runs = repeated_runs(docs, rule).withColumnRenamed("runs", "removed_runs")
+    rows = joined(docs.drop("removed_runs"), runs, "left", weight=F.size(removed))
     rows = rows.withColumn(lines, F.when(removed.isNotNull(), F.split(or_empty(), "\n")))
     gaps = F.zip_with(
         F.array_prepend(removed["last"], -1),
@@ -151,4 +148,4 @@ def drop_repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFr
         lambda last, first: F.slice(lines, last + 2, first - last - 1),
     )
     text = F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n"))
-    return rows.withColumns({"text": text, "removed_runs": F.coalesce(removed, F.array())}).drop(key, lines)
+    return rows.withColumns({"text": text, "removed_runs": F.coalesce(removed, F.array())}).drop(lines)

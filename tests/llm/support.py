@@ -9,7 +9,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = """identity fingerprint digest head kept key part size shard slot sort_key tie_breaker lines leak
-score votes label copies removed_runs prefix_counts owner language _salt a.b""".split()
+score votes label copies removed_runs prefix_counts owner language bucket bitmap _salt a.b""".split()
 
 
 def prose(seed: int, words: int = 60, syllables: list[str] = SYLLABLES) -> str:
