@@ -5,11 +5,14 @@ line hash. Two occurrences of a window choose the same line, so every repeated r
 Only these fingerprints are joined across the corpus. Where one occurs in several positions, it is
 extended to the left and right as far as its windows reach, and positions are matched by the hash of that
 extension, not pair by pair. Overlapping matches add up to the maximal repeated runs.
+
+Among billions of lines, some share a 64-bit fingerprint by chance. Extensions therefore take 128 bits of each line.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from struct import unpack
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from newsloom.folders import materialize
 from newsloom.llm.corpus import free_name, identified, in_small_batches, joined, or_empty
 from newsloom.llm.texts import chunks
 
-LINE = np.dtype([("hash", "<i8"), ("first", "<i4"), ("last", "<i4"), ("words", "<i4")])
+LINE = np.dtype([("hash", "<i8"), ("check", "<i8"), ("first", "<i4"), ("last", "<i4"), ("words", "<i4")])
 ANCHORS = pa.list_(pa.struct({"position": pa.int32(), "fingerprint": pa.int64()}))
 EXTENSIONS = pa.list_(pa.struct({"extension": pa.binary(), "first": pa.int32(), "last": pa.int32()}))
 
@@ -41,7 +44,7 @@ class Winnowing:
         """The lines that aren't blank, each hashed without the space around it and spanning the blank ones after it."""
         lines = [line.strip() for line in text.split(b"\n")]
         described = [
-            (xxhash.xxh3_64_intdigest(lines[first]) >> 1, first, following - 1, len(lines[first].split()))
+            (*unpack("<qq", xxhash.xxh3_128_digest(lines[first])), first, following - 1, len(lines[first].split()))
             for first, following in pairwise([*(number for number, line in enumerate(lines) if line), len(lines)])
         ]
         return np.array(described, LINE)
@@ -107,7 +110,8 @@ def _extended(matched: DataFrame, rule: Winnowing) -> DataFrame:
 
     def around(outline: bytes, shared: list[int]) -> list[tuple]:
         lines, shared = np.frombuffer(outline, LINE), set(shared)
-        hashes, firsts, lasts = lines["hash"].copy(), lines["first"].tolist(), lines["last"].tolist()
+        hashes = np.column_stack([lines["hash"], lines["check"]])
+        firsts, lasts = lines["first"].tolist(), lines["last"].tolist()
         return [
             (xxhash.xxh3_128_digest(hashes[start:stop]), firsts[start], lasts[stop - 1])
             for position, start, stop in rule.windows(lines)

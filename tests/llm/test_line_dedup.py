@@ -44,6 +44,17 @@ def test_sample_documents(spark):
     assert keyed(jobs.texts_without_repeats(spark, sample_dir()), "doc_id", "text") == expected != dict(texts)
 
 
+def test_lines_that_share_a_fingerprint_by_chance_stay(spark):
+    class Colliding(Winnowing):
+        def outline(self, text):
+            lines = Winnowing.outline(self, text)
+            lines["hash"] = 0
+            return lines
+
+    texts = {1: prose(1), 2: prose(2), 3: "a\nb\nc", 4: "d\ne\nf", 5: prose(1)}
+    assert keyed(drop_repeated_runs(documents(spark, texts), Colliding()), "doc_id", "text") == texts | {5: ""}
+
+
 def test_winnowing_keeps_few_fingerprints():
     rule = Winnowing(min_lines=9)
     outline = rule.outline("\n".join(map(str, range(5000))).encode())
