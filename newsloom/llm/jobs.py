@@ -13,7 +13,7 @@ from newsloom.llm.exact_dedup import duplicate_groups
 from newsloom.llm.extraction import extract_text, fit_extractor
 from newsloom.llm.language import declared_language, fit_text_model, identify_languages
 from newsloom.llm.line_dedup import drop_repeated_runs
-from newsloom.llm.packing import pack
+from newsloom.llm.packing import mixed, pack
 from newsloom.llm.quality import fit_quality_model, score_quality
 from newsloom.llm.sharding import assign_shards
 from newsloom.llm.simhash import near_duplicate_groups
@@ -51,7 +51,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence of 4,096 tokens that each piece of each document goes to, and its place there."""
     pieces = token_pieces(read_table(spark, tables_dir, "documents"), PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(mixed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), SEQUENCE_TOKENS)
 
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

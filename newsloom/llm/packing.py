@@ -55,8 +55,7 @@ def pack(
 
     A sequence is nearly full from ``full_share`` of the capacity. Every row is placed once, whole, also
     a repeated one; equal lengths are taken in their order of arrival. A null or impossible length is
-    an error. Sequence numbers are arbitrary. Input that is sorted by length packs worse than mixed input,
-    because a partition then lacks the short pieces that fill the gaps.
+    an error. Sequence numbers are arbitrary. Rows are packed where they lie; see `mixed`.
 
     No task packs much more than ``items_per_task`` items at a time, even if no sequence ever fills up.
     """
@@ -64,6 +63,15 @@ def pack(
     return _packed(pieces, iter, pieces.schema, capacity, full_share, items_per_task)
 
 
+def mixed(pieces: DataFrame) -> DataFrame:
+    """Deal pieces out evenly before `pack`, which is cheap for rows without their ids.
+
+    In a corpus that is stored by source or by length, a partition lacks the short pieces that fill its gaps.
+    """
+    draw, tasks = free_name(pieces, "draw"), pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(tasks).withColumn(draw, F.hash("*")).sortWithinPartitions(draw).drop(draw)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """`pack` the `token_pieces` of documents, in the Python worker that encodes them.
 

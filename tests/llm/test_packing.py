@@ -74,6 +74,12 @@ def test_leftovers_of_many_partitions_merge_over_several_levels(spark):
     assert fills(rows, 1000) == [sum(lengths)] and {(row["fill"], row["move"]) for row in rows} == {("own", "own")}
 
 
+def test_mixing_lets_short_pieces_fill_the_gaps_of_long_ones_from_other_files(spark):
+    by_length = spark.range(0, 8000, numPartitions=4).selectExpr("id", "if(id < 2000, 70L, 10L) AS length")
+    assert len(fills(rows_of(packing.pack(by_length, 100)), 100)) == 2600
+    assert len(fills(rows_of(packing.pack(packing.mixed(by_length), 100, items_per_task=1000)), 100)) < 2080
+
+
 def test_pieces_that_never_fill_a_sequence_are_all_placed(spark):
     assert fills(rows_of(packing.pack(pieces(spark, [60] * 400, 3), 100, items_per_task=16)), 100) == [60] * 400
 
