@@ -21,13 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsloom.batches import windows
 from newsloom.folders import materialize
-from newsloom.similarity.components import merged_roots
+from newsloom.relational import salted_lookup
+from newsloom.similarity.components import connected_components, merged_roots
 
 BITS = 64
 FAN_OUT = 4
 PAGE_SIZE = 4096
 QUERIES_AT_ONCE = 256
 SALTS = 32
+CROWD_PAGES = 2
+KEY = ["key_mask", "open_key"]
 PAGE = pa.schema(
     {
         "key_mask": pa.int64(),
@@ -91,63 +94,109 @@ def build_index(fingerprints: DataFrame, distance: int, page_size: int = PAGE_SI
     A page is named by its first fingerprint. It holds either whole keys, or part of the one ``open_key``
     that may go on in other pages. ``pattern`` and ``mask`` are its top node.
     """
-    masks = key_masks(fingerprints.count(), distance, page_size)
-    entries = fingerprints.selectExpr("fingerprint", "fingerprint AS gray_rank")
+    masks = F.lit(key_masks(fingerprints.count(), distance, page_size)).cast("array<long>")
+    return _paged(fingerprints.select("fingerprint", F.explode(masks).alias("key_mask")), page_size, all_open=False)
+
+
+def _paged(entries: DataFrame, page_size: int, all_open: bool) -> DataFrame:
+    """Sort rows of ``key_mask`` and ``fingerprint`` into pages. With ``all_open``, no page holds two keys."""
+    entries = entries.withColumns({"key": F.expr("fingerprint & key_mask"), "gray_rank": F.col("fingerprint")})
     for shift in (1, 2, 4, 8, 16, 32):
-        entries = entries.selectExpr("fingerprint", f"gray_rank ^ shiftrightunsigned(gray_rank, {shift}) AS gray_rank")
-    entries = entries.withColumn("key_mask", F.explode(F.lit(masks).cast("array<long>")))
-    entries = entries.withColumn("key", F.expr("fingerprint & key_mask"))
+        entries = entries.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
     order = "key_mask", "key", F.col("gray_rank") < 0, "gray_rank"
     entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).select("key_mask", "fingerprint")
 
     def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in windows(batches, page_size):
-            pages = _pages(window["key_mask"].to_numpy(), window["fingerprint"].to_numpy())
+            pages = _pages(window["key_mask"].to_numpy(), window["fingerprint"].to_numpy(), all_open)
             yield pa.RecordBatch.from_pylist(list(pages), PAGE)
 
     return materialize(entries.mapInArrow(paginate, from_arrow_schema(PAGE)))
 
 
-def _pages(masks: np.ndarray, fingerprints: np.ndarray) -> Iterator[dict]:
+def _pages(masks: np.ndarray, fingerprints: np.ndarray, all_open: bool) -> Iterator[dict]:
     keys = masks & fingerprints
     new_key, new_mask = (np.flatnonzero(values[1:] != values[:-1]) + 1 for values in (keys, masks))
-    for start, stop in pairwise(sorted({0, *new_key[:1], *new_key[-1:], *new_mask, len(keys)})):
+    cuts = new_key if all_open else [*new_key[:1], *new_key[-1:]]
+    for start, stop in pairwise(sorted({0, *cuts, *new_mask, len(keys)})):
         codes = fingerprints[start:stop]
         pattern = np.bitwise_and.reduce(codes)
         yield {
             "key_mask": masks[start],
             "page": codes[0],
-            "open_key": keys[start] if start == 0 or stop == len(keys) else None,
+            "open_key": keys[start] if all_open or start == 0 or stop == len(keys) else None,
             "pattern": pattern,
             "mask": ~(pattern ^ np.bitwise_or.reduce(codes)),
             "codes": codes.tobytes(),
         }
 
 
-def spanning_links(pages: DataFrame, distance: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the same fingerprints as all links within the distance would.
+def linked_components(pages: DataFrame, distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """A ``component`` label for every ``fingerprint`` that is within the distance of another.
 
-    Each search reports a spanning forest, so a dense group of near copies never yields all its pairs.
+    Every page is searched for its own fingerprints, and for those of its key's other pages if these are few.
+    In a key that fills more than `CROWD_PAGES`, that has already connected most of a crowd of near copies.
+    Any link that still matters has an end outside the key's largest component, so only those strays search
+    its other pages.
     """
-    tops = pages.where("open_key IS NOT NULL").select("key_mask", "open_key", "page", "pattern", "mask")
-    others = tops.toDF("key_mask", "open_key", "other", "other_pattern", "other_mask")
-    close = f"page < other AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {distance}"
+    opened = pages.where("open_key IS NOT NULL")
+    opened = materialize(salted_lookup(opened, opened.groupBy(KEY).count(), KEY, "page"))
+    few, crowded = opened.where(f"count <= {CROWD_PAGES}"), opened.where(f"count > {CROWD_PAGES}")
+    searches = pages.select("key_mask", "codes", F.lit(b"").alias("visitors"))
+    searches = searches.union(_visits(few, few, distance, "page < other"))
+    found = connected_components(_spanning_links(searches, distance)).toDF("fingerprint", "component")
+    if crowded.isEmpty():
+        return found
+    found = materialize(found)
+    visitors = _paged(_strays(crowded, found), page_size, all_open=True)
+    links = _spanning_links(_visits(crowded, visitors, distance), distance).union(found)
+    return connected_components(links).toDF("fingerprint", "component")
+
+
+def _strays(pages: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of open pages that aren't in the largest component of their key."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key_mask, codes in zip(*batch.columns):
+                codes = np.frombuffer(codes.as_py(), np.int64)
+                yield pa.record_batch({"key_mask": pa.repeat(key_mask, len(codes)), "fingerprint": codes})
+
+    entries = pages.select("key_mask", "codes").mapInArrow(unpack, "key_mask long, fingerprint long")
+    labels = {"open_key": F.expr("fingerprint & key_mask"), "component": F.coalesce("component", "fingerprint")}
+    entries = materialize(entries.join(components, "fingerprint", "left").withColumns(labels))
+    sizes = entries.groupBy(*KEY, "component").count()
+    largest = sizes.groupBy(KEY).agg(F.expr("max(struct(count, component)).component AS largest"))
+    strays = salted_lookup(entries, largest, KEY, "fingerprint").where("component != largest")
+    return strays.select("key_mask", "fingerprint")
+
+
+def _visits(pages: DataFrame, visitors: DataFrame, distance: int, condition: str = "true") -> DataFrame:
+    """Each open ``page`` with every ``other`` page of visitors that has its key and a close enough top node."""
+    tops, others = (side.select(*KEY, "page", "pattern", "mask") for side in (pages, visitors))
+    others = others.toDF(*KEY, "other", "other_pattern", "other_mask")
+    close = f"bit_count((pattern ^ other_pattern) & mask & other_mask) <= {distance}"
     # A crowd of near copies fills many pages of one key, so their top nodes meet in several tasks.
     tops = tops.withColumn("salt", F.pmod(F.hash("page"), SALTS))
     others = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    visits = tops.join(others, ["key_mask", "open_key", "salt"]).where(close)
-    contents = pages.where("open_key IS NOT NULL").select("key_mask", "page", "codes")
-    visits = visits.join(contents, ["key_mask", "page"])
-    visits = visits.join(contents.toDF("key_mask", "other", "visitors"), ["key_mask", "other"])
-    visits = visits.repartition("page", "other").select("key_mask", "codes", "visitors")
-    searches = pages.select("key_mask", "codes", F.lit(b"").alias("visitors")).union(visits)
+    visits = tops.join(others, [*KEY, "salt"]).where(condition).where(close)
+    visits = visits.join(pages.select("key_mask", "page", "codes"), ["key_mask", "page"])
+    visits = visits.join(visitors.selectExpr("key_mask", "page AS other", "codes AS visitors"), ["key_mask", "other"])
+    return visits.repartition("page", "other").select("key_mask", "codes", "visitors")
+
+
+def _spanning_links(searches: DataFrame, distance: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same fingerprints as all links that the searches find would.
+
+    Each search reports a spanning forest, so a dense group of near copies never yields all its pairs.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns):
                 yield _forest(*(value.as_py() for value in row), distance)
 
-    return searches.mapInArrow(link, "a long, b long")
+    return materialize(searches.mapInArrow(link, "a long, b long"))
 
 
 def _forest(key_mask: int, page: bytes, visitors: bytes, distance: int) -> pa.RecordBatch:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
 from newsloom.llm.corpus import identified, in_small_batches, keep_once
-from newsloom.llm.gray_index import BITS, PAGE_SIZE, build_index, spanning_links
+from newsloom.llm.gray_index import BITS, PAGE_SIZE, build_index, linked_components
 from newsloom.relational import salted_lookup
-from newsloom.similarity.components import connected_components
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -70,9 +69,8 @@ def fingerprint_groups(signed: DataFrame, max_distance: int = MAX_DISTANCE, page
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15 bits")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    links = materialize(spanning_links(build_index(distinct, max_distance, page_size), max_distance))
-    labelled = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
-    labelled = materialize(labelled)
+    components = linked_components(build_index(distinct, max_distance, page_size), max_distance, page_size)
+    labelled = materialize(distinct.join(components, "fingerprint", "left"))
     linked = labelled.where("component IS NOT NULL")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = salted_lookup(linked, leaders, ["component"], "fingerprint").select("fingerprint", "leader")
