@@ -176,11 +176,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
 
     The columns are ``identity``, ``item_id``, ``matched_tokens`` and ``verbatim``, which is false if any
     matched slot was changed. A window that several items share is credited to the shortest of them, so
-    the join yields at most one row per window of a document.
+    the join yields at most one row per window of a document. Repeated rows are one document.
     """
     known = _benchmark_windows(benchmark, rule)
     count, lengths = known.agg(F.zeroifnull(F.sum(F.size("patterns"))), F.collect_set("length")).first()
     found = _template_windows(identified(docs).toDF("owner", "text"), lengths, Screen.of(known, count))
+    # Stretches are measured by counting windows, and a flood of one row must collapse before it is shuffled.
+    found = found.dropDuplicates(["owner", "view", "length", "position"])
     if count <= BROADCAST_ROWS:
         hits = found.join(F.broadcast(known), ["hash", "length"])
     else:
@@ -212,6 +214,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     That is told by ``item_id``, ``matched_tokens`` and ``verbatim``, which are null for a clean document;
     the smallest item id breaks ties. Case, punctuation and white space don't matter. Null and empty texts
     and items match nothing, repeated items count once, and with an empty benchmark all documents are clean.
+    A repeated row gets the verdict that it would get alone.
     """
     leak = F.struct("item_id", "matched_tokens", "verbatim")
     strongest = F.min_by(leak, F.struct(-F.col("matched_tokens"), "item_id")).alias("leak")
