@@ -83,7 +83,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     """Count the trigrams of every ``text`` by its label; rows with a null or empty label teach nothing.
 
-    `UNKNOWN` expects all trigrams alike, so it wins for texts that fit no labelled language.
+    Labels such as ``pt``, ``PT`` and ``pt-BR`` name one language. `UNKNOWN` expects all trigrams alike, so it
+    wins for texts that fit no labelled language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,8 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
             seen = np.flatnonzero(total)
             yield pa.record_batch({"language": pa.repeat(name, len(seen)), "bucket": seen, "count": total[seen]})
 
-    texts = labelled.select(F.col(label).alias("language"), or_empty()).where(~F.col("language").isin("", UNKNOWN))
+    texts = labelled.select(_primary_tag(F.col(label)).alias("language"), or_empty())
+    texts = texts.where(~F.col("language").isin("", UNKNOWN))
     counted = in_small_batches(texts).mapInArrow(count, "language string, bucket long, count long")
     names, buckets, totals = counted.groupBy("language", "bucket").sum("count").toArrow().columns
     languages = sorted(names.unique().to_pylist())
@@ -107,6 +109,11 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     return TextModel((*languages, UNKNOWN), np.log((1 - UNSEEN_SHARE) * shares + UNSEEN_SHARE / BUCKETS, dtype="f4"))
 
 
+def _primary_tag(tag: Column | None) -> Column:
+    """A language tag in lower case, without its region or script."""
+    return F.regexp_extract(F.lower(F.lit(tag).cast("string")), r"[\p{L}\p{N}]+", 0)
+
+
 def declared_language(html: Column) -> Column:
     """The language that a page's ``html`` element or Content-Language names, or null."""
     attribute = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
@@ -130,7 +137,7 @@ def identify_languages(
     without letters are `UNKNOWN`. Ties go to the first language by name. Repeated rows all vote.
     """
     languages = F.lit(list(model.languages))
-    tag = F.regexp_extract(F.lower(F.lit(declared).cast("string")), "[a-z]+", 0)
+    tag = _primary_tag(declared)
     claim = F.when(tag != "", F.pmod(F.array_position(languages, tag) - 1, len(model.languages)))
     host = F.regexp_extract(F.lower(F.lit(address).cast("string")), r"^\s*(?:[a-z]+://)?(?:[^/@]*@)?([^/:?#\s]*)", 1)
     facts = rows.select(key, F.nullif(host, F.lit("")), claim, or_empty()).toDF("key", "host", "claim", "text")
@@ -157,7 +164,13 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, model: TextModel, address: Column | None = None, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The documents that `identify_languages` accepts, in any known language or in the given ones."""
+    """The documents that `identify_languages` accepts, in any known language or in the given ones.
+
+    A model that was fitted without labels has no ground to call a text foreign. Unless certain languages are
+    asked for, only texts without letters go then, null and empty ones among them.
+    """
+    if languages is None and model.languages == (UNKNOWN,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdicts = identify_languages(docs, model, identity(), address)
     wanted = F.col("accepted") & F.col("language").isin(list(model.languages if languages is None else languages))
     return joined(docs, verdicts.where(~wanted).selectExpr("key AS identity"), "left_anti")
