@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py --tables DIR --output DIR``.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-The filters return rows of their input unchanged, with all their columns.
+The filters return rows of their input unchanged, with all their columns, whatever these are called.
+All stages read texts of any length whole, sort a null id after all others, and turn an empty table into one.
 """
 
 import argparse
@@ -23,28 +24,41 @@ from newsloom.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in any language that the column ``lang`` names somewhere, whatever their own says.
 
-    Null and empty texts go, like all that fit no such language. A null source is merely no evidence.
+    Null and empty texts go, like all that fit no such language; if none is named, all with letters stay.
+    A null source is merely no evidence. Repeated rows stay or go together.
     """
     return keep_languages(docs, fit_text_model(docs), F.col("source"))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of texts that differ only in white space: the longest, then that with the smallest id."""
+    """Keep one row of texts that differ only in white space: the longest, then that with the smallest id.
+
+    Null, empty and blank texts are equal, and so are repeated rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose four-word SimHashes link within four bits."""
+    """Keep one row, that with the smallest id, of each group whose four-word SimHashes link within four bits.
+
+    Null, empty and blank texts share the fingerprint zero. A repeated row stays once at most.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``. Null and empty texts hold none."""
+    """Drop documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts hold none. Repeated rows all get the verdict that one of them would get alone.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """Every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A null or empty text is one piece of just the end id. A repeated row is packed as often as it occurs.
+    """
     return pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
