@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
@@ -163,49 +163,75 @@ def _distances_back(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def _benchmark_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """One row per distinct window, with its slot ``patterns``, and the shortest item that has it as its ``witness``."""
-    items = benchmark.select(F.col("item_id").alias("owner"), or_empty())
+    """Every window of every ``item``, with its ``place`` there and its slots as ``pattern``."""
+    items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("owner"), or_empty())
     windows = _template_windows(items, range(min(rule.min_item_tokens, rule.window), rule.window + 1), None)
     windows = windows.where(f"length = least(tokens, {rule.window}) AND tokens >= {rule.min_item_tokens}")
-    witness = F.min(F.struct("tokens", F.col("owner").alias("item_id"), "position")).alias("witness")
-    return materialize(windows.groupBy("hash", "length").agg(witness, F.collect_set("slots").alias("patterns")))
+    windows = windows.dropDuplicates(["owner", "view", "position"]).drop("view")
+    return materialize(windows.withColumnsRenamed({"owner": "item", "position": "place", "slots": "pattern"}))
+
+
+def _matched(found: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """Join windows of documents to all the ``known`` rows about them, of which there are ``count`` at most."""
+    if count <= BROADCAST_ROWS:
+        return found.join(F.broadcast(known), ["hash", "length"])
+    return salted_lookup(materialize(found), known, ["hash", "length"], "owner").where("tokens IS NOT NULL")
+
+
+def _promising(hits: DataFrame, rule: LeakRule) -> DataFrame:
+    """The hits of documents that have enough of them to leak the shortest item with the window, one of ``tokens``.
+
+    No other hit can be part of a leak, so a stem that many items share isn't paired with them all for nothing.
+    """
+    document = Window.partitionBy("owner", "view", "length")
+    added = F.least("length", F.col("position") - F.lag("position").over(document.orderBy("position")))
+    hits = hits.repartition("owner").withColumn("added", added).withColumn("reach", F.sum("added").over(document))
+    return hits.where(f"reach >= least(tokens, {rule.min_tokens})").drop("added", "reach", "tokens")
+
+
+def _in_sound_stretches(pairs: DataFrame) -> DataFrame:
+    """The pairs of windows whose stretch, which runs on in document and item alike, has consistent slots."""
+    alignment = "owner", "item", "view", "shift"
+    in_order = Window.partitionBy(*alignment).orderBy("position")
+    continues = F.lag("position").over(in_order).eqNullSafe(F.col("position") - 1)
+    pairs = pairs.withColumn("shift", F.col("position") - F.col("place"))
+    pairs = pairs.withColumn("start", F.when(~continues, F.col("position")))
+    pairs = pairs.withColumn("start", F.max("start").over(in_order))
+    # A value that last occurred before the stretch began is new to it.
+    within = "transform({}, (back, step) -> IF(back > position + step - start, 0, back))".format
+    consistent = F.expr(f"{within('pattern')} = {within('slots')}")
+    stretch = Window.partitionBy(*alignment, "start")
+    return pairs.withColumn("sound", F.bool_and(consistent).over(stretch)).where("sound")
+
+
+def _covered(position: str) -> Column:
+    """The number of tokens that lie in any of a group's windows."""
+    return F.size(F.array_distinct(F.flatten(F.collect_set(F.expr(f"sequence({position}, {position} + length - 1)")))))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
     The columns are ``identity``, ``item_id``, ``matched_tokens`` and ``verbatim``, which is false if any
-    matched slot was changed. A window that several items share is credited to the shortest of them, so
-    the join yields at most one row per window of a document. Repeated rows are one document.
+    matched slot was changed. A window counts for every item that has it, so an item's leaks don't depend
+    on the rest of the benchmark. Repeated rows are one document.
     """
     known = _benchmark_windows(benchmark, rule)
-    count, lengths = known.agg(F.zeroifnull(F.sum(F.size("patterns"))), F.collect_set("length")).first()
+    count, lengths = known.agg(F.count("*"), F.collect_set("length")).first()
     found = _template_windows(identified(docs).toDF("owner", "text"), lengths, Screen.of(known, count))
-    # Stretches are measured by counting windows, and a flood of one row must collapse before it is shuffled.
-    found = found.dropDuplicates(["owner", "view", "length", "position"])
-    if count <= BROADCAST_ROWS:
-        hits = found.join(F.broadcast(known), ["hash", "length"])
-    else:
-        hits = salted_lookup(materialize(found), known, ["hash", "length"], "owner").where("witness IS NOT NULL")
-
-    in_order = Window.partitionBy("owner", "view", "length").orderBy("position")
-    continues = F.lag("position").over(in_order).eqNullSafe(F.col("position") - 1)
-    hits = hits.repartition("owner").withColumn("start", F.when(~continues, F.col("position")))
-    hits = hits.withColumn("start", F.max("start").over(in_order))
-    # A value that last occurred before the stretch began is new to it.
-    within = "transform({}, (back, step) -> IF(back > position + step - start, 0, back))".format
-    consistent = F.expr(f"exists(patterns, pattern -> {within('pattern')} = {within('slots')})")
-    stretch = Window.partitionBy("owner", "view", "length", "start")
-    measures = {"sound": F.bool_and(consistent).over(stretch), "run": F.count("*").over(stretch) + F.col("length") - 1}
-    hits = hits.withColumns(measures).where("sound")
-
-    span = F.expr("sequence(witness.position, witness.position + length - 1)")
-    covered = F.greatest(F.size(F.array_distinct(F.flatten(F.collect_set(span)))), F.max("run")).alias("covered")
-    views = hits.groupBy("owner", "witness.item_id", "witness.tokens", "view").agg(covered)
+    # Stretches are followed window by window, and a flood of one row must collapse before it is shuffled.
+    found = found.drop("tokens").dropDuplicates(["owner", "view", "length", "position"])
+    shortest = known.groupBy("hash", "length").agg(F.min("tokens").alias("tokens"))
+    hits = _promising(_matched(found, shortest, count), rule)
+    pairs = _in_sound_stretches(_matched(hits, known, count))
+
+    # A passage that one text repeats counts no more often than the other has it.
+    covered = F.least(_covered("place"), _covered("position")).alias("covered")
+    views = pairs.groupBy("owner", "item", "tokens", "view").agg(covered)
     views = views.where(f"covered >= least(tokens, {rule.min_tokens})")
     verbatim = F.expr("min_by(view, struct(-covered, view)) = 0").alias("verbatim")
     matched = F.max("covered").alias("matched_tokens")
-    return views.groupBy(F.col("owner").alias("identity"), "item_id").agg(matched, verbatim)
+    return views.groupBy(F.col("owner").alias("identity"), "item.item_id").agg(matched, verbatim)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
