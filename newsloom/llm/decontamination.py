@@ -60,7 +60,8 @@ class LeakRule:
     """A document leaks an item if its matching windows cover ``min_tokens`` of it, or all of a shorter one.
 
     An item shorter than a ``window`` is matched whole. One under ``min_item_tokens`` is too common a
-    phrase to tell anything, and is ignored.
+    phrase to tell anything, and is ignored. So is a matched stretch with fewer than `MIN_LITERAL_WORDS`
+    words besides its slots, as any list of numbers would match any other.
     """
 
     window: int = 8
@@ -115,7 +116,8 @@ def _template_windows(texts: DataFrame, lengths: Sequence[int], screen: Screen |
     """The windows of rows of ``owner`` and ``text`` in all views, as far as they pass the screen.
 
     Each has its ``view``, ``position``, ``length`` and ``hash``, the ``tokens`` of its whole text, and as
-    ``slots`` the distance from each token to the last slot with its value, or 0.
+    ``slots`` the distance from each token to the last slot with its value, or 0. ``literals_before`` and
+    ``literals_through`` count the text's words that aren't slots, up to the window's start and its end.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +129,7 @@ def _template_windows(texts: DataFrame, lengths: Sequence[int], screen: Screen |
                     yield pa.record_batch({"owner": chunk["owner"].take(text), **columns})
 
     columns = "view long, position long, length long, hash long, tokens long, slots array<long>"
+    columns += ", literals_before long, literals_through long"
     return in_small_batches(texts).mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
 
 
@@ -134,8 +137,8 @@ def _windows_in_view(
     tokens: np.ndarray, offsets: np.ndarray, view: int, lengths: Sequence[int], screen: Screen | None
 ) -> Iterator[tuple[np.ndarray, dict]]:
     template = tokens[VIEWS[view]].copy()
-    is_slot = template != tokens["verbatim"]
-    distances = _distances_back(tokens["verbatim"], np.flatnonzero(is_slot))
+    slot_places = np.flatnonzero(template != tokens["verbatim"])
+    distances = _distances_back(tokens["verbatim"], slot_places)
     hashes = np.full(len(template) + 1, view + 1, np.uint64)
     for length in range(1, min(max(lengths, default=0), len(template)) + 1):
         hashes = hashes[:-1]
@@ -144,14 +147,26 @@ def _windows_in_view(
         if length not in lengths:
             continue
         starts = np.arange(len(hashes)) if screen is None else screen.passing(hashes.view(np.int64))
+        starts = starts[starts + length <= offsets[np.searchsorted(offsets, starts, "right")]]
+        starts = _in_worded_runs(starts, length, slot_places)
         text, spans = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
-        worded = (~is_slot[spans]).sum(axis=1) >= min(length, MIN_LITERAL_WORDS)
-        usable = worded & (starts + length <= offsets[text + 1])
-        starts, text, spans = starts[usable], text[usable], spans[usable]
         slots = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * length, distances[spans].ravel())
         place = {"view": np.full(len(starts), view), "position": starts - offsets[text]}
         shape = {"length": np.full(len(starts), length), "hash": hashes[starts].view(np.int64)}
-        yield text, {**place, **shape, "tokens": np.diff(offsets)[text], "slots": slots}
+        before, through = (_literals(offsets[text], stops, slot_places) for stops in (starts, starts + length))
+        literals = {"literals_before": before, "literals_through": through}
+        yield text, {**place, **shape, "tokens": np.diff(offsets)[text], "slots": slots, **literals}
+
+
+def _literals(starts: np.ndarray, stops: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return stops - starts - (np.searchsorted(slots, stops) - np.searchsorted(slots, starts))
+
+
+def _in_worded_runs(starts: np.ndarray, length: int, slots: np.ndarray) -> np.ndarray:
+    """The windows whose run of neighbours has enough literal words. No stretch within another run can have them."""
+    first, last = np.diff(starts, prepend=-2) != 1, np.diff(starts, append=-2) != 1
+    worded = _literals(starts[first], starts[last] + length, slots) >= min(length, MIN_LITERAL_WORDS)
+    return starts[worded[np.cumsum(first) - 1]]
 
 
 def _distances_back(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -167,7 +182,7 @@ def _benchmark_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("owner"), or_empty())
     windows = _template_windows(items, range(min(rule.min_item_tokens, rule.window), rule.window + 1), None)
     windows = windows.where(f"length = least(tokens, {rule.window}) AND tokens >= {rule.min_item_tokens}")
-    windows = windows.dropDuplicates(["owner", "view", "position"]).drop("view")
+    windows = windows.dropDuplicates(["owner", "view", "position"]).drop("view", "literals_before", "literals_through")
     return materialize(windows.withColumnsRenamed({"owner": "item", "position": "place", "slots": "pattern"}))
 
 
@@ -190,7 +205,7 @@ def _promising(hits: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _in_sound_stretches(pairs: DataFrame) -> DataFrame:
-    """The pairs of windows whose stretch, which runs on in document and item alike, has consistent slots."""
+    """The pairs whose stretch, unbroken in document and item alike, has consistent slots and enough literal words."""
     alignment = "owner", "item", "view", "shift"
     in_order = Window.partitionBy(*alignment).orderBy("position")
     continues = F.lag("position").over(in_order).eqNullSafe(F.col("position") - 1)
@@ -201,7 +216,9 @@ def _in_sound_stretches(pairs: DataFrame) -> DataFrame:
     within = "transform({}, (back, step) -> IF(back > position + step - start, 0, back))".format
     consistent = F.expr(f"{within('pattern')} = {within('slots')}")
     stretch = Window.partitionBy(*alignment, "start")
-    return pairs.withColumn("sound", F.bool_and(consistent).over(stretch)).where("sound")
+    literals = F.max("literals_through").over(stretch) - F.min("literals_before").over(stretch)
+    worded = literals >= F.least("length", F.lit(MIN_LITERAL_WORDS))
+    return pairs.withColumn("sound", F.bool_and(consistent).over(stretch) & worded).where("sound")
 
 
 def _covered(position: str) -> Column:
