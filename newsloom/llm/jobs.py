@@ -55,11 +55,11 @@ def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in eight shards of equal bytes, with a checksum of its text."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    docs = docs.withColumn("text_crc32", F.crc32(or_empty().cast("binary")))
+    """Every document's place in eight shards of equal bytes, with a checksum of the text that arrives there."""
+    placed = assign_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"), SHARDS)
+    placed = placed.withColumn("text_crc32", F.crc32(or_empty().cast("binary")))
     columns = "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
-    return assign_shards(docs, SHARDS).selectExpr(*columns)
+    return placed.selectExpr(*columns)
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shards by their balance, their order and their plan."""
 
 import re
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -27,6 +28,15 @@ def test_sample_documents(spark):
     assert shard_sizes(rows) == pytest.approx(dict.fromkeys(range(8), sum(sizes.values()) / 8), abs=max(sizes.values()))
 
 
+def test_checksums_are_those_of_the_texts_that_reach_the_shards(spark, monkeypatch):
+    def altering(docs, shards):
+        return sharding.assign_shards(docs, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(jobs, "assign_shards", altering)
+    expected = {doc["doc_id"]: zlib.crc32(f"{doc['text']}!".encode()) for doc in read_rows(sample_dir(), "documents")}
+    assert keyed(jobs.shard_plan(spark, sample_dir()), "doc_id", "text_crc32") == expected
+
+
 def test_a_flood_of_one_text_is_split_over_shards(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'the same text', string(id)) AS text")
     sizes = shard_sizes(rows_of(sharding.assign_shards(docs, 8)))
