@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.learning import embedding, same_event, text_models
 from newsloom.plans import (
+    backtest,
     calibration,
     cycle,
     diagnostics,
@@ -24,20 +25,22 @@ from newsloom.plans import (
     neighbours,
     publishing,
     ranking,
+    site,
     sitemap,
+    thresholds,
     triage,
     vectors,
     writes,
 )
 from newsloom.session import build_session
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.streaming import articles, monitoring, repeats
+from newsloom.streaming import articles, feeds, monitoring, repeats
 from newsloom.streaming.runner import Pace
 
 MODULES = (
     *(cycle, ingest, keywords, triage, models, duplicates, neighbours, calibration, ranking, publishing),
-    *(vectors, editorial, writes, lifecycle, sitemap, diagnostics),
-    *(articles, repeats, monitoring),
+    *(vectors, thresholds, backtest, editorial, writes, lifecycle, site, sitemap, diagnostics),
+    *(feeds, articles, repeats, monitoring),
     *(embedding, text_models, same_event),
 )
 
@@ -127,7 +130,7 @@ def _like(example: object, text: str) -> object:
     if isinstance(example, tuple):
         return tuple(_like(example[0], part.strip()) for part in text.split(",") if part.strip())
     try:
-        return text if example is None else type(example)(text)
+        return text if example is None else (float if isinstance(example, float) else type(example))(text)
     except (ValueError, ArithmeticError):
         raise argparse.ArgumentTypeError(f"{text!r} is not a value like {example}") from None
 

@@ -1,12 +1,15 @@
 """Small file operations on whatever file system the cluster uses, and shared scratch space."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = 1 << 30
 
+_CHOOSING_ROOT = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -56,13 +59,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if shared and not (current and current.startswith(qualified(spark, shared))):
-        context.setCheckpointDir(shared)
-    elif current is None:
-        if context.master.split("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
+    with _CHOOSING_ROOT:
+        shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if shared and not (current and current.startswith(qualified(spark, shared))):
+            context.setCheckpointDir(shared)
+        elif current is None:
+            if context.master.split("[")[0] != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
     return context.getCheckpointDir()
 
 
@@ -81,11 +85,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_by(rows: DataFrame, column: str) -> DataFrame:
+    """Compute rows once into shared Parquet folders by a column, so that a filter on it reads only its own."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a few small files before costly per-row work. Large inputs stay put."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     located = (_locate(spark, getattr(spark._jvm, "java.net.URI")(file)) for file in files)

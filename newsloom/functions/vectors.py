@@ -1,6 +1,7 @@
 """Embeddings as Spark expressions: validity, parsing, length and cosine."""
 
 import math
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 NUMBER_LIST = r"\A\s*\[([-+0-9.eE,\s]*)\]\s*\z"
 
+# What precedes the compressed 8-bit codes of a vector: the value of one step, and the coding error.
+CODE_HEADER = "<fd"
+
 
 def is_finite(vector: Column | str, dimensions: int) -> Column:
     """Whether a vector has exactly ``dimensions`` values, none of them null, NaN or infinite."""
@@ -45,9 +49,10 @@ def norm(vector: Column | str) -> Column:
 
 def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Arrow lists or `packed` vectors as the rows of a matrix; one that isn't finite becomes all zeros."""
-    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+    if _is_packed(vectors):
         sized = vectors.is_valid().to_numpy(zero_copy_only=False)
-        values = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), np.float32)
+        codec = pa.Codec("zstd")
+        values = np.array([_unpacked(data, dimensions, codec) for data in vectors.drop_null().to_pylist()])
     else:
         sized = vectors.value_lengths().to_numpy(zero_copy_only=False) == dimensions
         values = (vectors if sized.all() else vectors.filter(sized)).flatten().to_numpy(zero_copy_only=False)
@@ -67,15 +72,73 @@ def slices(length: int) -> Iterator[slice]:
     return (slice(start, start + 128) for start in range(0, length, 128))
 
 
-def packed(vector: Column | str, dimensions: int) -> Column:
-    """A usable vector as its bytes, else null. Spark hands bytes to Python far faster than array elements."""
+def packed(vector: Column | str, dimensions: int, tolerance: float = 0) -> Column:
+    """A usable vector as bytes, else null. Spark hands bytes to Python far faster than array elements.
+
+    They are 8-bit codes, under a quarter of the size, if the vector's coding error is at most ``tolerance``, and
+    otherwise its floats. So by default nothing is lost, and only vectors that were quantized already shrink.
+    """
 
     @F.arrow_udf("binary")
-    def pack(vectors: pa.Array) -> pa.Array:
-        rows = (row for part in slices(len(vectors)) for row in as_matrix(vectors[part], dimensions))
-        return pa.array((row.tobytes() if row.any() else None for row in rows), pa.binary(), size=len(vectors))
+    def packed_vectors(vectors: pa.Array) -> pa.Array:
+        return pack(vectors, dimensions, tolerance)
+
+    return packed_vectors(vector)
+
+
+def pack(vectors: pa.Array, dimensions: int, tolerance: float = 0) -> pa.Array:
+    """`packed`, within a task."""
+    codec, rows = pa.Codec("zstd", 1), []
+    for part in slices(len(vectors)):
+        matrix = as_matrix(vectors[part], dimensions)
+        for row, codes, step, error in zip(matrix, *_quantized(matrix)):
+            forms = [row.tobytes()]
+            if error <= tolerance:
+                forms.append(struct.pack(CODE_HEADER, step, error) + codec.compress(codes, asbytes=True))
+            rows.append(None if math.isnan(error) else min(forms, key=len))
+    return pa.array(rows, pa.binary())
+
+
+def coding_errors(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """For each `packed` vector, how far at most the direction of its codes lies from its own; 0 if it is exact.
 
-    return pack(vector)
+    The cosine of two decoded vectors is off by no more than the sum of their errors: for directions u and v that
+    became u' and v', u·v - u'·v' = (u - u')·v + u'·(v - v'), and Cauchy-Schwarz bounds both terms.
+    """
+    if not _is_packed(vectors):
+        return np.zeros(len(vectors))
+    coded = (data if data and len(data) != 4 * dimensions else None for data in vectors.to_pylist())
+    return np.array([struct.unpack_from(CODE_HEADER, data)[1] if data else 0.0 for data in coded])
+
+
+def _is_packed(vectors: pa.Array) -> bool:
+    return pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)
+
+
+def _quantized(matrix: np.ndarray) -> tuple[np.ndarray, list[float], list[float]]:
+    """Each row's codes, step and coding error, which is NaN for a row of zeros.
+
+    A step is a power of two, so scaling by it rounds nothing. The directions of x and y lie at most
+    2|x - y| / (|x| + |y|) apart (Dunkl and Williams, 1964).
+    """
+    exponents = np.frexp(np.abs(matrix).max(axis=1).astype(np.float64) / 127)[1]
+    steps = np.ldexp(np.float32(1), exponents.clip(-126, 121))[:, None]
+    codes = np.rint(matrix / steps).clip(-127, 127)
+    decoded = codes * steps
+    errors = np.where(matrix.any(axis=1), 0.0, np.nan)
+    if (rounded := (decoded != matrix).any(axis=1)).any():
+        x, y = matrix[rounded], decoded[rounded]
+        lost, before, after = (np.sqrt(row_dots(rows, rows)) for rows in (x - y, x, y))
+        # The last term covers the rounding of cosines in double precision.
+        errors[rounded] = 2 * lost / (before + after) + 1e-12
+    return codes.astype(np.int8), steps[:, 0].tolist(), errors.tolist()
+
+
+def _unpacked(data: bytes, dimensions: int, codec: pa.Codec) -> np.ndarray:
+    if len(data) == 4 * dimensions:
+        return np.frombuffer(data, np.float32)
+    codes = np.frombuffer(codec.decompress(data[struct.calcsize(CODE_HEADER) :], dimensions, asbytes=True), np.int8)
+    return codes * np.float32(struct.unpack_from(CODE_HEADER, data)[0])
 
 
 def cosine(left: Column | str, right: Column | str, dimensions: int) -> Column:

@@ -1,25 +1,22 @@
-"""Duplicates within a batch of approvals, and between articles and what was published.
+"""Duplicates within a batch of approvals, and between articles and what was published."""
 
-A *batch* is a DataFrame of pool rows with their ``embedding``; see `approved_batch`.
-"""
-
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, measure
 from newsloom.folders import materialize
 from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
-from newsloom.functions.vectors import is_usable, packed
-from newsloom.operators.selection import approved
-from newsloom.relational import lookup, restricted_to, salted_lookup
+from newsloom.functions.vectors import is_usable
+from newsloom.relational import lookup, salted_lookup, with_wide_columns
 from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
-from newsloom.similarity.joins import best_matches, matching_pairs, unordered_pairs
+from newsloom.similarity.joins import MatchTargets, best_matches, matching_pairs, pairs_by_codes
 from newsloom.similarity.matching import MatchRule
 
 BROADCAST_TEXTS = 100_000
@@ -28,18 +25,34 @@ BROADCAST_TEXTS = 100_000
 HEADLINES_PER_VECTOR = 4
 
 
-def approved_batch(pool: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """The approved articles, each with its ``embedding`` or null."""
-    vectors = restricted_to(embeddings.select("news_id", "embedding"), approved(pool), "news_id")
-    # Knowing that the key is unique, Spark drops the join from plans that don't use the vector. The hint
-    # rules out a broadcast, for which it would take a vector to be as small as a single number.
-    return approved(pool).join(vectors.dropDuplicates(["news_id"]).hint("merge"), "news_id", "left")
+@dataclass(frozen=True)
+class Batch:
+    """Pool rows that are to be compared, the table of their vectors, and the ``size`` of what is sent to meet it."""
+
+    articles: DataFrame
+    embeddings: DataFrame
+    size: Size
+
+    @classmethod
+    def of(cls, articles: DataFrame, embeddings: DataFrame) -> "Batch":
+        size = measure(articles.selectExpr("news_id", "headline_original", "relevance_score", "created_at"))
+        return cls(articles, embeddings.selectExpr("news_id", "embedding"), size)
 
+    def without(self, others: DataFrame) -> "Batch":
+        """The batch without some of its articles. Its size stays, as an upper bound."""
+        ids = self.size.send(others.select("news_id"))
+        return replace(self, articles=self.articles.join(ids, "news_id", "left_anti"))
 
-def for_several_passes(batch: DataFrame, settings: Settings) -> DataFrame:
-    """What comparisons need of a batch, stored once with its vectors packed, so that they aren't joined again."""
-    vectors = packed("embedding", settings.dimensions).alias("embedding")
-    return materialize(batch.select("news_id", "headline_original", "relevance_score", "created_at", vectors))
+    def with_vectors(self, *columns: str) -> DataFrame:
+        """Each article's id, headline and ``embedding`` or null, and a few more narrow columns given in SQL."""
+        narrow = self.articles.selectExpr("news_id", "headline_original", *columns)
+        return with_wide_columns(narrow, self.embeddings, "news_id", self.size)
+
+    def comparable(self) -> DataFrame:
+        return comparable(self.with_vectors(), "headline_original")
+
+    def comparable_at_slot(self) -> DataFrame:
+        return comparable(self.with_vectors("unix_micros(slot) AS at"), "headline_original", "at")
 
 
 def comparable(articles: DataFrame, headline: str, *extra: Column | str) -> DataFrame:
@@ -78,27 +91,27 @@ def zone(settings: Settings) -> Column:
     )
 
 
-def similar_pairs(batch: DataFrame, settings: Settings) -> DataFrame:
-    return unordered_pairs(comparable(batch, "headline_original"), sure_match(settings))
+def similar_pairs(batch: Batch, settings: Settings) -> DataFrame:
+    return pairs_by_codes(batch.comparable(), sure_match(settings), batch.size.rows)
 
 
-def batch_duplicates(batch: DataFrame, settings: Settings, per_slot: bool = False) -> DataFrame:
+def batch_duplicates(batch: Batch, settings: Settings, per_slot: bool = False) -> DataFrame:
     """Articles that match a better article which is itself kept, with the best such as ``keeper_id``."""
     # Rows are kept in the order of their ids, so each id gets a prefix that sorts by score and then by age.
-    shortfall = F.expr("int(99999 - relevance_score * 100)")
-    ranked_id = F.format_string("%06d%016x %s", shortfall, F.unix_micros("created_at") + 2**62, "news_id")
-    groups = [F.unix_micros("slot").alias("group")] if per_slot else []
-    rows = comparable(batch.withColumn("news_id", ranked_id), "headline_original", *groups)
-    return dropped_rows(rows, sure_match(settings)).selectExpr(
+    shortfall, age = "int(99999 - relevance_score * 100)", f"unix_micros(created_at) + {2**62}"
+    rows = batch.with_vectors("relevance_score", "created_at", *["slot"] * per_slot)
+    rows = rows.withColumn("news_id", F.expr(f"format_string('%06d%016x %s', {shortfall}, {age}, news_id)"))
+    rows = comparable(rows, "headline_original", *[F.expr("unix_micros(slot) AS group")] * per_slot)
+    return dropped_rows(rows, sure_match(settings), batch.size.rows).selectExpr(
         "split(id, ' ', 2)[1] AS news_id", "split(keeper, ' ', 2)[1] AS keeper_id"
     )
 
 
-def stories(batch: DataFrame, settings: Settings) -> DataFrame:
+def stories(batch: Batch, settings: Settings) -> DataFrame:
     """Each article with the story that chains of sure matches put it in."""
-    components = match_components(comparable(batch, "headline_original"), sure_match(settings))
+    components = match_components(batch.comparable(), sure_match(settings), count=batch.size.rows)
     members = materialize(
-        batch.join(components.toDF("news_id", "component"), "news_id", "left").selectExpr(
+        batch.articles.join(batch.size.send(components.toDF("news_id", "component")), "news_id", "left").selectExpr(
             "news_id", "source_name", "created_at", "relevance_score", "nvl(component, news_id) AS story"
         )
     )
@@ -117,25 +130,26 @@ def visible_history(published: DataFrame) -> DataFrame:
     return published.where("publication_status = 'published' AND embedding IS NOT NULL")
 
 
-def recent_history(published: DataFrame, settings: Settings) -> DataFrame:
-    return visible_history(published).where(F.col("published_at") >= settings.as_of - settings.window)
+def recent_publications(published: DataFrame, settings: Settings) -> MatchTargets:
+    """What the duplicate check sees of the window before the run, ready to be compared with."""
+    window = published.where(F.col("published_at") >= settings.as_of - settings.window)
+    size = measure(window.selectExpr("news_id", "headline"))
+    return MatchTargets(comparable(visible_history(window), "headline"), size, possible_match(settings))
 
 
-def recent_matches(batch: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
-    """Each article's strongest match among the publications within the window before the run, if any."""
-    articles = comparable(batch, "headline_original")
-    history = comparable(recent_history(published, settings), "headline")
-    return zoned(best_matches(articles, history, possible_match(settings)), settings)
+def recent_matches(batch: Batch, recent: MatchTargets, settings: Settings) -> DataFrame:
+    """Each article's strongest match among the `recent_publications`, if any."""
+    return zoned(recent.best_for(batch.comparable()), settings)
 
 
-def slot_matches(batch: DataFrame, published: DataFrame, settings: Settings, k: int = 1) -> DataFrame:
+def slot_matches(batch: Batch, published: DataFrame, settings: Settings, k: int = 1) -> DataFrame:
     """Each article's ``k`` strongest matches among the publications within the window before its ``slot``."""
-    first, last = batch.selectExpr("unix_micros(min(slot))", "unix_micros(max(slot))").collect()[0]
+    first, last = batch.articles.selectExpr("unix_micros(min(slot))", "unix_micros(max(slot))").collect()[0]
     reach = (plus(F.timestamp_micros(F.lit(first or 0)), -settings.window), F.timestamp_micros(F.lit(last or 0)))
     history = visible_history(published).where(F.col("published_at").between(*reach))
-    articles = comparable(batch, "headline_original", F.expr("unix_micros(slot) AS at"))
     earlier = comparable(history, "headline", F.expr("unix_micros(published_at) AS at"))
-    return zoned(best_matches(articles, earlier, possible_match(settings, window=settings.window), k), settings)
+    rule = possible_match(settings, window=settings.window)
+    return zoned(best_matches(batch.comparable_at_slot(), earlier, rule, k), settings)
 
 
 def zoned(matches: DataFrame, settings: Settings) -> DataFrame:
@@ -155,10 +169,10 @@ def with_candidate_texts(matches: DataFrame, published: DataFrame, settings: Set
     return lookup(matches, texts, "dup_news_id", "news_id", BROADCAST_TEXTS)
 
 
-def gray_pairs(batch: DataFrame, matches: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
+def gray_pairs(articles: DataFrame, matches: DataFrame, published: DataFrame, settings: Settings) -> DataFrame:
     """The matches that a judge has to settle, with the texts of both articles."""
     pairs = with_candidate_texts(matches.where("zone = 'gray'"), published, settings)
-    return pairs.join(batch.select("news_id", "headline_original", "summary_original"), "news_id")
+    return pairs.join(articles.select("news_id", "headline_original", "summary_original"), "news_id")
 
 
 def same_event_verdicts(replies: DataFrame) -> DataFrame:

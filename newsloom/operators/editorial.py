@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, measure
 from newsloom.folders import spread
 from newsloom.functions import markup, strict_json, text
 from newsloom.operators import replies as model_replies
 from newsloom.operators.requests import summary_text
-from newsloom.relational import broadcast_if_few, restricted_to, stamped
+from newsloom.relational import restricted_to, stamped
 from newsloom.settings import CATEGORIES
 
 SUMMARY_MIN, SUMMARY_MAX = 1000, 1500
@@ -31,6 +32,7 @@ IMPLICATIONS = {
 GENERAL_IMPLICATION = "O caso pode indicar novos desdobramentos para as empresas envolvidas."
 
 FRONT_MATTER = ("news_id", "headline", "summary", "category", "slug", "source_name", "source_url", "image_url")
+LONGEST_SLUG = 200
 WELL_FORMED_SLUG = r"\A[a-z0-9]++(?:-[a-z0-9]++)*+\z"
 
 
@@ -52,9 +54,9 @@ def extract_pages(latest: DataFrame) -> DataFrame:
     )
 
 
-def with_pages(articles: DataFrame, pages: DataFrame) -> DataFrame:
+def with_pages(articles: DataFrame, pages: DataFrame, size: Size | None = None) -> DataFrame:
     """Add each article's ``body_text`` and prefer its page's image. Other articles' pages aren't parsed."""
-    extracted = extract_pages(restricted_to(latest_pages(pages), articles, "news_id"))
+    extracted = extract_pages(restricted_to(latest_pages(pages), articles, "news_id", size))
     found = extracted.selectExpr("news_id", "body_text", "image_url AS page_image")
     joined = articles.join(found, "news_id", "left")
     return joined.withColumn("image_url", F.coalesce("page_image", "image_url")).drop("page_image")
@@ -136,30 +138,34 @@ def audit_summaries(articles: DataFrame) -> DataFrame:
     return measured.withColumn("passes", F.expr("(length_ok AND hedged AND unsupported_numbers = 0) IS TRUE"))
 
 
-def free_slugs(articles: DataFrame, published: DataFrame) -> DataFrame:
-    """For each article's ``news_id``, a ``slug`` that no other article has.
+def free_slugs(articles: DataFrame, published: DataFrame, size: Size) -> DataFrame:
+    """For each article's ``news_id``, a ``slug`` that no other article has. ``size`` is that of the ids.
 
     An article published before keeps its slug if that is well formed, so its address stays valid. Otherwise
     the slug is the headline with part of the id's hash, or with all of it in the rare case of a clash.
     """
-    sent, digest = broadcast_if_few(articles), F.sha2("news_id", 256)
-    own = published.join(sent(articles.select("news_id")), "news_id", "left_semi")
-    well_formed = F.col("slug").rlike(WELL_FORMED_SLUG) & (F.length("slug") <= 200)
+    size = size._replace(bytes=size.bytes + LONGEST_SLUG * size.rows)
+    own, sent, digest = restricted_to(published, articles, "news_id", size), size.send, F.sha2("news_id", 256)
+    well_formed = F.col("slug").rlike(WELL_FORMED_SLUG) & (F.length("slug") <= LONGEST_SLUG)
     proposed = (
         articles.select("news_id", text.null_if_empty(markup.slugify("headline_original", 60)).alias("stem"))
         .join(sent(own.select("news_id", F.when(well_formed, F.col("slug")).alias("slug"))), "news_id", "left")
         .withColumn("slug", F.coalesce("slug", F.concat_ws("-", "stem", F.substring(digest, 1, 20))))
     )
-    rivals = published.join(sent(proposed.select("slug")), "slug", "left_semi")
+    rivals = restricted_to(published, proposed, "slug", size)
     holders = rivals.groupBy("slug").agg(F.expr("array(min(news_id), max(news_id)) AS holders"))
     clashes = F.expr("holders != array(news_id, news_id)")
     slug = F.when(clashes, F.concat_ws("-", "stem", digest)).otherwise(F.col("slug"))
     return sent(proposed.join(sent(holders), "slug", "left").select("news_id", slug.alias("slug")))
 
 
-def documents(articles: DataFrame, replies: DataFrame, pages: DataFrame, published: DataFrame) -> DataFrame:
+def documents(
+    articles: DataFrame, replies: DataFrame, pages: DataFrame, published: DataFrame, size: Size | None = None
+) -> DataFrame:
     """Articles with their editorial columns, ``slug``, ``file_path`` and Markdown ``content``."""
-    complete = with_summaries(with_pages(articles, pages), replies).join(free_slugs(articles, published), "news_id")
+    size = size or measure(articles.select("news_id"))
+    complete = with_summaries(with_pages(articles, pages, size), replies)
+    complete = complete.join(free_slugs(articles, published, size), "news_id")
     folder = F.coalesce(text.null_if_empty(markup.slugify("category", 60)), F.lit("geral"))
     content = F.concat(markup.front_matter({name: F.col(name) for name in FRONT_MATTER}), text.or_empty("summary_full"))
     return complete.withColumns({"file_path": F.format_string("news/%s/%s.md", folder, "slug"), "content": content})

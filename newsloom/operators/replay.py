@@ -1,58 +1,75 @@
 """Deciding consecutive slots of a backlog, where each slot's winners are history for the next.
 
 Only the winners carry over, and there are few. So the heavy comparisons, within each slot and against the
-stored publications, are made for all slots at once. What is left per slot is one pass against the winners.
+stored publications, are made for all slots at once. What is left per slot is one pass over its own articles.
 """
 
 import json
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.folders import materialize
+from newsloom.folders import materialize, stored_by
+from newsloom.functions.vectors import packed
 from newsloom.operators import duplicates, selection
+from newsloom.operators.duplicates import Batch
 from newsloom.settings import Settings
 from newsloom.similarity.joins import best_match_among_few
 
 WINNER_COLUMNS = ("id", "title", "vector", "at", "has_embedding")
 
+# Gives the ``verdicts`` on a slot's doubtful matches, and the ``request`` that each answers, by ``news_id``.
+SlotJudge = Callable[[DataFrame, int], DataFrame]
+
 
 class Replay:
-    """The state of a replay over a batch that has ``slot``, ``tier`` and ``verdicts``.
+    """The state of a replay over a batch whose articles have a ``slot``.
 
-    It holds ``picks`` winners per slot in memory, so a long backlog is replayed a few weeks at a time.
+    ``standings`` has what ranks each article, and its stored ``verdicts``; a ``judge`` takes the place of those.
+    The replay holds ``picks`` winners per slot in memory, so a long backlog is replayed a few weeks at a time.
     """
 
-    def __init__(self, batch: DataFrame, published: DataFrame, slot_count: int, settings: Settings):
-        self.settings = settings
-        self.rows = materialize(_compared(materialize(batch.drop("raw_content")), published, slot_count, settings))
+    def __init__(
+        self,
+        batch: Batch,
+        standings: DataFrame,
+        published: DataFrame,
+        slot_count: int,
+        settings: Settings,
+        judge: SlotJudge | None = None,
+    ):
+        self.settings, self.judge = settings, judge
+        self.rows = stored_by(_compared(batch, standings, published, slot_count, settings), "at")
         self.winners: list[pa.Table] = []
 
-    def decide_slot(self, slot_micros: int) -> DataFrame:
-        """The outcomes of the next slot's articles."""
-        checked = materialize(self._checked(self.rows.where(f"at = {slot_micros}")))
+    def decide_slot(self, slot_micros: int) -> tuple[DataFrame, list[str]]:
+        """The outcomes of the next slot's articles, and the ids of its winners."""
+        matched = materialize(self._matched(self.rows.where(f"at = {slot_micros}")))
+        if self.judge:
+            doubtful = matched.where("keeper_id IS NULL").select("news_id", "dup_news_id", "sim", "trgm", "zone")
+            matched = matched.drop("verdicts").join(self.judge(doubtful, slot_micros), "news_id", "left")
+        checked = duplicates.resolve(matched)
         ranked = selection.publishable(checked, self.settings).orderBy(*selection.best_first())
-        picks = ranked.limit(self.settings.picks)
-        self.winners.append(picks.select(*WINNER_COLUMNS).toArrow())
-        ids = F.lit(self.winners[-1]["id"].to_pylist()).cast("array<string>")
-        places = checked.sparkSession.tvf.posexplode(ids).selectExpr("col AS news_id", "pos + 1 AS place")
-        return selection.outcomes(checked, places, self.settings)
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """Add each row's best match and ``is_dup``, given the winners of the slots before its own."""
-        best = F.array_min("stored")
+        self.winners.append(ranked.limit(self.settings.picks).selectExpr(*WINNER_COLUMNS).toArrow())
+        ids = self.winners[-1]["id"].to_pylist()
+        placed = checked.withColumn("place", F.nullifzero(F.array_position(F.lit(ids), F.col("news_id"))))
+        return selection.outcomes(placed, self.settings, *(["request"] if self.judge else [])), ids
+
+    def _matched(self, rows: DataFrame) -> DataFrame:
+        """Add each row's best match and its ``zone``, given the winners of the slots before its own."""
+        best = "array_min(stored)"
         if any(map(len, self.winners)):
             winners = pa.concat_tables(self.winners, promote_options="default")
-            slots = dict(zip(winners["id"].to_pylist(), winners["at"].to_pylist()))
-            won_at = F.from_json(F.lit(json.dumps(slots)), "map<string,bigint>")
-            rows = rows.withColumns({"won_at": won_at, "won": self._best_winner(winners)})
-            not_replaced = "filter(stored, match -> (try_element_at(won_at, match.dup_news_id) < at) IS NOT TRUE)"
+            replaced = F.from_json(F.lit(json.dumps(winners["id"].to_pylist())), "array<string>")
+            rows = rows.withColumns({"replaced": replaced, "won": self._best_winner(winners)})
+            still_stored = "filter(stored, match -> NOT array_contains(replaced, match.dup_news_id))"
             winner = "struct(-won.strength AS weakness, won.match_id AS dup_news_id, won.sim, won.trgm)"
-            best = F.expr(f"least(array_min({not_replaced}), if(won.match_id IS NULL, NULL, {winner}))")
-        matched = rows.withColumn("best", best).select("*", "best.*")
-        return duplicates.resolve(matched.withColumn("zone", duplicates.zone(self.settings)))
+            best = f"least(array_min({still_stored}), if(won.match_id IS NULL, NULL, {winner}))"
+        matched = rows.selectExpr("*", f"{best} AS best").selectExpr(*self.rows.drop("stored").columns, "best.*")
+        return matched.withColumn("zone", duplicates.zone(self.settings))
 
     def _best_winner(self, winners: pa.Table) -> Column:
         visible = winners.filter(winners["has_embedding"])
@@ -62,18 +79,28 @@ class Replay:
         return best_match_among_few(history, rule)
 
 
-def _compared(batch: DataFrame, published: DataFrame, slot_count: int, settings: Settings) -> DataFrame:
-    """The batch with each article's ``keeper_id`` within its slot, or else its best ``stored`` matches."""
+def with_winner_flag(decisions: DataFrame) -> DataFrame:
+    """Add ``match_is_winner`` to a replay's decisions: whether the match won an earlier slot; null without one."""
+    # There are ``picks`` winners per weekday, however many articles there are.
+    wins = F.broadcast(decisions.where("place IS NOT NULL").selectExpr("news_id AS match_id", "slot AS won_at"))
+    is_winner = F.expr("if(match_id IS NULL, NULL, (won_at < slot) IS TRUE)")
+    return decisions.join(wins, "match_id", "left").withColumn("match_is_winner", is_winner).drop("won_at")
+
+
+def _compared(batch: Batch, standings: DataFrame, published: DataFrame, slots: int, settings: Settings) -> DataFrame:
+    """Each article's standing with its ``keeper_id`` in its slot, or else its vector and best ``stored`` matches."""
     dropped = materialize(duplicates.batch_duplicates(batch, settings, per_slot=True))
+    survivors = batch.without(dropped)
     # A winner replaces its own stored row. Keeping one match more than there can be earlier
     # winners guarantees that the best remaining one is at hand.
-    depth = settings.picks * (slot_count - 1) + 1
     stored = (
-        duplicates.slot_matches(batch.join(dropped, "news_id", "left_anti"), published, settings, k=depth)
+        duplicates.slot_matches(survivors, published, settings, k=settings.picks * (slots - 1) + 1)
         .groupBy("news_id")
         .agg(F.expr("collect_list(struct(-strength AS weakness, dup_news_id, sim, trgm)) AS stored"))
     )
-    details = ("news_id", "slot", "relevance_score", "tier", "created_at", "verdicts")
-    derived = F.expr("unix_micros(slot) AS at"), F.expr("embedding IS NOT NULL AS has_embedding")
-    rows = duplicates.comparable(batch, "headline_original", *details, *derived)
-    return rows.join(dropped, "news_id", "left").join(stored, "news_id", "left")
+    vector = packed("embedding", settings.dimensions).alias("vector")
+    vectors = survivors.with_vectors().select("news_id", vector, F.expr("embedding IS NOT NULL AS has_embedding"))
+    rows = duplicates.titles(standings, "headline_original", *standings.columns, F.expr("unix_micros(slot) AS at"))
+    for facts in (dropped, stored, vectors):
+        rows = rows.join(facts.hint("merge"), "news_id", "left")
+    return rows.drop("headline_original")

@@ -53,9 +53,9 @@ def publishable(checked: DataFrame, settings: Settings) -> DataFrame:
     return above_gate(checked, settings).where("keeper_id IS NULL AND NOT is_dup")
 
 
-def outcomes(checked: DataFrame, picks: DataFrame, settings: Settings) -> DataFrame:
-    """What becomes of each article, given its duplicate checks and the picks."""
-    return checked.join(picks.select("news_id", "place"), "news_id", "left").selectExpr(
+def outcomes(placed: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """What becomes of each article, given its duplicate checks and its ``place`` among the picks, and why."""
+    return placed.selectExpr(
         "news_id",
         "slot",
         f"""CASE WHEN keeper_id IS NOT NULL THEN 'batch_duplicate' WHEN is_dup THEN 'known_duplicate'
@@ -65,6 +65,10 @@ def outcomes(checked: DataFrame, picks: DataFrame, settings: Settings) -> DataFr
         "if(outcome = 'known_duplicate', dup_news_id, NULL) AS dup_news_id",
         "if(outcome = 'known_duplicate', sim, NULL) AS sim",
         "keeper_id",
+        "if(keeper_id IS NULL, zone, NULL) AS zone",
+        "if(keeper_id IS NULL, dup_news_id, NULL) AS match_id",
+        "same_event",
+        *carried,
     )
 
 

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, measure
 from newsloom.functions.times import plus
 from newsloom.operators.lifecycle import live
-from newsloom.relational import broadcast_if_few, stamped, union_all, with_running_max
+from newsloom.relational import restricted_to, stamped, union_all, with_running_max
 from newsloom.settings import Settings
 
 GENERATES = "run_type IN ('sync_on_publish', 'reconcile_expired')"
@@ -28,7 +29,7 @@ def stamp_indexable(urls: DataFrame, column: str, as_of: datetime) -> DataFrame:
     return stamped(indexable(urls, as_of), as_of, **{column: as_of})
 
 
-def register(urls: DataFrame, articles: DataFrame, settings: Settings) -> DataFrame:
+def register(urls: DataFrame, articles: DataFrame, settings: Settings, size: Size | None = None) -> DataFrame:
     """The address rows of live articles, with the ``action`` inserted, updated or refused.
 
     An address is frozen at first publication; only its times follow the article. A new address is refused
@@ -36,10 +37,10 @@ def register(urls: DataFrame, articles: DataFrame, settings: Settings) -> DataFr
     """
     url = F.concat(F.lit(f"{settings.base_url}/noticias/"), "category", F.lit("/"), "slug")
     wanted = live(articles).where("slug IS NOT NULL AND category IS NOT NULL")
-    sent = broadcast_if_few(wanted)
-    taken = urls.join(sent(wanted.select(url.alias("url"))), "url", "left_semi")
-    urls = urls.join(sent(wanted.select("news_id")), "news_id", "left_semi")
-    new = wanted.join(urls, "news_id", "left_anti").select("news_id", url.alias("url"))
+    keys = wanted.select("news_id", url.alias("url"))
+    size = size or measure(keys)
+    taken, urls = (restricted_to(urls, keys, key, size) for key in ("url", "news_id"))
+    new = keys.join(urls, "news_id", "left_anti")
     granted = new.groupBy("url").agg(F.min("news_id").alias("news_id")).join(taken, "url", "left_anti")
 
     times = {

@@ -1,36 +1,32 @@
 """Checking and merging writes that other systems send to the published table, with their values as text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, measure
 from newsloom.folders import spread
 from newsloom.functions.times import parse_iso_8601
 from newsloom.functions.vectors import is_finite, parse_vector
-from newsloom.relational import labels, top_per, union_all
+from newsloom.relational import labels, restricted_to, top_per, union_all
 from newsloom.sources.schemas import TABLES
 
 STATUSES = TABLES["published_news"].allowed["publication_status"]
 CLAIM = ["violation", "value"]
 
-# What `newsloom.relational.broadcast_if_few` gives for a batch. It lets the scans of the ledger and of the
-# published table keep only the rows that the batch names.
-Sending = Callable[[DataFrame], DataFrame]
-
 
-def _named_by(table: DataFrame, batch: DataFrame, key: str | list[str], sent: Sending) -> DataFrame:
-    return table.join(sent(batch.select(key)), key, "left_semi")
+def key_size(writes: DataFrame) -> Size:
+    """The size of a batch's keys, by which scans of the ledger and the published table keep only what it names."""
+    return measure(writes.select("write_id", "news_id", "slug", "source_url"))
 
 
-def unseen(delivered: DataFrame, ledger: DataFrame, sent: Sending) -> DataFrame:
+def unseen(delivered: DataFrame, ledger: DataFrame, size: Size) -> DataFrame:
     """Each write once, unless it has been checked before."""
-    seen = _named_by(ledger, delivered, "write_id", sent)
+    seen = restricted_to(ledger, delivered, "write_id", size)
     return delivered.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")
 
 
 def with_violations(
-    writes: DataFrame, published: DataFrame, ledger: DataFrame, dimensions: int, sent: Sending
+    writes: DataFrame, published: DataFrame, ledger: DataFrame, dimensions: int, size: Size
 ) -> DataFrame:
     """Each `unseen` write with its parsed ``vector`` and the ``violations`` of the rules it breaks, if any.
 
@@ -47,7 +43,7 @@ def with_violations(
         spread(writes)
         .withColumn("vector", parse_vector("embedding"))
         .withColumn("violations", own_faults)
-        .join(_taken_values(writes, published, ledger, sent), "write_id", "left")
+        .join(_taken_values(writes, published, ledger, size), "write_id", "left")
         .withColumn("violations", F.expr("violations || coalesce(taken, array())"))
         .drop("taken")
     )
@@ -58,7 +54,7 @@ def _claims(rows: DataFrame, slug: str, link: str, *extra: str) -> DataFrame:
     return rows.selectExpr(both, "news_id", *extra).where("value IS NOT NULL AND news_id IS NOT NULL")
 
 
-def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame, sent: Sending) -> DataFrame:
+def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame, size: Size) -> DataFrame:
     """Writes whose slug or link another article claimed before them.
 
     A value is free only for the first article to claim it, and only until a second one does. So two claims
@@ -71,7 +67,8 @@ def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame, se
             _claims(ledger, "slug", "source_url"),
             _claims(ledger, "stored_slug", "stored_source_url"),
         ]
-    ).join(sent(wanted.select(CLAIM)), CLAIM, "left_semi")
+    )
+    earlier = restricted_to(earlier, wanted, CLAIM, Size(2 * size.rows, 2 * size.bytes))
     before_all = F.expr("struct(timestamp(NULL) AS sent_at, bigint(NULL) AS write_id)")
     claims = wanted.unionByName(earlier.withColumn("turn", before_all))
     per_article = claims.groupBy(*CLAIM, "news_id").agg(F.min("turn").alias("turn"))
@@ -88,32 +85,32 @@ def _taken_values(writes: DataFrame, published: DataFrame, ledger: DataFrame, se
     return taken.groupBy("turn.write_id").agg(F.array_sort(F.collect_set("violation")).alias("taken"))
 
 
-def ledger_entries(checked: DataFrame, writes: DataFrame, published: DataFrame, sent: Sending) -> DataFrame:
+def ledger_entries(checked: DataFrame, writes: DataFrame, published: DataFrame, size: Size) -> DataFrame:
     """Checked writes with the slug and link that they would displace, which stay reserved for the article.
 
     Only a refused write keeps the text of its vector.
     """
     stored = published.selectExpr("news_id", "slug AS stored_slug", "source_url AS stored_source_url")
     entries = checked.withColumn("embedding", F.expr("if(size(violations) > 0, embedding, NULL)"))
-    return entries.join(sent(_named_by(stored, writes, "news_id", sent)), "news_id", "left")
+    return entries.join(size.send(restricted_to(stored, writes, "news_id", size)), "news_id", "left")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("size(violations) = 0")
 
 
-def merged_rows(entries: DataFrame, ledger: DataFrame, published: DataFrame, sent: Sending) -> DataFrame:
+def merged_rows(entries: DataFrame, ledger: DataFrame, published: DataFrame, size: Size) -> DataFrame:
     """The published rows that result from some of a ledger's entries.
 
     An article's last accepted write sets every column it carries, nulls included. A write that arrives
     after a newer one changes nothing.
     """
-    history = _named_by(accepted(ledger), entries, "news_id", sent).groupBy("news_id").agg(
+    history = restricted_to(accepted(ledger), entries, "news_id", size).groupBy("news_id").agg(
         F.expr("max(struct(sent_at, write_id)).write_id AS write_id"), F.expr("min(sent_at) AS first_sent_at")
     )
-    stored = _named_by(published, entries, "news_id", sent).select("news_id", "created_at", "expired_at")
-    last = accepted(entries).join(sent(history), ["news_id", "write_id"]).join(sent(stored), "news_id", "left")
-    return last.withColumns(
+    stored = restricted_to(published, entries, "news_id", size).select("news_id", "created_at", "expired_at")
+    last = accepted(entries).join(size.send(history), ["news_id", "write_id"])
+    return last.join(size.send(stored), "news_id", "left").withColumns(
         {
             "published_at": parse_iso_8601("published_at"),
             "embedding": F.col("vector"),

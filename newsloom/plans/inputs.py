@@ -1,15 +1,20 @@
 """Inputs that several plans assemble from more than one table."""
 
+import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import duplicates
+from newsloom.actions import together
+from newsloom.operators import duplicates, selection
+from newsloom.operators.duplicates import Batch
 from newsloom.operators.stand_ins import STAND_IN_NAMES, StandIn
-from newsloom.settings import Settings
+from newsloom.settings import THRESHOLDS, Preset, Settings
 from newsloom.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def as_replies(calls: DataFrame) -> DataFrame:
     """Successful rows of ``model_calls`` in the shape of ``model_replies``, with the ``judged_id`` of a verdict."""
@@ -42,5 +47,42 @@ def trusting(model: object, settings: Settings) -> Settings:
     return replace(settings, stand_in=model.name) if isinstance(model, StandIn) else settings
 
 
-def approved_batch(store: Store, settings: Settings) -> DataFrame:
-    return duplicates.approved_batch(store.read("raw_news"), store.read(settings.embeddings_table))
+def approved_batch(store: Store, settings: Settings) -> Batch:
+    return Batch.of(selection.approved(store.read("raw_news")), store.read(settings.embeddings_table))
+
+
+def matched_approvals(store: Store, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The approved articles, and the strongest recent match of those that have one."""
+    batch, recent = together(
+        store.spark,
+        lambda: approved_batch(store, settings),
+        lambda: duplicates.recent_publications(store.read("published_news"), settings),
+    )
+    return batch.articles, duplicates.recent_matches(batch, recent, settings)
+
+
+def open_for_checks(spark: SparkSession, tables_dir: str, settings: Settings) -> tuple[Store, Settings]:
+    """The store, and the settings with the thresholds that are in force there. Warns if those suit older vectors."""
+    store = Store(spark, tables_dir, settings)
+    adopted, migration = last_adoption(store), store.last_write("migrated_vectors", "upsert")
+    if migration and not (adopted and adopted.calibrated and adopted.migration == migration.number):
+        logger.warning("The duplicate thresholds aren't calibrated for the migrated vectors; run adopt_thresholds")
+    return store, with_adopted(settings, adopted)
+
+
+def last_adoption(store: Store) -> Row | None:
+    """The row of ``duplicate_thresholds`` that is in force."""
+    last = store.last_write("duplicate_thresholds", "append")
+    return last and store.rows_of("duplicate_thresholds", [last]).collect()[0]
+
+
+def with_adopted(settings: Settings, adopted: Row | None) -> Settings:
+    """The settings with adopted thresholds where the caller gave none, as far as those given leave room for them."""
+    if adopted is None:
+        return settings
+    taken = {name: adopted[name] for name in THRESHOLDS if isinstance(getattr(settings, name), Preset)}
+    if "sim_high" in taken and "sim_low" not in taken:
+        taken["sim_high"] = max(adopted.sim_high, settings.sim_low)
+    if "sim_low" in taken and "sim_high" not in taken:
+        taken["sim_low"] = min(adopted.sim_low, settings.sim_high)
+    return replace(settings, **taken)

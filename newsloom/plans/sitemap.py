@@ -1,27 +1,42 @@
 """Keeping the sitemap in step with the site, and reporting on how well that goes."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, materialize_measured, observing, together
 from newsloom.folders import materialize
 from newsloom.operators import sitemap, sitemap_xml
 from newsloom.operators.sitemap_xml import CLOSING, MAIN_FILE, MAX_ENTRIES, OPENING, PART_NAME, ROBOTS_FILE, Sitemap
+from newsloom.plans.site import list_removals, withdraw_removals
 from newsloom.relational import single_row
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources import site
 from newsloom.sources.store import Store
 
+EMPTY_FILE = OPENING + CLOSING
 
-def register_addresses(store: Store, articles: DataFrame, settings: Settings) -> DataFrame:
-    """Upsert the addresses of live articles; returns the ``action`` taken for each ``news_id``."""
-    rows = materialize(sitemap.register(store.read("sitemap_urls"), articles, settings))
-    refused = rows.where("action = 'refused'").withColumn("reason", F.lit("url_taken"))
-    if not refused.isEmpty():
-        store.insert_new("refused_addresses", refused)
-    store.upsert("sitemap_urls", rows.where("action != 'refused' AND NOT is_current"))
-    return rows.select("news_id", "action")
+
+class Registration(NamedTuple):
+    """The address rows of some live articles, worked out but not yet written, and how many at most are refused."""
+
+    rows: DataFrame
+    refusals: int
+
+    @classmethod
+    def of(cls, store: Store, articles: DataFrame, settings: Settings, size: Size | None = None) -> "Registration":
+        rows = sitemap.register(store.read("sitemap_urls"), articles, settings, size)
+        rows, seen = observing(rows, materialize, refusals="count(if(action = 'refused', 1, NULL))")
+        return cls(rows, seen.refusals)
+
+    def write(self, store: Store) -> None:
+        if self.refusals:
+            refused = self.rows.where("action = 'refused'").selectExpr("*", "'url_taken' AS reason")
+            store.insert_new("refused_addresses", refused)
+        store.upsert("sitemap_urls", self.rows.where("action != 'refused' AND NOT is_current"))
 
 
 def sitemap_sync_on_publish(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +46,8 @@ def sitemap_sync_on_publish(spark: SparkSession, tables_dir: str, settings: Sett
     still finds the sitemap changed and completes the work.
     """
     store = Store(spark, tables_dir, settings)
-    actions = register_addresses(store, store.read("published_news"), settings)
+    registration = Registration.of(store, store.read("published_news"), settings)
+    registration.write(store)
     urls = store.read("sitemap_urls")
     xml_changed, record = _regenerate(store, urls, settings)
     if xml_changed:
@@ -40,7 +56,7 @@ def sitemap_sync_on_publish(spark: SparkSession, tables_dir: str, settings: Sett
     addresses = store.read("sitemap_urls").select(
         "news_id", "url", "status", "is_indexable", "published_at", "expires_at", "lastmod", "sitemap_included_at"
     )
-    return addresses.join(actions, "news_id", "left").fillna({"action": "kept"})
+    return addresses.join(registration.rows.select("news_id", "action"), "news_id", "left").fillna({"action": "kept"})
 
 
 def sitemap_reconcile_expired(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,8 +66,8 @@ def sitemap_reconcile_expired(spark: SparkSession, tables_dir: str, settings: Se
     """
     store = Store(spark, tables_dir, settings)
     urls = store.read("sitemap_urls")
-    leaving = materialize(sitemap.leaving(urls, store.read("published_news"), settings.as_of))
-    if not leaving.isEmpty():
+    leaving, size = materialize_measured(sitemap.leaving(urls, store.read("published_news"), settings.as_of), "news_id")
+    if size.rows:
         staying = urls.join(leaving, "news_id", "left_anti")
         _, record = _regenerate(store, staying, settings)
         last = store.last_write("sitemap_urls", "upsert")
@@ -98,7 +114,10 @@ def sitemap_submit(
 def sitemap_files(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, max_entries: int = MAX_ENTRIES
 ) -> DataFrame:
-    """Write the sitemap and robots.txt whatever the log says; returns the entries read back from the files."""
+    """Bring the sitemap's files and robots.txt up to date whatever the log says; returns the entries read back.
+
+    ``sitemap_manifest`` has a fingerprint of each file, so only those whose entries changed are rendered.
+    """
     store = Store(spark, tables_dir, settings)
     urls = sitemap.indexable(store.read("sitemap_urls"), settings.as_of)
     current = Sitemap.of(urls, settings.base_url, max_entries)
@@ -152,8 +171,11 @@ def _regenerate(store: Store, urls: DataFrame, settings: Settings) -> tuple[bool
 
     Returns whether the sitemap changed, and the run's record for the log.
     """
-    status = _status(store, urls, settings).collect()[0]
-    current = Sitemap.of(sitemap.indexable(urls, settings.as_of), settings.base_url)
+    status, current = together(
+        store.spark,
+        lambda: _status(store, urls, settings).collect()[0],
+        lambda: Sitemap.of(sitemap.indexable(urls, settings.as_of), settings.base_url),
+    )
     robots = current.robots()
     robots_hash = sitemap_xml.text_fingerprint(robots)
     if xml_changed := current.fingerprint != status.last_xml_hash:
@@ -171,16 +193,40 @@ def _regenerate(store: Store, urls: DataFrame, settings: Settings) -> tuple[bool
 
 
 def _write_sitemap(store: Store, current: Sitemap, settings: Settings) -> None:
-    """Write a sitemap's files. Those of an earlier division are emptied and listed in ``file_removals``."""
-    site.write_files(current.entry_files(), store.site_dir)
-    if current.file_count > 1:
-        site.write_texts(current.indexes(), store.site_dir)
-    in_use, empty = {*current.entry_file_names(), *current.index_names()}, OPENING + CLOSING
-    filled = (name for name, size in site.file_sizes(store.site_dir).items() if size != len(empty))
-    if superseded := [(name, empty) for name in filled if PART_NAME.fullmatch(name) and name not in in_use]:
-        files = store.spark.createDataFrame(superseded, "file_path string, content string")
-        store.insert_new("file_removals", files.withColumn("expired_at", F.lit(settings.as_of)))
-        site.write_files(files, store.site_dir)
+    """Write the files that differ from the last manifest or are missing. Those that left it are emptied and listed.
+
+    The new manifest comes first and marks the files about to change, so that a stop leaves just those in doubt.
+    """
+    on_site, wanted = site.file_sizes(store.site_dir), current.manifest()
+    earlier = _last_manifest(store, on_site)
+    stale = {name for name in wanted if earlier.get(name) != wanted[name] or name not in on_site}
+    retired = sorted(earlier.keys() - wanted.keys())
+    if not (stale or retired):
+        return
+    names = [*wanted, *retired]
+    in_flux = [name in stale or name not in wanted for name in names]
+    manifest = pa.table({"file_path": names, "fingerprint": list(map(wanted.get, names)), "in_flux": in_flux})
+    manifest = store.replace("sitemap_manifest", store.spark.createDataFrame(manifest).coalesce(1))
+
+    withdraw_removals(store, manifest.where("fingerprint IS NOT NULL"))
+    site.write_files(current.entry_files(stale), store.site_dir)
+    site.write_texts((index for index in current.indexes() if index[0] in stale), store.site_dir)
+    if retired:
+        files = manifest.where("fingerprint IS NULL")
+        site.write_files(files.withColumn("content", F.lit(EMPTY_FILE)), store.site_dir)
+        list_removals(store, files.withColumn("expired_at", F.lit(settings.as_of)))
+    store.note(f"manifest-{store.last_write('sitemap_manifest', 'replace').number}")
+
+
+def _last_manifest(store: Store, on_site: dict[str, int]) -> dict[str, str | None]:
+    """The sitemap files that earlier runs have left, each with its fingerprint unless that is in doubt."""
+    last = store.last_write("sitemap_manifest", "replace")
+    if last is None:
+        return {name: None for name, size in on_site.items() if PART_NAME.fullmatch(name) and size != len(EMPTY_FILE)}
+    files = store.rows_of("sitemap_manifest", [last]).collect()
+    if store.noted(f"manifest-{last.number}"):
+        return {name: fingerprint for name, fingerprint, _ in files if fingerprint}
+    return {name: None if in_flux else fingerprint for name, fingerprint, in_flux in files}
 
 
 def _log(store: Store, run_type: str, settings: Settings, record: dict, label: str = "") -> None:

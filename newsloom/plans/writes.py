@@ -8,9 +8,11 @@ recognizes a write that is delivered again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, together
 from newsloom.functions.vectors import norm
-from newsloom.operators import writes
-from newsloom.relational import broadcast_if_few, with_action
+from newsloom.operators import lifecycle, writes
+from newsloom.plans.site import withdraw_removals
+from newsloom.relational import with_action
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 
@@ -18,24 +20,28 @@ from newsloom.sources.store import Store
 def apply_writes(store: Store, delivered: DataFrame, settings: Settings) -> None:
     """Check the writes not seen before, merge the accepted ones and put the rest in ``refused_writes``."""
     _apply_last_batch(store)
-    ledger, published, sent = store.read("write_ledger"), store.read("published_news"), broadcast_if_few(delivered)
-    unseen = writes.unseen(delivered, ledger, sent)
+    ledger, published, size = store.read("write_ledger"), store.read("published_news"), writes.key_size(delivered)
+    unseen = writes.unseen(delivered, ledger, size)
     if store.has("write_ledger") and unseen.isEmpty():
         return
-    checked = writes.with_violations(unseen, published, ledger, settings.dimensions, sent)
-    store.replace("checked_writes", writes.ledger_entries(checked, delivered, published, sent))
-    _apply_last_batch(store, sent)
+    checked = writes.with_violations(unseen, published, ledger, settings.dimensions, size)
+    store.replace("checked_writes", writes.ledger_entries(checked, delivered, published, size))
+    _apply_last_batch(store, size)
 
 
-def _apply_last_batch(store: Store, sent: writes.Sending | None = None) -> None:
+def _apply_last_batch(store: Store, size: Size | None = None) -> None:
     last = store.last_write("checked_writes", "replace")
     if last is None or store.noted(label := f"checked-{last.number}"):
         return
     entries = store.rows_of("checked_writes", [last])
-    store.append("write_ledger", entries, label)
-    store.append("refused_writes", entries.where("size(violations) > 0"), label)
-    tables = store.read("write_ledger"), store.read("published_news")
-    store.upsert("published_news", writes.merged_rows(entries, *tables, sent or broadcast_if_few(entries)), label)
+
+    def merge() -> None:
+        store.append("write_ledger", entries, label)
+        tables = store.read("write_ledger"), store.read("published_news")
+        merged = writes.merged_rows(entries, *tables, size or writes.key_size(entries))
+        withdraw_removals(store, lifecycle.live(store.upsert("published_news", merged, label)))
+
+    together(store.spark, merge, lambda: store.append("refused_writes", entries.where("size(violations) > 0"), label))
     store.note(label)
 
 
@@ -43,9 +49,9 @@ def constraint_violations(spark: SparkSession, tables_dir: str, settings: Settin
     """List each rule that a pending write breaks: types, required columns, status and unique values."""
     store = Store(spark, tables_dir, settings)
     delivered, ledger = store.read("published_writes"), store.read("write_ledger")
-    sent = broadcast_if_few(delivered)
-    pending = writes.unseen(delivered, ledger, sent)
-    checked = writes.with_violations(pending, store.read("published_news"), ledger, settings.dimensions, sent)
+    size = writes.key_size(delivered)
+    pending = writes.unseen(delivered, ledger, size)
+    checked = writes.with_violations(pending, store.read("published_news"), ledger, settings.dimensions, size)
     return checked.select("write_id", F.explode("violations").alias("violation"), "news_id")
 
 

@@ -1,16 +1,17 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsloom.actions import Size, measure
+from newsloom.bloom import possibly_among
 from newsloom.folders import materialize
 
 SALTS = 1024
-BROADCAST_KEYS = 2_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -37,30 +38,40 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def broadcast_if_few(rows: DataFrame, most_rows: int = BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
-    """Count rows, and return what marks them or their keys for broadcasting if there are at most ``most_rows``.
+def restricted_to(table: DataFrame, rows: DataFrame, key: str | list[str], size: Size | None = None) -> DataFrame:
+    """The part of a large table that has the keys of ``rows``, picked out during its scan.
 
-    The planner can't tell that a day's batch is a sliver of its table. Beyond the limit both sides are shuffled.
+    Keys that fit are broadcast. Otherwise a Bloom filter of them is, and only the rows that pass it are shuffled
+    to be compared exactly. A ``size`` that covers the keys saves measuring them.
     """
-    return F.broadcast if rows.count() <= most_rows else lambda unmarked: unmarked
-
-
-def restricted_to(
-    table: DataFrame, rows: DataFrame, key: str | list[str], most_keys: int = BROADCAST_KEYS
-) -> DataFrame:
-    """The part of a large table that has the keys of ``rows``, picked out during its scan if they are few."""
     keys = rows.select(key)
-    return table.join(broadcast_if_few(keys, most_keys)(keys), key, "left_semi")
+    size = size or measure(keys)
+    if size.fits:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return possibly_among(table, keys, size.rows).join(keys.distinct(), key, "left_semi")
 
 
-def without_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def without_known(rows: DataFrame, table: DataFrame, keys: list[str], size: Size | None = None) -> DataFrame:
     """The rows whose keys aren't in a much larger table, which a plain anti join would shuffle whole."""
-    return rows.join(restricted_to(table.select(keys), rows, keys), keys, "left_anti")
+    return rows.join(restricted_to(table.select(keys), rows, keys, size), keys, "left_anti")
+
+
+def with_wide_columns(rows: DataFrame, table: DataFrame, key: str, size: Size) -> DataFrame:
+    """Left-join narrow rows of some ``size`` to a large table with a unique key and wide columns, such as vectors.
+
+    Rows that fit travel to the table's scan, so that nothing wide is shuffled. Otherwise only their own values are.
+    """
+    if not size.fits:
+        # The hint rules out a broadcast, for which Spark would take an array to be as small as a single number.
+        return rows.join(possibly_among(table, rows.select(key), size.rows).hint("merge"), key, "left")
+    found = F.broadcast(restricted_to(table.select(key), rows, key, size))
+    return union_all([table.join(F.broadcast(rows), key), rows.join(found, key, "left_anti")])
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: str, row_id: str, most_facts: int) -> DataFrame:
-    """`salted_lookup`, or a broadcast join where there are at most ``most_facts`` facts."""
-    if facts.count() <= most_facts:
+    """`salted_lookup`, or a broadcast join where there are at most ``most_facts`` facts and their texts fit."""
+    size = measure(facts)
+    if size.rows <= most_facts and size.fits:
         return rows.join(F.broadcast(facts), key, "left")
     return salted_lookup(materialize(rows), facts.hint("merge"), [key], row_id)
 

@@ -1,8 +1,16 @@
 """The Spark session that the command line runs jobs in."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# A batch is held several times over, outside the JVM's heap and in the worker, and Spark's default suits narrow rows.
+# With small ones Python also works on one batch while the JVM reads the next.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 SESSION_DEFAULTS = {
+    **SMALL_ARROW_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -17,3 +25,16 @@ SESSION_DEFAULTS = {
 def build_session(name: str = "newsloom", options: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these defaults; any session will do."""
     return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Give a session, just for what is started within, those of some options that it has no value of its own for."""
+    lent = [name for name in options if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, options[name])
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

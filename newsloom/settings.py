@@ -30,6 +30,12 @@ DISTRESS_TERMS = (
     "intervencao",
 )
 
+THRESHOLDS = ("sim_high", "sim_low", "trgm_high")
+
+
+class Preset(float):
+    """A threshold that the caller has left alone, and that gives way to one which the desk has adopted."""
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,7 +57,8 @@ class Settings:
         dimensions: Length of a usable embedding.
         sim_high: Cosine from which two articles are surely the same story.
         sim_low: Cosine from which they may be, and a model has to decide.
-        trgm_high: Headline trigram similarity from which they are surely the same story.
+        trgm_high: Headline trigram similarity from which they are surely the same story; above 1, never.
+            Unless they are given, these three are the ones that ``adopt_thresholds`` last stored.
         window_days: How far back publications count for the duplicate check.
         calibration_days: How far back publications count for the similarity distributions.
         gate: Lowest relevance score that may be published.
@@ -77,9 +84,9 @@ class Settings:
 
     embeddings_table: str = "article_embeddings"
     dimensions: int = 1536
-    sim_high: float = 0.80
-    sim_low: float = 0.62
-    trgm_high: float = 0.55
+    sim_high: float = Preset(0.80)
+    sim_low: float = Preset(0.62)
+    trgm_high: float = Preset(0.55)
     window_days: int = 5
     calibration_days: int = 7
 
@@ -95,8 +102,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.as_of.utcoffset() is None:
             raise ValueError("as_of needs a time zone")
-        if not (0 < self.sim_low <= self.sim_high <= 1 and 0 < self.trgm_high <= 1):
-            raise ValueError("thresholds must satisfy 0 < sim_low <= sim_high <= 1 and 0 < trgm_high <= 1")
+        if not (-1 < self.sim_low <= self.sim_high <= 1 and self.trgm_high > 0):
+            raise ValueError("thresholds must satisfy -1 < sim_low <= sim_high <= 1 and 0 < trgm_high")
         if min(self.picks, self.window_days, self.dimensions, self.block_rows) < 1:
             raise ValueError("picks, window_days, dimensions and block_rows must be positive")
         object.__setattr__(self, "as_of", self.as_of.astimezone(UTC))

@@ -2,7 +2,7 @@
 
 Inputs are DataFrames with a unique string ``id`` and any of these columns:
 
-- ``vector``: an embedding, which may be null or unusable;
+- ``vector``: an embedding, as floats or `newsloom.functions.vectors.packed`, which may be null or unusable;
 - ``title``: the headline as `newsloom.functions.text.padded_words` gives it;
 - ``at``: a time in microseconds, for rules with a window;
 - ``group``: rows are compared only within a group;

@@ -17,8 +17,10 @@ from newsloom.similarity.tiles import map_tiles
 EDGES_PER_TASK = 250_000
 
 
-def match_components(rows: DataFrame, rule: MatchRule, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """A ``component`` label for every ``id`` that matches another row.
+def match_components(
+    rows: DataFrame, rule: MatchRule, edges_per_task: int = EDGES_PER_TASK, count: int | None = None
+) -> DataFrame:
+    """A ``component`` label for every ``id`` that matches another of the ``count`` rows.
 
     Each tile reports a spanning forest of its matches, at most one edge per row however dense they are.
     """
@@ -30,7 +32,19 @@ def match_components(rows: DataFrame, rule: MatchRule, edges_per_task: int = EDG
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"a": tile.ids.take(linked), "b": tile.ids.take(roots[linked])}
 
-    return connected_components(map_tiles(rows, None, rule, forest, "a string, b string"), edges_per_task)
+    return connected_components(map_tiles(rows, None, rule, forest, "a string, b string", count), edges_per_task)
+
+
+def linked_roots(memberships: DataFrame, count: int, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """The later rounds of `connected_components`, after tasks have put ``count`` rows of ``id`` under a ``root``.
+
+    Gives a ``component`` to every ``root`` that shares an id with another. A round whose links are known to fit
+    one task is the last, so nothing has to be saved or counted after it.
+    """
+    links = _links(_roots_by_node(memberships))
+    if count <= edges_per_task:
+        return _contracted(links.coalesce(1), 1, edges_per_task).toDF("root", "component")
+    return connected_components(materialize(links), edges_per_task).toDF("root", "component")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -45,8 +59,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     rounds = []
     while True:
         memberships = _contracted(edges, len(rounds), edges_per_task)
-        rounds.append(materialize(memberships.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))))
-        edges = rounds[-1].selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        rounds.append(materialize(_roots_by_node(memberships)))
+        edges = _links(rounds[-1])
         remaining = edges.count()
         if not remaining:
             break
@@ -60,6 +74,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def _roots_by_node(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("id").agg(F.expr("sort_array(collect_set(root)) AS roots"))
+
+
+def _links(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+
+
 def _contracted(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in windows(batches, edges_per_task):

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from newsloom.relational import top_per
-from newsloom.similarity.matching import LEFT, RIGHT, MatchRule, Tile
+from newsloom.actions import ROW_BYTES, Size, observing
+from newsloom.batches import windows
+from newsloom.folders import materialize
+from newsloom.functions.vectors import packed
+from newsloom.relational import restricted_to, top_per
+from newsloom.similarity.components import connected_components
+from newsloom.similarity.matching import Block, MatchRule, Tile
 from newsloom.similarity.tiles import map_tiles
 
 MATCH_SCHEMA = "id string, match_id string, sim double, trgm double"
 BEST_SCHEMA = f"{MATCH_SCHEMA}, strength bigint"
 
+# Ordinary embeddings have a coding error of 0.01 to 0.02. One with a much larger error would let most pairs pass.
+CODE_TOLERANCE = 0.05
+RESCORED_TOGETHER = 512
+PASSING_ROWS = 2048
+
 
 def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule, *carried: str) -> DataFrame:
     """Every match of a left row (``id``) with a right row (``match_id``), with both measures.
@@ -34,7 +44,35 @@ def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule, *c
 
 def unordered_pairs(rows: DataFrame, rule: MatchRule) -> DataFrame:
     """Every matching pair within one set of rows, the lower id first."""
-    pairs = matching_pairs(rows, None, rule)
+    return _lower_id_first(matching_pairs(rows, None, rule))
+
+
+def pairs_by_codes(rows: DataFrame, rule: MatchRule, count: int | None = None) -> DataFrame:
+    """The `unordered_pairs` of ``count`` rows without groups, copying only 8-bit codes of their vectors to the tiles.
+
+    The tiles keep every pair that could match, given its coding errors. Unless the codes of all those were exact,
+    the floats of just their rows are then fetched, once each, and compared within each connected group of them.
+    """
+
+    def candidates(tile: Tile) -> Iterator[dict]:
+        for matches in tile.matches():
+            yield tile.describe(matches) | {"error": tile.errors[matches.left] + tile.errors[matches.right]}
+
+    coded = rows.withColumn("vector", packed("vector", rule.dimensions, CODE_TOLERANCE))
+    pairs = map_tiles(coded, None, rule, candidates, f"{MATCH_SCHEMA}, error double", count)
+    pairs, seen = observing(pairs, materialize, error="max(error)")
+    if not seen.error:
+        return _lower_id_first(pairs)
+
+    members = connected_components(pairs.selectExpr("id AS a", "match_id AS b"))
+    members, seen = observing(members, materialize, rows="count(1)", bytes=f"sum(octet_length(id) + {2 * ROW_BYTES})")
+    size = Size(*seen)
+    # Rows of different components don't match, so a group can take several small ones along.
+    groups = members.select("id", F.pmod(F.xxhash64("component"), size.rows // RESCORED_TOGETHER + 1).alias("group"))
+    return unordered_pairs(restricted_to(rows, members, "id", size).join(size.send(groups), "id"), rule)
+
+
+def _lower_id_first(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("least(id, match_id) AS id_a", "greatest(id, match_id) AS id_b", "sim", "trgm")
 
 
@@ -55,6 +93,40 @@ def best_matches(
     return top_per(candidates, keys, strongest_first(), k)
 
 
+class MatchTargets:
+    """The right side of joins that want each left row's strongest match, by a rule without a window.
+
+    If its ``size``, to which the vectors are added here, fits a broadcast, every worker decodes it once and left
+    rows are compared where they lie. Otherwise both sides are tiled, with the same result.
+    """
+
+    def __init__(self, rows: DataFrame, size: Size, rule: MatchRule):
+        self._rows, self._rule, self._shared = rows, rule, None
+        # A worker holds the floats twice over: as they are, and scaled for the screen.
+        if Size(size.rows, size.bytes + 2 * 4 * rule.dimensions * size.rows).fits:
+            table = rows.withColumn("vector", packed("vector", rule.dimensions)).toArrow()
+            self._shared = rows.sparkSession.sparkContext.broadcast({"packed": table} if len(table) else {})
+
+    def best_for(self, left: DataFrame) -> DataFrame:
+        """The strongest match of each left row that has one."""
+        rule, shared = self._rule, self._shared
+        if shared is None:
+            return best_matches(left, self._rows, rule).drop("place")
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A worker keeps a broadcast value from one task to the next.
+            held = shared.value
+            if "packed" in held:
+                held["block"] = Block(held["packed"], rule)
+                del held["packed"]
+            for rows in windows(batches, PASSING_ROWS):
+                if held:
+                    tile = Tile.against(pa.table(rows), held["block"], rule)
+                    yield from map(pa.record_batch, _best_in_tile(tile, 1, None))
+
+        return left.mapInArrow(compare, BEST_SCHEMA)
+
+
 def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
     """A row's strongest match among at most one block of rows that travel with the task, without a shuffle.
 
@@ -65,15 +137,11 @@ def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
     best_type = DataType.fromDDL(BEST_SCHEMA)
     best_schema = to_arrow_schema(best_type)
 
-    def on_side(rows: pa.Table, side: int) -> pa.Table:
-        return rows.append_column("side", pa.repeat(side, rows.num_rows))
-
     @F.arrow_udf(best_type)
     def best_match(rows: pa.Array) -> pa.Array:
         left = pa.Table.from_struct_array(rows)
-        both = pa.concat_tables([on_side(left, LEFT), on_side(right, RIGHT)], promote_options="permissive")
-        found = (pa.record_batch(part, best_schema) for part in _best_in_tile(Tile(both, rule), 1, None))
-        best = pa.Table.from_batches(found, best_schema)
+        found = _best_in_tile(Tile.against(left, Block(right, rule), rule), 1, None) if len(right) else ()
+        best = pa.Table.from_batches((pa.record_batch(part, best_schema) for part in found), best_schema)
         return best.take(pc.index_in(left["id"], best["id"])).to_struct_array().combine_chunks()
 
     return best_match(F.struct(*right.column_names))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsloom.functions.times import MICROSECOND
-from newsloom.functions.vectors import as_matrix, slices
+from newsloom.functions.vectors import as_matrix, coding_errors, slices
 from newsloom.settings import Settings
 from newsloom.similarity.scores import Cosines, Jaccards
 
@@ -55,27 +55,46 @@ class Matches(NamedTuple):
         return self._make(values[which] for values in self)
 
 
-class Tile:
-    """The rows that one task compares: a left and a right block, or a single block with itself."""
+class Block:
+    """Some rows in order of time and id, decoded for comparing them with a ``partner`` block or with each other."""
 
-    def __init__(self, rows: pa.Table, rule: MatchRule):
+    def __init__(self, rows: pa.Table, rule: MatchRule, partner: "Block | None" = None):
         names = rows.column_names
-        order = pc.sort_indices(rows, [(name, "ascending") for name in ("side", "at", "id") if name in names])
-        self.rule = rule
+        order = pc.sort_indices(rows, [(name, "ascending") for name in ("at", "id") if name in names])
         self.rows = rows.select([name for name in names if name != "vector"]).take(order)
+        self.errors, self.cosines, self.jaccards = np.zeros(len(rows)), None, None
+        if rule.min_sim is not None:
+            matrix, positions = np.empty((len(rows), rule.dimensions), np.float32), np.argsort(order)
+            for part in slices(len(rows)):
+                vectors = rows["vector"][part].combine_chunks()
+                matrix[positions[part]] = as_matrix(vectors, rule.dimensions)
+                self.errors[positions[part]] = coding_errors(vectors, rule.dimensions)
+            self.cosines = Cosines(matrix, partner and partner.cosines)
+        if rule.min_trgm is not None:
+            self.jaccards = Jaccards(self.rows["title"].to_pylist(), partner and partner.jaccards)
+
+
+class Tile:
+    """The rows that one task compares, numbered through: a left and a right block, or a single block with itself.
+
+    Where vectors have coding ``errors``, a pair counts as a match if its true cosine could be one.
+    """
+
+    def __init__(self, left: Block, right: Block, rule: MatchRule):
+        blocks = [left] if right is left else [left, right]
+        self.rule, self.cosines, self.jaccards = rule, left.cosines, left.jaccards
+        self.rows = pa.concat_tables((block.rows for block in blocks), promote_options="permissive")
+        self.errors = np.concatenate([block.errors for block in blocks])
         self.ids = self.rows["id"].combine_chunks()
         self.id_ranks = pc.rank(self.ids, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        self.cosines = None if rule.min_sim is None else Cosines(self._arranged(rows["vector"], order))
-        self.jaccards = None if rule.min_trgm is None else Jaccards(self.rows["title"].to_pylist())
-        self.lower_cells = _LowerCells(self.rows) if "cells" in names else None
+        self.lower_cells = _LowerCells(self.rows) if "cells" in self.rows.column_names else None
+        self.split = split = len(self.ids) - len(right.rows)
 
         # Left row i is compared with the rows from first[i] up to, but without, last[i].
-        sides = self.rows["side"].to_numpy()
-        split = int((sides == LEFT).sum())
-        if sides[0] == BOTH:
-            self.first, self.last = np.zeros(len(sides), int), np.arange(len(sides))
+        if right is left:
+            self.first, self.last = np.zeros(len(self.ids), int), np.arange(len(self.ids))
         elif rule.window is None:
-            self.first, self.last = np.full(split, split), np.full(split, len(sides))
+            self.first, self.last = np.full(split, split), np.full(split, len(self.ids))
         else:
             at = self.rows["at"].to_numpy()
             self.first = split + np.searchsorted(at[split:], at[:split] - rule.window // MICROSECOND)
@@ -84,6 +103,20 @@ class Tile:
                 turns = np.unique(at, return_inverse=True)[1] * len(at) + self.id_ranks
                 self.last = split + np.searchsorted(turns[split:], turns[:split])
 
+    @classmethod
+    def of(cls, rows: pa.Table, rule: MatchRule) -> "Tile | None":
+        """The tile of rows that have a ``side``, or None if one side has no rows."""
+        if rows["side"][0].as_py() == BOTH:
+            return cls(block := Block(rows, rule), block, rule)
+        is_left = pc.equal(rows["side"], LEFT)
+        if len(is_left.unique()) == 1:
+            return None
+        return cls.against(rows.filter(is_left), Block(rows.filter(pc.invert(is_left)), rule), rule)
+
+    @classmethod
+    def against(cls, left: pa.Table, right: Block, rule: MatchRule) -> "Tile":
+        return cls(Block(left, rule, right), right, rule)
+
     def strips(self) -> Iterator[tuple[slice, slice]]:
         """A few left rows at a time with the span of their partners, which bounds the memory in use."""
         for start in range(0, len(self.first), STRIP_ROWS):
@@ -91,24 +124,29 @@ class Tile:
             if self.first[start] < self.last[stop - 1]:
                 yield slice(start, stop), slice(self.first[start], self.last[stop - 1])
 
+    def in_right_block(self, columns: slice) -> slice:
+        """Some right rows as the measures number them."""
+        return slice(columns.start - self.split, columns.stop - self.split)
+
     def matches(self) -> Iterator[Matches]:
         """All matches, in order and in small portions; those of one left row arrive together."""
-        measures = [(self.cosines, self.rule.min_sim), (self.jaccards, self.rule.min_trgm)]
-        screens = [measure.screen(minimum) for measure, minimum in measures if measure]
+        min_sim, min_trgm = self.rule.min_sim or 0, self.rule.min_trgm or 0
+        measures = [(self.cosines, min_sim - 2 * self.errors.max()), (self.jaccards, min_trgm)]
+        screens = [measure.screen(float(minimum)) for measure, minimum in measures if measure]
         scratch = np.empty(STRIP_ROWS * len(self.ids), np.float32)
         for rows, columns in self.strips():
             passed = np.zeros((rows.stop - rows.start, columns.stop - columns.start), bool)
             products = scratch[: passed.size].reshape(passed.shape)
             for left, right, bound in screens:
-                passed |= np.matmul(left[rows], right[columns].T, out=products) >= bound
+                passed |= np.matmul(left[rows], right[self.in_right_block(columns)].T, out=products) >= bound
             if self.lower_cells:
                 self.lower_cells.clear_crowded(passed, rows, columns)
             positions = np.flatnonzero(passed)
             i = positions // passed.shape[1]
             i, j = self._admitted(i + rows.start, positions - i * passed.shape[1] + columns.start)
             if len(i):
-                sim, trgm = (m.of_pairs(i, j) if m else np.full(len(i), np.nan) for m, _ in measures)
-                matched = (sim >= (self.rule.min_sim or 0)) | (trgm >= (self.rule.min_trgm or 0))
+                sim, trgm = (m.of_pairs(i, j - self.split) if m else np.full(len(i), np.nan) for m, _ in measures)
+                matched = (sim + self.errors[i] + self.errors[j] >= min_sim) | (trgm >= min_trgm)
                 if matched.any():
                     yield Matches(i, j, sim, trgm).take(matched)
 
@@ -120,12 +158,6 @@ class Tile:
             "trgm": pa.array(matches.trgm, from_pandas=True),
         }
 
-    def _arranged(self, vectors: pa.ChunkedArray, order: pa.Array) -> np.ndarray:
-        matrix, positions = np.empty((len(vectors), self.rule.dimensions), np.float32), np.argsort(order)
-        for part in slices(len(vectors)):
-            matrix[positions[part]] = as_matrix(vectors[part].combine_chunks(), self.rule.dimensions)
-        return matrix
-
     def _admitted(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keep = (self.first[i] <= j) & (j < self.last[i])
         if self.rule.skip_self:

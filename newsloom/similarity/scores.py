@@ -1,4 +1,4 @@
-"""The two similarity measures over the rows of one tile, as matrix products.
+"""The two similarity measures between the rows of two blocks, as matrix products.
 
 Each measure offers a ``screen``: matrices L and R and a bound such that L[i] @ R[j] reaches the bound for
 every pair that reaches the threshold. Screening is cheap and misses nothing; the pairs that pass are then
@@ -7,9 +7,11 @@ scored exactly, in double precision. Copies of a row are scored once for all of
 
 import math
 from abc import ABC, abstractmethod
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from newsloom.functions.vectors import row_dots, slices
 
@@ -27,9 +29,17 @@ GATHER_COST = 15
 
 
 class Measure(ABC):
-    """A similarity between rows. ``originals`` has, for each row, itself or an earlier row that equals it."""
+    """A similarity of some rows to the rows, called columns, of a ``partner``; without one, to each other.
+
+    ``originals`` has, for each row, itself or an earlier row that equals it.
+    """
 
     originals: np.ndarray
+    _partner: Self | None
+
+    @property
+    def partner(self) -> Self:
+        return self._partner or self
 
     @abstractmethod
     def screen(self, threshold: float) -> Screen: ...
@@ -41,18 +51,18 @@ class Measure(ABC):
     def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray: ...
 
     def of_pairs(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """The similarity of each row of ``i`` with the corresponding row of ``j``."""
-        (rows, row_of), (columns, column_of) = _distinct(self.originals[i]), _distinct(self.originals[j])
+        """The similarity of each row of ``i`` with the corresponding column of ``j``."""
+        (rows, row_of), (columns, column_of) = _distinct(self.originals[i]), _distinct(self.partner.originals[j])
         if len(i) * GATHER_COST > len(rows) * len(columns):
             return self.of_all(rows, columns)[row_of, column_of]
         return np.concatenate([self.of_few(i[part], j[part]) for part in slices(len(i))])
 
 
 class Cosines(Measure):
-    """Cosine between the rows of a matrix; NaN where one is all zeros."""
+    """Cosine between the rows of matrices; NaN where one is all zeros."""
 
-    def __init__(self, values: np.ndarray):
-        self.values = values
+    def __init__(self, values: np.ndarray, partner: Self | None = None):
+        self.values, self._partner, self._reductions = values, partner, {}
         self.squares = row_dots(values, values)
         self.squares[self.squares == 0] = np.nan
         self.originals = np.arange(len(values))
@@ -66,27 +76,34 @@ class Cosines(Measure):
         """Unit vectors with their tails replaced by the tail's length, which can only raise a product."""
         width = self.values.shape[1]
         head = min(width, math.ceil(width * (1 - threshold) / (1 - NOISE_CEILING)))
-        scale = np.nan_to_num(1 / np.sqrt(self.squares))
-        tail = self.values[:, head:]
-        reduced = np.empty((len(scale), head + 1), np.float32)
-        np.multiply(self.values[:, :head], scale[:, None], out=reduced[:, :head], casting="unsafe")
-        reduced[:, head] = np.sqrt(row_dots(tail, tail)) * scale
-        return reduced, reduced, threshold - 1e-3
+        return self._reduced(head), self.partner._reduced(head), threshold - 1e-3
 
     def of_all(self, rows: Rows, columns: Rows) -> np.ndarray:
-        dots = self.values[rows].astype(np.float64) @ self.values[columns].astype(np.float64).T
-        return np.clip(dots / np.sqrt(np.outer(self.squares[rows], self.squares[columns])), -1, 1)
+        dots = self.values[rows].astype(np.float64) @ self.partner.values[columns].astype(np.float64).T
+        return np.clip(dots / np.sqrt(np.outer(self.squares[rows], self.partner.squares[columns])), -1, 1)
 
     def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        dots = row_dots(self.values[i], self.values[j])
-        return np.clip(dots / np.sqrt(self.squares[i] * self.squares[j]), -1, 1)
+        dots = row_dots(self.values[i], self.partner.values[j])
+        return np.clip(dots / np.sqrt(self.squares[i] * self.partner.squares[j]), -1, 1)
+
+    def _reduced(self, head: int) -> np.ndarray:
+        if head not in self._reductions:
+            scale = np.nan_to_num(1 / np.sqrt(self.squares))
+            tail = self.values[:, head:]
+            reduced = self._reductions[head] = np.empty((len(scale), head + 1), np.float32)
+            np.multiply(self.values[:, :head], scale[:, None], out=reduced[:, :head], casting="unsafe")
+            reduced[:, head] = np.sqrt(row_dots(tail, tail)) * scale
+        return self._reductions[head]
 
 
 class Jaccards(Measure):
-    """Jaccard index between the trigram sets of padded headlines, which are held as bit sets."""
+    """Jaccard index between the trigram sets of padded headlines, which are held as bit sets.
 
-    def __init__(self, titles: list[str]):
-        first_with_title = {}
+    The bits are the partner's trigrams. Any other can't be shared, so it only counts towards its set's size.
+    """
+
+    def __init__(self, titles: list[str], partner: Self | None = None):
+        self._partner, first_with_title = partner, {}
         self.originals = np.array([first_with_title.setdefault(title, n) for n, title in enumerate(titles)])
 
         points = np.frombuffer("".join(titles).encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -94,15 +111,20 @@ class Jaccards(Measure):
         is_trigram = (points[1:-1] != ord(" ")) | (points[2:] != ord(" "))
         owners = np.repeat(np.arange(len(titles)), [len(title) for title in titles])[2:][is_trigram]
         trigrams = pa.array(windows[is_trigram]).dictionary_encode()
-        numbers = trigrams.indices.to_numpy()
-
-        typical_length = np.median([len(title) for title in first_with_title])
-        self.folded_words = math.ceil(BITS_PER_CHARACTER * typical_length / 64)
-        words = self.folded_words * (len(trigrams.dictionary) // (64 * self.folded_words) + 1)
+        numbers, self.trigrams = trigrams.indices.to_numpy(), trigrams.dictionary
+
+        if partner:
+            known = pc.index_in(self.trigrams, partner.trigrams).fill_null(-1).to_numpy()[numbers]
+            foreign = np.unique(owners[known < 0] << 32 | numbers[known < 0]) >> 32
+            owners, numbers, self.folded_words = owners[known >= 0], known[known >= 0], partner.folded_words
+        else:
+            foreign, typical_length = owners[:0], np.median([len(title) for title in first_with_title])
+            self.folded_words = math.ceil(BITS_PER_CHARACTER * typical_length / 64)
+        words = self.folded_words * (len(self.partner.trigrams) // (64 * self.folded_words) + 1)
         self.bits = np.zeros((len(titles), words), np.uint64)
         masks = np.uint64(1) << (numbers & 63).astype(np.uint64)
         np.bitwise_or.at(self.bits.reshape(-1), owners * words + (numbers >> 6), masks)
-        self.sizes = _bit_counts(self.bits)
+        self.sizes = _bit_counts(self.bits) + np.bincount(foreign, minlength=len(titles))
 
     def screen(self, threshold: float) -> Screen:
         """Sets folded by XOR into a few hundred bits, which can only bring them closer.
@@ -111,22 +133,24 @@ class Jaccards(Measure):
         (the bitmap filter of Sandes, Teodoro and Melo, 2017). Two more columns carry each set's share of
         that limit into the product.
         """
-        folded = np.bitwise_xor.reduce(self.bits.reshape(len(self.bits), -1, self.folded_words), axis=1)
-        share = (_bit_counts(folded) - self.sizes * (1 - threshold) / (1 + threshold)) / 2
-        share = np.where(self.sizes > 0, share, 1e9).astype(np.float32)[:, None]
-        signature, ones = _unpacked(folded), np.ones_like(share)
-        return np.hstack([signature, -share, ones]), np.hstack([signature, ones, -share]), -0.25
+        (left, own), (right, other) = self._folded(threshold), self.partner._folded(threshold)
+        return np.hstack([left, -own, np.ones_like(own)]), np.hstack([right, np.ones_like(other), -other]), -0.25
 
     def of_all(self, rows: Rows, columns: Rows) -> np.ndarray:
         shared = sum(
-            _unpacked(self.bits[rows, word : word + 16]) @ _unpacked(self.bits[columns, word : word + 16]).T
+            _unpacked(self.bits[rows, word : word + 16]) @ _unpacked(self.partner.bits[columns, word : word + 16]).T
             for word in range(0, self.bits.shape[1], 16)
         ).astype(np.int64)
-        return shared / np.maximum(self.sizes[rows, None] + self.sizes[columns] - shared, 1)
+        return shared / np.maximum(self.sizes[rows, None] + self.partner.sizes[columns] - shared, 1)
 
     def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        shared = _bit_counts(self.bits[i] & self.bits[j])
-        return shared / np.maximum(self.sizes[i] + self.sizes[j] - shared, 1)
+        shared = _bit_counts(self.bits[i] & self.partner.bits[j])
+        return shared / np.maximum(self.sizes[i] + self.partner.sizes[j] - shared, 1)
+
+    def _folded(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        folded = np.bitwise_xor.reduce(self.bits.reshape(len(self.bits), -1, self.folded_words), axis=1)
+        share = (_bit_counts(folded) - self.sizes * (1 - threshold) / (1 + threshold)) / 2
+        return _unpacked(folded), np.where(self.sizes > 0, share, 1e9).astype(np.float32)[:, None]
 
 
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,32 +2,37 @@
 
 No key can narrow these joins much without losing matches: embeddings have too many dimensions for metric
 pruning, and headlines draw on so few trigrams that prefix filtering keeps most pairs. So the rows of each
-group or time window are hashed by id into blocks, and each task gets one tile of two blocks. It screens the
-tile with a matrix product and reduces its matches on the spot. Candidate pairs never become Spark rows, and
-because blocks ignore content, a flood of copies spreads over all tasks like any other rows.
+group are hashed by id into blocks, or with a window sorted into `newsloom.similarity.bands`, and each task gets
+one tile of two blocks. It screens the tile with a matrix product and reduces its matches on the spot. Because
+blocks ignore content, a flood of copies spreads over all tasks like any other rows.
 
 The arithmetic still grows with the product of the two sides of a group or window.
 For whole histories, `newsloom.similarity.cells` gives up a little recall to avoid that.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import observing
 from newsloom.folders import materialize
-from newsloom.functions.times import period_number
 from newsloom.functions.vectors import packed
+from newsloom.similarity.bands import Band, Timeline
 from newsloom.similarity.matching import BOTH, LEFT, RIGHT, MatchRule, Tile
 
 BROADCAST_GROUPS = 1_000_000
 MAX_TASKS = 200_000
-SMALL_BLOCK_ROWS = 2048
+SMALL_BLOCK_ROWS = 1024
+BUSY_SHARE = 0.75
+SIDE_SIZES = f"count_if(side != {RIGHT}) AS left_rows", f"count_if(side != {LEFT}) AS right_rows"
 
 # Packing the vectors takes a pass of its own, which pays once each is copied this often.
-PACK_FROM_COPIES = 3
+PACK_FROM_COPIES = 2
 
 
 class Layout(NamedTuple):
@@ -36,16 +41,14 @@ class Layout(NamedTuple):
     Attributes:
         copies: Rows to shuffle, since each goes to every tile that it is part of.
         width: How many times the largest tile's work fits into the whole: the cores it can keep busy.
+        place: Makes those copies, each with its ``group`` and ``tile``.
     """
 
-    block_rows: int
-    groups: int
     rows: int
-    left_rows: int
-    right_rows: int
-    tiles: int
     copies: int
     width: float
+    tasks: int
+    place: Callable[[DataFrame], DataFrame]
 
 
 def map_tiles(
@@ -54,52 +57,73 @@ def map_tiles(
     rule: MatchRule,
     reduce_tile: Callable[[Tile], Iterable[dict]],
     schema: str,
+    count: int | None = None,
 ) -> DataFrame:
-    """Run ``reduce_tile`` on tiles that hold each left-right pair once, or each pair within ``left``."""
+    """Run ``reduce_tile`` on tiles that hold each left-right pair once, or each pair within ``left``.
+
+    For the latter, the ``count`` of rows without groups saves counting them.
+    """
     is_packed = ("vector", "binary") in left.dtypes
     if is_packed and right is not None and ("vector", "binary") not in right.dtypes:
         right = right.withColumn("vector", packed("vector", rule.dimensions))
-    rows = _sided(left, right, rule)
-    grouped = "group" in rows.columns
-    sides = F.expr(f"count_if(side != {RIGHT}) AS left_rows"), F.expr(f"count_if(side != {LEFT}) AS right_rows")
-    sizes = materialize(rows.groupBy("group").agg(*sides)) if grouped else rows.agg(*sides)
+    if right is None:
+        rows = left.withColumn("side", F.lit(BOTH))
+    else:
+        rows = left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)), True)
+
+    # Ever smaller blocks use more cores but need more copies.
+    block_sizes = [rule.block_rows]
+    while (smaller := block_sizes[-1] * 2 // 3) >= SMALL_BLOCK_ROWS:
+        block_sizes.append(smaller)
+    if right is not None and rule.window is not None:
+        layouts = _band_layouts(rows, block_sizes, rule)
+    elif "group" in rows.columns:
+        layouts = _group_layouts(rows, block_sizes, triangle=right is None)
+    else:
+        counts = rows.selectExpr(*SIDE_SIZES).collect()[0] if count is None else (count, count)
+        layouts = [_grid_layout(*counts, block_rows, triangle=right is None) for block_rows in block_sizes]
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    layouts = _layouts(sizes, rule.block_rows, triangle=right is None)
-    layout = next((layout for layout in layouts if layout.width >= cores), layouts[-1])
-
-    if "vector" in rows.columns and not is_packed and layout.copies > PACK_FROM_COPIES * layout.rows:
+    layout = next((layout for layout in layouts if layout.width >= BUSY_SHARE * cores), layouts[-1])
+    if "vector" in rows.columns and not is_packed and layout.copies >= PACK_FROM_COPIES * layout.rows:
         rows = rows.withColumn("vector", packed("vector", rule.dimensions))
-    if grouped:
-        rows = rows.join(F.broadcast(sizes) if layout.groups <= BROADCAST_GROUPS else sizes, "group")
-        tasks = min(max(cores, layout.copies // layout.block_rows), MAX_TASKS)
-    else:
-        constants = {"group": 0, "left_rows": layout.left_rows, "right_rows": layout.right_rows}
-        rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-        tasks = min(max(1, layout.tiles), MAX_TASKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in reduce_tile(Tile(pa.Table.from_batches(batches), rule)):
-            yield pa.record_batch(columns)
+        if tile := Tile.of(pa.Table.from_batches(batches), rule):
+            yield from map(pa.record_batch, reduce_tile(tile))
 
     # A group's tiles are dealt to consecutive tasks; hashing them would give some tasks several and others none.
-    task = F.expr(f"int(pmod(hash(group) + tile, {tasks}))")
-    placed = _copied_to_tiles(rows, layout.block_rows).withColumn("task", task).repartitionById(tasks, "task")
-    return placed.groupBy("task", "group", "tile").applyInArrow(run, schema)
+    tasks = min(max(1, layout.tasks), MAX_TASKS)
+    placed = layout.place(rows).withColumn("task", F.expr(f"int(pmod(hash(group) + tile, {tasks}))"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "group", "tile").applyInArrow(run, schema)
 
 
-def _sided(left: DataFrame, right: DataFrame | None, rule: MatchRule) -> DataFrame:
-    """Both inputs as one, with a ``side``. A window becomes groups: a right row serves its period and the next."""
-    if right is None:
-        return left.withColumn("side", F.lit(BOTH))
-    if rule.window is not None:
-        period = period_number(F.col("at"), rule.window)
-        left = left.withColumn("group", period)
-        right = right.withColumn("group", F.explode(F.array(period, period + 1)))
-    return left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)), True)
+def _band_layouts(rows: DataFrame, block_sizes: list[int], rule: MatchRule) -> list[Layout]:
+    timeline = Timeline.of(rows, rule.window)
+    count = sum(tick.rows for tick in timeline.ticks)
 
+    def place(band: Band, sided: DataFrame) -> DataFrame:
+        return band.copied_to_tiles(sided).selectExpr("*", "0 AS group")
 
-def _layouts(sizes: DataFrame, most_block_rows: int, triangle: bool) -> list[Layout]:
-    """The layouts with full blocks and with ever smaller ones, which use more cores but need more copies."""
+    bands = (Band(timeline, block_rows) for block_rows in block_sizes)
+    return [Layout(count, band.copies, band.tiles, band.tiles, partial(place, band)) for band in bands]
+
+
+def _grid_layout(left_rows: int, right_rows: int, block_rows: int, triangle: bool) -> Layout:
+    down, across = ceil(left_rows / block_rows), ceil(right_rows / block_rows)
+    if triangle:
+        rows, tiles, copies = left_rows, down * (down + 1) // 2, left_rows * down
+    else:
+        rows, tiles, copies = left_rows + right_rows, down * across, left_rows * across + right_rows * down
+
+    def place(sided: DataFrame) -> DataFrame:
+        sizes = f"{left_rows}L AS left_rows", f"{right_rows}L AS right_rows"
+        return _copied_to_tiles(sided.selectExpr("*", "0 AS group", *sizes), block_rows)
+
+    return Layout(rows, copies, tiles, tiles, place)
+
+
+def _group_layouts(rows: DataFrame, block_sizes: list[int], triangle: bool) -> list[Layout]:
+    """`_grid_layout` for each of any number of groups, summed up where their sizes lie."""
 
     def figures(block_rows: int) -> str:
         across, down = f"ceil(right_rows / {block_rows})", f"ceil(left_rows / {block_rows})"
@@ -110,12 +134,22 @@ def _layouts(sizes: DataFrame, most_block_rows: int, triangle: bool) -> list[Lay
             copies = f"left_rows * {across} + right_rows * {down}"
         work = "double(left_rows) * right_rows"
         width = f"try_divide(sum({work}), max(try_divide({work}, {tiles})))"
-        sums = ", ".join(f"nvl(sum({value}), 0)" for value in (rows, "left_rows", "right_rows", tiles, copies))
-        return f"struct({block_rows}, count(*), {sums}, nvl({width}, 0))"
+        return f"struct(nvl(sum({rows}), 0), nvl(sum({copies}), 0), nvl({width}, 0))"
+
+    options = {f"by_{block_rows}": figures(block_rows) for block_rows in block_sizes}
+    counted = rows.groupBy("group").agg(*map(F.expr, SIDE_SIZES))
+    sizes, seen = observing(counted, materialize, groups="count(1)", **options)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+
+    def place(block_rows: int, sided: DataFrame) -> DataFrame:
+        sent = F.broadcast(sizes) if seen.groups <= BROADCAST_GROUPS else sizes
+        return _copied_to_tiles(sided.join(sent, "group"), block_rows)
+
+    def layout(block_rows: int) -> Layout:
+        count, copies, width = seen[f"by_{block_rows}"]
+        return Layout(count, copies, width, max(cores, copies // block_rows), partial(place, block_rows))
 
-    halvings = range(max(3, (most_block_rows // SMALL_BLOCK_ROWS).bit_length()))
-    options = sizes.selectExpr(*(figures(max(1, most_block_rows >> times)) for times in halvings))
-    return [Layout(*option) for option in options.collect()[0]]
+    return list(map(layout, block_sizes))
 
 
 def _copied_to_tiles(rows: DataFrame, block_rows: int) -> DataFrame:

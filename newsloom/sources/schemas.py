@@ -174,6 +174,7 @@ QUARANTINES = {
     ),
     "refused_writes": Table(f"{LANDED['published_writes'].ddl}, violations array<string>", key=("write_id",)),
     "refused_addresses": Table("news_id string, url string, reason string", key=("news_id", "url")),
+    "refused_documents": Table("news_id string, file_path string, reason string", key=("news_id",)),
     "refused_verdicts": Table(f"{LANDED['review_verdicts'].ddl}, reason string", key=("review_id",)),
 }
 
@@ -191,12 +192,22 @@ DERIVED = {
         "replied_at timestamp, reply_text string, error string",
         clustered_by=("task", "model", "news_id"),
     ),
+    "backtest_calls": Table(
+        "call_id bigint, news_id string, task string, model string, prompt_version string, request string, "
+        "judged_id string, replied_at timestamp, reply_text string, error string",
+        clustered_by=("prompt_version", "task", "model", "news_id"),
+    ),
+    "backtest_reports": Table(
+        "prompt_version string, model string, audit_model string, tested_at timestamp, old_outcome string, "
+        "change string, articles bigint, invalid_answers bigint"
+    ),
     "embedding_calls": Table(
         "news_id string, model string, request string, embedded_at timestamp, embedding array<float>, error string"
     ),
     "run_articles": Table("news_id string, is_new boolean"),
     "publish_decisions": Table(
-        "news_id string, slot timestamp, outcome string, place int, dup_news_id string, sim double, keeper_id string"
+        "news_id string, slot timestamp, outcome string, place int, dup_news_id string, sim double, keeper_id string, "
+        "zone string, match_id string, request string, same_event boolean"
     ),
     "editions": Table(f"{MAINTAINED['published_news'].ddl}, body_text string, content string"),
     "markdown_export": Table(
@@ -205,6 +216,13 @@ DERIVED = {
         key=("news_id",),
     ),
     "file_removals": Table("news_id string, file_path string, expired_at timestamp", ("file_path", "expired_at")),
+    "site_documents": Table(
+        "file_path string, news_id string, action string, synced_at timestamp, fingerprint string, content string",
+        key=("file_path",),
+        clustered_by=("file_path",),
+    ),
+    "site_changes": Table("file_path string, news_id string, action string, synced_at timestamp"),
+    "sitemap_manifest": Table("file_path string, fingerprint string, in_flux boolean", key=("file_path",)),
     "checked_writes": Table(
         f"{QUARANTINES['refused_writes'].ddl}, vector array<float>, stored_slug string, stored_source_url string",
         key=("write_id",),
@@ -227,6 +245,12 @@ DERIVED = {
         "model string, migrated_at timestamp, phase string, threshold string, current_value double, "
         "lower_bound double, upper_bound double, in_range boolean"
     ),
+    "duplicate_thresholds": Table(
+        "adopted_at timestamp, model string, migration int, calibrated boolean, "
+        "sim_high double, sim_low double, trgm_high double, "
+        "sim_high_from double, sim_low_from double, sim_to double, trgm_high_from double, "
+        "former_sim_high double, former_sim_low double, former_trgm_high double"
+    ),
     "triage_queue": Table("news_id string, primary_tag string, relevance_score decimal(5,2)", ("news_id",)),
     "triage_decisions": Table(
         "news_id string, triage_reply_id bigint, status string, passed_triage boolean, primary_tag string, "

@@ -8,6 +8,7 @@ Each table may have one writer at a time.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import replace
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import folders
-from newsloom.relational import first_per, union_all, without_known
+from newsloom.relational import union_all, without_known
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.schemas import LANDED, MAINTAINED, TABLES
 
@@ -55,11 +56,13 @@ class Store:
         self.tables_dir = tables_dir.rstrip("/")
         self._state_dir = settings.state_dir
         self._site_dir = settings.site_dir
+        self._lock = threading.Lock()
 
     @property
     def state_dir(self) -> str:
-        if self._state_dir is None:
-            self._state_dir = folders.scratch_folder(self.spark)
+        with self._lock:
+            if self._state_dir is None:
+                self._state_dir = folders.scratch_folder(self.spark)
         return self._state_dir
 
     @cached_property
@@ -81,25 +84,24 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. A missing input is an error; a table that jobs derive starts out empty."""
-        table, commits, landed = TABLES[name], self._current(name), self._landed(name)
-        parts = [self._scan(name, [landed])] if folders.exists(self.spark, landed) else []
-        if not (parts or commits) and name in LANDED | MAINTAINED:
-            raise FileNotFoundError(f"{landed} doesn't exist; land it, or start it empty with create_tables")
-        if parts and commits and commits[0].kind == "replace":
-            absorbed = self.noted(commits[0].label)
-            later = [] if absorbed is None else sorted(_landed_files(parts[0], name) - set(absorbed))
-            parts = [self._scan(name, [landed + file for file in later])]
-        additions = [commit for commit in commits if commit.kind != "upsert"]
-        if additions or not parts:
-            parts.append(self.rows_of(name, additions))
-        rows = union_all(parts)
+        table, commits = TABLES[name], self._current(name)
+        rows = self._first_versions(name, commits)
         if upserts := [commit.path for commit in commits if commit.kind == "upsert"]:
             key = list(table.key)
             changes = self.spark.read.schema(f"{table.ddl}, commit_no int").parquet(*upserts)
-            latest = first_per(changes, key, [F.desc("commit_no")]) if len(upserts) > 1 else changes
-            rows = latest.drop("commit_no").unionByName(rows.join(changes.select(key), key, "left_anti"))
+            last = changes.groupBy(key).max("commit_no") if len(upserts) > 1 else changes.select(*key, "commit_no")
+            # Spark moves a reader's semi joins below an outer join and an explode, where they act before any shuffle.
+            # An anti join or a filter in their place would hold them back.
+            versions = union_all([rows, changes]).join(last.toDF(*key, "last_no"), key, "left")
+            rows = versions.selectExpr(*table.columns, "explode(if(commit_no <=> last_no, array(0), NULL))").drop("col")
         return rows
 
+    def ever_held(self, name: str) -> DataFrame:
+        """What `read` merges: every version of every row since the last compaction."""
+        commits = self._current(name)
+        changes = self.rows_of(name, [commit for commit in commits if commit.kind == "upsert"])
+        return self._first_versions(name, commits).union(changes)
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows that land in a table and those that jobs write to it, each kind oldest first.
 
@@ -188,6 +190,20 @@ class Store:
         text = folders.read_note(self.spark, f"{self.state_dir}/_notes/{name}.json")
         return None if text is None else json.loads(text)
 
+    def _first_versions(self, name: str, commits: list[Commit]) -> DataFrame:
+        landed = self._landed(name)
+        parts = [self._scan(name, [landed])] if folders.exists(self.spark, landed) else []
+        if not (parts or commits) and name in LANDED | MAINTAINED:
+            raise FileNotFoundError(f"{landed} doesn't exist; land it, or start it empty with create_tables")
+        if parts and commits and commits[0].kind == "replace":
+            absorbed = self.noted(commits[0].label)
+            later = [] if absorbed is None else sorted(_landed_files(parts[0], name) - set(absorbed))
+            parts = [self._scan(name, [landed + file for file in later])]
+        additions = [commit for commit in commits if commit.kind != "upsert"]
+        if additions or not parts:
+            parts.append(self.rows_of(name, additions))
+        return union_all(parts)
+
     def _landed(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
 

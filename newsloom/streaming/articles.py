@@ -1,10 +1,9 @@
-"""Streams that move articles along: ingest, triage, the slots' standings and writes to the site."""
+"""Streams that move articles along: triage, the slots' standings and writes to the site."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import selection, triage, writes
-from newsloom.plans.ingest import ARTICLE_COLUMNS, ingest_payloads
 from newsloom.plans.inputs import counting_replies
 from newsloom.plans.writes import apply_writes
 from newsloom.relational import first_per
@@ -13,25 +12,6 @@ from newsloom.sources.store import Store
 from newsloom.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 
-def ingest_stream(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Ingest feed polls as they land; returns the articles that the stream has added to the pool.
-
-    Links are checked against the pool itself, since deduplication by watermark would forget old ones.
-    """
-    store = Store(spark, tables_dir, settings)
-
-    def ingest(polls: DataFrame, label: str) -> None:
-        ingest_payloads(store, polls, settings, label)
-        for name in ("raw_news", "parsed_payloads", "refused_feed_input"):
-            store.compact(name)
-
-    run_stream(store.read_stream("feed_payloads", pace.files_per_batch), store, "ingest", pace, ingest)
-    added = store.commits("raw_news", "ingest-*")
-    return store.rows_of("raw_news", added).select(*ARTICLE_COLUMNS).drop("news_id", "summary_original", "image_url")
-
-
 def triage_stream(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -87,13 +67,14 @@ def top_k_stream(
 def published_upsert_stream(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Merge writes into the published table as they land, each once; returns it with each row's write count."""
+    """Merge writes into the published table as they land, each once; returns it with each row's write count.
+
+    A batch writes only its own rows. Merging those writes is left to ``compact_tables``.
+    """
     store = Store(spark, tables_dir, settings)
 
     def merge(delivered: DataFrame, label: str) -> None:
         apply_writes(store, delivered, settings)
-        for name in ("published_news", "write_ledger", "refused_writes"):
-            store.compact(name)
 
     run_stream(store.read_stream("published_writes", pace.files_per_batch), store, "writes", pace, merge)
     applied = writes.accepted(store.read("write_ledger")).groupBy("news_id").count()

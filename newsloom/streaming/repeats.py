@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from newsloom.folders import materialize
 from newsloom.functions.times import MICROSECOND
 from newsloom.operators import duplicates
+from newsloom.plans.inputs import open_for_checks
 from newsloom.relational import first_per, without_known
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.similarity.joins import best_matches
-from newsloom.sources.store import Store
 from newsloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 EVICTION_INTERVAL = timedelta(days=1)
@@ -26,7 +26,7 @@ def dedup_stream(
     again keeps its first verdict. Every new vector has to meet the whole window, which no keyed state can
     offer, so the window is kept in the table ``recent_vectors`` and joined like any other.
     """
-    store = Store(spark, tables_dir, settings)
+    store, settings = open_for_checks(spark, tables_dir, settings)
     window = settings.window // MICROSECOND
     rule = duplicates.match_rule(settings, min_sim=settings.sim_low, window=settings.window, earlier_only=True)
 

@@ -1,13 +1,25 @@
 """Running a stream into the store."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from newsloom.folders import materialize
+from newsloom.session import configured
 from newsloom.sources.store import Store
 
+RECHECK_SECONDS = 10
+
+# State that grows without end lives on disk, and a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,20 +39,44 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, store: Store, name: str, pace: Pace, write_batch: Callable[[DataFrame, str], object]
-) -> None:
-    """Hand each batch to ``write_batch``, with a label that a replay of it shares."""
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    pace: Pace,
+    write_batch: Callable[[DataFrame, str], object],
+    options: Mapping[str, str] | None = None,
+    is_outdated: Callable[[], bool] = bool,
+) -> bool:
+    """Hand each batch to ``write_batch``, with a label that a replay of it shares.
+
+    The stream alone gets the Spark ``options``. Returns false if it was stopped because its plan ``is_outdated``.
+    """
+    writing, stopped = threading.Lock(), threading.Event()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with writing:
+            if stopped.is_set():
+                raise InterruptedError(f"the stream {name} was stopped")
+            write_batch(batch, f"{name}-{batch_id}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.state_dir}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{name}-{batch_id}"))
-        .trigger(**trigger)
-        .start()
-    )
+    with configured(stream.sparkSession, options or {}):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{store.state_dir}/_checkpoints/{name}")
+            .foreachBatch(write)
+            .trigger(**trigger)
+            .start()
+        )
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(RECHECK_SECONDS):
+            if is_outdated():
+                return False
+        return True
     finally:
+        # Stopping a query doesn't stop Python code, which must not go on writing beside the next start.
+        with writing:
+            stopped.set()
         query.stop()
 
 
