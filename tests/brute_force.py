@@ -1,6 +1,7 @@
 """Row-by-row versions, in plain Python, of the rules that SQL can't state."""
 
 import json
+import re
 import unicodedata
 import zlib
 from datetime import UTC, datetime, time, timedelta
@@ -17,6 +18,10 @@ import regex
 
 from tests.support import keyed
 
+CORE_TOPS = {"insolvencia": 100, "reestruturacao": 100, "desinvestimento": 84, "ma": 84}
+TENTATIVE = {"previa", "trimestral", "entrevista", "quer", "planeja", "busca", "estuda"}
+SCALES = {"": 1, "mil": 10**3, "mi": 10**6, "bi": 10**9}
+
 
 def words(text):
     return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
@@ -149,9 +154,19 @@ def measures(a, b):
     return -1 if sim is None else sim, headline_similarity(a["headline"], b["headline"])
 
 
-def is_sure_match(a, b):
+def is_sure_match(a, b, sim_high=0.80, trgm_high=0.55):
     sim, trgm = measures(a, b)
-    return sim >= 0.80 or trgm >= 0.55
+    return sim >= sim_high or trgm >= trgm_high
+
+
+def best_match(row, history, sim_high=0.80, sim_low=0.62, trgm_high=0.55):
+    """The zone of a row's strongest match among some publications, and its id."""
+    scored = [(*measures(row, other), other["news_id"]) for other in history]
+    candidates = [(sim, trgm, other) for sim, trgm, other in scored if sim >= sim_low or trgm >= trgm_high]
+    if not candidates:
+        return "none", None
+    sim, trgm, other = min(candidates, key=lambda match: (-round(max(match[:2]), 9), match[2]))
+    return "high" if sim >= sim_high or trgm >= trgm_high else "gray", other
 
 
 def approved_batch(pool, embeddings):
@@ -160,11 +175,12 @@ def approved_batch(pool, embeddings):
     return [row | {"vector": usable(row["embedding"]), "headline": row["headline_original"]} for row in batch]
 
 
-def keepers(batch):
+def keepers(batch, *thresholds):
     """Each article's keeper, or None if it is kept."""
     kept, result = [], {}
     for row in sorted(batch, key=lambda row: (-row["relevance_score"], row["created_at"], row["news_id"])):
-        result[row["news_id"]] = next((other["news_id"] for other in kept if is_sure_match(row, other)), None)
+        matches = (other["news_id"] for other in kept if is_sure_match(row, other, *thresholds))
+        result[row["news_id"]] = next(matches, None)
         if result[row["news_id"]] is None:
             kept.append(row)
     return result
@@ -187,8 +203,11 @@ def _cleared_by_model(replies):
             continue
 
 
-def publishing_decisions(batch, published, replies, registry, now=None):
-    """Outcomes of one run at ``now``, or else of every slot in turn."""
+def publishing_decisions(batch, published, replies, registry, now=None, clears=None):
+    """Outcomes of one run at ``now``, or else of every slot in turn.
+
+    ``clears`` sees each checked article with its zone and match, and takes the place of the stored verdicts.
+    """
     tiers, cleared = keyed(registry, "source_name", "tier"), set(_cleared_by_model(replies))
     site = {row["news_id"]: row | {"vector": usable(row["embedding"])} for row in published}
     slots = {row["news_id"]: now or slot_of(row["created_at"]) for row in batch}
@@ -198,12 +217,9 @@ def publishing_decisions(batch, published, replies, registry, now=None):
         return -row["relevance_score"], -tier, row["created_at"], row["news_id"]
 
     def repeated(row, history):
-        scored = [(*measures(row, other), other["news_id"]) for other in history]
-        candidates = [(sim, trgm, other) for sim, trgm, other in scored if sim >= 0.62 or trgm >= 0.55]
-        if not candidates:
-            return None
-        sim, trgm, other = min(candidates, key=lambda match: (-round(max(match[:2]), 9), match[2]))
-        return other if sim >= 0.80 or trgm >= 0.55 or row["news_id"] not in cleared else None
+        zone, other = best_match(row, history)
+        is_cleared = clears(row, zone, seen.get(other)) if clears else row["news_id"] in cleared
+        return None if zone == "gray" and is_cleared else other
 
     for slot in sorted(set(slots.values())):
         rows = [row for row in batch if slots[row["news_id"]] == slot]
@@ -215,7 +231,7 @@ def publishing_decisions(batch, published, replies, registry, now=None):
             and row["published_at"] >= slot - timedelta(days=5)
             and (now or row["published_at"] <= slot)
         ]
-        displaced, places = keepers(rows), iter((1, 2, 3))
+        displaced, places, seen = keepers(rows), iter((1, 2, 3)), keyed(history, "news_id")
         for row in sorted(rows, key=rank):
             match = place = None
             if displaced[row["news_id"]]:
@@ -247,3 +263,16 @@ def filled_vectors(pool, embeddings):
             name, made = row["news_id"], word_length_vector(row["headline_original"], row["summary_original"])
             origin = "stored" if name in stored else "embedded" if any(made) else "none"
             yield {"news_id": name, "origin": origin, "embedding": stored.get(name, made if any(made) else None)}
+
+
+def lenient_audit(request):
+    plain = "".join(c for c in unicodedata.normalize("NFD", request.lower()) if not unicodedata.combining(c))
+    sums = re.findall(r"r\$\s*(\d+(?:\.\d{3})*(?:,\d+)?)\s*(?:(mil)\b|([mb]i)(?:lhao|lhoes)?\b)?", plain)
+    amounts = [Decimal(number.replace(".", "").replace(",", ".")) * SCALES[a + b] for number, a, b in sums]
+    category = request.rsplit(": ", 1)[1]
+    return {
+        "relevante_confirmado": True,
+        "categoria_correta": category,
+        "score_core": 40 if TENTATIVE & set(words(request)) else CORE_TOPS.get(category, 59),
+        "score_materialidade": (29, 59, 84, 100)[sum(max(amounts, default=0) >= 10**power for power in (7, 8, 9))],
+    }

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -136,6 +137,22 @@ def write(write_id: int, news_id: str | None, **more) -> dict:
     return {"write_id": write_id, "news_id": news_id, "sent_at": ago(minutes=1000 - write_id), **fields, **more}
 
 
+def recording(folder: Path, answer):
+    """A language model that notes each request as a file, since it runs in other processes, and gives an ``answer``."""
+    folder.mkdir()
+
+    def model(task, requests):
+        for request in requests:
+            (folder / uuid.uuid4().hex).write_bytes(request.encode())
+        return [answer(task, request) for request in requests]
+
+    return model
+
+
+def recorded(folder: Path) -> list[str]:
+    return sorted(path.read_bytes().decode() for path in folder.iterdir())
+
+
 class Desk:
     """A folder of tables with a state folder of its own, which lasts from one job to the next."""
 

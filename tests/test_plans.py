@@ -5,8 +5,10 @@ import re
 import pytest
 
 from newsloom import cli, folders
-from newsloom.operators import sitemap
+from newsloom.operators import ingest, sitemap
+from newsloom.relational import restricted_to
 from newsloom.settings import DEFAULTS
+from newsloom.sources import rss
 from newsloom.sources.store import Store
 from tests.support import sample_dir
 
@@ -69,12 +71,11 @@ def test_filters_and_columns_reach_the_scans(plan_of):
 @pytest.mark.parametrize(
     ("name", "table"),
     [
-        ("find_duplicate", "article_embeddings"),
         ("summary_requests", "article_pages"),
         ("resolve_score", "model_replies"),
     ],
 )
-def test_only_a_batchs_own_vectors_pages_and_replies_are_shuffled(plan_of, name, table):
+def test_only_a_batchs_own_pages_and_replies_are_shuffled(plan_of, name, table):
     assert all("LeftSemi" in stage for stage in stages_reading(plan_of(name), table))
 
 
@@ -106,6 +107,54 @@ def test_registering_takes_only_the_articles_own_addresses(spark, plan_of, capsy
     assert all("LeftSemi" in stage for stage in stages_reading(capsys.readouterr().out, "sitemap_urls"))
 
 
+def shuffles_of_vectors(plan):
+    """How many shuffles lie above each scan of the articles' vectors, up to the step that scores them."""
+    counts, lines = [], plan.splitlines()
+    for number, line in enumerate(lines):
+        if "article_embeddings.parquet" in line and "embedding:array" in line:
+            above, depth = [], re.search(r"\w", line).start()
+            for outer in reversed(lines[:number]):
+                if (indent := re.search(r"\w|$", outer).start()) < depth:
+                    above, depth = [*above, outer], indent
+            counts.append("\n".join(above).split("InArrow")[0].count(" Exchange "))
+    return counts
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("find_duplicate", 0), ("batch_dedup", 1), ("batch_similar_pairs", 1), ("dedup_check", 1)]
+)
+def test_a_batchs_vectors_are_read_once_and_go_straight_to_their_comparison(plan_of, name, shuffles):
+    assert shuffles_of_vectors(plan_of(name)) == [shuffles]
+
+
+def test_of_a_batch_too_large_to_broadcast_only_its_own_vectors_are_shuffled(plan_of, monkeypatch):
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", 0)
+    assert all("LeftSemi" in stage for stage in stages_reading(plan_of("find_duplicate"), "article_embeddings"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 27])
+def test_an_updated_table_is_restricted_before_it_moves(spark, sample, plan_of, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", broadcast_bytes)
+    store = sample.store
+    for _ in range(2):
+        store.upsert("published_news", store.read("published_news"))
+    for key in ("news_id", "slug"):
+        restricted_to(store.read("published_news"), spark.range(1).selectExpr(f"string(id) AS {key}"), key).explain()
+        plan = re.sub("embedding:array", "vectors.parquet", capsys.readouterr().out)
+        assert all("LeftSemi" in stage for stage in stages_reading(plan, "vectors"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 27])
+def test_ingest_scans_an_updated_pool_once_and_thins_it_there(sample, plan_of, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", broadcast_bytes)
+    store = sample.store
+    store.upsert("raw_news", store.read("raw_news"))
+    items = rss.feed_items(rss.parse_payloads(store.read("feed_payloads")))
+    ingest.new_articles(items, store.ever_held("raw_news"), DEFAULTS).explain()
+    (stage,) = stages_reading(capsys.readouterr().out, "raw_news")
+    assert re.search("BroadcastHashJoin.*LeftSemi", stage)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

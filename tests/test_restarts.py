@@ -5,7 +5,7 @@ from contextlib import suppress
 import pytest
 
 from newsloom import folders
-from newsloom.plans import lifecycle, publishing, sitemap, writes
+from newsloom.plans import lifecycle, publishing, site, sitemap, writes
 from newsloom.sources.store import Store
 from tests.support import Desk, address, ago, article, direction, embedded, publication, write
 
@@ -28,6 +28,7 @@ JOBS = {
     lifecycle.expire_articles: ("published_news", "expired_news", "sitemap_urls", "file_removals"),
     sitemap.sitemap_sync_on_publish: ("sitemap_urls", "sitemap_log"),
     sitemap.sitemap_reconcile_expired: ("sitemap_urls", "sitemap_log"),
+    site.site_sync: ("site_documents", "site_changes", "refused_documents", "file_removals"),
     writes.published_upsert: ("published_news", "refused_writes"),
 }
 
@@ -61,3 +62,20 @@ def test_a_job_survives_a_stop_before_each_of_its_writes(spark, tmp_path, monkey
     assert len(stops) > 1
     assert troubled.snapshot(*JOBS[job]) == calm.snapshot(*JOBS[job])
     assert troubled.site_files() == calm.site_files()
+
+
+@pytest.mark.parametrize("table", ["published_news", "raw_news", "sitemap_urls"])
+def test_a_run_is_completed_if_just_one_of_its_parallel_writes_was_stopped(desk, monkeypatch, table):
+    commit = Store._write
+
+    def stopping(store, name, *arguments):
+        if name == table:
+            raise Stopped
+        return commit(store, name, *arguments)
+
+    desk.land(raw_news=[article("a", "Alfa", primary_tag="ma"), article("b", "Beta", score="1")])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Store, "_write", stopping)
+        desk.run(publishing.publish_daily)
+    assert keyed(desk.run(publishing.publish_daily), "news_id", "status") == {"a": "published", "b": "rejected"}
+    assert keyed(desk.table("published_news"), "news_id").keys() == keyed(desk.table("sitemap_urls"), "news_id").keys()

@@ -11,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from newsloom.actions import BROADCAST_BYTES, Size
+from newsloom.functions import vectors as coding
 from newsloom.functions.text import padded_words
 from newsloom.similarity import cells, components, distribution, greedy, joins
 from newsloom.similarity.matching import MatchRule
@@ -85,6 +87,78 @@ def test_a_self_join_finds_every_pair_once(spark, rows, block_rows):
     assert_same_rows(joins.unordered_pairs(frame(spark, rows), replace(RULE, block_rows=block_rows)), expected)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.text("abcdeçã𝒜", min_size=1, max_size=9), max_size=30), min_size=2, max_size=5))
+def test_trigrams_that_the_other_block_lacks_still_count(headlines):
+    first, *others = ("  " + "  ".join(words) + " " for words in headlines)
+    jaccards = Jaccards(others, Jaccards([first]))
+    for i, (trgm,) in enumerate(jaccards.of_all(slice(None), slice(None))):
+        assert trgm == brute_force.headline_similarity(" ".join(headlines[i + 1]), " ".join(headlines[0]))
+        if trgm > 0:
+            left, right, bound = jaccards.screen(trgm)
+            assert left[i] @ right[0] >= bound
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(arrays(np.float32, (4, 40), elements=st.floats(width=32, allow_nan=False, allow_infinity=False)))
+def test_no_cosine_is_off_by_more_than_its_coding_errors(values):
+    floats = pa.array(list(values))
+    assert np.array_equal(coding.as_matrix(coding.pack(floats, 40), 40), values)
+    codes = coding.pack(floats, 40, joins.CODE_TOLERANCE)
+    exact, coded = (Cosines(rows).of_all(slice(None), slice(None)) for rows in (values, coding.as_matrix(codes, 40)))
+    errors = coding.coding_errors(codes, 40)
+    assert np.array_equal(np.isnan(exact), np.isnan(coded))
+    assert not (np.abs(exact - coded) > errors + errors[:, None]).any()
+
+
+def test_the_codes_of_an_ordinary_embedding_take_under_a_quarter_of_its_bytes():
+    codes = coding.pack(pa.array(list(np.random.default_rng(0).normal(size=(50, 1536)).astype("f4"))), 1536, 0.05)
+    assert max(map(len, codes.to_pylist())) < 1536 and 0 < coding.coding_errors(codes, 1536).max() < 0.02
+
+
+def test_rounded_codes_change_no_pair_even_exactly_at_the_threshold(spark):
+    random, made = np.random.default_rng(1), []
+    for story in range(12):
+        # Too many digits for a code, yet few enough for exact sums: the second vector lies exactly at 0.8.
+        half = random.integers(-999, 1000, 32).astype(float)
+        near = [np.r_[half, 0 * half], np.r_[4 * half, 3 * half], np.r_[4 * half, 3 * half + np.sign(half)], None]
+        for n, vector in enumerate(near):
+            made.append({"id": f"{story}.{n}", "vector": vector, "headline": f"t{story}" * (n % 3 == 0)})
+    made += [{"id": f"copy {n}", "vector": made[0]["vector"] + n % 5, "headline": ""} for n in range(24)]
+    pairs = itertools.combinations(sorted(made, key=lambda row: row["id"]), 2)
+    expected = [{"id_a": a["id"], "id_b": b["id"], **scored(a, b)} for a, b in pairs if brute_force.is_sure_match(a, b)]
+    assert sum(pair["sim"] == 0.8 for pair in expected) >= 12
+    assert_same_rows(joins.pairs_by_codes(frame(spark, made), replace(RULE, dimensions=64)), expected)
+
+
+@pytest.mark.parametrize("size", [Size(90, 0), Size(90, BROADCAST_BYTES)], ids=["broadcast", "tiled"])
+def test_the_strongest_match_is_the_same_by_broadcast_and_by_tiles(spark, rows, size):
+    left, right = rows[:100], [row | {"news_id": row["id"]} for row in rows[60:]]
+    best = {row["id"]: brute_force.best_match(row, right, sim_low=0.8)[1] for row in left}
+    pairs = [(a, b) for a in left for b in right if best[a["id"]] == b["id"]]
+    expected = [{"id": a["id"], "match_id": b["id"], **scored(a, b)} for a, b in pairs]
+    targets = joins.MatchTargets(frame(spark, rows[60:]), size, RULE)
+    for _ in range(2):
+        assert_same_rows(targets.best_for(frame(spark, left)), expected)
+
+
+@pytest.mark.parametrize("max_ticks", [100_000, 30])
+def test_a_band_has_each_pair_of_a_window_once_and_no_tile_without_one(spark, monkeypatch, max_ticks):
+    def pairs_in_window(tile):
+        yield {"rows": [len(tile.ids)], "pairs": [int((tile.last - tile.first).sum())]}
+
+    monkeypatch.setattr("newsloom.similarity.bands.MAX_TICKS", max_ticks)
+    left, right = np.random.default_rng(2).integers(-2000, 2000, (2, 600))
+    left[:200], right[:100] = 640, 0
+    sides = (spark.createDataFrame(pa.table({"id": list(map(str, range(600))), "at": at})) for at in (left, right))
+    rule = MatchRule(window=timedelta(microseconds=640), block_rows=80)
+    tiles = rows_of(map_tiles(*sides, rule, pairs_in_window, "rows long, pairs long"))
+    ages = left[:, None] - right
+    assert sum(tile["pairs"] for tile in tiles) == ((0 <= ages) & (ages <= 640)).sum()
+    assert max(tile["rows"] for tile in tiles) < 200
+    assert max_ticks == 30 or all(tile["pairs"] for tile in tiles)
+
+
 def test_a_window_includes_both_ends_and_orders_equal_times_by_id(spark, rows):
     rule = replace(RULE, window=timedelta(microseconds=4), earlier_only=True)
     expected = [
@@ -120,9 +194,10 @@ def expected_keepers(rows):
     return {news_id: keeper for news_id, keeper in brute_force.keepers(batch).items() if keeper}
 
 
-@pytest.mark.parametrize("block_rows", [9, 1000])
-def test_greedy_deduplication(spark, rows, block_rows):
-    dropped = greedy.dropped_rows(frame(spark, rows), replace(RULE, block_rows=block_rows))
+@pytest.mark.parametrize(("block_rows", "walk_bytes"), [(9, greedy.WALK_BYTES), (1000, greedy.WALK_BYTES), (40, 8000)])
+def test_greedy_deduplication(spark, monkeypatch, rows, block_rows, walk_bytes):
+    monkeypatch.setattr(greedy, "HEAD_ROWS", 9)
+    dropped = greedy.dropped_rows(frame(spark, rows), replace(RULE, block_rows=block_rows), walk_bytes=walk_bytes)
     assert keyed(dropped, "id", "keeper") == expected_keepers(rows)
 
 
@@ -132,11 +207,13 @@ def test_greedy_deduplication_keeps_groups_apart(spark, rows):
     assert keyed(greedy.dropped_rows(frame(spark, grouped), RULE), "id", "keeper") == expected[0] | expected[1]
 
 
-def test_a_long_chain_keeps_every_other_row(spark):
+@pytest.mark.parametrize("walk_bytes", [greedy.WALK_BYTES, 15_000])
+def test_a_long_chain_keeps_every_other_row(spark, monkeypatch, walk_bytes):
+    monkeypatch.setattr(greedy, "HEAD_ROWS", 25)
     sliding = [np.roll([1.0] * 6 + [0.0] * 70, start) for start in range(60)]
     chain = [{"id": f"{n:02d}", "vector": vector, "headline": ""} for n, vector in enumerate(sliding)]
-    dropped = keyed(greedy.dropped_rows(frame(spark, chain), replace(RULE, dimensions=76)), "id", "keeper")
-    assert dropped == {f"{n:02d}": f"{n - 1:02d}" for n in range(1, 60, 2)}
+    dropped = greedy.dropped_rows(frame(spark, chain), replace(RULE, dimensions=76), walk_bytes=walk_bytes)
+    assert keyed(dropped, "id", "keeper") == {f"{n:02d}": f"{n - 1:02d}" for n in range(1, 60, 2)}
 
 
 @pytest.mark.parametrize("edges_per_task", [10, 10_000])

@@ -20,7 +20,8 @@ def test_addresses_are_escaped_once_and_robots_points_to_the_sitemap(spark, tmp_
     desk = Desk(spark, tmp_path / "pasta com espaço")
     url = "https://portal.example/p&d/<é>\"d'água\"&amp;"
     urls = [address("a", url=url, lastmod=ago(microseconds=1)), address("due", expires_at=NOW)]
-    assert keyed(desk.land(sitemap_urls=urls).run(sitemap.sitemap_files), "lastmod", "loc") == {
+    rows = desk.land(sitemap_urls=urls).run(sitemap.sitemap_files, state_dir=str(tmp_path / "state"))
+    assert keyed(rows, "lastmod", "loc") == {
         "2025-03-31T09:59:59Z": "https://portal.example/p&amp;d/&lt;é&gt;&quot;d&apos;água&quot;&amp;amp;"
     }
     assert locations(desk.site / "news-sitemap.xml") == [url]
@@ -57,6 +58,52 @@ def test_no_earlier_file_lists_an_address_after_the_division_changes(desk):
     assert "news-sitemap-1-of-2.xml" in keyed(desk.table("file_removals"), "file_path")
 
 
+@pytest.fixture
+def rendered(monkeypatch):
+    """The names of the files that Spark has rendered."""
+    names, write_files = [], site.write_files
+
+    def noting(files, folder):
+        names.extend(keyed(files, "file_path"))
+        return write_files(files, folder)
+
+    monkeypatch.setattr(site, "write_files", noting)
+    return names
+
+
+def test_only_a_file_that_changed_or_went_missing_is_rendered(desk, rendered):
+    desk.land(sitemap_urls=[address(f"n{number}") for number in range(70)]).run(sitemap.sitemap_files, max_entries=30)
+    assert len(rendered) == 4
+    desk.run(sitemap.sitemap_files, max_entries=30)
+    assert len(rendered) == 4
+    rows = desk.land(sitemap_urls=[address("one more")]).run(sitemap.sitemap_files, max_entries=30)
+    assert rendered[4:] == [keyed(rows, "loc", "file_name")[address("one more")["url"]]]
+    (desk.site / rendered[0]).unlink()
+    assert len(desk.run(sitemap.sitemap_files, max_entries=30)) == 71 and rendered[5:] == rendered[:1]
+
+
+def test_a_file_that_is_in_use_again_is_no_longer_listed_for_removal(desk):
+    desk.land(sitemap_urls=[address(f"n{number}") for number in range(12)])
+    halves = {"news-sitemap-1-of-2.xml", "news-sitemap-2-of-2.xml"}
+    for max_entries, listed in ((10, set()), (50, halves), (10, set()), (50, halves)):
+        assert len(desk.run(sitemap.sitemap_files, max_entries=max_entries)) == 12
+        assert keyed(desk.table("file_removals"), "file_path").keys() == listed
+
+
+def test_a_file_that_a_stopped_run_may_have_changed_is_rendered_again(desk, monkeypatch):
+    def stopped(*arguments):
+        raise OSError("stopped for the test")
+
+    desk.land(sitemap_urls=[address("a"), address("b", expires_at=ago(days=-1))]).run(sitemap.sitemap_files)
+    before = desk.site_files()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("newsloom.folders.write_note", stopped)
+        desk.run(sitemap.sitemap_files, as_of=ago(days=-2))
+    assert desk.site_files() != before
+    desk.run(sitemap.sitemap_files)
+    assert desk.site_files() == before
+
+
 def test_files_never_leave_the_site_folder(tmp_path):
     with pytest.raises(ValueError, match="outside"):
         site.write_texts([("../escape.md", "")], f"file:{tmp_path}/site")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom import relational
+from newsloom.actions import BROADCAST_BYTES, Size
 from newsloom.plans.lifecycle import compact_tables, create_tables
 from newsloom.sources.store import Store
 from tests.support import NOW, Desk, article, embedded, feed, keyed, rows_of
@@ -134,7 +135,7 @@ def test_a_salted_lookup_equals_a_left_join(spark):
         assert keyed(relational.lookup(rows, facts, "key", "id", most_facts), "id") == keyed(looked_up, "id")
 
 
-@pytest.mark.parametrize("most_keys", [9, 10])
-def test_a_restriction_is_the_same_with_or_without_a_broadcast(spark, most_keys):
-    restricted = relational.restricted_to(spark.range(100), spark.range(10), "id", most_keys)
+@pytest.mark.parametrize("size", [None, Size(10, BROADCAST_BYTES + 1)])
+def test_a_restriction_is_the_same_with_or_without_a_broadcast(spark, size):
+    restricted = relational.restricted_to(spark.range(100), spark.range(10), "id", size)
     assert keyed(restricted, "id").keys() == set(range(10))

@@ -1,14 +1,15 @@
 """Streams over the sample tables, cut into batches, stopped in the middle of one and restarted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsloom.learning import embedding
 from newsloom.plans import models, publishing, ranking, sitemap, triage
-from newsloom.sources.store import Store
-from newsloom.streaming import articles, monitoring, repeats, results_sql
+from newsloom.sources.store import COMPACT_AFTER, Store
+from newsloom.streaming import articles, feeds, monitoring, repeats, results_sql
 from newsloom.streaming.runner import Pace
 from tests import brute_force
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     direction,
     embedded,
+    feed,
     keyed,
     poll,
     publication,
@@ -65,12 +67,66 @@ def deliver(desk, monkeypatch):
 def test_ingest(deliver, desk):
     payloads = in_order("feed_payloads", "fetched_at", "payload_id")
     fixed = ("source_registry", "raw_news")
-    rows = deliver(articles.ingest_stream, "feed_payloads", payloads, "raw_news", fixed, again=payloads[:40])
+    rows = deliver(feeds.ingest_stream, "feed_payloads", payloads, "raw_news", fixed, again=payloads[:40])
     assert_same_rows(rows, list(brute_force.ingested(payloads, *(read_rows(sample_dir(), name) for name in fixed))))
     refused = [(row["payload_id"], row["item_no"]) for row in desk.table("refused_feed_input")]
     assert len(refused) == len(set(refused)) > 0
 
 
+def listing(payload_id, *links, **more):
+    items = "".join(f"<item><title>{link} in {payload_id}</title><link>{link}</link></item>" for link in links)
+    return poll(payload_id, f"<rss><channel>{items}</channel></rss>", **more)
+
+
+def test_repeats_never_reach_the_pool_even_after_a_restart(spark, desk, monkeypatch):
+    ingest_items, looked_up = feeds.ingest_items, []
+
+    def watching(store, parsed, items, *arguments):
+        looked_up.append((sorted(keyed(parsed, "payload_id")), sorted({row.link for row in items.collect()})))
+        return ingest_items(store, parsed, items, *arguments)
+
+    monkeypatch.setattr(feeds, "ingest_items", watching)
+    desk.land(source_registry=[feed("Alfa")], raw_news=[article("stored", source_url="old")])
+    first = [listing(2, "a", "b", "a"), listing(1, "b", "old")]
+    desk.land(feed_payloads=first).run(feeds.ingest_stream)
+    desk.land(feed_payloads=first).land(feed_payloads=[*first, listing(3, "old", "a", "c", fetched_at=ago(days=-900))])
+    rows = desk.run(feeds.ingest_stream, pace=Pace(files_per_batch=1))
+    assert looked_up == [([1, 2], ["a", "b", "old"]), ([3], ["c"])]
+    assert keyed(rows, "source_url", "headline_original") == {"a": "a in 2", "b": "b in 1", "c": "c in 3"}
+    assert any(Path(desk.settings.state_dir).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_running_ingest_takes_up_a_feed_that_is_switched_on(desk, monkeypatch):
+    ingest_items, run_stream, starts = feeds.ingest_items, feeds.run_stream, []
+
+    def switching_on(store, *arguments):
+        if len(starts) == 1:
+            desk.land(source_registry=[feed("Beta")])
+        return ingest_items(store, *arguments)
+
+    def starting(stream, store, name, pace, *arguments):
+        starts.append(pace)
+        if len(starts) == 2:
+            desk.land(feed_payloads=[listing(3, "b", source_name="Beta")])
+        return run_stream(stream, store, name, pace if len(starts) == 1 else Pace(), *arguments)
+
+    monkeypatch.setattr("newsloom.streaming.runner.RECHECK_SECONDS", 1)
+    monkeypatch.setattr(feeds, "ingest_items", switching_on)
+    monkeypatch.setattr(feeds, "run_stream", starting)
+    desk.land(source_registry=[feed("Alfa")], feed_payloads=[listing(1, "a"), listing(2, "b", source_name="Beta")])
+    rows = desk.run(feeds.ingest_stream, pace=Pace(interval="1 second"))
+    assert keyed(rows, "source_url", "source_name") == {"a": "Alfa", "b": "Beta"}
+
+
+def test_no_micro_batch_rewrites_the_pool(desk):
+    desk.land(source_registry=[feed("Alfa")], raw_news=[article("stored")])
+    for number in range(2 * COMPACT_AFTER):
+        desk.land(feed_payloads=[listing(number, "same", f"link {number}")])
+    assert len(desk.run(feeds.ingest_stream, pace=Pace(files_per_batch=1))) == 2 * COMPACT_AFTER + 1
+    assert [commit.kind for commit in desk.store.commits("raw_news")] == ["append"] * 2 * COMPACT_AFTER
+
+
 def test_triage(deliver):
     replies = shuffled("model_replies")
     rows = deliver(articles.triage_stream, "model_replies", replies, "triage_decisions", ["raw_news"], replies[:99])
