@@ -1,17 +1,22 @@
 """Identifying, selecting, sampling and storing the rows of a corpus."""
 
+from collections.abc import Callable
+from functools import wraps
 from itertools import accumulate
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize, scratch_folder, spread
+from newsloom.session import SMALL_ARROW_BATCHES, configured
+
+Result = TypeVar("Result")
 
 BROADCAST_ROWS = 500_000
 BITMAP_BITS = 1 << 15
 BITS_PER_ID = 64
 MAX_BITMAPS = 1 << 14
-ARROW_BATCH_BYTES = 2 << 20
 TICKETS = 1 << 62
 
 
@@ -29,16 +34,19 @@ def identity() -> Column:
     return F.struct(*fields)
 
 
-def in_small_batches(texts: DataFrame) -> DataFrame:
-    """Texts on their way to Python. Unless the session has a size for Arrow batches, this sets a small one.
+def in_small_batches(operator: Callable[..., Result]) -> Callable[..., Result]:
+    """Have the jobs that an operator runs send texts to Python in small batches.
 
-    A batch is held several times over, outside the JVM's heap and in the worker, and Spark's default suits
-    narrow rows. No result depends on the setting.
+    A session's own batch size stands, and the session is as before once the operator returns. No result depends on it.
     """
-    conf, setting = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    if conf.get(setting, None) is None:
-        conf.set(setting, ARROW_BATCH_BYTES)
-    return texts
+
+    @wraps(operator)
+    def run(*arguments: object, **named: object) -> Result:
+        rows = next(value for value in (*arguments, *named.values()) if isinstance(value, DataFrame))
+        with configured(rows.sparkSession, SMALL_ARROW_BATCHES):
+            return operator(*arguments, **named)
+
+    return run
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -104,6 +112,7 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return plain.union(joined(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+@in_small_batches
 def stored(rows: DataFrame) -> DataFrame:
     """Compute wide rows once into compressed Parquet in the shared checkpoint folder."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"

@@ -130,7 +130,7 @@ def _template_windows(texts: DataFrame, lengths: Sequence[int], screen: Screen |
 
     columns = "view long, position long, length long, hash long, tokens long, slots array<long>"
     columns += ", literals_before long, literals_through long"
-    return in_small_batches(texts).mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
+    return texts.mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
 
 
 def _windows_in_view(
@@ -251,6 +251,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
     return views.groupBy(F.col("owner").alias("identity"), "item.item_id").agg(matched, verbatim)
 
 
+@in_small_batches
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per input row: ``doc_id``, whether it is ``contaminated``, and the strongest of its `leaks`.
 
@@ -266,6 +267,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return flagged.selectExpr("identity.doc_id", "leak IS NOT NULL AS contaminated", "leak.*")
 
 
+@in_small_batches
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows without `leaks`, with all their columns."""
     return joined(docs, leaks(docs, benchmark, rule).select("identity").distinct(), "left_anti")

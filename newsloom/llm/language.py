@@ -80,6 +80,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (trigrams * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS).astype(np.intp), np.searchsorted(centres, offsets)
 
 
+@in_small_batches
 def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     """Count the trigrams of every ``text`` by its label; rows with a null or empty label teach nothing.
 
@@ -99,7 +100,7 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
 
     texts = labelled.select(_primary_tag(F.col(label)).alias("language"), or_empty())
     texts = texts.where(~F.col("language").isin("", UNKNOWN))
-    counted = in_small_batches(texts).mapInArrow(count, "language string, bucket long, count long")
+    counted = texts.mapInArrow(count, "language string, bucket long, count long")
     names, buckets, totals = counted.groupBy("language", "bucket").sum("count").toArrow().columns
     languages = sorted(names.unique().to_pylist())
     shares = np.zeros((len(languages) + 1, BUCKETS))
@@ -121,6 +122,7 @@ def declared_language(html: Column) -> Column:
     return F.lower(F.coalesce(*(F.nullif(F.regexp_extract(html, form, 1), F.lit("")) for form in (attribute, meta))))
 
 
+@in_small_batches
 def identify_languages(
     rows: DataFrame,
     model: TextModel,
@@ -184,7 +186,7 @@ def _with_likelihoods(facts: DataFrame, model: TextModel) -> DataFrame:
             votes = pa.FixedSizeListArray.from_arrays(model.likelihoods(chunk["text"]).ravel(), len(model.languages))
             yield chunk.drop_columns("text").append_column("votes", votes.cast(pa.list_(pa.float64())))
 
-    return in_small_batches(facts).mapInArrow(weigh, f"{facts.drop('text').schema.toDDL()}, votes array<double>")
+    return facts.mapInArrow(weigh, f"{facts.drop('text').schema.toDDL()}, votes array<double>")
 
 
 def _corpus_rates(evidence: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -65,6 +65,7 @@ class Winnowing:
                 start += 1
 
 
+@in_small_batches
 def repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFrame:
     """For each document with repeats, its ``identity`` and its ``runs``, as ``first`` and ``last`` line from 0.
 
@@ -100,7 +101,7 @@ def _outlines(docs: DataFrame, rule: Winnowing) -> DataFrame:
             columns = {"outline": pa.array(outlines, pa.binary()), "anchors": pa.array(anchors, ANCHORS)}
             yield pa.record_batch({"identity": chunk["identity"], **columns})
 
-    texts = in_small_batches(identified(docs)).withColumn("text", F.col("text").cast("binary"))
+    texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
     anchors = "array<struct<position: int, fingerprint: long>>"
     return texts.mapInArrow(winnow, f"identity {texts.dtypes[0][1]}, outline binary, anchors {anchors}")
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.batches import windows
 from newsloom.folders import materialize
-from newsloom.llm.corpus import free_name, in_small_batches, or_empty, stored
+from newsloom.llm.corpus import free_name, or_empty, stored
 from newsloom.llm.tokenization import cut_pieces, piece_schema, read_vocabulary
 
 FULL_SHARE = 0.998
@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
 
     The ids then cross to the JVM once, and only those of underfull sequences are shuffled.
     """
-    texts = in_small_batches(docs.select("doc_id", or_empty()))
+    texts = docs.select("doc_id", or_empty())
     cut = partial(cut_pieces, read_vocabulary(tokenizer), capacity, end_id)
     return _packed(texts, cut, piece_schema(docs), capacity, FULL_SHARE, ITEMS_PER_TASK)
 

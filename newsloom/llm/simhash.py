@@ -45,10 +45,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             signs = np.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], np.uint64)
             yield pa.record_batch({"identity": batch["identity"], "fingerprint": signs.view(np.int64)})
 
-    texts = in_small_batches(identified(docs)).withColumn("text", F.col("text").cast("binary"))
+    texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
     return texts.mapInArrow(sign, texts.select("identity").schema.add("fingerprint", "long"))
 
 
+@in_small_batches
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
