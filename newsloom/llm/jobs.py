@@ -1,12 +1,14 @@
 """Each operator over a whole table, with the parameters that are used in production.
 
 A job takes a session and the folder of the tables ``documents`` (doc_id, text, lang, source, n_chars),
-``pages`` (page_id, url, html), ``labels`` (doc_id, quality) and ``benchmark`` (item_id, text).
+``pages`` (page_id, url, html), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``conversations``
+(conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.conversations import repair_conversations
 from newsloom.llm.corpus import or_empty, read_table
 from newsloom.llm.decontamination import flag_contaminated
 from newsloom.llm.exact_dedup import duplicate_groups
@@ -15,10 +17,12 @@ from newsloom.llm.language import declared_language, fit_text_model, identify_la
 from newsloom.llm.line_dedup import drop_repeated_runs
 from newsloom.llm.packing import mixed, pack
 from newsloom.llm.quality import fit_quality_model, score_quality
+from newsloom.llm.secret_scan import FORMS, corpus_words, find_secrets, identifier_dictionary
 from newsloom.llm.sharding import assign_shards
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.llm.token_counts import total_tokens, with_prefix_counts
 from newsloom.llm.tokenization import token_pieces
+from newsloom.llm.whitening import whiten
 from newsloom.relational import union_all
 
 SEQUENCE_TOKENS = 4096
@@ -103,6 +107,31 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with its turns put in order by the cheapest edits, and what was wrong with it."""
+    return repair_conversations(spark.read.parquet(f"{tables_dir}/conversations.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on all principal components of the table, each with unit variance."""
+    whitened, _ = whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return whitened
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets as 'kind:start:end', with the counts and a digest of those of well-known forms."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_secrets(docs, identifier_dictionary(corpus_words(docs)))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    well_known = listed("filter(secrets, span -> span.kind != 'novel')")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in FORMS),
+        f"sha2({well_known}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
 JOBS = (
     near_duplicates,
     exact_duplicates,
@@ -114,4 +143,7 @@ JOBS = (
     benchmark_leaks,
     quality_scores,
     token_counts,
+    repaired_conversations,
+    whitened_embeddings,
+    secret_spans,
 )
