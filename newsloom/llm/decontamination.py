@@ -1,90 +1,53 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Texts become templates in which such words are typed placeholders, and windows of document and benchmark
-templates are joined by hash. A stretch of matching windows counts only if its slots are consistent:
-where the item repeats a value the document repeats its own, and where the item's differ so do the
-document's. Each slot is therefore coded by how far back its value last occurred (Baker, 1993).
+Texts become `newsloom.llm.templates`, and the windows of document and benchmark templates are joined by hash.
+Each passage of a document is then aligned with every item that it shares a window with, and a matching stretch counts
+only if its slots are consistent. The join takes each distinct window of a passage once, and items with the same
+template are one *form*, so neither a table of numbers nor a benchmark of variants multiplies the work.
 """
 
-import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import observing
 from newsloom.folders import materialize
 from newsloom.llm.corpus import BROADCAST_ROWS, identified, in_small_batches, joined, or_empty, sized
-from newsloom.llm.texts import SegmentCoder, chunks, cuts_after_letters, cuts_before_spaces
+from newsloom.llm.templates import LITERAL, Reader, Template, common_stretches
+from newsloom.llm.texts import chunks
 from newsloom.relational import salted_lookup
 
-# English words for numbers.
-NUMBER_WORDS = frozenset(
-    """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-    billion dozen""".split()
-)
-# Units of length, mass, volume, time, money and proportion, in the singular.
-UNITS = frozenset(
-    """mm cm m km millimeter centimeter meter metre kilometer kilometre inch inches foot feet ft yard mile mph
-    mg g kg gram kilogram ounce oz pound lb ton tonne
-    ml l liter litre gallon cup pint quart
-    second sec minute min hour hr day week month year
-    cent dollar euro yen rupee peso usd eur gbp
-    % percent ° degree""".split()
-)
-# English words whose capital only says that a sentence begins.
-OPENERS = frozenset(
-    """a after all an and are as at before but by calculate can do does each every find for from given he her his
-    how i if in is it its let of on she so suppose that the their then there these they this to we what when where
-    which while who why with you""".split()
-)
-TOKEN = regex.compile(r"\d+(?:[.,]\d+)*|\p{Han}|[[\p{L}\p{M}]--\p{Han}]+|[\p{Sc}%°]", regex.V1)
-
-# A text is read in three views: as it is, with numbers and units as slots, and with names as slots too.
-# Only the last depends on capitals, so a copy in another case is still found by the others.
-VIEWS = ("verbatim", "quantities", "names")
-TOKEN_CODE = np.dtype([(view, np.uint64) for view in VIEWS])
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MIN_LITERAL_WORDS = 4
 SCREEN_BITS_PER_WINDOW = 512
 MAX_SCREEN_BITS = 1 << 27
+MATCH_COLUMNS = ("item_id", "matched_tokens", "verbatim", "kind", "documents")
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if its matching windows cover ``min_tokens`` of it, or all of a shorter one.
-
-    An item shorter than a ``window`` is matched whole. One under ``min_item_tokens`` is too common a
-    phrase to tell anything, and is ignored. So is a matched stretch with fewer than `MIN_LITERAL_WORDS`
-    words besides its slots, as any list of numbers would match any other.
+    """When a document matches an item, and when that is a leak.
+
+    Attributes:
+        window: The fewest tokens in a matching stretch. A shorter item is matched whole, however short it is.
+        min_tokens: How many tokens the stretches must cover in both texts; of a shorter item, all.
+        min_literal_words: The words besides its slots that a stretch needs, as any list of numbers matches any
+            other. An item that has fewer in all is matched as an *outline*: by its whole template, in one stretch.
+        distinctive_tokens: An item with fewer tokens may be a stock phrase, and so may an outline.
+        max_phrase_documents: It is one if more distinct texts than this have it (as in Brown et al., 2020).
+            Such a match is reported but is no leak, nor is an outline without a single literal word.
     """
 
     window: int = 8
     min_tokens: int = 13
-    min_item_tokens: int = 5
-
-
-def readings(word: str) -> tuple[str, str, str]:
-    """A word in each of the `VIEWS`."""
-    value = word.casefold()
-    if word[0].isdigit() or value in NUMBER_WORDS:
-        return value, "<number>", "<number>"
-    if value in UNITS or value.removesuffix("s") in UNITS or unicodedata.category(word[0]) == "Sc":
-        return value, "<unit>", "<unit>"
-    return value, value, "<name>" if word[0].isupper() and value not in OPENERS else value
-
-
-def _token_coder() -> SegmentCoder:
-    def code(segment: str) -> bytes:
-        words = TOKEN.findall(unicodedata.normalize("NFKC", segment))
-        return b"".join([xxhash.xxh3_64_digest(reading.encode()) for word in words for reading in readings(word)])
-
-    return SegmentCoder(cuts_before_spaces() | cuts_after_letters(), code, TOKEN_CODE)
+    min_literal_words: int = 4
+    distinctive_tokens: int = 5
+    max_phrase_documents: int = 10
 
 
 @dataclass(frozen=True)
@@ -112,162 +75,180 @@ class Screen:
         return (self.words.take(places >> 6 & len(self.words) - 1) >> (places & 63) & 1).astype(bool)
 
 
-def _template_windows(texts: DataFrame, lengths: Sequence[int], screen: Screen | None) -> DataFrame:
-    """The windows of rows of ``owner`` and ``text`` in all views, as far as they pass the screen.
-
-    Each has its ``view``, ``position``, ``length`` and ``hash``, the ``tokens`` of its whole text, and as
-    ``slots`` the distance from each token to the last slot with its value, or 0. ``literals_before`` and
-    ``literals_through`` count the text's words that aren't slots, up to the window's start and its end.
-    """
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _token_coder()
-        for chunk in chunks(batches):
-            tokens, offsets = coder(chunk["text"])
-            for view in range(len(VIEWS)):
-                for text, columns in _windows_in_view(tokens, offsets, view, lengths, screen):
-                    yield pa.record_batch({"owner": chunk["owner"].take(text), **columns})
-
-    columns = "view long, position long, length long, hash long, tokens long, slots array<long>"
-    columns += ", literals_before long, literals_through long"
-    return texts.mapInArrow(scan, f"owner {texts.dtypes[0][1]}, {columns}")
-
-
-def _windows_in_view(
-    tokens: np.ndarray, offsets: np.ndarray, view: int, lengths: Sequence[int], screen: Screen | None
-) -> Iterator[tuple[np.ndarray, dict]]:
-    template = tokens[VIEWS[view]].copy()
-    slot_places = np.flatnonzero(template != tokens["verbatim"])
-    distances = _distances_back(tokens["verbatim"], slot_places)
-    hashes = np.full(len(template) + 1, view + 1, np.uint64)
-    for length in range(1, min(max(lengths, default=0), len(template)) + 1):
-        hashes = hashes[:-1]
-        hashes += template[length - 1 :]
-        hashes *= MULTIPLIER
-        if length not in lengths:
-            continue
-        starts = np.arange(len(hashes)) if screen is None else screen.passing(hashes.view(np.int64))
-        starts = starts[starts + length <= offsets[np.searchsorted(offsets, starts, "right")]]
-        starts = _in_worded_runs(starts, length, slot_places)
-        text, spans = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
-        slots = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * length, distances[spans].ravel())
-        place = {"view": np.full(len(starts), view), "position": starts - offsets[text]}
-        shape = {"length": np.full(len(starts), length), "hash": hashes[starts].view(np.int64)}
-        before, through = (_literals(offsets[text], stops, slot_places) for stops in (starts, starts + length))
-        literals = {"literals_before": before, "literals_through": through}
-        yield text, {**place, **shape, "tokens": np.diff(offsets)[text], "slots": slots, **literals}
-
-
-def _literals(starts: np.ndarray, stops: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return stops - starts - (np.searchsorted(slots, stops) - np.searchsorted(slots, starts))
-
-
-def _in_worded_runs(starts: np.ndarray, length: int, slots: np.ndarray) -> np.ndarray:
-    """The windows whose run of neighbours has enough literal words. No stretch within another run can have them."""
-    first, last = np.diff(starts, prepend=-2) != 1, np.diff(starts, append=-2) != 1
-    worded = _literals(starts[first], starts[last] + length, slots) >= min(length, MIN_LITERAL_WORDS)
-    return starts[worded[np.cumsum(first) - 1]]
-
-
-def _distances_back(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    order = slots[np.argsort(values[slots], kind="stable")]
-    repeats = values[order[1:]] == values[order[:-1]]
-    distances = np.zeros(len(values), np.int64)
-    distances[order[1:][repeats]] = np.diff(order)[repeats]
-    return distances
-
-
-def _benchmark_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every window of every ``item``, with its ``place`` there and its slots as ``pattern``."""
-    items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("owner"), or_empty())
-    windows = _template_windows(items, range(min(rule.min_item_tokens, rule.window), rule.window + 1), None)
-    windows = windows.where(f"length = least(tokens, {rule.window}) AND tokens >= {rule.min_item_tokens}")
-    windows = windows.dropDuplicates(["owner", "view", "position"]).drop("view", "literals_before", "literals_through")
-    return materialize(windows.withColumnsRenamed({"owner": "item", "position": "place", "slots": "pattern"}))
-
-
-def _matched(found: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """Join windows of documents to all the ``known`` rows about them, of which there are ``count`` at most."""
-    if count <= BROADCAST_ROWS:
-        return found.join(F.broadcast(known), ["hash", "length"])
-    return salted_lookup(materialize(found), known, ["hash", "length"], "owner").where("tokens IS NOT NULL")
-
-
-def _promising(hits: DataFrame, rule: LeakRule) -> DataFrame:
-    """The hits of documents that have enough of them to leak the shortest item with the window, one of ``tokens``.
-
-    No other hit can be part of a leak, so a stem that many items share isn't paired with them all for nothing.
-    """
-    document = Window.partitionBy("owner", "view", "length")
-    added = F.least("length", F.col("position") - F.lag("position").over(document.orderBy("position")))
-    hits = hits.repartition("owner").withColumn("added", added).withColumn("reach", F.sum("added").over(document))
-    return hits.where(f"reach >= least(tokens, {rule.min_tokens})").drop("added", "reach", "tokens")
-
-
-def _in_sound_stretches(pairs: DataFrame) -> DataFrame:
-    """The pairs whose stretch, unbroken in document and item alike, has consistent slots and enough literal words."""
-    alignment = "owner", "item", "view", "shift"
-    in_order = Window.partitionBy(*alignment).orderBy("position")
-    continues = F.lag("position").over(in_order).eqNullSafe(F.col("position") - 1)
-    pairs = pairs.withColumn("shift", F.col("position") - F.col("place"))
-    pairs = pairs.withColumn("start", F.when(~continues, F.col("position")))
-    pairs = pairs.withColumn("start", F.max("start").over(in_order))
-    # A value that last occurred before the stretch began is new to it.
-    within = "transform({}, (back, step) -> IF(back > position + step - start, 0, back))".format
-    consistent = F.expr(f"{within('pattern')} = {within('slots')}")
-    stretch = Window.partitionBy(*alignment, "start")
-    literals = F.max("literals_through").over(stretch) - F.min("literals_before").over(stretch)
-    worded = literals >= F.least("length", F.lit(MIN_LITERAL_WORDS))
-    return pairs.withColumn("sound", F.bool_and(consistent).over(stretch) & worded).where("sound")
-
-
-def _covered(position: str) -> Column:
-    """The number of tokens that lie in any of a group's windows."""
-    return F.size(F.array_distinct(F.flatten(F.collect_set(F.expr(f"sequence({position}, {position} + length - 1)")))))
-
-
+@in_small_batches
 def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it leaks.
+    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it matches.
 
-    The columns are ``identity``, ``item_id``, ``matched_tokens`` and ``verbatim``, which is false if any
-    matched slot was changed. A window counts for every item that has it, so an item's leaks don't depend
-    on the rest of the benchmark. Repeated rows are one document.
+    The columns are ``identity``, ``item_id``, ``matched_tokens``, ``verbatim``, the ``kind`` of match ('verbatim',
+    'template' or 'outline'), the number of distinct ``documents`` that match in this way, and ``is_leak``. An
+    item's matches don't depend on the rest of the benchmark. Repeated rows are one document.
     """
-    known = _benchmark_windows(benchmark, rule)
-    count, lengths = known.agg(F.count("*"), F.collect_set("length")).first()
-    found = _template_windows(identified(docs).toDF("owner", "text"), lengths, Screen.of(known, count))
-    # Stretches are followed window by window, and a flood of one row must collapse before it is shuffled.
-    found = found.drop("tokens").dropDuplicates(["owner", "view", "length", "position"])
-    shortest = known.groupBy("hash", "length").agg(F.min("tokens").alias("tokens"))
-    hits = _promising(_matched(found, shortest, count), rule)
-    pairs = _in_sound_stretches(_matched(hits, known, count))
-
-    # A passage that one text repeats counts no more often than the other has it.
-    covered = F.least(_covered("place"), _covered("position")).alias("covered")
-    views = pairs.groupBy("owner", "item", "tokens", "view").agg(covered)
-    views = views.where(f"covered >= least(tokens, {rule.min_tokens})")
-    verbatim = F.expr("min_by(view, struct(-covered, view)) = 0").alias("verbatim")
-    matched = F.max("covered").alias("matched_tokens")
-    return views.groupBy(F.col("owner").alias("identity"), "item.item_id").agg(matched, verbatim)
+    matches = _matches(docs, benchmark, rule, every_item=True)
+    best = matches.groupBy("identity", "item_id").agg(_strongest(F.struct(*MATCH_COLUMNS, "is_leak")).alias("best"))
+    return best.select("identity", "best.*")
 
 
 @in_small_batches
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per input row: ``doc_id``, whether it is ``contaminated``, and the strongest of its `leaks`.
 
-    That is told by ``item_id``, ``matched_tokens`` and ``verbatim``, which are null for a clean document;
-    the smallest item id breaks ties. Case, punctuation and white space don't matter. Null and empty texts
-    and items match nothing, repeated items count once, and with an empty benchmark all documents are clean.
+    The columns of that are null for a clean document; the smallest item id breaks ties. Three ``ignored_`` columns
+    tell of the strongest match that is no leak. Case, punctuation and white space don't matter. Null and empty
+    texts and items match nothing, repeated items count once, and with an empty benchmark all documents are clean.
     A repeated row gets the verdict that it would get alone.
     """
-    leak = F.struct("item_id", "matched_tokens", "verbatim")
-    strongest = F.min_by(leak, F.struct(-F.col("matched_tokens"), "item_id")).alias("leak")
-    found = leaks(docs, benchmark, rule).groupBy("identity").agg(strongest)
+    leak, ignored = (_strongest(F.struct(*MATCH_COLUMNS), among) for among in ("is_leak", "NOT is_leak"))
+    found = _matches(docs, benchmark, rule).groupBy("identity").agg(leak.alias("leak"), ignored.alias("ignored"))
     flagged = identified(docs).join(sized(found), "identity", "left")
-    return flagged.selectExpr("identity.doc_id", "leak IS NOT NULL AS contaminated", "leak.*")
+    ignored = (f"ignored.{name} AS ignored_{name}" for name in ("item_id", "kind", "documents"))
+    return flagged.selectExpr("identity.doc_id", "leak IS NOT NULL AS contaminated", "leak.*", *ignored)
 
 
 @in_small_batches
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows without `leaks`, with all their columns."""
-    return joined(docs, leaks(docs, benchmark, rule).select("identity").distinct(), "left_anti")
+    """The rows that `flag_contaminated` finds clean, with all their columns."""
+    return joined(docs, _matches(docs, benchmark, rule).where("is_leak").select("identity").distinct(), "left_anti")
+
+
+def _strongest(match: Column, among: str = "true") -> Column:
+    return F.min_by(match, F.expr(f"if({among}, struct(NOT is_leak, -matched_tokens, item_id, view), NULL)"))
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bool = False) -> DataFrame:
+    """Each document with each form that it matches, under the form's first item or under ``every_item``."""
+    variants, seen = observing(
+        _variants(benchmark, rule), materialize, tokens="nvl(sum(tokens), 0)", lengths="collect_set(length)"
+    )
+
+    def matched(found: DataFrame, known: DataFrame, key: str) -> DataFrame:
+        # Nothing that is known of the benchmark has more rows or bytes than a few for each of its tokens.
+        if seen.tokens <= BROADCAST_ROWS:
+            return found.join(F.broadcast(known), key)
+        looked_up = salted_lookup(materialize(found), known.withColumn("known", F.lit(True)), [key], "identity")
+        return looked_up.where("known").drop("known")
+
+    forms = materialize(variants.groupBy(*variants.drop("item_id").columns).agg(F.expr("min(item_id) AS item_id")))
+    windows = forms.selectExpr("explode(hashes) AS hash", "form", "bar")
+    passages = _passages(identified(docs), seen.lengths, Screen.of(windows, seen.tokens))
+    # A flood of one row collapses here, before it is shuffled.
+    passages = materialize(passages.dropDuplicates(["identity", "view", "length", "passage"]))
+
+    # A stem that many items share isn't paired with them all for a document that can't reach the bar of any.
+    place = ["identity", "view", "length", "passage"]
+    hits = passages.selectExpr(*place, "reach", "explode(hashes) AS hash")
+    for known in (windows.groupBy("hash").agg(F.expr("min(bar) AS bar")), windows):
+        hits = matched(hits, known, "hash").where("reach >= bar").drop("bar")
+    pairs = hits.select(*place, "form").distinct().join(passages.hint("merge"), place)
+    pairs = pairs.select("identity", "form", "length", "copies", F.col("template").alias("found"))
+    covers = _covers(matched(pairs, forms.select("form", "kind", "template"), "form"), rule)
+
+    # A passage that one text repeats counts no more often than the other has it.
+    covered = "int(least(sum(in_document), size(array_distinct(flatten(collect_set(in_item)))))) AS matched_tokens"
+    covers = covers.groupBy("identity", "form").agg(F.expr(covered))
+    matches = materialize(matched(covers, forms.select("form", "bar"), "form").where("matched_tokens >= bar"))
+    spread = matches.groupBy("form").agg(F.expr("count(DISTINCT identity.version) AS documents"))
+    is_phrase = f"kind = 'outline' OR tokens < {rule.distinctive_tokens}"
+    is_leak = f"NOT ({is_phrase}) OR literals > 0 AND documents <= {rule.max_phrase_documents} AS is_leak"
+    facts = (variants if every_item else forms).join(spread, "form")
+    facts = facts.selectExpr("form", "item_id", "view", "kind", "view = 0 AS verbatim", "documents", is_leak)
+    return matched(matches, facts, "form")
+
+
+def _variants(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each item in each view that has slots of its own, with its ``form`` and the ``bar`` of tokens to cover."""
+
+    def rows_of(texts: pa.Array, reader: Reader) -> Iterator[dict]:
+        literals_by_view = []
+        for view, (templates, offsets) in enumerate(reader.views(texts)):
+            items = [templates.stretch(start, stop) for start, stop in pairwise(offsets)]
+            literals_by_view.append([int((item.back == LITERAL).sum()) for item in items])
+            for number, (item, literals) in enumerate(zip(items, literals_by_view[view])):
+                if view == 0 or literals < literals_by_view[min(view - 1, 1)][number]:
+                    for length, hashes in item.windows([min(len(item.tokens), rule.window)], view):
+                        sizes = {"view": view, "tokens": len(item.tokens), "literals": literals, "length": length}
+                        yield {"number": number, **sizes, "hashes": np.unique(hashes), "template": item.packed()}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
+        for chunk in chunks(batches):
+            yield from _with_owners(chunk, list(rows_of(chunk["text"], reader)))
+
+    items = benchmark.select("item_id", or_empty())
+    columns = "view long, tokens long, literals long, length long, hashes array<long>, template binary"
+    return items.mapInArrow(read, f"item_id {items.dtypes[0][1]}, {columns}").selectExpr(
+        "*",
+        "xxhash64(view, template) AS form",
+        f"if(view = 0, 'verbatim', if(literals < {rule.min_literal_words}, 'outline', 'template')) AS kind",
+        f"if(kind = 'outline', tokens, least(tokens, {rule.min_tokens})) AS bar",
+    )
+
+
+def _passages(texts: DataFrame, lengths: Sequence[int], screen: Screen) -> DataFrame:
+    """The stretches of each text's templates that windows of one ``length`` cover, as far as they pass the screen.
+
+    Equal passages of a text are one, with its ``copies``. ``reach`` is the number of tokens in all of them.
+    """
+
+    def rows_of(chunk: pa.Array, reader: Reader) -> Iterator[dict]:
+        for view, (templates, offsets) in enumerate(reader.views(chunk)):
+            for length, hashes in templates.windows(lengths, view):
+                for number, runs in groupby(_runs(screen.passing(hashes), length, offsets), itemgetter(0)):
+                    copies, windows, reach = Counter(), {}, 0
+                    for _, first, last in runs:
+                        template = templates.stretch(first, last + length).packed()
+                        copies[template], reach = copies[template] + 1, reach + last + length - first
+                        windows[template] = hashes[first : last + 1]
+                    for passage, template in enumerate(copies):
+                        place = {"number": number, "view": view, "length": length, "passage": passage}
+                        content = {"hashes": np.unique(windows[template]), "template": template}
+                        yield {**place, "reach": reach, "copies": copies[template], **content}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
+        for chunk in chunks(batches):
+            yield from _with_owners(chunk, list(rows_of(chunk["text"], reader)))
+
+    columns = "view long, length long, passage long, reach long, copies long, hashes array<long>, template binary"
+    return texts.mapInArrow(scan, f"identity {texts.dtypes[0][1]}, {columns}")
+
+
+def _runs(starts: np.ndarray, length: int, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each run of overlapping windows within a text: the number of the text, and the first and last start."""
+    text = np.searchsorted(offsets, starts, "right") - 1
+    is_within = starts + length <= offsets[text + 1]
+    starts, text = starts[is_within], text[is_within]
+    begins = np.diff(starts, prepend=-length) >= length
+    return zip(text[begins].tolist(), starts[begins].tolist(), starts[np.roll(begins, -1)].tolist())
+
+
+def _covers(pairs: DataFrame, rule: LeakRule) -> DataFrame:
+    """What the sound stretches of a passage and a form cover: some tokens ``in_document``, and these ``in_item``."""
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        for number, pair in enumerate(batch.drop_columns("identity").to_pylist()):
+            found, item = Template.unpacked(pair["found"]), Template.unpacked(pair["template"])
+            in_document, in_item = (np.zeros(len(template.tokens), bool) for template in (found, item))
+            literals = np.append(0, np.cumsum(item.back == LITERAL)).tolist()
+            least_literals = rule.min_literal_words if pair["kind"] == "template" else 0
+            least_size = len(in_item) if pair["kind"] == "outline" else 0
+            for start, place, size in common_stretches(found, item, pair["length"]):
+                if size >= least_size and literals[place + size] - literals[place] >= least_literals:
+                    if np.array_equal(found.stretch(start, start + size).back, item.stretch(place, place + size).back):
+                        in_document[start : start + size] = in_item[place : place + size] = True
+            if in_item.any():
+                covered = {"in_document": int(in_document.sum()) * pair["copies"], "in_item": np.flatnonzero(in_item)}
+                yield {"number": number, "form": pair["form"], **covered}
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _with_owners(batch.select(["identity"]), list(rows_of(batch)))
+
+    identity = pairs.schema["identity"].dataType.simpleString()
+    return pairs.mapInArrow(align, f"identity {identity}, form long, in_document long, in_item array<long>")
+
+
+def _with_owners(source: pa.RecordBatch, rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Rows as a batch, with the first column of their source in the place of their ``number`` there."""
+    if rows:
+        batch = pa.RecordBatch.from_pylist(rows)
+        yield batch.set_column(0, source.column_names[0], source.column(0).take(batch["number"]))
