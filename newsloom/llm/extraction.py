@@ -1,7 +1,6 @@
 """The main text of web pages, picked block by block by a conditional random field."""
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsloom.llm.corpus import bounded_sample, or_empty
 from newsloom.llm.crf import ChainModel
-from newsloom.llm.page_blocks import FURNITURE, HEADINGS, Page
+from newsloom.llm.page_blocks import FURNITURE_TAGS, HEADINGS, Page
 from newsloom.llm.page_layouts import Layout
 from newsloom.llm.texts import chunk_spans, offsets_of
 
@@ -31,17 +30,20 @@ CHAIN = pa.schema(
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Labelled pages from those whose authors marked the article: ``html`` and the texts of its ``main_blocks``.
 
-    These are the blocks in the page's only ``article`` element, but for lists of links and marked furniture.
+    These are the blocks in the page's only ``article`` element, but for lists of links and the elements that HTML
+    has for furniture. No class or id is interpreted: a page whose article holds any is left out, as doubtful.
     """
 
     def labelled(html: str) -> Iterator[dict]:
         page = Page(html)
-        articles = [element for element in page.elements if element.tag == "article" and not element.cues & FURNITURE]
-        if len(articles) == 1:
+        articles = [element for element in page.elements if element.tag == "article"]
+        if len(articles) == 1 and not articles[0].holds_names:
+            (article,) = articles
             main_blocks = [
                 text
-                for text, element, linked in page.blocks[articles[0].first : articles[0].stop]
-                if (element.cues & FURNITURE <= {"header"} if element.tag in HEADINGS else not element.cues & FURNITURE)
+                for text, element, linked, _ in page.blocks[article.first : article.stop]
+                if not (element.ancestry - article.ancestry) & FURNITURE_TAGS
+                and (element.tag in HEADINGS or "header" not in element.ancestry)
                 and (linked < len(text) or element.tag != "li")
             ]
             yield {"html": html, "main_blocks": main_blocks}
@@ -128,7 +130,7 @@ def main_text(model: ChainModel) -> Column:
 
     def extract(html: str) -> str:
         page = Page(html)
-        return " ".join(block.text for block in compress(page.blocks, model.decode(page.features(), page.kinships())))
+        return page.text(model.decode(page.features(), page.kinships()))
 
     @F.arrow_udf("string")
     def extracted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,8 +1,12 @@
-"""The leaf blocks of a web page, and the features by which they are told apart."""
+"""The leaf blocks of a web page, and the features by which they are told apart.
+
+A name such as 'discussion' or 'paywall' may mark furniture or be on the article itself. So a name decides nothing
+here. It is a feature together with the *role* that its element has by its place, size and shape.
+"""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -15,6 +19,9 @@ BLOCK_TAGS = frozenset(
 )
 SILENT_TAGS = "iframe noembed noframes noscript script select style svg template textarea title".split()
 BREAK_TAGS = frozenset({"br", "hr"})
+# Elements that have no content or are there by themselves, and those that HTML has for a page's furniture.
+NEUTRAL_TAGS = frozenset("area base body col embed head html img input link meta source tbody track wbr".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer form label nav".split())
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that hold text themselves, as opposed to those that group blocks.
 TEXT_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "ul", "ol", "dl", "blockquote"}
@@ -37,6 +44,8 @@ CUE_WORDS = {
 }
 CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 FURNITURE = frozenset(CUE_WORDS) - {"article", "main", "content"}
+# What an element with a furniture word can be, from the most likely to be the article's own to the least.
+ROLES = ("none", "frame", "body", "chapter", "header", "paragraph", "inline", "furniture")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as has-sidebar or tag-social say something about an element, not what it is.
 MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
@@ -53,161 +62,253 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+SENTENCE_END = re.compile(r"[.!?](?: |$)")
 # Python refuses to read a number of thousands of digits, and none that long is a character.
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,}+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. It spans the blocks ``first`` to ``stop`` of its page."""
+    """A block-level element, or an inline one with a furniture word. It spans the blocks ``first`` to ``stop``.
+
+    Attributes:
+        words: The words of its tag and names.
+        cues: What its own words usually mark, and ``settings`` what those of it and its ancestors do besides furniture.
+        marker: Of it and its ancestors, the innermost one whose ``role`` is the least likely to be the article's.
+        nested: How many unmarked inline elements of its own tag are open within it.
+    """
 
     tag: str
     parent: "Element | None"
-    cues: frozenset[str]
+    words: frozenset[str]
     first: int
     stop: int = 0
     prose: int = 0
+    own_words: int = 0
+    nested: int = 0
     holds_title: bool = False
-    ancestry: frozenset[str] = field(default_factory=frozenset)
+    holds_names: bool = False
+    holds_groups: bool = False
+    role: str = "none"
+    marker: "Element | None" = None
+    settings: frozenset[str] = frozenset()
+    ancestry: frozenset[str] = frozenset()
+    cues: frozenset[str] = field(init=False)
+    block: "Element" = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.cues = frozenset(CUES[word] for word in self.words if word in CUES)
+        self.block = self.parent.block if self.parent and self.tag not in BLOCK_TAGS else self
 
 
 class Block(NamedTuple):
+    """A run of text. It is ``glued`` to the one before it if only an inline tag parts them."""
+
     text: str
     element: Element
     linked: int
+    glued: bool
 
 
 class Page:
-    """Reads any markup, however broken, into ``blocks`` of decoded text with single spaces.
-
-    Afterwards each element's ``cues`` and ``ancestry`` include those of the elements around it.
-    """
+    """Reads any markup, however broken, into ``blocks`` of decoded text with single spaces."""
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.elements = [Element("body", None, frozenset(), 0)]
-        self._open, self._open_tags = self.elements[:], Counter()
-        self._parts, self._linked, self._in_link = [], 0, False
+        self._open, self._open_by_tag = self.elements[:], defaultdict(list, body=self.elements[:])
+        self._parts, self._linked, self._in_link, self._glued = [], 0, False, False
         for token in MARKUP.finditer(OVERLONG_REFERENCE.sub("&#xFFFD", html)):
             _, ends, tag, attributes, text = token.groups()
             if text:
                 self._parts.append(unescape(text))
                 self._linked += len(self._parts[-1].strip()) * self._in_link
+            elif not tag or tag.lower() in NEUTRAL_TAGS:
+                continue
             elif ends:
                 self._end(tag.lower())
-            elif tag:
+            else:
                 self._start(tag.lower(), attributes)
         self._close_until("body")
         self._inherit()
 
+    def text(self, kept: Iterable[bool]) -> str:
+        """The blocks that are ``kept``, parted by one space unless they were glued."""
+        pieces, glued = [], True
+        for block, is_kept in zip(self.blocks, kept):
+            glued &= block.glued or not pieces
+            if is_kept:
+                pieces.append(block.text if glued else f" {block.text}")
+                glued = True
+        return "".join(pieces)
+
+    def features(self) -> Iterator[list[str]]:
+        """For each block, the names of what is true of its ancestors, its place in the page and its text."""
+        core = self._core()
+        clear = [block.element for block in self.blocks if block.element.marker.role != "furniture"]
+        landmark = next((tag for tag in ("article", "main") if any(tag in e.ancestry for e in clear)), None)
+        title = max((e.first for e in clear if e.tag == "h1" and e.first < core.stop), default=None)
+        marks = {marker: self._mark_features(marker) for marker in {block.element.marker for block in self.blocks}}
+        for number, (text, element, linked, _) in enumerate(self.blocks):
+            block, role = element.block, element.marker.role
+            mark = role if role in ("header", "furniture") else "none"
+            region = "unknown" if landmark is None else f"{landmark}/{landmark in element.ancestry}"
+            place = "before" if number < core.first else "after" if number >= core.stop else "within"
+            kind = "heading" if block.tag in HEADINGS else block.tag
+            links, words = round(3 * linked / len(text)), min((element.own_words - 1).bit_length(), 7)
+            yield [
+                *(f"under {tag}" for tag in element.ancestry),
+                *(f"cue {cue}" for cue in element.settings),
+                *marks[element.marker],
+                f"tag {block.tag} in {block.parent and block.parent.block.tag}",
+                f"tag {block.tag} {place} core, mark {mark}",
+                f"{kind} in region {region}, mark {mark}",
+                f"region {region}, mark {mark}",
+                f"region {region}, {place} core",
+                f"past title {title is not None and number >= title}, titled {title is not None}",
+                f"links {links}",
+                f"links {links} in {kind}",
+                f"words {words}",
+                f"sentences {min(len(SENTENCE_END.findall(text)), 2)}",
+                f"copyright {'©' in text}",
+            ]
+
+    def kinships(self) -> list[int]:
+        """How each block is related to the one before it, as one of the chain model's kinds of edge."""
+        elements = [block.element for block in self.blocks]
+        return list(map(_kinship, elements, [*elements[:1], *elements]))
+
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in BREAK_TAGS:
+        names = _name_words(attributes) if attributes else frozenset()
+        self._open[-1].holds_names |= bool(names)
+        words = names.union(tag.split("-"))
+        if tag in BREAK_TAGS:
             self._parts.append(" ")
-        elif tag in BLOCK_TAGS or "-" in tag:
+        elif tag in BLOCK_TAGS:
             self._end_block()
             for ended in ("p", *ENDED_BY.get(tag, ())):
-                if self._open[-1].tag == ended:
+                if self._open[-1].tag == ended or self._open[-1].block.tag == ended == tag:
                     self._close_until(ended)
-            self.elements.append(Element(tag, self._open[-1], _cues(tag, attributes), len(self.blocks)))
-            self._open.append(self.elements[-1])
-            self._open_tags[tag] += 1
+            self._push(tag, words)
+        elif any(CUES.get(word) in FURNITURE for word in words) and not attributes.endswith((" /", '"/', "'/")):
+            self._end_block(inline=True)
+            self._push(tag, words)
+        elif self._open_by_tag[tag]:
+            self._open_by_tag[tag][-1].nested += 1
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
 
     def _end(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
+        self._in_link &= tag != "a"
+        if self._open_by_tag[tag] and self._open_by_tag[tag][-1].nested:
+            self._open_by_tag[tag][-1].nested -= 1
+        elif self._open_by_tag[tag]:
             self._close_until(tag)
         elif tag in BLOCK_TAGS or tag in BREAK_TAGS:
             self._end_block()
 
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._open[-1], min(self._linked, len(text))))
-            self._open[-1].prose += len(text) - self.blocks[-1].linked
+    def _push(self, tag: str, words: frozenset[str]) -> None:
+        element = Element(tag, self._open[-1], words, len(self.blocks))
+        for elements in (self.elements, self._open, self._open_by_tag[tag]):
+            elements.append(element)
+
+    def _end_block(self, inline: bool = False) -> None:
+        written, element = "".join(self._parts), self._open[-1]
+        if words := written.split():
+            text = " ".join(words)
+            linked = min(self._linked, len(text))
+            self.blocks.append(Block(text, element, linked, self._glued and not written[0].isspace()))
+            element.prose, element.own_words = element.prose + len(text) - linked, element.own_words + len(words)
+        self._glued = inline and (not written[-1].isspace() if written else self._glued)
         self._parts, self._linked = [], 0
 
     def _close_until(self, tag: str) -> None:
-        self._end_block()
+        self._end_block(inline=tag not in BLOCK_TAGS and self._open[-1].block is self._open_by_tag[tag][-1].block)
         while True:
             element = self._open.pop()
-            self._open_tags[element.tag] -= 1
+            self._open_by_tag[element.tag].pop()
             element.stop = len(self.blocks)
-            if element.parent:
-                element.parent.prose += element.prose
-                element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+            if parent := element.parent:
+                parent.prose += element.prose
+                parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+                parent.holds_names |= element.holds_names
+                parent.holds_groups |= element.holds_groups or element.tag in ("article", "form")
             if element.tag == tag:
                 return
 
     def _inherit(self) -> None:
-        total = self.elements[0].prose
-        for element in self.elements[1:]:
-            is_page_form = element.tag == "form" and 10 * (element.stop - element.first) > 9 * len(self.blocks)
-            may_wrap = is_page_form or element.holds_title and element.tag != "header"
-            wraps_page = may_wrap and 3 * element.prose > 2 * total
-            element.cues = element.parent.cues | (element.cues - FURNITURE if wraps_page else element.cues)
-            element.ancestry = element.parent.ancestry | ({element.tag} & BLOCK_TAGS)
+        root, *others = self.elements
+        root.marker, has_article = root, any(element.tag == "article" for element in others)
+        for element in others:
+            parent = element.parent
+            element.settings = parent.settings | (element.cues - FURNITURE)
+            element.ancestry = parent.ancestry | ({element.tag} & BLOCK_TAGS)
+            if element.cues & FURNITURE:
+                in_story = "article" in parent.ancestry or not has_article and parent.parent is not None
+                in_story &= parent.holds_title or bool(parent.settings - {"main"})
+                element.role = self._role(element, in_story)
+            element.marker = max(element, parent.marker, key=lambda marked: ROLES.index(marked.role))
+
+    def _role(self, element: Element, in_story: bool) -> str:
+        tag, page, blocks = element.tag, self.elements[0], element.stop - element.first
+        if tag == "form" and (10 * blocks > 9 * len(self.blocks) or element.holds_title):
+            return "frame" if 3 * element.prose > 2 * page.prose else "furniture"
+        if tag in FURNITURE_TAGS or not blocks:
+            return "furniture"
+        is_content, is_most = bool(element.cues - FURNITURE), 2 * element.prose > page.prose
+        if element.cues & FURNITURE == {"header"} and (tag == "header" or not is_most):
+            return "header"
+        if element.holds_title and (is_content or is_most) or tag in ("article", "main") and is_most:
+            return "frame"
+        if "hidden" in element.words or not (in_story or is_content and is_most):
+            return "furniture"
+        if tag not in BLOCK_TAGS or tag in TEXT_TAGS and blocks == 1:
+            return "paragraph" if tag in BLOCK_TAGS else "inline"
+        opening = self.blocks[element.first]
+        if opening.element.tag in HEADINGS and element.prose > 2 * len(opening.text) and not element.holds_groups:
+            return "chapter"
+        return "body" if 2 * element.prose > element.parent.prose else "furniture"
+
+    def _mark_features(self, marker: Element) -> list[str]:
+        role, names = marker.role, marker.words - {marker.tag}
+        if role == "chapter" or role == "paragraph" and marker.tag in HEADINGS:
+            heading = self.blocks[marker.first].text.lower()
+            shape = f"named after its heading {all(word in heading for word in names)}, at length {len(names) > 1}"
+            return [f"role {role}", f"{role} {shape}", *(f"word {word} as chapter" for word in names)]
+        words = [word for word in marker.words if CUES.get(word) in FURNITURE and role != "furniture"]
+        features = [f"role {role}", *(f"word {word} as {role}" for word in words)]
+        if role == "body":
+            is_first = marker.first - marker.parent.first < 2
+            features += f"body named content {bool(marker.cues - FURNITURE)}", f"body comes first {is_first}"
+        return [*features, *(f"cue {cue} as {role}" for cue in marker.cues & FURNITURE)]
 
     def _core(self) -> Element:
-        """The element that directly holds the most prose outside links and marked furniture."""
+        """The element that directly holds the most prose outside links and plain furniture."""
         weights = Counter({self.elements[0]: 0})
-        for text, element, linked in self.blocks:
-            if not element.cues & FURNITURE:
-                holder = element.parent if element.tag in TEXT_TAGS else element
+        for text, element, linked, _ in self.blocks:
+            if element.marker.role not in ("header", "furniture"):
+                holder = element.block.parent if element.block.tag in TEXT_TAGS else element.block
+                # A part in doubt counts for what is around it, so that it can't displace the rest.
+                holder = element.marker.parent if element.marker.role in ("body", "chapter") else holder
                 weights[holder] += len(text) - linked
                 weights[holder.parent or holder] += 0.6 * (len(text) - linked)
         return max(weights, key=lambda element: weights[element] * (1 + (element.holds_title and bool(element.parent))))
 
-    def features(self) -> Iterator[list[str]]:
-        """For each block, the names of what is true of its ancestors, its place in the page and its text."""
-        core = self._core()
-        clear = [block.element for block in self.blocks if not block.element.cues & FURNITURE - {"header"}]
-        landmark = next((tag for tag in ("article", "main") if any(tag in e.ancestry for e in clear)), None)
-        title = max((e.first for e in clear if e.tag == "h1" and e.first < core.stop), default=None)
-        for number, (text, element, linked) in enumerate(self.blocks):
-            furniture = element.cues & FURNITURE
-            mark = "none" if not furniture else "header" if furniture == {"header"} else "furniture"
-            region = "unknown" if landmark is None else f"{landmark}/{landmark in element.ancestry}"
-            place = "before" if number < core.first else "after" if number >= core.stop else "within"
-            kind = "heading" if element.tag in HEADINGS else element.tag
-            links, words = round(3 * linked / len(text)), min(text.count(" ").bit_length(), 7)
-            yield [
-                *(f"under {tag}" for tag in element.ancestry),
-                *(f"cue {cue}" for cue in element.cues),
-                f"tag {element.tag} in {element.parent and element.parent.tag}",
-                f"tag {element.tag} {place} core, mark {mark}",
-                f"{kind} in region {region}, mark {mark}",
-                f"region {region}, mark {mark}",
-                f"region {region}, {place} core",
-                f"past title {title is not None and number >= title}, titled {title is not None}",
-                f"links {links}",
-                f"links {links} in {kind}",
-                f"words {words}",
-                f"sentence {text[-1] in '.!?'}",
-                f"copyright {'©' in text}",
-            ]
-
-    def kinships(self) -> list[int]:
-        """How each block is related to the one before it, as one of the chain model's kinds of edge."""
-        elements = [block.element for block in self.blocks]
-        return list(map(_kinship, elements, [*elements[:1], *elements]))
-
 
 def _kinship(own: Element, other: Element) -> int:
     """0 for siblings, 1 for an uncle and a nephew, 2 for anything less, and 3 if they are marked differently."""
-    if (own.cues ^ other.cues) & FURNITURE:
+    if own.marker is not other.marker:
         return 3
     own, other = own.parent or own, other.parent or other
     return 0 if own is other else 1 if own.parent is other or other.parent is own else 2
 
 
-def _cues(tag: str, attributes: str) -> frozenset[str]:
-    words = tag.split("-")
+def _name_words(attributes: str) -> frozenset[str]:
+    words = []
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
             words += NAME_PART.findall(MODIFIER.sub("", value))
         elif name == "hidden" or name == "style" and UNSEEN_STYLE.search(value):
             words.append("hidden")
-    return frozenset(CUES[word] for word in map(str.lower, words) if word in CUES)
+    return frozenset(map(str.lower, words))

@@ -1,12 +1,34 @@
 """Labelled practice pages in many layouts, which teach an extractor what one crawl's markup may not show.
 
-The extractor sees the structure of a page and the length of its texts but not their words, so the
-texts here are numbered placeholders.
+A block is labelled by the part of the page that it was written for, whatever that part is called. The names are
+those that sites use, and some mislead: an article's own parts get names with the words of furniture in them.
+Texts are numbered placeholders, but for the headings that a part is named after.
 """
 
 from random import Random
 
-from newsloom.llm.page_blocks import CUE_WORDS
+# What sites call the parts of a page.
+NAMES = {
+    "menu": "nav, main-menu, navbar, site-navigation, breadcrumbs, pagination, topbar",
+    "header": "header, site-header, masthead",
+    "footer": "footer, site-footer, copyright, colophon, foot",
+    "sidebar": "sidebar, side, widget, related, related-posts, recommended, trending, share, sharing, social-share",
+    "notice": "notice, cookie-notice, cookies, consent, gdpr, alert, modal, popup, disclaimer",
+    "advert": "ad, ads, ad-slot, advert, adverts, advertisement, adsbygoogle, banner, sponsor, sponsored, promo",
+    "form": "newsletter, newsletter-box, subscribe, signup, login, search-form",
+    "comments": "comments, comments, comments-area, reader-comments, comment, comment-list, replies, respond, disqus",
+    "article": "article, post, entry, story, articleBody",
+    "main": "main, content, main-content",
+    "content": "content, entry-content, article-body, story-text, prose",
+}
+# What they call the furniture around an article, but hardly any within one.
+OUTER_NAMES = {"comments": "discussion, responses", "sidebar": "social, aside", "notice": "paywall"}
+# Classes that tell of the state of an article or its text, and the subjects that its chapters are named after.
+PAGE_STATES = "comments-open, comment-enabled, sidebar-left, ads-on, ad-free, share-enabled, paywall, nav-closed"
+TEXT_STATES = "paywall, paywall-content, premium paywall"
+SUBJECTS = """Discussion, Discussion, General discussion, Side effects, The other side, Social context, Responses,
+    Search methods, Related work, Form and function, Results, Background"""
+ASPECTS = "History of {}, {} in practice, {} design, Costs of {}, The first {}, {} theory, Why {} matters, {} abroad"
 
 # The elements that HTML has for parts of a page.
 LANDMARKS = {
@@ -27,7 +49,7 @@ class Layout:
     """
 
     def __init__(self, seed: int):
-        self._random, self._texts, self.main_blocks = Random(seed), 0, []
+        self._random, self._texts, self._in_article, self.main_blocks = Random(seed), 0, False, []
         self._style = self._random.choice(("elements", "elements", "classes", "classes", "bare"))
         self._in_cells = self._style == "bare" and self._chance(0.3)
         before = self._some((self._notice, 0.4), (self._header, 0.7), (self._menu, 0.7), (self._advert, 0.4))
@@ -45,36 +67,53 @@ class Layout:
     def _several(self, make, fewest: int, most: int) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
 
+    def _one_of(self, names: str) -> str:
+        return self._random.choice(names.split(",")).strip()
+
+    def _state(self, names: str, probability: float) -> str:
+        return self._one_of(names) if self._style != "bare" and self._chance(probability) else ""
+
     def _words(self, fewest: int, most: int, stop: float = 0.0) -> str:
         self._texts += 1
         count = round(fewest * (most / fewest) ** self._random.random())
-        return " ".join([f"w{self._texts:04d}"] * count) + "." * self._chance(stop)
+        joints = self._random.choices((" ", ". "), (1, self._random.choice((0, 0.08)) * stop), k=count - 1)
+        return "".join(f"w{self._texts:04d}{joint}" for joint in [*joints, "." * self._chance(stop)])
 
-    def _kept(self, tag: str, fewest: int, most: int, stop: float = 0.0) -> str:
+    def _kept(self, tag: str, fewest: int, most: int, stop: float = 0.0, name: str = "") -> str:
         self.main_blocks.append(text := self._words(fewest, most, stop))
         linked = self._random.randrange(len(text) // 2) if self._chance(0.25) else 0
-        return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+        rest = ""
+        if tag == "p" and self._style != "bare" and self._chance(0.08):
+            self.main_blocks.append(rest := self._words(1, most, stop))
+            name = self._state(TEXT_STATES, 0.3)
+            rest = f' <span class="{name}">{rest}</span>' if name else f" {self._small_print('span ins a')} {rest}"
+        return f'<{tag} class="{"" if rest else name}"><a href="/">{text[:linked]}</a>{text[linked:]}{rest}</{tag}>'
+
+    def _small_print(self, tags: str = "p p span ins") -> str:
+        part = self._random.choice(("advert", "advert", "advert", "notice", "sidebar", "form", "footer", "comments"))
+        tag = self._random.choice(tags.split())
+        return f'<{tag} class="{self._one_of(NAMES[part])}">{self._words(1, 50, 0.6)}</{tag}>'
 
     def _other(self, fewest: int, most: int, stop: float = 0.0, tags: str = "p p div") -> str:
         return "<{0}>{1}</{0}>".format(self._random.choice(tags.split()), self._words(fewest, most, stop))
 
-    def _part(self, cue: str, inner: str) -> str:
-        if cue in LANDMARKS and (cue == "form" or self._style == "elements") and self._chance(0.85):
-            return f"<{LANDMARKS[cue]}>{inner}</{LANDMARKS[cue]}>"
-        if self._in_cells and cue not in ("main", "content"):
+    def _part(self, part: str, inner: str, state: str = "", caption: float = 0.0) -> str:
+        outer = OUTER_NAMES.get(part) if not self._in_article and self._chance(0.2) else None
+        name = "" if self._style == "bare" or self._chance(0.05) else self._one_of(outer or NAMES[part])
+        if self._chance(caption):
+            heading = f"{name.replace('-', ' ') * self._chance(0.7)} {self._words(1, 2)}"
+            inner = "<{0}>{1}</{0}>{2}".format(self._random.choice(("h2", "h3", "h4")), heading, inner)
+        if part in LANDMARKS and (part == "form" or self._style == "elements") and self._chance(0.85):
+            return f'<{LANDMARKS[part]} class="{state}">{inner}</{LANDMARKS[part]}>'
+        if self._in_cells and part not in ("main", "content"):
             return f"<table><tr><td>{inner}</table>"
-        names = CUE_WORDS[cue].split() + CUE_WORDS["content"].split() * (cue in ("article", "main"))
-        name = "" if self._style == "bare" or self._chance(0.05) else self._random.choice(names)
-        return '<{0} class="{1}">{2}</{0}>'.format("section" if self._chance(0.15) else "div", name, inner)
+        return '<{0} class="{1} {2}">{3}</{0}>'.format("section" if self._chance(0.3) else "div", name, state, inner)
 
     def _links(self, most_words: int = 3) -> str:
         item, group = self._random.choice((("<li>{}</li>", "ul"), ("{} ", "div"), ("{} | ", "p"), ("<p>{}</p>", "div")))
         links = self._several(lambda: item.format(f'<a href="/">{self._words(1, most_words)}</a>'), 2, 6)
         return f"<{group}>{links}</{group}>"
 
-    def _caption(self) -> str:
-        return self._other(1, 3, tags="h2 h3 h4") * self._chance(0.6)
-
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
@@ -88,7 +127,7 @@ class Layout:
 
     def _sidebar(self) -> str:
         teasers = self._some((lambda: self._links(10), 0.8), (lambda: self._other(8, 60, 0.9), 0.5))
-        return self._part("sidebar", self._caption() + teasers)
+        return self._part("sidebar", teasers, caption=0.6)
 
     def _notice(self) -> str:
         return self._part("notice", self._other(6, 50, 0.9) + self._other(1, 2, tags="button") * self._chance(0.6))
@@ -99,36 +138,52 @@ class Layout:
 
     def _form(self) -> str:
         fields = self._other(1, 3, tags="label") + "<input>" + self._other(1, 2, tags="button")
-        return self._part("form", self._caption() + self._other(5, 25, 0.8) * self._chance(0.5) + fields)
+        return self._part("form", self._other(5, 25, 0.8) * self._chance(0.5) + fields, caption=0.6)
 
     def _comments(self) -> str:
         frames = ["<div>{}</div>", "<li>{}</li>", "{}", '<div><div class="content">{}</div></div>']
         frame = self._random.choice(frames + ["<article>{}</article>"] * (self._style == "elements"))
         signed = self._chance(0.7)
         thread = self._several(lambda: frame.format(self._other(1, 4) * signed + self._other(4, 70, 0.8)), 1, 5)
-        return self._part("comments", self._caption() + thread)
+        return self._part("comments", thread, caption=0.6)
+
+    def _box(self) -> str:
+        """Furniture that is shaped just like a chapter."""
+        name = self._one_of(NAMES[self._random.choice(("comments", "comments", "sidebar", "form", "advert"))])
+        heading = f"{name.replace('-', ' ') * self._chance(0.7)} {self._words(1, 2)}"
+        texts = self._several(lambda: self._other(8, 70, 0.8, "p"), 1, 3)
+        return '<{0} id="{1}"><h2>{2}</h2>{3}</{0}>'.format(self._one_of("section, div"), name, heading, texts)
 
     def _article(self) -> str:
         paragraph = self._random.choice(("p", "p", "p", "p", "div"))
-        insets = 0 if self._style == "bare" else 0.08
+        insets, state, self._in_article = 0 if self._style == "bare" else 0.08, self._state(TEXT_STATES, 0.1), True
 
         def passage() -> str:
             text = self._some(
                 (lambda: self._kept(self._random.choice(("h2", "h3")), 1, 8), 0.15),
-                (lambda: self._kept(paragraph, 20, 150, 0.9), 1),
-                (lambda: self._kept(paragraph, 1, 15, 0.8), 0.3),
+                (lambda: self._kept(paragraph, 20, 150, 0.9, state * (paragraph == "p")), 1),
+                (lambda: self._kept(paragraph, 1, 15, 0.8, state * (paragraph == "p")), 0.3),
                 (lambda: f"<ul>{self._several(lambda: self._kept('li', 1, 20, 0.4), 2, 5)}</ul>", 0.08),
                 (lambda: f"<ol>{self._several(lambda: self._kept('li', 1, 20, 0.4), 2, 5)}</ol>", 0.03),
                 (lambda: f"<table><tr>{self._several(lambda: self._kept('td', 1, 6), 2, 6)}</table>", 0.04),
                 (lambda: f"<blockquote>{self._kept('p', 5, 40, 0.8)}</blockquote>", 0.04),
                 (lambda: self._kept(self._random.choice(("blockquote", "pre", "figcaption")), 3, 40, 0.5), 0.1),
                 (self._advert, insets),
+                (self._small_print, 2 * insets),
                 *((inset, insets / 2) for inset in (self._sidebar, self._form, self._notice)),
             )
+            any_word = self._one_of(self._random.choice(list(NAMES.values()))).split("-")[0]
+            if subject := self._state(SUBJECTS, 0.15) or self._state(ASPECTS, 0.12).format(any_word):
+                self.main_blocks.append(heading := f"{subject * self._chance(0.8)} {self._words(1, 2)}".strip())
+                frames = ['<section id="{}"><h2>{}</h2>{}</section>'] * 2 + ['<div id="{}"><h3>{}</h3>{}</div>']
+                frame = self._random.choice([*frames, '<h2 id="{}">{}</h2>{}'])
+                return frame.format(subject.lower().replace(" ", "-"), heading, text)
             return f"<section>{text}</section>" if self._chance(0.08) else text
 
         title = self._kept(self._random.choice(("h1", "h1", "h1", "h2")), 2, 14, 0.2) * self._chance(0.9)
         title = f"<header>{title}</header>" if self._style == "elements" and self._chance(0.25) else title
         body = self._several(passage, 1, self._random.choice((2, 5, 9)))
-        body = self._part("content", body) if self._chance(0.4) else body
-        return self._part("article", title + body + self._some((self._footer, insets), (self._comments, insets)))
+        body = self._part("content", body, self._state(TEXT_STATES, 0.4)) if self._chance(0.4) else body
+        ending = self._some((self._box, 4 * insets), (self._footer, insets), (self._comments, 3 * insets))
+        self._in_article = False
+        return self._part("article", title + body + ending, self._state(PAGE_STATES, 0.2))
