@@ -7,7 +7,7 @@ with each row voting by its text alone. The address gives a prior that is smooth
 a host leans on its domain, a domain on its suffix, and a suffix on the corpus and its country's language.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -30,6 +30,12 @@ PRIOR_WEIGHT = 10.0
 HINT_TRUST = 0.8
 MIN_CONFIDENCE = 0.5
 SPACE = ord(" ")
+# The two-letter language codes of ISO 639-1.
+ISO_LANGUAGES = """aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz
+    ee el en eo es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu
+    ja jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd
+    ne ng nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st
+    su sv sw ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu""".split()
 # Country suffixes of addresses, by the language that is mostly written under them.
 COUNTRY_SUFFIXES = {
     "ar": "ae eg sa",
@@ -81,9 +87,10 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @in_small_batches
-def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
-    """Count the trigrams of every ``text`` by its label; rows with a null or empty label teach nothing.
+def fit_text_model(labelled: DataFrame, label: str = "lang", known: Collection[str] = ISO_LANGUAGES) -> TextModel:
+    """Count the trigrams of every ``text`` by its label, if that names one of the ``known`` languages.
 
+    Any other label, null and empty ones included, teaches nothing, so dirty labels can't enlarge the model.
     Labels such as ``pt``, ``PT`` and ``pt-BR`` name one language. `UNKNOWN` expects all trigrams alike, so it
     wins for texts that fit no labelled language.
     """
@@ -99,7 +106,7 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
             yield pa.record_batch({"language": pa.repeat(name, len(seen)), "bucket": seen, "count": total[seen]})
 
     texts = labelled.select(_primary_tag(F.col(label)).alias("language"), or_empty())
-    texts = texts.where(~F.col("language").isin("", UNKNOWN))
+    texts = texts.where(F.col("language").isin(sorted(set(known) - {"", UNKNOWN})))
     counted = texts.mapInArrow(count, "language string, bucket long, count long")
     names, buckets, totals = counted.groupBy("language", "bucket").sum("count").toArrow().columns
     languages = sorted(names.unique().to_pylist())

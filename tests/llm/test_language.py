@@ -1,6 +1,7 @@
 """Language identification by held-out accuracy, and each kind of evidence on its own."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.support import keyed, read_rows, rows_of, sample_dir
 # Two made-up languages that have just this word in common.
 SHARED = "taxi"
 SYLLABLES = {"de": "sch ung ber keit".split(), "fr": "eau oul ien quel".split()}
+TAGS = ["de", "fr", "it", None]
 
 
 def written(name, seed=0):
@@ -65,6 +67,34 @@ def test_each_kind_of_evidence_settles_a_doubtful_text_but_not_a_clear_one(spark
     assert found["one host"]["confidence"] > found["corpus"]["confidence"] == pytest.approx(4 / 7, abs=0.02)
 
 
+def test_posteriors_equal_bayes_rule_row_by_row(spark, model):
+    hosts = ["a.shop.com", "b.shop.com", "blatt.com", "x.rue.fr", "y.rue.fr", "pont.fr", None]
+    draw, texts = np.random.default_rng(0), [SHARED, f"{SHARED} be", written("de"), written("fr"), written("fr", 1)]
+    rows = [(str(n), *(options[draw.integers(len(options))] for options in (texts, hosts, TAGS))) for n in range(80)]
+    votes = model.likelihoods(pa.array(text for _, text, _, _ in rows))
+    everywhere = (1 + votes.sum(0)) / (3 + votes.sum())
+    claims = 10 * (0.8 * np.eye(3) + 0.2 / 3) + [votes[[row[3] == tag for row in rows]].sum(0) for tag in TAGS[:3]]
+
+    def votes_under(host, labels):
+        return votes[[(row[2] or "").split(".")[-labels:] == host.split(".")[-labels:] for row in rows]].sum(0)
+
+    found = identified(spark, model, rows)
+    for (name, _, host, tag), own in zip(rows, votes):
+        prior = 0.8 * np.eye(3)[1] + 0.2 * everywhere if host and host.endswith(".fr") else everywhere
+        levels = [*(votes_under(host, labels) for labels in (1, 2, 3)), own] if host else []
+        for wider, narrower in zip(levels, levels[1:]):
+            prior = (wider - narrower + 10 * prior) / (wider - narrower + 10 * prior).sum()
+        odds = own * prior * (claims[TAGS.index(tag)] / claims.sum(0) if tag else 1)
+        assert found[name]["language"] == model.languages[odds.argmax()]
+        assert found[name]["confidence"] == pytest.approx(odds.max() / odds.sum(), abs=1e-6)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = spark.createDataFrame([(written("de"), name) for name in ("nn", "nb")], "text string, lang string")
+    found = identified(spark, language.fit_text_model(twins), [("tied", written("de"), None, None)])
+    assert (found["tied"]["language"], found["tied"]["confidence"]) == ("nb", 0.5)
+
+
 def test_declared_languages(spark):
     cases = {
         "<HTML data-lang=x LANG=pt-BR>": "pt",

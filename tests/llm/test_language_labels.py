@@ -22,3 +22,11 @@ def test_a_corpus_without_labels_only_loses_its_texts_without_letters(spark):
     model = fit_text_model(docs)
     assert pairs_of(keep_languages(docs, model)) == worded
     assert keep_languages(docs, model, languages=["pt"]).isEmpty()
+
+
+def test_stray_labels_make_no_language(spark):
+    junk = [(doc, "qzx jjkw vvbn xkcd zzqq wwrt", "zz" if doc == 20 else f"tag{doc}") for doc in range(20, 320)]
+    docs = labelled(spark, [*((doc, prose(doc), "pt") for doc in range(20)), *junk])
+    model = fit_text_model(docs)
+    assert model.languages == ("pt", UNKNOWN) and keep_languages(docs, model).count() == 20
+    assert fit_text_model(docs, known=["zz"]).languages == ("zz", UNKNOWN)
