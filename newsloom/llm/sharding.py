@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from newsloom.actions import observing
 from newsloom.folders import materialize
 from newsloom.llm.corpus import free_name, or_empty
 
@@ -21,6 +22,7 @@ LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 PROBES = 64
 TOLERANCE = 0.002
 RANGE_TOLERANCE = 0.25
+RANGE_BYTES = 2 << 30
 
 Boundary = tuple[int, int]
 
@@ -42,7 +44,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     rows. Rows with equal keys are ordered by a hash of their id, and are parted only where the tolerance
     demands it; repeated rows are never parted. With few or huge rows, shards can be empty.
 
-    A shard is sorted as several ranges, so that the work spreads over all shuffle partitions.
+    A shard is sorted as several ranges, enough to fill the shuffle partitions and to keep each within `RANGE_BYTES`.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -52,10 +54,13 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     size = F.octet_length(or_empty()).cast("long") + 1
     rows = docs.withColumns({order[0]: key, order[1]: F.xxhash64("doc_id"), "size": size})
 
-    ranges = ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    keys = rows.select(*order, "size").toDF("key", "tie", "size")
+    keys, seen = observing(keys, materialize, bytes="nvl(sum(size), 0)")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), seen.bytes / RANGE_BYTES)
+    ranges = ceil(tasks / shards)
     parts = shards * ranges
     slacks = [RANGE_TOLERANCE / parts if number % ranges else tolerance / shards for number in range(1, parts)]
-    splitters = find_splitters(materialize(rows.select(*order, "size").toDF("key", "tie", "size")), slacks)
+    splitters = find_splitters(keys, slacks)
 
     starts = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = _constants(start - starts[number - number % ranges] for number, start in enumerate(starts))
