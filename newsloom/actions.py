@@ -40,10 +40,15 @@ def observing(rows: DataFrame, action: Callable[[DataFrame], Result], /, **metri
     return result, Row(**observation.get)
 
 
+def discard(rows: DataFrame) -> None:
+    """Compute rows only for what is observed of them."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def measure(rows: DataFrame) -> Size:
     """The size of rows of scalars, by one job without a shuffle."""
     widths = rows.selectExpr(f"{_row_bytes(rows)} AS width")
-    _, seen = observing(widths, _discard, rows="count(1)", bytes="nvl(sum(width), 0)")
+    _, seen = observing(widths, discard, rows="count(1)", bytes="nvl(sum(width), 0)")
     return Size(*seen)
 
 
@@ -64,7 +69,3 @@ def _row_bytes(rows: DataFrame, *columns: str) -> str:
     types = {name: kind for name, kind in rows.dtypes if name in columns or not columns}
     lengths = [f"nvl(octet_length({name}), 0)" for name, kind in types.items() if kind in ("string", "binary")]
     return " + ".join([f"{ROW_BYTES + 8 * len(types)}L", *lengths])
-
-
-def _discard(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("overwrite").save()

@@ -12,7 +12,7 @@ from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
 from newsloom.functions.vectors import is_usable
-from newsloom.relational import lookup, salted_lookup, with_wide_columns
+from newsloom.relational import lookup, sized_lookup, with_wide_columns
 from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
@@ -122,7 +122,7 @@ def stories(batch: Batch, settings: Settings) -> DataFrame:
         F.expr("min(struct(-relevance_score, created_at, news_id)).news_id AS lead_id"),
         F.expr("min(created_at) AS first_seen_at"),
     )
-    return salted_lookup(members.select("news_id", "story"), figures, ["story"], "news_id").drop("story")
+    return sized_lookup(members.select("news_id", "story"), figures, "story", "news_id", batch.size).drop("story")
 
 
 def visible_history(published: DataFrame) -> DataFrame:

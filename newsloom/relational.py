@@ -76,6 +76,11 @@ def lookup(rows: DataFrame, facts: DataFrame, key: str, row_id: str, most_facts:
     return salted_lookup(materialize(rows), facts.hint("merge"), [key], row_id)
 
 
+def sized_lookup(rows: DataFrame, facts: DataFrame, key: str, row_id: str, size: Size) -> DataFrame:
+    """`salted_lookup`, or a broadcast join if a ``size`` that is known to cover the facts fits."""
+    return rows.join(F.broadcast(facts), key, "left") if size.fits else salted_lookup(rows, facts, [key], row_id)
+
+
 def salted_lookup(rows: DataFrame, facts: DataFrame, keys: list[str], row_id: str) -> DataFrame:
     """Left-join one row of facts per key to rows among which any key may be hot.
 

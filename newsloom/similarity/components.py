@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.actions import materialize_measured
 from newsloom.batches import windows
 from newsloom.folders import materialize
-from newsloom.relational import salted_lookup
+from newsloom.relational import salted_lookup, sized_lookup
 from newsloom.similarity.matching import MatchRule, Tile
 from newsloom.similarity.tiles import map_tiles
 
@@ -22,17 +23,20 @@ def match_components(
 ) -> DataFrame:
     """A ``component`` label for every ``id`` that matches another of the ``count`` rows.
 
-    Each tile reports a spanning forest of its matches, at most one edge per row however dense they are.
+    The tiles are the first round of the contraction: each reports one root per matched row, however dense it is.
     """
 
-    def forest(tile: Tile) -> Iterator[dict]:
+    def contract(tile: Tile) -> Iterator[dict]:
         roots = np.arange(len(tile.ids))
         for matches in tile.matches():
             roots = merged_roots(roots, matches.left, matches.right)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield {"a": tile.ids.take(linked), "b": tile.ids.take(roots[linked])}
+        linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
+        yield {"id": tile.ids.take(linked), "root": tile.ids.take(roots[linked])}
 
-    return connected_components(map_tiles(rows, None, rule, forest, "a string, b string", count), edges_per_task)
+    memberships, size = materialize_measured(map_tiles(rows, None, rule, contract, "id string, root string", count))
+    nodes = memberships.groupBy("id").agg(F.expr("min(root) AS root"))
+    labelled = sized_lookup(nodes, linked_roots(memberships, size.rows, edges_per_task), "root", "id", size)
+    return labelled.selectExpr("id", "nvl(component, root) AS component")
 
 
 def linked_roots(memberships: DataFrame, count: int, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
