@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.actions import Size, materialize_measured, observing, together
@@ -198,35 +198,41 @@ def _write_sitemap(store: Store, current: Sitemap, settings: Settings) -> None:
     The new manifest comes first and marks the files about to change, so that a stop leaves just those in doubt.
     """
     on_site, wanted = site.file_sizes(store.site_dir), current.manifest()
-    earlier = _last_manifest(store, on_site)
+    last = store.read("sitemap_manifest").collect() if store.has("sitemap_manifest") else []
+    earlier = _files_left(store, last, on_site)
     stale = {name for name in wanted if earlier.get(name) != wanted[name] or name not in on_site}
-    retired = sorted(earlier.keys() - wanted.keys())
+    retired = earlier.keys() - wanted.keys()
     if not (stale or retired):
         return
-    names = [*wanted, *retired]
-    in_flux = [name in stale or name not in wanted for name in names]
-    manifest = pa.table({"file_path": names, "fingerprint": list(map(wanted.get, names)), "in_flux": in_flux})
-    manifest = store.replace("sitemap_manifest", store.spark.createDataFrame(manifest).coalesce(1))
+    files = [(name, wanted.get(name), name in stale or name in retired) for name in sorted({*wanted, *retired})]
+    if files != sorted(map(tuple, last)):
+        table = pa.table(list(map(list, zip(*files))), ["file_path", "fingerprint", "in_flux"])
+        store.replace("sitemap_manifest", store.spark.createDataFrame(table).coalesce(1))
 
+    manifest = store.read("sitemap_manifest")
     withdraw_removals(store, manifest.where("fingerprint IS NOT NULL"))
     site.write_files(current.entry_files(stale), store.site_dir)
     site.write_texts((index for index in current.indexes() if index[0] in stale), store.site_dir)
     if retired:
-        files = manifest.where("fingerprint IS NULL")
-        site.write_files(files.withColumn("content", F.lit(EMPTY_FILE)), store.site_dir)
-        list_removals(store, files.withColumn("expired_at", F.lit(settings.as_of)))
-    store.note(f"manifest-{store.last_write('sitemap_manifest', 'replace').number}")
+        leaving = manifest.where("fingerprint IS NULL")
+        site.write_files(leaving.withColumn("content", F.lit(EMPTY_FILE)), store.site_dir)
+        list_removals(store, leaving.withColumn("expired_at", F.lit(settings.as_of)))
+    if not store.noted(_manifest_note(store)):
+        store.note(_manifest_note(store))
 
 
-def _last_manifest(store: Store, on_site: dict[str, int]) -> dict[str, str | None]:
+def _files_left(store: Store, manifest: list[Row], on_site: dict[str, int]) -> dict[str, str | None]:
     """The sitemap files that earlier runs have left, each with its fingerprint unless that is in doubt."""
-    last = store.last_write("sitemap_manifest", "replace")
-    if last is None:
+    if not manifest:
         return {name: None for name, size in on_site.items() if PART_NAME.fullmatch(name) and size != len(EMPTY_FILE)}
-    files = store.rows_of("sitemap_manifest", [last]).collect()
-    if store.noted(f"manifest-{last.number}"):
-        return {name: fingerprint for name, fingerprint, _ in files if fingerprint}
-    return {name: None if in_flux else fingerprint for name, fingerprint, in_flux in files}
+    if store.noted(_manifest_note(store)):
+        return {name: fingerprint for name, fingerprint, _ in manifest if fingerprint}
+    return {name: None if in_flux else fingerprint for name, fingerprint, in_flux in manifest}
+
+
+def _manifest_note(store: Store) -> str:
+    """The note which says that the last manifest was carried out."""
+    return f"manifest-{store.last_write('sitemap_manifest', 'replace').number}"
 
 
 def _log(store: Store, run_type: str, settings: Settings, record: dict, label: str = "") -> None:

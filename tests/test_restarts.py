@@ -7,7 +7,7 @@ import pytest
 from newsloom import folders
 from newsloom.plans import lifecycle, publishing, site, sitemap, writes
 from newsloom.sources.store import Store
-from tests.support import Desk, address, ago, article, direction, embedded, publication, write
+from tests.support import Desk, address, ago, article, direction, embedded, keyed, publication, write
 
 TABLES = {
     "raw_news": [
