@@ -26,7 +26,7 @@ from newsloom.relational import salted_lookup
 
 SCREEN_BITS_PER_WINDOW = 512
 MAX_SCREEN_BITS = 1 << 27
-MATCH_COLUMNS = ("item_id", "matched_tokens", "verbatim", "kind", "documents")
+MATCH_COLUMNS = ("item_id", "matched_tokens", "verbatim", "kind", "frequency")
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it matches.
 
     The columns are ``identity``, ``item_id``, ``matched_tokens``, ``verbatim``, the ``kind`` of match ('verbatim',
-    'template' or 'outline'), the number of distinct ``documents`` that match in this way, and ``is_leak``. An
+    'template' or 'outline'), the ``frequency`` of distinct texts that match in this way, and ``is_leak``. An
     item's matches don't depend on the rest of the benchmark. Repeated rows are one document.
     """
     matches = _matches(docs, benchmark, rule, every_item=True)
@@ -100,7 +100,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     leak, ignored = (_strongest(F.struct(*MATCH_COLUMNS), among) for among in ("is_leak", "NOT is_leak"))
     found = _matches(docs, benchmark, rule).groupBy("identity").agg(leak.alias("leak"), ignored.alias("ignored"))
     flagged = identified(docs).join(sized(found), "identity", "left")
-    ignored = (f"ignored.{name} AS ignored_{name}" for name in ("item_id", "kind", "documents"))
+    ignored = (f"ignored.{name} AS ignored_{name}" for name in ("item_id", "kind", "frequency"))
     return flagged.selectExpr("identity.doc_id", "leak IS NOT NULL AS contaminated", "leak.*", *ignored)
 
 
@@ -146,11 +146,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item:
     covered = "int(least(sum(in_document), size(array_distinct(flatten(collect_set(in_item)))))) AS matched_tokens"
     covers = covers.groupBy("identity", "form").agg(F.expr(covered))
     matches = materialize(matched(covers, forms.select("form", "bar"), "form").where("matched_tokens >= bar"))
-    spread = matches.groupBy("form").agg(F.expr("count(DISTINCT identity.version) AS documents"))
+    spread = matches.groupBy("form").agg(F.expr("count(DISTINCT identity.version) AS frequency"))
     is_phrase = f"kind = 'outline' OR tokens < {rule.distinctive_tokens}"
-    is_leak = f"NOT ({is_phrase}) OR literals > 0 AND documents <= {rule.max_phrase_documents} AS is_leak"
+    is_leak = f"NOT ({is_phrase}) OR literals > 0 AND frequency <= {rule.max_phrase_documents} AS is_leak"
     facts = (variants if every_item else forms).join(spread, "form")
-    facts = facts.selectExpr("form", "item_id", "view", "kind", "view = 0 AS verbatim", "documents", is_leak)
+    facts = facts.selectExpr("form", "item_id", "view", "kind", "view = 0 AS verbatim", "frequency", is_leak)
     return matched(matches, facts, "form")
 
 
