@@ -29,6 +29,7 @@ UNSEEN_SHARE = 0.02
 PRIOR_WEIGHT = 10.0
 HINT_TRUST = 0.8
 MIN_CONFIDENCE = 0.5
+COMMON_LABELS, COMMON_LABEL_ROWS, COMMON_LABEL_SHARE = 200, 10, 0.001
 SPACE = ord(" ")
 # The two-letter language codes of ISO 639-1.
 ISO_LANGUAGES = """aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz
@@ -87,10 +88,11 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @in_small_batches
-def fit_text_model(labelled: DataFrame, label: str = "lang", known: Collection[str] = ISO_LANGUAGES) -> TextModel:
+def fit_text_model(labelled: DataFrame, label: str = "lang", known: Collection[str] | None = None) -> TextModel:
     """Count the trigrams of every ``text`` by its label, if that names one of the ``known`` languages.
 
-    Any other label, null and empty ones included, teaches nothing, so dirty labels can't enlarge the model.
+    By default those are the `ISO_LANGUAGES` and whatever else labels a good share of the rows. Any other label, null
+    and empty ones included, teaches nothing, so the model has a few hundred languages at most however dirty they are.
     Labels such as ``pt``, ``PT`` and ``pt-BR`` name one language. `UNKNOWN` expects all trigrams alike, so it
     wins for texts that fit no labelled language.
     """
@@ -106,6 +108,7 @@ def fit_text_model(labelled: DataFrame, label: str = "lang", known: Collection[s
             yield pa.record_batch({"language": pa.repeat(name, len(seen)), "bucket": seen, "count": total[seen]})
 
     texts = labelled.select(_primary_tag(F.col(label)).alias("language"), or_empty())
+    known = [*ISO_LANGUAGES, *_common_labels(texts)] if known is None else known
     texts = texts.where(F.col("language").isin(sorted(set(known) - {"", UNKNOWN})))
     counted = texts.mapInArrow(count, "language string, bucket long, count long")
     names, buckets, totals = counted.groupBy("language", "bucket").sum("count").toArrow().columns
@@ -117,6 +120,13 @@ def fit_text_model(labelled: DataFrame, label: str = "lang", known: Collection[s
     return TextModel((*languages, UNKNOWN), np.log((1 - UNSEEN_SHARE) * shares + UNSEEN_SHARE / BUCKETS, dtype="f4"))
 
 
+def _common_labels(texts: DataFrame) -> list[str]:
+    counts = texts.where("language != ''").groupBy("language").count()
+    commonest = counts.orderBy(F.desc("count"), "language").take(COMMON_LABELS)
+    least = max(COMMON_LABEL_ROWS, COMMON_LABEL_SHARE * sum(rows for _, rows in commonest))
+    return [label for label, rows in commonest if rows >= least]
+
+
 def _primary_tag(tag: Column | None) -> Column:
     """A language tag in lower case, without its region or script."""
     return F.regexp_extract(F.lower(F.lit(tag).cast("string")), r"[\p{L}\p{N}]+", 0)
