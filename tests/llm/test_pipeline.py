@@ -34,7 +34,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
-    for name in ("documents", "pages", "labels", "benchmark"):
+    for name in ("documents", "pages", "labels", "benchmark", "conversations", "embeddings"):
         pq.write_table(pq.read_schema(f"{sample_dir()}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert rows_of(job(spark, str(tmp_path))) == []
 

@@ -36,6 +36,33 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_scores_equal_gated_attention_passage_by_passage():
+    draw, model = np.random.default_rng(1), GatedAttention.untrained(features=3, vocabulary=5)
+    weights = {name: values + draw.normal(0, 0.5, values.shape) for name, values in model.weights.items()}
+    texts = [[(draw.random(3), draw.integers(5, size=size)) for size in sizes] for sizes in ([2, 0, 4], [1], [3, 2])]
+
+    def score(passages):
+        total, pooled = 0, 0
+        for features, words in passages:
+            meaning = weights["words"][:, words].sum(axis=1) / max(len(words), 1)
+            encoded = np.tanh(np.append(features, meaning) @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["signal"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            attention = np.exp(gated @ weights["focus"])
+            total, pooled = total + attention, pooled + attention * encoded
+        return 1 / (1 + np.exp(-(pooled / total) @ weights["head"] - weights["head_bias"][0]))
+
+    features, words = zip(*(passage for passages in texts for passage in passages))
+    sizes = (np.array(list(map(len, parts))) for parts in (words, texts))
+    scores = GatedAttention(weights).forward(Bags(np.array(features), np.concatenate(words), *sizes)).scores
+    assert scores == pytest.approx(list(map(score, texts)))
+
+
+def test_of_equal_passages_the_first_is_the_key_passage(spark):
+    docs = documents(spark, {1: " ".join([prose(1, quality.PASSAGE_WORDS)] * 3)})
+    row = quality.score_quality(docs, GatedAttention.untrained(quality.FEATURES, quality.VOCABULARY)).first()
+    assert (row.passages, row.key_passage) == (3, 0)
+
+
 def test_sample_scores_are_accurate_and_blind_to_held_out_labels(spark, tmp_path):
     labels = read_rows(sample_dir(), "labels")
     rows = keyed(jobs.quality_scores(spark, sample_dir()), "doc_id")

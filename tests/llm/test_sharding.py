@@ -1,8 +1,10 @@
 """Shards by their balance, their order and their plan."""
 
+import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,20 @@ def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     rows = rows_of(written)
     assert pairs_of(written) == pairs_of(docs) and sum(shard_sizes(rows).values()) == 2_000_010
     assert {(row["part"], row["sort_key"], row["a.b"]) for row in rows} == {("caller's",) * 3}
+
+
+def test_splitters_without_slack_are_the_nearest_cuts_of_a_plain_sort(spark):
+    draw = random.Random(0)
+    rows = sorted((draw.choice([7, draw.randint(-(10**12), 10**12)]), tie, draw.randint(1, 90)) for tie in range(300))
+    below = list(accumulate((size for _, _, size in rows), initial=0))
+    splitters = sharding.find_splitters(spark.createDataFrame(rows, "key long, tie long, size long"), [0] * 4)
+    for number, splitter in enumerate(splitters, start=1):
+        _, cut = min((abs(total - below[-1] * number / 5), count) for count, total in enumerate(below))
+        assert (splitter.rows_below, splitter.bytes_below) == (cut, below[cut])
+        assert rows[cut - 1][:2] < splitter.boundary <= rows[cut][:2]
+
+
+def test_the_number_of_sorted_ranges_follows_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 100)
+    placed = sharding.assign_shards(documents(spark, {doc: f"{doc:09d}" for doc in range(200)}), 2)
+    assert placed.select(F.spark_partition_id()).distinct().count() == 20
