@@ -22,7 +22,7 @@ from newsloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in any ISO 639-1 language that the column ``lang`` names somewhere, whatever their own says.
+    """Keep documents in any language that ``lang`` names by an ISO code or a common label, whatever their own says.
 
     Null and empty texts go, like all that fit no such language; if none is named, all with letters stay.
     A null source is merely no evidence. Repeated rows stay or go together.
