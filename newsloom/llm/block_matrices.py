@@ -7,6 +7,7 @@ the same two calls that the wrapper makes.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from newsloom.folders import materialize
 from newsloom.llm.corpus import stored
 
 BLOCK_VALUES = 1 << 19
+WAVE_BLOCKS = 1 << 16
 DENSE = 1
 
 
 @dataclass(frozen=True)
-class RowBlocks:
-    """Vectors of one size, stored once so that every pass finds each in the same place.
+class Wave:
+    """As many blocks as go into one product. MLlib routes a product by a table on the driver, with an entry for each.
 
     Attributes:
         table: One row per ``block``, numbered from 0, with its vectors as ``values`` and what each has ``carried``.
@@ -41,6 +43,27 @@ class RowBlocks:
     blocks: int
     block_rows: int
     rows: int
+
+    def centred(self, centre: np.ndarray, row: str, column: str, grid: tuple[int, int]) -> JavaObject:
+        """The vectors less a ``centre`` as a matrix. SQL gives the row and column of each ``block`` in a grid."""
+        placed = self.table.selectExpr(f"{row} AS row", f"{column} AS column", "values")
+
+        def block_of(values: bytes) -> np.ndarray:
+            return np.frombuffer(values).reshape(-1, len(centre)) - centre
+
+        return block_matrix(placed, block_of, (self.block_rows, len(centre)), grid)
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """Vectors of one size, stored once so that every pass finds each in the same place.
+
+    Attributes:
+        waves: At least one. Each has whole partitions, up to the first that reaches a multiple of `WAVE_BLOCKS`.
+    """
+
+    waves: list[Wave]
+    rows: int
     mean: np.ndarray
 
     @classmethod
@@ -59,23 +82,26 @@ class RowBlocks:
         schema = StructType.fromDDL("part long, number long, size long, sums array<double>, values binary")
         table = stored(rows.mapInArrow(cut, schema.add(rows.selectExpr("array(carried) AS carried").schema[0])))
         sums = table.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
-
-        # There is one row here per partition, whatever the number of vectors.
-        parts = table.groupBy("part").agg(F.count("*").alias("blocks"), F.sum("size").alias("rows"))
-        parts = parts.withColumn("first", F.sum("blocks").over(Window.orderBy("part")) - F.col("blocks"))
-        parts, totals = observing(parts, materialize, blocks="nvl(sum(blocks), 0)", rows="nvl(sum(rows), 0)")
-        table = table.join(F.broadcast(parts), "part").selectExpr("first + number AS block", "values", "carried")
-        mean = np.array([total for _, total in sorted(sums)]) / max(totals.rows, 1)
-        return cls(table, totals.blocks, block_rows, totals.rows, mean)
-
-    def centred(self, centre: np.ndarray, row: str, column: str, grid: tuple[int, int]) -> JavaObject:
-        """The vectors less a ``centre`` as a matrix. SQL gives the row and column of each ``block`` in a grid."""
-        placed = self.table.selectExpr(f"{row} AS row", f"{column} AS column", "values")
-
-        def block_of(values: bytes) -> np.ndarray:
-            return np.frombuffer(values).reshape(-1, len(centre)) - centre
-
-        return block_matrix(placed, block_of, (self.block_rows, len(centre)), grid)
+        waves = list(_waves(table, block_rows))
+        count = sum(wave.rows for wave in waves)
+        return cls(waves, count, np.array([total for _, total in sorted(sums)]) / max(count, 1))
+
+
+def _waves(table: DataFrame, block_rows: int) -> Iterator[Wave]:
+    """Number stored blocks through, wave by wave. A wave's filter reaches the scan, so it reads only its own."""
+    # There is one row here per partition, whatever the number of vectors.
+    parts = table.groupBy("part").agg(F.count("*").alias("blocks"), F.sum("size").alias("rows"))
+    so_far = {f"{name}_so_far": F.sum(name).over(Window.orderBy("part")) for name in ("blocks", "rows")}
+    parts = parts.withColumns(so_far).withColumn("first", F.expr("blocks_so_far - blocks"))
+    end = "struct(part + 1, blocks_so_far, rows_so_far)"
+    ends = f"collect_set(if(first DIV {WAVE_BLOCKS} < blocks_so_far DIV {WAVE_BLOCKS}, {end}, NULL))"
+    parts, seen = observing(parts, materialize, ends=ends, last=f"max({end})")
+
+    start = (0, 0, 0)
+    for before, after in pairwise([start, *sorted({*seen.ends, seen.last or start})]):
+        own = table.where(f"part >= {before[0]} AND part < {after[0]}").join(F.broadcast(parts), "part")
+        own = own.selectExpr(f"first + number - {before[1]} AS block", "values", "carried")
+        yield Wave(own, after[1] - before[1], block_rows, after[2] - before[2])
 
 
 def block_matrix(

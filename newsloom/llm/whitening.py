@@ -2,7 +2,8 @@
 
 Centred rows are the blocks of a distributed matrix X. MLlib multiplies its transpose with it for the scatter, whose
 eigenvectors are found locally, and then X with the whitening matrix. The driver holds only square matrices of the
-vectors' size, and MLlib's routing table of a few numbers per block.
+vectors' size, and MLlib's routing table for one wave of blocks: the scatters of waves add up, and their projections
+are independent.
 
 MLlib gives each task a rectangle of the product's blocks. A product of one block would thus be a single task, and one
 of a single column only a few. So both products are laid out as grids whose cells share the work evenly.
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import is_finite
-from newsloom.llm.block_matrices import BLOCK_VALUES, RowBlocks, block_matrix, blocks_of
+from newsloom.llm.block_matrices import BLOCK_VALUES, RowBlocks, Wave, block_matrix, blocks_of
+from newsloom.llm.corpus import stored
+from newsloom.relational import union_all
 
 BLOCKS_PER_TASK = 8
 
@@ -68,7 +71,8 @@ def whiten(
     dimensions = common_size(rows, vector)
     blocks = _row_blocks(rows, vector, dimensions, block_values)
     mean = blocks.mean if blocks.rows else np.zeros(dimensions)
-    covariance = _scatter(blocks) / blocks.rows if blocks.rows else np.zeros((dimensions, dimensions))
+    scatters = (_scatter(wave, mean) for wave in blocks.waves if wave.rows)
+    covariance = sum(scatters, np.zeros((dimensions, dimensions))) / max(blocks.rows, 1)
     variances, directions = np.linalg.eigh(covariance)
     real = variances > max(NOISE * variances[-1], (NOISE * np.abs(mean).max()) ** 2)
     chosen = np.flatnonzero(real)[::-1][:components]
@@ -110,21 +114,21 @@ def _row_blocks(rows: DataFrame, vector: str, dimensions: int, block_values: int
     return RowBlocks.of(usable.select(vector, carried).toDF("vector", "carried"), dimensions, block_values)
 
 
-def _scatter(blocks: RowBlocks) -> np.ndarray:
+def _scatter(wave: Wave, mean: np.ndarray) -> np.ndarray:
     """XᵀX. The left factor's blocks are dealt to lanes, so the product has one partial sum per lane."""
-    right = blocks.centred(blocks.mean, "block", "0L", (blocks.blocks, 1))
-    lanes = isqrt(min(_partitions(right), blocks.blocks))
-    splits = ceil(blocks.blocks / lanes / BLOCKS_PER_TASK)
-    left = blocks.centred(blocks.mean, "block", f"block DIV {splits} % {lanes}", (blocks.blocks, lanes))
+    right = wave.centred(mean, "block", "0L", (wave.blocks, 1))
+    lanes = isqrt(min(_partitions(right), wave.blocks))
+    splits = ceil(wave.blocks / lanes / BLOCKS_PER_TASK)
+    left = wave.centred(mean, "block", f"block DIV {splits} % {lanes}", (wave.blocks, lanes))
     return _summed(blocks_of(left.transpose().multiply(right, splits)))
 
 
-def _projected(blocks: RowBlocks, model: Whitening) -> DataFrame:
+def _projected(wave: Wave, model: Whitening) -> DataFrame:
     """The ``values`` of XW for each ``block``. The blocks fill a square, and W stands once in each of its columns."""
-    side, matrix = isqrt(blocks.blocks - 1) + 1, model.matrix
-    square = blocks.centred(model.mean, f"block DIV {side}", f"block % {side}", (side, side))
-    diagonal = blocks.table.sparkSession.range(side, numPartitions=1).selectExpr("id AS row", "id AS column")
-    splits = ceil(blocks.blocks / _partitions(square) / BLOCKS_PER_TASK)
+    side, matrix = isqrt(wave.blocks - 1) + 1, model.matrix
+    square = wave.centred(model.mean, f"block DIV {side}", f"block % {side}", (side, side))
+    diagonal = wave.table.sparkSession.range(side, numPartitions=1).selectExpr("id AS row", "id AS column")
+    splits = ceil(wave.blocks / _partitions(square) / BLOCKS_PER_TASK)
     product = square.multiply(block_matrix(diagonal, lambda: matrix, matrix.shape, (side, side)), splits)
     return blocks_of(product).selectExpr(f"bigint(row) * {side} + column AS block", "values")
 
@@ -132,14 +136,20 @@ def _projected(blocks: RowBlocks, model: Whitening) -> DataFrame:
 def _with_whitened(rows: DataFrame, vector: str, blocks: RowBlocks, model: Whitening) -> DataFrame:
     """The rows' other columns, and ``whitened`` in the place of their vectors."""
     names, width = _other_columns(rows, vector), len(model.variances)
-    carried = blocks.table.select("block", "carried")
-    if blocks.rows and width:
-        carried = carried.join(_projected(blocks, model).hint("merge"), "block")
-        own = f"transform(sequence(0, {width - 1}), component -> values[component * size(carried) + number])"
-    else:
-        own = "CAST(array() AS array<double>)"
-    unpacked = carried.select(F.inline(F.expr(f"transform(carried, (others, number) -> struct(others, {own} AS own))")))
-    whitened = unpacked.select(*(f"others._{number}" for number in range(len(names))), "own").toDF(*names, "whitened")
+
+    def unpacked(wave: Wave) -> DataFrame:
+        carried = wave.table.select("block", "carried")
+        if wave.rows and width:
+            carried = carried.join(_projected(wave, model).hint("merge"), "block")
+            own = f"transform(sequence(0, {width - 1}), component -> values[component * size(carried) + number])"
+        else:
+            own = "CAST(array() AS array<double>)"
+        each = carried.selectExpr(f"inline(transform(carried, (others, number) -> struct(others, {own} AS own)))")
+        return each.select(*(f"others._{number}" for number in range(len(names))), "own")
+
+    # A product that is only planned holds on to its routing table, so all but the last are carried out.
+    *earlier, last = blocks.waves
+    whitened = union_all([*(stored(unpacked(wave)) for wave in earlier), unpacked(last)]).toDF(*names, "whitened")
     unusable = rows.where(~is_finite(vector, len(model.mean)))
     return whitened.union(unusable.select(*map(_quoted, names), F.lit(None).cast("array<double>")))
 

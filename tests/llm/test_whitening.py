@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm import jobs
+from newsloom.llm import block_matrices, jobs
 from newsloom.llm.whitening import identity_error, whiten
 from tests.llm.support import with_clashes
 from tests.support import keyed, read_rows, sample_dir
@@ -41,6 +41,16 @@ def test_vectors_far_from_the_origin_in_blocks_of_any_size(spark, block_values):
     assert identity_error(whitened) < 1e-8
 
 
+def test_a_table_of_many_blocks_is_multiplied_in_bounded_waves(spark, monkeypatch):
+    centred, sizes = block_matrices.Wave.centred, []
+    monkeypatch.setattr(block_matrices, "WAVE_BLOCKS", 20)
+    monkeypatch.setattr(block_matrices.Wave, "centred", lambda *given: sizes.append(given[0].blocks) or centred(*given))
+    vectors = np.random.default_rng(2).normal(1e5, [1, 2, 5], size=(240, 3))
+    whitened, model = whiten(frame(spark, vectors, partitions=6), block_values=15)
+    assert model.rows == 240 and 20 <= max(sizes) < 30
+    assert_whitens(matrix_of(whitened), vectors)
+
+
 def test_a_fitted_whitening_applies_to_other_rows(spark):
     fitted, others = np.random.default_rng(1).normal(3, [1, 2, 5], size=(2, 50, 3))
     _, model = whiten(frame(spark, fitted))
