@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.actions import Size, measure
-from newsloom.folders import materialize
+from newsloom.folders import materialize, spread
 from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
@@ -200,7 +200,8 @@ def headline_matches(pool: DataFrame, published: DataFrame, settings: Settings)
     """Every pair of a pool article and another, published article whose headlines are near-equal."""
     rule = match_rule(settings, min_trgm=settings.trgm_high, skip_self=True)
     rule = replace(rule, block_rows=rule.block_rows * HEADLINES_PER_VECTOR)
-    pairs = matching_pairs(titles(pool, "headline_original", "status"), titles(published, "headline"), rule, "status")
+    history, lookups = titles(published, "headline"), titles(spread(pool), "headline_original", "status")
+    pairs = MatchTargets(history, measure(history), rule).pairs_for(lookups, "status")
     return pairs.selectExpr("id AS news_id", "match_id AS published_id", "status", "trgm")
 
 

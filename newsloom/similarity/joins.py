@@ -1,6 +1,6 @@
 """Exact similarity joins: every matching pair, or only the best matches of each row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from newsloom.actions import ROW_BYTES, Size, observing
+from newsloom.actions import ROW_BYTES, Size, materialize_measured, observing
 from newsloom.batches import windows
 from newsloom.folders import materialize
 from newsloom.functions.vectors import packed
@@ -33,13 +33,7 @@ def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule, *c
 
     The ``carried`` string columns of the left row come along, which saves joining a large result again.
     """
-
-    def pairs(tile: Tile) -> Iterator[dict]:
-        for matches in tile.matches():
-            extras = {name: tile.rows[name].take(matches.left).combine_chunks() for name in carried}
-            yield tile.describe(matches) | extras
-
-    return map_tiles(left, right, rule, pairs, ", ".join([MATCH_SCHEMA, *(f"{name} string" for name in carried)]))
+    return map_tiles(left, right, rule, lambda tile: _pairs_in_tile(tile, carried), _pair_schema(carried))
 
 
 def unordered_pairs(rows: DataFrame, rule: MatchRule) -> DataFrame:
@@ -94,37 +88,59 @@ def best_matches(
 
 
 class MatchTargets:
-    """The right side of joins that want each left row's strongest match, by a rule without a window.
+    """The right side of joins by a rule without a window, whose ``size`` is given without the vectors.
 
-    If its ``size``, to which the vectors are added here, fits a broadcast, every worker decodes it once and left
-    rows are compared where they lie. Otherwise both sides are tiled, with the same result.
+    If it fits a broadcast with its vectors packed, left rows are compared where they lie and none is copied. A worker
+    keeps the first block decoded and decodes any others in turn, so it needs little more than the broadcast and one
+    tile. Otherwise both sides are tiled, with the same result.
     """
 
     def __init__(self, rows: DataFrame, size: Size, rule: MatchRule):
-        self._rows, self._rule, self._shared = rows, rule, None
-        # A worker holds the floats twice over: as they are, and scaled for the screen.
-        if Size(size.rows, size.bytes + 2 * 4 * rule.dimensions * size.rows).fits:
-            table = rows.withColumn("vector", packed("vector", rule.dimensions)).toArrow()
-            self._shared = rows.sparkSession.sparkContext.broadcast({"packed": table} if len(table) else {})
+        if "vector" in rows.columns and size.fits:
+            rows = rows.withColumn("vector", packed("vector", rule.dimensions))
+            size = size._replace(bytes=size.bytes + 4 * rule.dimensions * size.rows)
+            if not size.fits:
+                # How far vectors shrink only shows once they are packed.
+                rows, size = materialize_measured(rows)
+        self._rows, self._rule = rows, rule
+        self._shared = rows.sparkSession.sparkContext.broadcast({"packed": rows.toArrow()}) if size.fits else None
 
     def best_for(self, left: DataFrame) -> DataFrame:
         """The strongest match of each left row that has one."""
+        if self._shared is None:
+            return best_matches(left, self._rows, self._rule).drop("place")
+        return self._map_tiles(left, _strongest_of_all, BEST_SCHEMA)
+
+    def pairs_for(self, left: DataFrame, *carried: str) -> DataFrame:
+        """The `matching_pairs` of some left rows."""
+        if self._shared is None:
+            return matching_pairs(left, self._rows, self._rule, *carried)
+
+        def pairs(tiles: Iterable[Tile]) -> Iterator[dict]:
+            for tile in tiles:
+                yield from _pairs_in_tile(tile, carried)
+
+        return self._map_tiles(left, pairs, _pair_schema(carried))
+
+    def _map_tiles(self, left: DataFrame, reduce: Callable[[Iterable[Tile]], Iterable[dict]], schema: str) -> DataFrame:
+        """Run ``reduce`` on the tiles that a portion of the left rows makes with all blocks, for each portion."""
         rule, shared = self._rule, self._shared
-        if shared is None:
-            return best_matches(left, self._rows, rule).drop("place")
+
+        def blocks(held: dict) -> Iterator[Block]:
+            table = held["packed"]
+            if len(table) and "first" not in held:
+                held["first"] = Block(table.slice(0, rule.block_rows), rule)
+            for start in range(0, len(table), rule.block_rows):
+                yield Block(table.slice(start, rule.block_rows), rule) if start else held["first"]
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A worker keeps a broadcast value from one task to the next.
             held = shared.value
-            if "packed" in held:
-                held["block"] = Block(held["packed"], rule)
-                del held["packed"]
-            for rows in windows(batches, PASSING_ROWS):
-                if held:
-                    tile = Tile.against(pa.table(rows), held["block"], rule)
-                    yield from map(pa.record_batch, _best_in_tile(tile, 1, None))
+            portion = PASSING_ROWS if len(held["packed"]) <= rule.block_rows else rule.block_rows
+            for rows in map(pa.table, windows(batches, portion)):
+                yield from map(pa.record_batch, reduce(Tile.against(rows, block, rule) for block in blocks(held)))
 
-        return left.mapInArrow(compare, BEST_SCHEMA)
+        return left.mapInArrow(compare, schema)
 
 
 def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
@@ -147,6 +163,24 @@ def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
     return best_match(F.struct(*right.column_names))
 
 
+def _pair_schema(carried: Sequence[str]) -> str:
+    return ", ".join([MATCH_SCHEMA, *(f"{name} string" for name in carried)])
+
+
+def _pairs_in_tile(tile: Tile, carried: Sequence[str]) -> Iterator[dict]:
+    for matches in tile.matches():
+        yield tile.describe(matches) | {name: tile.rows[name].take(matches.left).combine_chunks() for name in carried}
+
+
+def _strongest_of_all(tiles: Iterable[Tile]) -> Iterator[dict]:
+    """The strongest match of each left row in tiles that have the same left rows."""
+    if found := [pa.record_batch(best) for tile in tiles for best in _best_in_tile(tile, 1, None)]:
+        order = [("id", "ascending"), ("strength", "descending"), ("match_id", "ascending")]
+        ranked = pa.concat_batches(found).sort_by(order)
+        firsts = pc.index_in(ranked["id"].unique(), ranked["id"])
+        yield {name: ranked[name].take(firsts) for name in ranked.column_names}
+
+
 def _best_in_tile(tile: Tile, k: int, per: str | None) -> Iterator[dict]:
     size = len(tile.ids)
     values = tile.rows[per].fill_null(0).to_numpy() if per else np.zeros(size, np.int32)

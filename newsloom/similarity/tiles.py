@@ -33,6 +33,7 @@ SIDE_SIZES = f"count_if(side != {RIGHT}) AS left_rows", f"count_if(side != {LEFT
 
 # Packing the vectors takes a pass of its own, which pays once each is copied this often.
 PACK_FROM_COPIES = 2
+PACKED = ("vector", "binary")
 
 
 class Layout(NamedTuple):
@@ -63,9 +64,8 @@ def map_tiles(
 
     For the latter, the ``count`` of rows without groups saves counting them.
     """
-    is_packed = ("vector", "binary") in left.dtypes
-    if is_packed and right is not None and ("vector", "binary") not in right.dtypes:
-        right = right.withColumn("vector", packed("vector", rule.dimensions))
+    if right is not None and PACKED in (*left.dtypes, *right.dtypes):
+        left, right = _with_packed_vectors(left, rule), _with_packed_vectors(right, rule)
     if right is None:
         rows = left.withColumn("side", F.lit(BOTH))
     else:
@@ -84,8 +84,8 @@ def map_tiles(
         layouts = [_grid_layout(*counts, block_rows, triangle=right is None) for block_rows in block_sizes]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     layout = next((layout for layout in layouts if layout.width >= BUSY_SHARE * cores), layouts[-1])
-    if "vector" in rows.columns and not is_packed and layout.copies >= PACK_FROM_COPIES * layout.rows:
-        rows = rows.withColumn("vector", packed("vector", rule.dimensions))
+    if "vector" in rows.columns and layout.copies >= PACK_FROM_COPIES * layout.rows:
+        rows = _with_packed_vectors(rows, rule)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tile := Tile.of(pa.Table.from_batches(batches), rule):
@@ -97,6 +97,10 @@ def map_tiles(
     return placed.repartitionById(tasks, "task").groupBy("task", "group", "tile").applyInArrow(run, schema)
 
 
+def _with_packed_vectors(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    return rows if PACKED in rows.dtypes else rows.withColumn("vector", packed("vector", rule.dimensions))
+
+
 def _band_layouts(rows: DataFrame, block_sizes: list[int], rule: MatchRule) -> list[Layout]:
     timeline = Timeline.of(rows, rule.window)
     count = sum(tick.rows for tick in timeline.ticks)

@@ -131,15 +131,47 @@ def test_rounded_codes_change_no_pair_even_exactly_at_the_threshold(spark):
     assert_same_rows(joins.pairs_by_codes(frame(spark, made), replace(RULE, dimensions=64)), expected)
 
 
-@pytest.mark.parametrize("size", [Size(90, 0), Size(90, BROADCAST_BYTES)], ids=["broadcast", "tiled"])
-def test_the_strongest_match_is_the_same_by_broadcast_and_by_tiles(spark, rows, size):
+def is_tiled(result, capsys):
+    result.explain()
+    return "FlatMapGroupsInArrow" in capsys.readouterr().out
+
+
+WAYS = {"one block": (BROADCAST_BYTES, 90), "several blocks": (BROADCAST_BYTES, 7), "tiled": (0, 25)}
+
+
+@pytest.mark.parametrize("way", WAYS)
+def test_matches_are_the_same_by_broadcast_and_by_tiles(spark, monkeypatch, capsys, rows, way):
     left, right = rows[:100], [row | {"news_id": row["id"]} for row in rows[60:]]
     best = {row["id"]: brute_force.best_match(row, right, sim_low=0.8)[1] for row in left}
-    pairs = [(a, b) for a in left for b in right if best[a["id"]] == b["id"]]
+    pairs = [(a, b) for a in left for b in right if brute_force.is_sure_match(a, b)]
     expected = [{"id": a["id"], "match_id": b["id"], **scored(a, b)} for a, b in pairs]
-    targets = joins.MatchTargets(frame(spark, rows[60:]), size, RULE)
+    strongest = [pair for pair in expected if best[pair["id"]] == pair["match_id"]]
+    assert len(strongest) == sum(match is not None for match in best.values())
+
+    broadcast_bytes, block_rows = WAYS[way]
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", broadcast_bytes)
+    targets = joins.MatchTargets(frame(spark, rows[60:]), Size(90, 0), replace(RULE, block_rows=block_rows))
     for _ in range(2):
-        assert_same_rows(targets.best_for(frame(spark, left)), expected)
+        assert_same_rows(targets.best_for(frame(spark, left)), strongest)
+    found = targets.pairs_for(frame(spark, left).selectExpr("*", "id AS carried"), "carried")
+    assert_same_rows(found, [pair | {"carried": pair["id"]} for pair in expected])
+    assert is_tiled(found, capsys) == (way == "tiled")
+
+
+@pytest.mark.parametrize(("noise", "tiled"), [(0, False), (1e-3, True)])
+def test_targets_are_broadcast_by_the_bytes_that_their_vectors_pack_into(spark, monkeypatch, capsys, noise, tiled):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-3, 4, (40, 512)) + noise * random.normal(size=(40, 512))
+    made = frame(spark, [{"id": str(n), "vector": vector, "headline": ""} for n, vector in enumerate(vectors)])
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", vectors.size)
+    best = joins.MatchTargets(made, Size(40, 0), replace(RULE, dimensions=512)).best_for(made)
+    assert keyed(best, "id", "match_id") == {str(n): str(n) for n in range(40)}
+    assert is_tiled(best, capsys) == tiled
+
+
+def test_nothing_matches_without_targets(spark, rows):
+    targets = joins.MatchTargets(frame(spark, rows).limit(0), Size(0, 0), RULE)
+    assert targets.best_for(frame(spark, rows)).isEmpty() and targets.pairs_for(frame(spark, rows)).isEmpty()
 
 
 @pytest.mark.parametrize("max_ticks", [100_000, 30])
