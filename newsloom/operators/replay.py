@@ -44,10 +44,17 @@ class Replay:
         self.settings, self.judge = settings, judge
         self.rows = stored_by(_compared(batch, standings, published, slot_count, settings), "at")
         self.winners: list[pa.Table] = []
+        self._prepared: dict[int, DataFrame] = {}
+
+    def prepare_slot(self, slot_micros: int) -> None:
+        """Compare the next slot's articles with the winners so far. This reads no table and decides nothing."""
+        if slot_micros not in self._prepared:
+            self._prepared[slot_micros] = materialize(self._matched(self.rows.where(f"at = {slot_micros}")))
 
     def decide_slot(self, slot_micros: int) -> tuple[DataFrame, list[str]]:
         """The outcomes of the next slot's articles, and the ids of its winners."""
-        matched = materialize(self._matched(self.rows.where(f"at = {slot_micros}")))
+        self.prepare_slot(slot_micros)
+        matched = self._prepared.pop(slot_micros)
         if self.judge:
             doubtful = matched.where("keeper_id IS NULL").select("news_id", "dup_news_id", "sim", "trgm", "zone")
             matched = matched.drop("verdicts").join(self.judge(doubtful, slot_micros), "news_id", "left")
