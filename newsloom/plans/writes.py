@@ -33,15 +33,20 @@ def _apply_last_batch(store: Store, size: Size | None = None) -> None:
     last = store.last_write("checked_writes", "replace")
     if last is None or store.noted(label := f"checked-{last.number}"):
         return
-    entries = store.rows_of("checked_writes", [last])
+    entries, ledger = store.rows_of("checked_writes", [last]), store.read("write_ledger")
 
     def merge() -> None:
-        store.append("write_ledger", entries, label)
-        tables = store.read("write_ledger"), store.read("published_news")
-        merged = writes.merged_rows(entries, *tables, size or writes.key_size(entries))
+        # After a restart the ledger may have the entries already; repeating one changes no article's history.
+        history = ledger.union(entries.select(ledger.columns))
+        merged = writes.merged_rows(entries, history, store.read("published_news"), size or writes.key_size(entries))
         withdraw_removals(store, lifecycle.live(store.upsert("published_news", merged, label)))
 
-    together(store.spark, merge, lambda: store.append("refused_writes", entries.where("size(violations) > 0"), label))
+    together(
+        store.spark,
+        merge,
+        lambda: store.append("write_ledger", entries, label),
+        lambda: store.append("refused_writes", entries.where("size(violations) > 0"), label),
+    )
     store.note(label)
 
 

@@ -64,8 +64,7 @@ def test_a_job_survives_a_stop_before_each_of_its_writes(spark, tmp_path, monkey
     assert troubled.site_files() == calm.site_files()
 
 
-@pytest.mark.parametrize("table", ["published_news", "raw_news", "sitemap_urls"])
-def test_a_run_is_completed_if_just_one_of_its_parallel_writes_was_stopped(desk, monkeypatch, table):
+def run_without_writing(table, job, desk, monkeypatch):
     commit = Store._write
 
     def stopping(store, name, *arguments):
@@ -73,9 +72,23 @@ def test_a_run_is_completed_if_just_one_of_its_parallel_writes_was_stopped(desk,
             raise Stopped
         return commit(store, name, *arguments)
 
-    desk.land(raw_news=[article("a", "Alfa", primary_tag="ma"), article("b", "Beta", score="1")])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Store, "_write", stopping)
-        desk.run(publishing.publish_daily)
+        desk.run(job)
+
+
+@pytest.mark.parametrize("table", ["published_news", "write_ledger"])
+def test_an_upsert_is_completed_if_just_one_of_its_parallel_writes_was_stopped(desk, monkeypatch, table):
+    desk.land(**TABLES)
+    run_without_writing(table, writes.published_upsert, desk, monkeypatch)
+    slugs = keyed(desk.run(writes.published_upsert), "news_id", "slug")
+    assert slugs.keys() == {"old", "young", "new"} and slugs["young"] == "moved" and slugs["new"] != "young"
+    assert sorted(row.write_id for row in desk.store.read("write_ledger").collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("table", ["published_news", "raw_news", "sitemap_urls"])
+def test_a_run_is_completed_if_just_one_of_its_parallel_writes_was_stopped(desk, monkeypatch, table):
+    desk.land(raw_news=[article("a", "Alfa", primary_tag="ma"), article("b", "Beta", score="1")])
+    run_without_writing(table, publishing.publish_daily, desk, monkeypatch)
     assert keyed(desk.run(publishing.publish_daily), "news_id", "status") == {"a": "published", "b": "rejected"}
     assert keyed(desk.table("published_news"), "news_id").keys() == keyed(desk.table("sitemap_urls"), "news_id").keys()
