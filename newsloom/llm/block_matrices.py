@@ -12,7 +12,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import TaskContext
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.sql import DataFrame, Window
@@ -74,12 +73,12 @@ class RowBlocks:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, window in enumerate(windows(batches, block_rows)):
                 values = window["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
-                place = {"part": [TaskContext.get().partitionId()], "number": [number], "size": [len(window)]}
+                place = {"number": [number], "size": [len(window)]}
                 carried = pa.ListArray.from_arrays([0, len(window)], window["carried"])
                 content = {"sums": [values.sum(axis=0)], "values": [values.tobytes()], "carried": carried}
                 yield pa.record_batch(place | content)
 
-        schema = StructType.fromDDL("part long, number long, size long, sums array<double>, values binary")
+        schema = StructType.fromDDL("number long, size long, sums array<double>, values binary")
         table = stored(rows.mapInArrow(cut, schema.add(rows.selectExpr("array(carried) AS carried").schema[0])))
         sums = table.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
         waves = list(_waves(table, block_rows))
@@ -88,7 +87,9 @@ class RowBlocks:
 
 
 def _waves(table: DataFrame, block_rows: int) -> Iterator[Wave]:
-    """Number stored blocks through, wave by wave. A wave's filter reaches the scan, so it reads only its own."""
+    """Number stored blocks through, wave by wave."""
+    # A file is named after the partition that wrote it, so a wave's filter leaves the files of other waves unopened.
+    table = table.selectExpr("*", "bigint(split_part(_metadata.file_name, '-', 2)) AS part")
     # There is one row here per partition, whatever the number of vectors.
     parts = table.groupBy("part").agg(F.count("*").alias("blocks"), F.sum("size").alias("rows"))
     so_far = {f"{name}_so_far": F.sum(name).over(Window.orderBy("part")) for name in ("blocks", "rows")}

@@ -51,6 +51,13 @@ def test_a_table_of_many_blocks_is_multiplied_in_bounded_waves(spark, monkeypatc
     assert_whitens(matrix_of(whitened), vectors)
 
 
+def test_a_wave_opens_only_its_own_files(spark, monkeypatch):
+    monkeypatch.setattr(block_matrices, "WAVE_BLOCKS", 1)
+    rows = spark.range(40, numPartitions=4).selectExpr("array(id, 1) AS vector", "id AS carried")
+    waves = block_matrices.RowBlocks.of(rows, 2).waves
+    assert [(wave.rows, wave.table.rdd.getNumPartitions()) for wave in waves] == [(10, 1)] * 4
+
+
 def test_a_fitted_whitening_applies_to_other_rows(spark):
     fitted, others = np.random.default_rng(1).normal(3, [1, 2, 5], size=(2, 50, 3))
     _, model = whiten(frame(spark, fitted))
