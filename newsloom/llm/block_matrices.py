@@ -34,7 +34,8 @@ class Wave:
     """As many blocks as go into one product. MLlib routes a product by a table on the driver, with an entry for each.
 
     Attributes:
-        table: One row per ``block``, numbered from 0, with its vectors as ``values`` and what each has ``carried``.
+        table: One row per ``block``, numbered from 0, with its ``size`` vectors as ``values``, and what its rows have
+            ``carried``: first those of the vectors, then those that had no usable one.
         block_rows: The most vectors in a block.
     """
 
@@ -45,7 +46,7 @@ class Wave:
 
     def centred(self, centre: np.ndarray, row: str, column: str, grid: tuple[int, int]) -> JavaObject:
         """The vectors less a ``centre`` as a matrix. SQL gives the row and column of each ``block`` in a grid."""
-        placed = self.table.selectExpr(f"{row} AS row", f"{column} AS column", "values")
+        placed = self.table.where("size > 0").selectExpr(f"{row} AS row", f"{column} AS column", "values")
 
         def block_of(values: bytes) -> np.ndarray:
             return np.frombuffer(values).reshape(-1, len(centre)) - centre
@@ -67,16 +68,16 @@ class RowBlocks:
 
     @classmethod
     def of(cls, rows: DataFrame, dimensions: int, block_values: int = BLOCK_VALUES) -> "RowBlocks":
-        """Cut rows of ``vector`` and ``carried`` into blocks where they lie, without a shuffle."""
+        """Cut rows of ``vector`` and ``carried`` into blocks where they lie, in one pass and without a shuffle."""
         block_rows = max(1, block_values // dimensions)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, window in enumerate(windows(batches, block_rows)):
-                values = window["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
-                place = {"number": [number], "size": [len(window)]}
-                carried = pa.ListArray.from_arrays([0, len(window)], window["carried"])
+                values, usable = _usable(window["vector"], dimensions)
+                in_order = window["carried"].take(np.argsort(~usable, kind="stable"))
+                carried = pa.ListArray.from_arrays([0, len(window)], in_order)
                 content = {"sums": [values.sum(axis=0)], "values": [values.tobytes()], "carried": carried}
-                yield pa.record_batch(place | content)
+                yield pa.record_batch({"number": [number], "size": [len(values)], **content})
 
         schema = StructType.fromDDL("number long, size long, sums array<double>, values binary")
         table = stored(rows.mapInArrow(cut, schema.add(rows.selectExpr("array(carried) AS carried").schema[0])))
@@ -86,6 +87,15 @@ class RowBlocks:
         return cls(waves, count, np.array([total for _, total in sorted(sums)]) / max(count, 1))
 
 
+def _usable(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The finite vectors of a size as the rows of a matrix, and which ones those are."""
+    sized = vectors.value_lengths().fill_null(0).to_numpy() == dimensions
+    values = vectors.filter(sized).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+    finite, usable = np.isfinite(values).all(axis=1), np.zeros(len(vectors), bool)
+    usable[sized] = finite
+    return values[finite], usable
+
+
 def _waves(table: DataFrame, block_rows: int) -> Iterator[Wave]:
     """Number stored blocks through, wave by wave."""
     # A file is named after the partition that wrote it, so a wave's filter leaves the files of other waves unopened.
@@ -101,7 +111,7 @@ def _waves(table: DataFrame, block_rows: int) -> Iterator[Wave]:
     start = (0, 0, 0)
     for before, after in pairwise([start, *sorted({*seen.ends, seen.last or start})]):
         own = table.where(f"part >= {before[0]} AND part < {after[0]}").join(F.broadcast(parts), "part")
-        own = own.selectExpr(f"first + number - {before[1]} AS block", "values", "carried")
+        own = own.selectExpr(f"first + number - {before[1]} AS block", "size", "values", "carried")
         yield Wave(own, after[1] - before[1], block_rows, after[2] - before[2])
 
 

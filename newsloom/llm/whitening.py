@@ -60,15 +60,21 @@ class Whitening:
 
 
 def whiten(
-    rows: DataFrame, vector: str = "embedding", components: int | None = None, block_values: int = BLOCK_VALUES
+    rows: DataFrame,
+    vector: str = "embedding",
+    components: int | None = None,
+    block_values: int = BLOCK_VALUES,
+    dimensions: int | None = None,
 ) -> tuple[DataFrame, Whitening]:
     """Fit a `Whitening` on all vectors; returns the rows with ``components`` values ``whitened`` instead, and it.
 
     A vector that is null, holds a null or non-finite value, or isn't of the commonest size (the largest of equals)
     is left out of the fit and gets null. Repeated rows all count. A component without variance can't be scaled and
     is left out, so a single vector, or copies of one, get an empty array. Equal variances come in any order.
+
+    ``dimensions``, if given, take the place of the commonest size. The rows are then read only once.
     """
-    dimensions = common_size(rows, vector)
+    dimensions = dimensions or common_size(rows, vector)
     blocks = _row_blocks(rows, vector, dimensions, block_values)
     mean = blocks.mean if blocks.rows else np.zeros(dimensions)
     scatters = (_scatter(wave, mean) for wave in blocks.waves if wave.rows)
@@ -108,10 +114,9 @@ def identity_error(rows: DataFrame) -> float:
 
 
 def _row_blocks(rows: DataFrame, vector: str, dimensions: int, block_values: int) -> RowBlocks:
-    usable = rows.where(is_finite(vector, dimensions))
     others = (F.col(_quoted(name)) for name in _other_columns(rows, vector))
     carried = F.struct(F.lit(True), *(column.alias(f"_{number}") for number, column in enumerate(others)))
-    return RowBlocks.of(usable.select(vector, carried).toDF("vector", "carried"), dimensions, block_values)
+    return RowBlocks.of(rows.select(vector, carried).toDF("vector", "carried"), dimensions, block_values)
 
 
 def _scatter(wave: Wave, mean: np.ndarray) -> np.ndarray:
@@ -138,20 +143,19 @@ def _with_whitened(rows: DataFrame, vector: str, blocks: RowBlocks, model: White
     names, width = _other_columns(rows, vector), len(model.variances)
 
     def unpacked(wave: Wave) -> DataFrame:
-        carried = wave.table.select("block", "carried")
+        carried = wave.table.select("block", "size", "carried")
         if wave.rows and width:
-            carried = carried.join(_projected(wave, model).hint("merge"), "block")
-            own = f"transform(sequence(0, {width - 1}), component -> values[component * size(carried) + number])"
+            carried = carried.join(_projected(wave, model).hint("merge"), "block", "left")
+            own = f"transform(sequence(0, {width - 1}), component -> values[component * size + number])"
         else:
             own = "CAST(array() AS array<double>)"
-        each = carried.selectExpr(f"inline(transform(carried, (others, number) -> struct(others, {own} AS own)))")
+        row = f"struct(others, if(number < size, {own}, NULL) AS own)"
+        each = carried.selectExpr(f"inline(transform(carried, (others, number) -> {row}))")
         return each.select(*(f"others._{number}" for number in range(len(names))), "own")
 
     # A product that is only planned holds on to its routing table, so all but the last are carried out.
     *earlier, last = blocks.waves
-    whitened = union_all([*(stored(unpacked(wave)) for wave in earlier), unpacked(last)]).toDF(*names, "whitened")
-    unusable = rows.where(~is_finite(vector, len(model.mean)))
-    return whitened.union(unusable.select(*map(_quoted, names), F.lit(None).cast("array<double>")))
+    return union_all([*(stored(unpacked(wave)) for wave in earlier), unpacked(last)]).toDF(*names, "whitened")
 
 
 def _summed(matrices: DataFrame) -> np.ndarray:

@@ -77,6 +77,21 @@ def test_odd_rows(spark):
     assert np.array([found[number] for number in range(4)]) == pytest.approx(np.sqrt(2) * np.c_[[-1, 0, 0, 1]])
 
 
+def test_rows_of_a_given_size_are_read_once_even_if_whole_blocks_are_unusable(spark):
+    vectors, reads = np.random.default_rng(3).normal(size=(30, 3)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = frame(spark, [*vectors, *[[1.0, 2.0]] * 60]).sortWithinPartitions("vec_id")
+    whitened, _ = whiten(rows.mapInArrow(counted, rows.schema), block_values=9, dimensions=3)
+    found = keyed(whitened, "vec_id", "whitened")
+    assert [found[number] for number in range(30, 90)] == [None] * 60 and reads.value == 90
+    assert_whitens(np.array([found[number] for number in range(30)]), vectors)
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_without_variance_there_are_no_components(spark, count):
     whitened, _ = whiten(frame(spark, [[0.1, 0.7]] * count))
