@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.actions import materialize_measured
+from newsloom.actions import Size, materialize_measured
 from newsloom.batches import windows
 from newsloom.folders import materialize
 from newsloom.relational import salted_lookup, sized_lookup
@@ -30,13 +30,19 @@ def match_components(
         roots = np.arange(len(tile.ids))
         for matches in tile.matches():
             roots = merged_roots(roots, matches.left, matches.right)
-        linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
+        linked = linked_nodes(roots)
         yield {"id": tile.ids.take(linked), "root": tile.ids.take(roots[linked])}
 
     memberships, size = materialize_measured(map_tiles(rows, None, rule, contract, "id string, root string", count))
-    nodes = memberships.groupBy("id").agg(F.expr("min(root) AS root"))
+    return member_components(memberships, size, edges_per_task)
+
+
+def member_components(memberships: DataFrame, size: Size, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``id`` that tasks have put under some ``root``, once, with its other columns and its ``component``."""
+    own = memberships.drop("root").columns
+    nodes = memberships.groupBy(own).agg(F.expr("min(root) AS root"))
     labelled = sized_lookup(nodes, linked_roots(memberships, size.rows, edges_per_task), "root", "id", size)
-    return labelled.selectExpr("id", "nvl(component, root) AS component")
+    return labelled.selectExpr(*own, "nvl(component, root) AS component")
 
 
 def linked_roots(memberships: DataFrame, count: int, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -103,6 +109,11 @@ def _contracted(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     return drawn.mapInArrow(contract, f"id {node}, root {node}")
 
 
+def linked_nodes(roots: np.ndarray) -> np.ndarray:
+    """The nodes that share their root with another."""
+    return np.flatnonzero(np.bincount(roots)[roots] > 1)
+
+
 def merged_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node, after adding the edges between ``a`` and ``b``."""
     while (apart := roots[a] != roots[b]).any():

@@ -15,8 +15,8 @@ from newsloom.batches import windows
 from newsloom.folders import materialize
 from newsloom.functions.vectors import packed
 from newsloom.relational import restricted_to, top_per
-from newsloom.similarity.components import connected_components
-from newsloom.similarity.matching import Block, MatchRule, Tile
+from newsloom.similarity.components import linked_nodes, member_components, merged_roots
+from newsloom.similarity.matching import Block, Matches, MatchRule, Tile
 from newsloom.similarity.tiles import map_tiles
 
 MATCH_SCHEMA = "id string, match_id string, sim double, trgm double"
@@ -44,26 +44,48 @@ def unordered_pairs(rows: DataFrame, rule: MatchRule) -> DataFrame:
 def pairs_by_codes(rows: DataFrame, rule: MatchRule, count: int | None = None) -> DataFrame:
     """The `unordered_pairs` of ``count`` rows without groups, copying only 8-bit codes of their vectors to the tiles.
 
-    The tiles keep every pair that could match, given its coding errors. Unless the codes of all those were exact,
-    the floats of just their rows are then fetched, once each, and compared within each connected group of them.
+    A pair of exact codes is settled in its tile. Of the other pairs that could match, given their coding errors, a
+    tile reports only a root for each row, so a flood of copies is never listed just to be compared again. The floats
+    of those rows are then fetched, once each, and compared within each connected group of them.
     """
-
-    def candidates(tile: Tile) -> Iterator[dict]:
-        for matches in tile.matches():
-            yield tile.describe(matches) | {"error": tile.errors[matches.left] + tile.errors[matches.right]}
-
     coded = rows.withColumn("vector", packed("vector", rule.dimensions, CODE_TOLERANCE))
-    pairs = map_tiles(coded, None, rule, candidates, f"{MATCH_SCHEMA}, error double", count)
-    pairs, seen = observing(pairs, materialize, error="max(error)")
-    if not seen.error:
-        return _lower_id_first(pairs)
-
-    members = connected_components(pairs.selectExpr("id AS a", "match_id AS b"))
-    members, seen = observing(members, materialize, rows="count(1)", bytes=f"sum(octet_length(id) + {2 * ROW_BYTES})")
-    size = Size(*seen)
+    screened, seen = observing(
+        map_tiles(coded, None, rule, _screened_by_codes, f"{MATCH_SCHEMA}, rounded boolean", count),
+        materialize,
+        rows="count(rounded)",
+        bytes=f"nvl(sum(if(rounded IS NULL, 0, octet_length(id || match_id) + {2 * ROW_BYTES})), 0)",
+    )
+    settled, size = screened.where("rounded IS NULL").drop("rounded"), Size(*seen)
+    if not size.rows:
+        return _lower_id_first(settled)
+
+    memberships = screened.where("rounded IS NOT NULL").selectExpr("id", "match_id AS root", "rounded")
     # Rows of different components don't match, so a group can take several small ones along.
-    groups = members.select("id", F.pmod(F.xxhash64("component"), size.rows // RESCORED_TOGETHER + 1).alias("group"))
-    return unordered_pairs(restricted_to(rows, members, "id", size).join(size.send(groups), "id"), rule)
+    group = F.pmod(F.xxhash64("component"), size.rows // RESCORED_TOGETHER + 1).alias("group")
+    members = materialize(member_components(memberships, size).select("id", "rounded", group))
+    fetched = restricted_to(rows, members, "id", size).join(size.send(members), "id")
+    return _lower_id_first(settled.union(map_tiles(fetched, None, rule, _rescored, MATCH_SCHEMA)))
+
+
+def _screened_by_codes(tile: Tile) -> Iterator[dict]:
+    """The matches of exact codes; then each row of a doubtful pair, with its root and whether it was ``rounded``."""
+    rounded, roots = tile.errors > 0, np.arange(len(tile.ids))
+    for matches in tile.matches():
+        doubtful = rounded[matches.left] | rounded[matches.right]
+        roots = merged_roots(roots, matches.left[doubtful], matches.right[doubtful])
+        if not doubtful.all():
+            settled = matches.take(~doubtful)
+            yield tile.describe(settled) | {"rounded": pa.nulls(len(settled.left), pa.bool_())}
+    linked = linked_nodes(roots)
+    unscored = np.full(len(linked), np.nan)
+    yield tile.describe(Matches(linked, roots[linked], unscored, unscored)) | {"rounded": rounded[linked]}
+
+
+def _rescored(tile: Tile) -> Iterator[dict]:
+    """The matches that codes couldn't settle."""
+    rounded = tile.rows["rounded"].to_numpy()
+    for matches in tile.matches():
+        yield tile.describe(matches.take(rounded[matches.left] | rounded[matches.right]))
 
 
 def _lower_id_first(pairs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from newsloom.actions import BROADCAST_BYTES, Size
+from newsloom.folders import materialize
 from newsloom.functions import vectors as coding
 from newsloom.functions.text import padded_words
 from newsloom.similarity import cells, components, distribution, greedy, joins
@@ -131,6 +132,24 @@ def test_rounded_codes_change_no_pair_even_exactly_at_the_threshold(spark):
     assert_same_rows(joins.pairs_by_codes(frame(spark, made), replace(RULE, dimensions=64)), expected)
 
 
+def test_a_story_of_exact_and_rounded_vectors_has_each_pair_once_and_saves_no_doubtful_one(spark, monkeypatch):
+    random, saved = np.random.default_rng(2), []
+    story = random.integers(-20, 21, 64)
+    # Every tenth vector keeps its whole numbers, for which codes are exact.
+    noises = (random.integers(-3, 4, 64) + bool(n % 10) * random.integers(64, size=64) / 64 for n in range(75))
+    made = [{"id": f"{n:02}", "vector": story + noise, "headline": ""} for n, noise in enumerate(noises)]
+    expected = [{"id_a": a["id"], "id_b": b["id"], **scored(a, b)} for a, b in itertools.combinations(made, 2)]
+
+    def save(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(joins, "materialize", save)
+    assert_same_rows(joins.pairs_by_codes(frame(spark, made), replace(RULE, dimensions=64)), expected)
+    assert saved[0].where("sim IS NOT NULL").count() == 8 * 7 // 2
+    assert saved[0].where("sim IS NULL").count() <= 3 * len(made)
+
+
 def is_tiled(result, capsys):
     result.explain()
     return "FlatMapGroupsInArrow" in capsys.readouterr().out
