@@ -2,8 +2,8 @@
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. An ordinary conversation is shuffled
 once and searched whole by `newsloom.llm.edit_search`. A long one is sorted across tasks and cut into parts. Each part
-is searched from every state to every state, and only those few costs per part meet in one place, to be chained
-into the very edits that one search over the whole would find.
+is searched from every state to every state, and `newsloom.llm.route_chains` joins those routes into the very edits
+that one search over the whole would find.
 """
 
 import hashlib
@@ -12,10 +12,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, pairwise
-from math import inf
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql.types import StructType
 from newsloom.actions import materialize_measured
 from newsloom.llm.corpus import stored
 from newsloom.llm.edit_search import DUE_ROLES, START, STATES, Route, Search, Step, following
+from newsloom.llm.route_chains import CLOSINGS, FAN_IN, choose_routes, packed_routes
 from newsloom.llm.texts import CHUNK_BYTES
 
 PART_TURNS = 64
@@ -41,11 +40,12 @@ REPAIR_SCHEMA = (
 )
 
 
-def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS, fan_in: int = FAN_IN) -> DataFrame:
     """The repaired ``turns`` of every conversation, with the `COUNTS` of what was wrong and the ``audit`` of edits.
 
     A conversation is one ``whole`` row or, beyond ``part_turns`` turns or `PART_BYTES`, several that are numbered by
-    ``part``; their counts add up and their audits and turns follow each other.
+    ``part``; their counts add up and their audits and turns follow each other. A task chains at most ``fan_in`` parts
+    at a time, which changes no result.
 
     A turn's first fault counts: it is *blank* with nothing but ASCII white space, a *duplicate* if its role and text
     came before, and *truncated* unless it ends in '.', '!' or '?'. ``gaps`` counts the missing turn numbers and
@@ -60,7 +60,9 @@ def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     long_ids, size = materialize_measured(long_ids)
     short, long = (rows.join(size.send(long_ids), F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
     repaired = _repaired_whole(short).withColumn("whole", F.lit(True))
-    return repaired.union(_repaired_in_parts(long, part_turns).selectExpr("*", "false")) if size.rows else repaired
+    if not size.rows:
+        return repaired
+    return repaired.union(_repaired_in_parts(long, part_turns, fan_in).withColumn("whole", F.lit(False)))
 
 
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
@@ -110,18 +112,18 @@ def _repaired_whole(rows: DataFrame) -> DataFrame:
     return _map_rows(rows.repartition("conv_id").sortWithinPartitions(*ORDER), repair, REPAIR_SCHEMA)
 
 
-def _repaired_in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+def _repaired_in_parts(rows: DataFrame, part_turns: int, fan_in: int) -> DataFrame:
     def repair(parts: Iterable[dict]) -> Iterator[dict]:
         for part in parts:
-            turns, route = part["turns"], Route(part["audits"][part["choice"]] + part["closing"], part["cost"])
+            turns, closing = part["turns"], CLOSINGS[part["end"]] if part["is_last"] else Route("", 0)
+            route = Route(part["audits"][part["choice"]] + closing.audit, part["cost"] + closing.cost)
             edited = _edited(turns, list(map(_step, turns)), route, part["entry"], part["previous"])
             yield {"conv_id": part["conv_id"], "part": part["part"], **edited}
 
     parts = _searched_parts(_with_repeats(rows), part_turns)
     parts = stored(parts.withColumn("place", F.monotonically_increasing_id()))
-    schema = f"place long, part int, entry int, choice int, cost long, closing string, previous {NEIGHBOUR}"
-    choices = parts.select("conv_id", "place", "routes", "last").groupBy("conv_id").applyInArrow(_chained, schema)
-    return _map_rows(parts.drop("routes", "last").join(choices.hint("merge"), "place"), repair, REPAIR_SCHEMA)
+    chosen = parts.drop("routes", "last").join(choose_routes(parts, fan_in).hint("merge"), "place")
+    return _map_rows(chosen, repair, REPAIR_SCHEMA)
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ def _searched_parts(rows: DataFrame, part_turns: int) -> DataFrame:
                     "conv_id": conv_id,
                     "turns": turns,
                     "audits": [route.audit for route, _, _ in routes],
-                    "routes": np.array([(entry, end, route.cost) for route, entry, end in routes], np.int16).tobytes(),
+                    "routes": packed_routes((entry, end, route.cost) for route, entry, end in routes),
                     "last": {"turn": turns[-1]["turn"], "role": turns[-1]["role"][:1]},
                 }
 
@@ -156,45 +158,6 @@ def _searched_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     return _map_rows(in_order, search, f"turns {turns}, audits array<string>, routes binary, last {NEIGHBOUR}")
 
 
-def _chained(parts: pa.Table) -> pa.Table:
-    """Choose a route through each part of a conversation: the cheapest chain, of equals the first in ASCII order.
-
-    No audit of a part is the start of another, so the first part in which two chains differ decides their order.
-    """
-    parts = parts.sort_by("place")
-    count, packed = len(parts), parts["routes"].combine_chunks()
-
-    def routes(part: int) -> list[list[int]]:
-        return np.frombuffer(packed[part].as_py(), np.int16).reshape(-1, 3).tolist()
-
-    closings = [Search(()).cheapest(state) for state in STATES]
-    remaining = np.full((count + 1, len(STATES)), inf)
-    remaining[count] = [closing.cost for closing in closings]
-    for part in reversed(range(count)):
-        for entry, end, cost in routes(part):
-            remaining[part, entry] = min(remaining[part, entry], cost + remaining[part + 1, end])
-
-    chosen, state = np.empty((count, 3), np.int32), START
-    for part in range(count):
-        for choice, (entry, end, cost) in enumerate(routes(part)):
-            if entry == state and cost + remaining[part + 1, end] == remaining[part, state]:
-                chosen[part], state = (entry, choice, cost), end
-                break
-    chosen[-1, 2] += closings[state].cost
-    numbers = np.arange(count, dtype=np.int32)
-    return pa.table(
-        {
-            "place": parts["place"],
-            "part": numbers,
-            "entry": chosen[:, 0],
-            "choice": chosen[:, 1],
-            "cost": chosen[:, 2].astype(np.int64),
-            "closing": [""] * (count - 1) + [closings[state].audit],
-            "previous": parts["last"].take(pa.array(numbers - 1, mask=numbers == 0)),
-        }
-    )
-
-
 def _step(turn: dict) -> Step:
     ending = turn["text"].rstrip(string.whitespace)[-1:]
     fault = "blank" if not ending else "duplicate" if turn["repeated"] else None if ending in ".!?" else "truncated"
