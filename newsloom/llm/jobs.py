@@ -20,7 +20,7 @@ from newsloom.llm.quality import fit_quality_model, score_quality
 from newsloom.llm.secret_scan import FORMS, corpus_words, find_secrets, identifier_dictionary
 from newsloom.llm.sharding import assign_shards
 from newsloom.llm.simhash import near_duplicate_groups
-from newsloom.llm.token_counts import total_tokens, with_prefix_counts
+from newsloom.llm.token_counts import longest_prefix, total_tokens, with_prefix_counts
 from newsloom.llm.tokenization import token_pieces
 from newsloom.llm.whitening import whiten
 from newsloom.relational import union_all
@@ -101,10 +101,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's size in bytes and tokens, and whether it is too long for one training sequence."""
+    """Every document's size in bytes and tokens, whether it is too long for one sequence, and where to cut it if so."""
     docs = read_table(spark, tables_dir, "documents").withColumn("n_bytes", F.octet_length(or_empty()).cast("long"))
-    counts = with_prefix_counts(docs, COUNTING_TOKENIZER).select("doc_id", "n_bytes", total_tokens().alias("n_tokens"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+    return with_prefix_counts(docs, COUNTING_TOKENIZER).select(
+        "doc_id",
+        "n_bytes",
+        total_tokens().alias("n_tokens"),
+        (total_tokens() > SEQUENCE_TOKENS).alias("over_limit"),
+        longest_prefix(SEQUENCE_TOKENS).alias("fitting_chars"),
+    )
 
 
 def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

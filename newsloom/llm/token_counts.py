@@ -111,7 +111,9 @@ def tokens_of_prefix(length: Column | int) -> Column:
 def longest_prefix(budget: Column | int) -> Column:
     """The code points of the longest prefix that has at most ``budget`` tokens; null if the budget is negative."""
     fits = F.transform(F.reverse("prefix_counts"), lambda count: count <= budget)
-    return F.size("prefix_counts") - F.nullifzero(F.array_position(fits, True))
+    # Only a text that is over the budget has its table searched.
+    from_end = F.when(total_tokens() <= budget, 1).otherwise(F.nullifzero(F.array_position(fits, True)))
+    return F.size("prefix_counts") - from_end
 
 
 def truncated(budget: Column | int) -> Column:

@@ -43,6 +43,17 @@ def test_sample_documents(spark, count):
     assert keyed(jobs.token_counts(spark, sample_dir()), "doc_id", "n_bytes", "n_tokens", "over_limit") == expected
 
 
+def test_the_job_tells_where_to_cut_a_text_from_the_same_pass(spark, count, tmp_path, capsys):
+    text = prose(0, 5000)
+    documents(spark, {1: None, 2: "Short 🧭", 3: text}).write.parquet(str(tmp_path / "documents.parquet"))
+    counted = jobs.token_counts(spark, str(tmp_path))
+    cuts = keyed(counted, "doc_id", "fitting_chars")
+    assert (cuts[1], cuts[2]) == (0, 7)
+    assert count(text[: cuts[3]]) <= 4096 < min(count(text[: cuts[3] + more]) for more in range(1, 40))
+    counted.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("prefix_counts(") == 1
+
+
 def test_budget_questions_are_answered_from_the_stored_table(spark, count, tmp_path):
     text = "The international understanding of 🧭 counts"
     table = token_counts.with_prefix_counts(documents(spark, {1: text}), jobs.COUNTING_TOKENIZER)
