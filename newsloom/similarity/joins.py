@@ -27,6 +27,9 @@ CODE_TOLERANCE = 0.05
 RESCORED_TOGETHER = 512
 PASSING_ROWS = 2048
 
+# Every Python worker holds a copy of its own of a broadcast, and decodes it again for each portion of rows.
+WORKER_BROADCAST_BYTES = 16 << 20
+
 
 def matching_pairs(left: DataFrame, right: DataFrame | None, rule: MatchRule, *carried: str) -> DataFrame:
     """Every match of a left row (``id``) with a right row (``match_id``), with both measures.
@@ -121,11 +124,12 @@ class MatchTargets:
         if "vector" in rows.columns and size.fits:
             rows = rows.withColumn("vector", packed("vector", rule.dimensions))
             size = size._replace(bytes=size.bytes + 4 * rule.dimensions * size.rows)
-            if not size.fits:
+            if not _fits_a_worker(size):
                 # How far vectors shrink only shows once they are packed.
                 rows, size = materialize_measured(rows)
         self._rows, self._rule = rows, rule
-        self._shared = rows.sparkSession.sparkContext.broadcast({"packed": rows.toArrow()}) if size.fits else None
+        context = rows.sparkSession.sparkContext
+        self._shared = context.broadcast({"packed": rows.toArrow()}) if _fits_a_worker(size) else None
 
     def best_for(self, left: DataFrame) -> DataFrame:
         """The strongest match of each left row that has one."""
@@ -165,6 +169,10 @@ class MatchTargets:
         return left.mapInArrow(compare, schema)
 
 
+def _fits_a_worker(size: Size) -> bool:
+    return size.fits and size.bytes <= WORKER_BROADCAST_BYTES
+
+
 def best_match_among_few(right: pa.Table, rule: MatchRule) -> Column:
     """A row's strongest match among at most one block of rows that travel with the task, without a shuffle.
 
