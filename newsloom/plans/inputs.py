@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.actions import together
+from newsloom.folders import materialize
 from newsloom.operators import duplicates, selection
 from newsloom.operators.duplicates import Batch
 from newsloom.operators.stand_ins import STAND_IN_NAMES, StandIn
@@ -52,13 +53,16 @@ def approved_batch(store: Store, settings: Settings) -> Batch:
 
 
 def matched_approvals(store: Store, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The approved articles, and the strongest recent match of those that have one."""
+    """The approved articles, and the strongest recent match of those that have one.
+
+    The matches are saved here, so that vectors reach Python in small batches in any session.
+    """
     batch, recent = together(
         store.spark,
         lambda: approved_batch(store, settings),
         lambda: duplicates.recent_publications(store.read("published_news"), settings),
     )
-    return batch.articles, duplicates.recent_matches(batch, recent, settings)
+    return batch.articles, materialize(duplicates.recent_matches(batch, recent, settings))
 
 
 def open_for_checks(spark: SparkSession, tables_dir: str, settings: Settings) -> tuple[Store, Settings]:

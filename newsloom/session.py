@@ -1,5 +1,7 @@
 """The Spark session that the command line runs jobs in."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many callers, in any thread, are using each option that a session was lent.
+_LOANS: Counter[tuple[SparkSession, str]] = Counter()
+_LENDING = threading.Lock()
+
 
 def build_session(name: str = "newsloom", options: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these defaults; any session will do."""
@@ -30,11 +36,21 @@ def build_session(name: str = "newsloom", options: dict[str, str] | None = None)
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Give a session, just for what is started within, those of some options that it has no value of its own for."""
-    lent = [name for name in options if spark.conf.get(name, None) is None]
+    lent = []
     try:
-        for name in lent:
-            spark.conf.set(name, options[name])
+        with _LENDING:
+            for name, value in options.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                elif not _LOANS[spark, name]:
+                    continue
+                _LOANS[spark, name] += 1
+                lent.append(name)
         yield
     finally:
-        for name in lent:
-            spark.conf.unset(name)
+        with _LENDING:
+            for name in lent:
+                _LOANS[spark, name] -= 1
+                if not _LOANS[spark, name]:
+                    del _LOANS[spark, name]
+                    spark.conf.unset(name)
