@@ -6,5 +6,5 @@ Inputs are DataFrames with a unique string ``id`` and any of these columns:
 - ``title``: the headline as `newsloom.functions.text.padded_words` gives it;
 - ``at``: a time in microseconds, for rules with a window;
 - ``group``: rows are compared only within a group;
-- ``cells``: all groups of a row that is in several, so that a pair is reported by one of them only.
+- ``cells``: a list of numbers; rows are compared only if they share one.
 """
