@@ -16,7 +16,7 @@ from newsloom.folders import materialize
 from newsloom.functions import vectors as coding
 from newsloom.functions.text import padded_words
 from newsloom.similarity import cells, components, distribution, greedy, joins
-from newsloom.similarity.matching import MatchRule
+from newsloom.similarity.matching import MatchRule, any_of
 from newsloom.similarity.scores import Cosines, Jaccards
 from newsloom.similarity.tiles import map_tiles
 from tests import brute_force
@@ -313,3 +313,16 @@ def test_cells_are_selective_and_keep_their_promised_recall(spark, index_size):
     near, far = (np.mean([bool(set(placed[n]) & set(placed[n + gap])) for n in range(600)]) for gap in (600, 1200))
     assert near >= 0.95
     assert far < 10_000 / index_size + 0.05
+
+
+def test_one_comparison_gives_the_results_of_each_variant(spark, rows):
+    rules = [replace(RULE, min_sim=0.9, min_trgm=0.3), replace(RULE, min_sim=0.6, min_trgm=0.7)]
+    left, right = frame(spark, rows[:90]), frame(spark, rows[90:])
+    for compare in (
+        lambda rule: greedy.dropped_rows(left, rule),
+        lambda rule: joins.MatchTargets(right, Size(60, 6000), rule).best_for(left),
+        lambda rule: joins.best_matches(left, right, rule, k=2),
+    ):
+        found = rows_of(compare(any_of(*rules)))
+        for variant, rule in enumerate(rules):
+            assert_same_rows([row for row in found if row["variant"] == variant], compare(rule))
