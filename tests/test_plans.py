@@ -159,3 +159,15 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch.startswith(folders.qualified(spark, shared))
+
+
+def stages_reading_vectors(plan):
+    """`stages_reading` the articles' vectors, without the subqueries that a plan prints within a stage."""
+    plan = re.sub(r"(?m)^([ :]*:) +[:+]- (Reused)?Subquery.*\n(\1.*\n)*", "", plan)
+    return stages_reading(plan.replace("<news_id:string,embedding:array", "vectors.parquet"), "vectors")
+
+
+@pytest.mark.parametrize("name", ["batch_similar_pairs", "story_clusters"])
+def test_the_vectors_of_a_large_batch_are_packed_before_any_shuffle(plan_of, monkeypatch, name):
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", 0)
+    assert all(re.search("(?s)packed_vectors.*LeftSemi", stage) for stage in stages_reading_vectors(plan_of(name)))
