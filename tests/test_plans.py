@@ -167,7 +167,9 @@ def stages_reading_vectors(plan):
     return stages_reading(plan.replace("<news_id:string,embedding:array", "vectors.parquet"), "vectors")
 
 
-@pytest.mark.parametrize("name", ["batch_similar_pairs", "story_clusters"])
+@pytest.mark.parametrize(
+    "name", ["batch_similar_pairs", "story_clusters", "publish_daily", "dedup_check", "dedup_window_sweep"]
+)
 def test_the_vectors_of_a_large_batch_are_packed_before_any_shuffle(plan_of, monkeypatch, name):
     monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", 0)
     assert all(re.search("(?s)packed_vectors.*LeftSemi", stage) for stage in stages_reading_vectors(plan_of(name)))
