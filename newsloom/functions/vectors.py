@@ -86,6 +86,17 @@ def packed(vector: Column | str, dimensions: int, tolerance: float = 0) -> Colum
     return packed_vectors(vector)
 
 
+def unpacked(vector: Column | str, dimensions: int) -> Column:
+    """The floats of a `packed` vector."""
+
+    @F.arrow_udf("array<float>")
+    def float_vectors(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1) * dimensions
+        return pa.ListArray.from_arrays(offsets, as_matrix(vectors, dimensions).reshape(-1), mask=vectors.is_null())
+
+    return float_vectors(vector)
+
+
 def pack(vectors: pa.Array, dimensions: int, tolerance: float = 0) -> pa.Array:
     """`packed`, within a task."""
     codec, rows = pa.Codec("zstd", 1), []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.folders import materialize
 from newsloom.functions.times import MICROSECOND
+from newsloom.functions.vectors import packed, unpacked
 from newsloom.operators import duplicates
 from newsloom.plans.inputs import open_for_checks
 from newsloom.relational import first_per, without_known
@@ -31,24 +32,26 @@ def dedup_stream(
     rule = duplicates.match_rule(settings, min_sim=settings.sim_low, window=settings.window, earlier_only=True)
 
     def judge(batch: DataFrame, label: str) -> None:
+        batch = batch.withColumn("vector", packed("embedding", settings.dimensions)).drop("embedding")
         batch = first_per(batch, ["news_id"], [F.desc("commit_no")])
         if (replayed := store.written("duplicate_verdicts", label)) is not None:
             batch = batch.join(replayed, "news_id", "left_semi")
         elif store.has("duplicate_verdicts"):
             batch = without_known(batch, store.read("duplicate_verdicts"), ["news_id"])
         batch = materialize(batch)
-        arrivals = duplicates.usable_vectors(batch, settings, "unix_micros(embedded_at) AS at")
+        arrivals = batch.selectExpr("news_id AS id", "vector", "unix_micros(embedded_at) AS at").dropna(subset="vector")
         stored = store.read("recent_vectors")
-        seen = stored.unionByName(arrivals)
+        seen = stored.withColumn("vector", packed("vector", settings.dimensions)).unionByName(arrivals)
         matches = duplicates.zoned(best_matches(arrivals, seen, rule), settings)
         store.append("duplicate_verdicts", duplicates.with_matches(batch.select("news_id"), matches), label)
 
         times = stored.select("at").union(batch.select(F.unix_micros("embedded_at")))
         oldest, newest = times.agg(F.min("at"), F.max("at")).collect()[0]
+        floats = arrivals.withColumn("vector", unpacked("vector", settings.dimensions))
         if newest is not None and newest - oldest > window + EVICTION_INTERVAL // MICROSECOND:
-            store.replace("recent_vectors", seen.where(F.col("at") >= newest - window), label)
+            store.replace("recent_vectors", stored.unionByName(floats).where(F.col("at") >= newest - window), label)
         else:
-            store.append("recent_vectors", arrivals, label)
+            store.append("recent_vectors", floats, label)
         store.compact("duplicate_verdicts")
 
     run_stream(store.read_stream(settings.embeddings_table, pace.files_per_batch), store, "repeats", pace, judge)
