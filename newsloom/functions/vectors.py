@@ -7,6 +7,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def all_coded(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> bool:
+    """Whether vectors are `packed`, and none of them as its floats."""
+    return _is_packed(vectors) and not pc.any(pc.equal(pc.binary_length(vectors), 4 * dimensions)).as_py()
+
+
+def as_codes(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """`as_matrix` in a quarter of the memory, if `all_coded`. Rows lack their steps, which change no cosine."""
+    matrix = np.zeros((len(vectors), dimensions), np.int8)
+    if coded := vectors.drop_null().to_pylist():
+        matrix[vectors.is_valid().to_numpy(zero_copy_only=False)] = _codes(coded, dimensions)
+    return matrix
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products of corresponding rows, in double precision."""
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
@@ -150,14 +164,17 @@ def _unpacked(vectors: list[bytes], dimensions: int) -> np.ndarray:
     matrix = np.empty((len(vectors), dimensions), np.float32)
     matrix[~is_coded] = np.frombuffer(b"".join(compress(vectors, ~is_coded)), np.float32).reshape(-1, dimensions)
     if coded := list(compress(vectors, is_coded)):
-        # Frames in a row are read in one call, which costs far less than a call for each.
-        frames = b"".join(data[struct.calcsize(CODE_HEADER) :] for data in coded)
-        codes = np.frombuffer(pa.Codec("zstd").decompress(frames, len(coded) * dimensions), np.int8)
         steps = np.array([struct.unpack_from(CODE_HEADER, data)[0] for data in coded], np.float32)
-        matrix[is_coded] = codes.reshape(-1, dimensions) * steps[:, None]
+        matrix[is_coded] = _codes(coded, dimensions) * steps[:, None]
     return matrix
 
 
+def _codes(coded: list[bytes], dimensions: int) -> np.ndarray:
+    # Frames in a row are read in one call, which costs far less than a call for each.
+    frames = b"".join(data[struct.calcsize(CODE_HEADER) :] for data in coded)
+    return np.frombuffer(pa.Codec("zstd").decompress(frames, len(coded) * dimensions), np.int8).reshape(-1, dimensions)
+
+
 def cosine(left: Column | str, right: Column | str, dimensions: int) -> Column:
     """Cosine of two vectors in double precision; null unless both are usable.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsloom.functions.times import MICROSECOND
-from newsloom.functions.vectors import as_matrix, coding_errors, slices
+from newsloom.functions.vectors import all_coded, as_codes, as_matrix, coding_errors, slices
 from newsloom.settings import Settings
 from newsloom.similarity.scores import Cosines, Jaccards, Measure, Screen
 
@@ -81,10 +81,12 @@ class Block:
         self.rows = rows.select([name for name in names if name != "vector"]).take(order)
         self.errors, self.cosines, self.jaccards = np.zeros(len(rows)), None, None
         if rule.min_sim is not None:
-            matrix, positions = np.empty((len(rows), rule.dimensions), np.float32), np.argsort(order)
+            is_coded = all_coded(rows["vector"], rule.dimensions)
+            decode, kind = (as_codes, np.int8) if is_coded else (as_matrix, np.float32)
+            matrix, positions = np.empty((len(rows), rule.dimensions), kind), np.argsort(order)
             for part in slices(len(rows)):
                 vectors = rows["vector"][part].combine_chunks()
-                matrix[positions[part]] = as_matrix(vectors, rule.dimensions)
+                matrix[positions[part]] = decode(vectors, rule.dimensions)
                 self.errors[positions[part]] = coding_errors(vectors, rule.dimensions)
             self.cosines = Cosines(matrix, partner and partner.cosines)
         if rule.min_trgm is not None:

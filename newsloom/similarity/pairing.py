@@ -56,6 +56,8 @@ def map_block_pairs(
         for batch in batches:
             for key, members, partner_members in zip(*batch.columns):
                 if key.as_py() != held:
+                    # Its memory is needed for decoding the next.
+                    del block
                     held, block = key.as_py(), Block(pa.Table.from_struct_array(members.values), rule)
                 yield from map(pa.record_batch, reduce_tile(tile_of(block, partner_members)))
 
