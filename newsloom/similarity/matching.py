@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from newsloom.functions.times import MICROSECOND
 from newsloom.functions.vectors import all_coded, as_codes, as_matrix, coding_errors, slices
 from newsloom.settings import Settings
-from newsloom.similarity.scores import Cosines, Jaccards, Measure, Screen
+from newsloom.similarity.scores import Cosines, Jaccards, Measure
 
 # Values of a row's ``side``. In a block that is compared with itself, every row is on both.
 LEFT, RIGHT, BOTH = range(3)
@@ -177,9 +177,9 @@ class Tile:
         """All matches, in order and in small portions; those of one left row arrive together."""
         min_sim, min_trgm = self.rule.min_sim or 0, self.rule.min_trgm or 0
         measures = [(self.cosines, min_sim - 2 * self.errors.max()), (self.jaccards, min_trgm)]
-        screens = {measure: measure.screen(float(minimum)) for measure, minimum in measures if measure}
+        minimums = {measure: float(minimum) for measure, minimum in measures if measure}
         screened = self._screened if self.cell_mates is None else self._screened_by_cell
-        for rows, columns, passed in screened(screens):
+        for rows, columns, passed in screened(minimums):
             positions = np.flatnonzero(passed)
             i = positions // passed.shape[1]
             i, j = self._admitted(i + rows.start, positions - i * passed.shape[1] + columns.start)
@@ -206,19 +206,21 @@ class Tile:
             "trgm": pa.array(matches.trgm, from_pandas=True),
         }
 
-    def _screened(self, screens: dict[Measure, Screen]) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    def _screened(self, minimums: dict[Measure, float]) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """Each strip, with the pairs in it that pass any screen."""
+        sieves = [measure.sieve(minimum) for measure, minimum in minimums.items()]
         for rows, columns in self.strips():
             passed = np.zeros((rows.stop - rows.start, columns.stop - columns.start), bool)
-            for measure, (left, right, bound) in screens.items():
-                measure.mark(passed, left[rows], right[self.in_right_block(columns)], bound)
+            for mark in sieves:
+                mark(passed, rows, self.in_right_block(columns))
             yield rows, columns, passed
 
-    def _screened_by_cell(self, screens: dict[Measure, Screen]) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    def _screened_by_cell(self, minimums: dict[Measure, float]) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """`_screened`, trying only the pairs within each cell. A pair has one bit, however many cells it shares."""
+        screens = [measure.screen(minimum) for measure, minimum in minimums.items()]
         partners = len(self.ids) - self.split
         bits = np.zeros((len(self.first), (partners + 7) // 8), np.uint8)
-        for (left, right, bound), (members, mates) in product(screens.values(), self.cell_mates):
+        for (left, right, bound), (members, mates) in product(screens, self.cell_mates):
             gathered = right.take(mates, axis=0).T
             for start in range(0, len(members), STRIP_ROWS):
                 rows = members[start : start + STRIP_ROWS]

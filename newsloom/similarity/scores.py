@@ -7,22 +7,30 @@ scored exactly, in double precision. Copies of a row are scored once for all of
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from copy import copy
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsloom.functions.vectors import row_dots, slices
+from newsloom.similarity.lanes import Lanes, Rounded
 
 Screen = tuple[np.ndarray, np.ndarray, float]
 Rows = np.ndarray | slice
+Sieve = Callable[[np.ndarray, slice, slice], None]
 
 # Unrelated articles rarely exceed this cosine. It only tunes how many dimensions the screen needs.
 NOISE_CEILING = 0.42
 
+# A screen in whole numbers takes the dimensions for a threshold this much lower, so that it lets no more pairs pass.
+ROUNDING_ALLOWANCE = 0.02
+
+# Covers the errors of single precision.
+SCREEN_SLACK = 1e-3
+
 # The screen knows the length of each run of this many of the other dimensions. One length for all of them would let
 # unrelated vectors pass whose weight lies in a few dimensions, as that of word counts does.
 RUN_DIMENSIONS = 32
@@ -73,11 +81,9 @@ class Measure(ABC):
     @abstractmethod
     def of_few(self, i: np.ndarray, j: np.ndarray) -> np.ndarray: ...
 
-    @staticmethod
-    def mark(passed: np.ndarray, left: np.ndarray, right: np.ndarray, bound: float) -> None:
-        """Add to ``passed`` the pairs of some rows of a `screen` that reach its bound."""
-        for part, products in _products(left, right):
-            passed[:, part] |= products >= bound
+    @abstractmethod
+    def sieve(self, threshold: float) -> Sieve:
+        """The `screen` as a function that marks, in a matrix of some rows and columns, the pairs that pass it."""
 
     def of_pairs(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """The similarity of each row of ``i`` with the corresponding column of ``j``."""
@@ -91,7 +97,7 @@ class Cosines(Measure):
     """Cosine between the rows of matrices; NaN where one is all zeros."""
 
     def __init__(self, values: np.ndarray, partner: Self | None = None):
-        self.values, self._partner, self._reductions = values, partner, {}
+        self.values, self._partner, self._forms = values, partner, {}
         self.squares = row_dots(values, values)
         self.squares[self.squares == 0] = np.nan
         self.originals = np.arange(len(values))
@@ -103,9 +109,26 @@ class Cosines(Measure):
 
     def screen(self, threshold: float) -> Screen:
         """Unit vectors with each run of their tails replaced by its length, which can only raise a product."""
-        width = self.values.shape[1]
-        head = min(width, math.ceil(width * (1 - threshold) / (1 - NOISE_CEILING)))
-        return self._reduced(head), self.partner._reduced(head), threshold - 1e-3
+        head = self._head(threshold)
+        left, right = (side._form(Cosines._all_reduced, head) for side in (self, self.partner))
+        return left, right, threshold - SCREEN_SLACK
+
+    def sieve(self, threshold: float) -> Sieve:
+        """The screen in the whole numbers of `newsloom.similarity.lanes`."""
+        head = self._head(threshold - ROUNDING_ALLOWANCE)
+        left, right = self._form(Cosines._rounded, head), self.partner._form(Cosines._lanes, head)
+        bounds = right.bounds(left, threshold - SCREEN_SLACK)
+        if (bounds <= 0).any():
+            return lambda passed, rows, columns: passed.fill(True)
+
+        def mark(passed: np.ndarray, rows: slice, columns: slice) -> None:
+            own, span = slice(*np.searchsorted(left.rows, [rows.start, rows.stop])), right.span(columns)
+            for part, products in _products(left.values[own].astype(np.float64), right.values[span]):
+                i, j = right.reaching(products, span.start + part.start, bounds[own])
+                asked = (columns.start <= j) & (j < columns.stop)
+                passed[left.rows[own][i[asked]] - rows.start, j[asked] - columns.start] = True
+
+        return mark
 
     def of_all(self, rows: Rows, columns: Rows) -> np.ndarray:
         dots = self.values[rows].astype(np.float64) @ self.partner.values[columns].astype(np.float64).T
@@ -115,18 +138,32 @@ class Cosines(Measure):
         dots = row_dots(self.values[i], self.partner.values[j])
         return np.clip(dots / np.sqrt(self.squares[i] * self.partner.squares[j]), -1, 1)
 
-    def _reduced(self, head: int) -> np.ndarray:
-        if head not in self._reductions:
-            scale = np.nan_to_num(1 / np.sqrt(self.squares))
-            runs = np.arange(0, self.values.shape[1] - head, RUN_DIMENSIONS)
-            reduced = np.empty((len(scale), head + len(runs)), np.float32)
-            for part in slices(len(scale)):
-                units = (self.values[part] * scale[part, None]).astype(np.float32)
-                reduced[part, :head] = units[:, :head]
-                reduced[part, head:] = np.sqrt(np.add.reduceat(units[:, head:] ** 2, runs, axis=1))
-            self._reductions.clear()
-            self._reductions[head] = reduced
-        return self._reductions[head]
+    def _head(self, threshold: float) -> int:
+        width = self.values.shape[1]
+        return min(width, max(0, math.ceil(width * (1 - threshold) / (1 - NOISE_CEILING))))
+
+    def _form(self, make: Callable[[Self, int], Any], head: int) -> Any:
+        """What ``make`` gives for a head, kept for the next tile."""
+        if make not in self._forms or self._forms[make][0] != head:
+            self._forms[make] = head, make(self, head)
+        return self._forms[make][1]
+
+    def _reduced(self, rows: Rows, head: int) -> np.ndarray:
+        units = (self.values[rows] * np.nan_to_num(1 / np.sqrt(self.squares[rows, None]))).astype(np.float32)
+        runs = np.arange(0, units.shape[1] - head, RUN_DIMENSIONS)
+        return np.hstack([units[:, :head], np.sqrt(np.add.reduceat(units[:, head:] ** 2, runs, axis=1))])
+
+    def _all_reduced(self, head: int) -> np.ndarray:
+        reduced = np.empty((len(self.values), self._reduced(slice(0), head).shape[1]), np.float32)
+        for part in slices(len(reduced)):
+            reduced[part] = self._reduced(part, head)
+        return reduced
+
+    def _rounded(self, head: int) -> Rounded:
+        return Rounded(np.arange(len(self.values)), self._reduced, head, self.values.shape[1])
+
+    def _lanes(self, head: int) -> Lanes:
+        return Lanes(self._rounded(head))
 
 
 class Jaccards(Measure):
@@ -171,8 +208,12 @@ class Jaccards(Measure):
         own, other = np.ceil(own).astype(np.float32), np.floor(other).astype(np.float32)
         return np.hstack([left, -own, np.ones_like(own)]), np.hstack([right, np.ones_like(other), -other]), 0
 
+    def sieve(self, threshold: float) -> Sieve:
+        left, right, bound = self.screen(threshold)
+        return lambda passed, rows, columns: self._mark(passed, left[rows], right[columns], bound)
+
     @staticmethod
-    def mark(passed: np.ndarray, left: np.ndarray, right: np.ndarray, bound: float) -> None:
+    def _mark(passed: np.ndarray, left: np.ndarray, right: np.ndarray, bound: float) -> None:
         """The products are so small that several left rows share one multiplication, each in its own lane of bits.
 
         A lane holds any partial sum of a product, so nothing is rounded. It is offset so that its top bit tells
@@ -209,7 +250,7 @@ class Jaccards(Measure):
 
 def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """The products of all left rows with a part of the right ones at a time. Each overwrites the one before."""
-    scratch = np.empty(len(left) * min(len(right), SCREEN_COLUMNS), np.float32)
+    scratch = np.empty(len(left) * min(len(right), SCREEN_COLUMNS), left.dtype)
     for start in range(0, len(right), SCREEN_COLUMNS):
         part = slice(start, start + SCREEN_COLUMNS)
         yield part, np.matmul(left, right[part].T, out=scratch[: len(left) * len(right[part])].reshape(len(left), -1))

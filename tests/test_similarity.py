@@ -326,3 +326,14 @@ def test_one_comparison_gives_the_results_of_each_variant(spark, rows):
         found = rows_of(compare(any_of(*rules)))
         for variant, rule in enumerate(rules):
             assert_same_rows([row for row in found if row["variant"] == variant], compare(rule))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(arrays(np.float32, (5, 40), elements=st.floats(width=32, allow_nan=False, allow_infinity=False)))
+def test_the_screen_in_whole_numbers_passes_a_pair_exactly_at_the_threshold(values):
+    cosines = Cosines(values)
+    for (i, j), sim in np.ndenumerate(cosines.of_all(slice(None), slice(None))):
+        if not np.isnan(sim):
+            passed = np.zeros((1, 1), bool)
+            cosines.sieve(sim)(passed, slice(i, i + 1), slice(j, j + 1))
+            assert passed.all()
