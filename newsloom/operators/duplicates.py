@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.actions import Size, measure
+from newsloom.bloom import possibly_among
 from newsloom.folders import materialize, spread
 from newsloom.functions import strict_json
 from newsloom.functions.text import padded_words
 from newsloom.functions.times import plus
 from newsloom.functions.vectors import is_usable, packed
-from newsloom.relational import lookup, sized_lookup, with_wide_columns
+from newsloom.relational import lookup, restricted_to, sized_lookup, with_wide_columns
 from newsloom.settings import Settings
 from newsloom.similarity.components import match_components
 from newsloom.similarity.greedy import dropped_rows
@@ -51,6 +52,17 @@ class Batch:
             return self
         return replace(self, shrunk={"embedding": packed("embedding", settings.dimensions, tolerance)})
 
+    def for_reuse(self, settings: Settings) -> "Batch":
+        """The batch with its vectors read, `packed` and saved once. ``has_embedding`` also tells of unusable ones."""
+        ids = self.articles.select("news_id")
+        if self.size.fits:
+            own = restricted_to(self.embeddings, ids, "news_id", self.size)
+        else:
+            own = possibly_among(self.embeddings, ids, self.size.rows)
+        own = own.selectExpr("*", "embedding IS NOT NULL AS has_embedding")
+        saved = materialize(own.withColumn("embedding", packed("embedding", settings.dimensions)))
+        return Batch(self.articles, saved, self.size)
+
     def with_vectors(self, *columns: str) -> DataFrame:
         """Each article's id, headline and ``embedding`` or null, and a few more narrow columns given in SQL."""
         narrow = self.articles.selectExpr("news_id", "headline_original", *columns)

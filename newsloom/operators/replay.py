@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.folders import materialize, stored_by
-from newsloom.functions.vectors import packed
 from newsloom.operators import duplicates, selection
 from newsloom.operators.duplicates import Batch
 from newsloom.settings import Settings
@@ -96,6 +95,7 @@ def with_winner_flag(decisions: DataFrame) -> DataFrame:
 
 def _compared(batch: Batch, standings: DataFrame, published: DataFrame, slots: int, settings: Settings) -> DataFrame:
     """Each article's standing with its ``keeper_id`` in its slot, or else its vector and best ``stored`` matches."""
+    batch = batch.for_reuse(settings)
     dropped = materialize(duplicates.batch_duplicates(batch, settings, per_slot=True))
     survivors = batch.without(dropped)
     # A winner replaces its own stored row. Keeping one match more than there can be earlier
@@ -105,8 +105,9 @@ def _compared(batch: Batch, standings: DataFrame, published: DataFrame, slots: i
         .groupBy("news_id")
         .agg(F.expr("collect_list(struct(-strength AS weakness, dup_news_id, sim, trgm)) AS stored"))
     )
-    vector = packed("embedding", settings.dimensions).alias("vector")
-    vectors = survivors.with_vectors().select("news_id", vector, F.expr("embedding IS NOT NULL AS has_embedding"))
+    vectors = survivors.with_vectors().selectExpr(
+        "news_id", "embedding AS vector", "has_embedding IS TRUE AS has_embedding"
+    )
     rows = duplicates.titles(standings, "headline_original", *standings.columns, F.expr("unix_micros(slot) AS at"))
     for facts in (dropped, stored, vectors):
         rows = rows.join(facts.hint("merge"), "news_id", "left")

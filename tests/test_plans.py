@@ -5,7 +5,8 @@ import re
 import pytest
 
 from newsloom import cli, folders
-from newsloom.operators import ingest, sitemap
+from newsloom.operators import ingest, replay, selection, sitemap
+from newsloom.operators.duplicates import Batch
 from newsloom.relational import restricted_to
 from newsloom.settings import DEFAULTS
 from newsloom.sources import rss
@@ -173,3 +174,15 @@ def stages_reading_vectors(plan):
 def test_the_vectors_of_a_large_batch_are_packed_before_any_shuffle(plan_of, monkeypatch, name):
     monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", 0)
     assert all(re.search("(?s)packed_vectors.*LeftSemi", stage) for stage in stages_reading_vectors(plan_of(name)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 27])
+def test_a_replay_reads_its_vectors_once_for_all_comparisons(spark, plan_of, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("newsloom.actions.BROADCAST_BYTES", broadcast_bytes)
+    store = Store(spark, sample_dir("sf0.001"))
+    approvals = selection.with_slot(selection.approved(store.read("raw_news")), DEFAULTS)
+    batch = Batch.of(approvals, store.read("article_embeddings"))
+    standings = approvals.select("news_id", "headline_original", "slot")
+    replay._compared(batch, standings, store.read("published_news"), 2, DEFAULTS).explain()
+    (stage,) = stages_reading_vectors(f"Exchange \n{capsys.readouterr().out}")
+    assert re.search("(?s)packed_vectors.*LeftSemi", stage)
